@@ -45,9 +45,10 @@ MAGNITUDE_BANDS = (
     MagnitudeBand(7, "Gran sismo", 8.0, 10.0, "Devastacion en cientos de km"),
 )
 
-# The seasons with their months, and the short month names from January on.
+# The seasons with their months, the short month names and the weekday names.
 SEASONS = {"Primavera": (3, 4, 5), "Verano": (6, 7, 8), "Otono": (9, 10, 11), "Invierno": (12, 1, 2)}
 MONTH_LABELS = ("Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dic")
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Field texts that stand for a missing value in a CSV export.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")

@@ -1,10 +1,9 @@
-"""Calendar attributes and instants of events."""
+"""Calendar attributes of dates, and conversions between timestamps and seconds that no time zone affects."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quakehouse.config import SEASONS, UNKNOWN_LABEL
-from quakehouse.functions.parsing import clock_seconds
+from quakehouse.config import SEASONS, UNKNOWN_LABEL, WEEKDAYS
 
 
 def decade(year: Column) -> Column:
@@ -22,17 +21,12 @@ def calendar_columns(date: Column) -> dict[str, Column]:
         "anio": year,
         "mes": month,
         "dia": F.dayofmonth(date),
-        "dia_semana": F.date_format(date, "EEEE"),
+        "dia_semana": F.get(F.lit(list(WEEKDAYS)), F.weekday(date)),
         "estacion": season(month),
         "decada": decade(year),
     }
 
 
-def instant() -> Column:
-    """An event's UTC time in whole seconds since 1970, or null if its UTC date or time is unreadable."""
-    return clock_seconds(F.col("fecha_utc"), F.col("hora_utc"))
-
-
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 

@@ -27,7 +27,9 @@ def parse_date(text: Column, date_format: str | None = None) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number; spaces and tabs around it are ignored."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # With an exponent appended, the cast accepts only plain decimals. That spares nearly every row the slower pattern.
+    plain = F.when(text.between("+", ":"), F.concat(text, F.lit("e0")).try_cast("double"))
+    number = F.coalesce(plain, F.when(text.rlike(_NUMBER), text.try_cast("double")))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

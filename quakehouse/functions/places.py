@@ -23,6 +23,11 @@ def state_code(location: Column) -> Column:
     return F.nullif(F.regexp_extract(_after_last_comma(location), _STATE_CODE, 1), F.lit(""))
 
 
+def code_key(code: Column) -> Column:
+    """A state code as a number, which an aggregation can carry without sorting. No two possible codes share one."""
+    return F.xxhash64(code)
+
+
 def place_name(location: Column) -> Column:
     """The text after the distance and bearing, or the whole text if it has none."""
     marker = F.instr(location, _PLACE_MARKER)

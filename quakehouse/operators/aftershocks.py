@@ -1,6 +1,6 @@
 """Aftershocks: counting them, fitting their decay, and telling them from independent events.
 
-The functions take Silver rows with a unique ``fila``, and leave out those without a readable UTC date and time.
+Events without an instant take no part.
 """
 
 import math

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, SIGNIFICANT_MAGNITUDE, UNKNOWN_NUMBER, UNKNOWN_STATE, Settings
-from quakehouse.functions.dates import instant
 from quakehouse.functions.magnitude import count_from
 from quakehouse.functions.parsing import clock_seconds, parse_date, parse_number, parse_time
 from quakehouse.functions.places import suffix
@@ -187,9 +186,9 @@ def unknown_state_suffixes(events: DataFrame) -> DataFrame:
     )
 
 
-def utc_offsets(silver: DataFrame) -> DataFrame:
+def utc_offsets(events: DataFrame) -> DataFrame:
     """The differences between UTC and local clock readings that occur in each year, and their shares of it."""
-    offset = instant() - clock_seconds(F.col("fecha_local"), F.col("hora_local"))
-    counts = stage(silver.groupBy("anio", offset.alias("desfase_segundos")).agg(F.count("*").alias("eventos")))
+    offset = F.col("t") - clock_seconds(F.col("fecha_local"), F.col("hora_local"))
+    counts = stage(events.groupBy("anio", offset.alias("desfase_segundos")).agg(F.count("*").alias("eventos")))
     years = counts.groupBy("anio").agg(F.sum("eventos").alias("in_year"))
     return counts.join(years, "anio").select(*counts.columns, (100 * F.col("eventos") / F.col("in_year")).alias("pct"))

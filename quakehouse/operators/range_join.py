@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import EARTH_RADIUS_KM
 from quakehouse.functions import geo
-from quakehouse.functions.dates import instant
 from quakehouse.operators.relational import balanced_join, broadcast_if_small, union_all
 from quakehouse.sources.scratch import stage
 
@@ -91,7 +90,7 @@ def with_vector(points: DataFrame) -> DataFrame:
 
 def timed_points(events: DataFrame, *kept: str) -> DataFrame:
     """The events that have an instant, staged as points with their ``fila``, ``magnitud`` and any columns named."""
-    points = events.select("fila", "magnitud", *kept, "latitud", "longitud", instant().alias("t"))
+    points = events.select("fila", "magnitud", *kept, "latitud", "longitud", "t")
     return with_vector(stage(points.where(F.col("t").isNotNull())))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.config import SECONDS_PER_DAY
-from quakehouse.functions.dates import instant, to_timestamp
+from quakehouse.functions.dates import to_timestamp
 from quakehouse.functions.geo import map_cell
 from quakehouse.functions.magnitude import energy_joules, on_scale, tenths
 from quakehouse.operators.components import connected_components, relabel
@@ -55,7 +55,7 @@ def energy_release(silver: DataFrame) -> DataFrame:
     )
 
 
-def recurrence_intervals(silver: DataFrame, thresholds: Sequence[int] = (5, 6, 7)) -> DataFrame:
+def recurrence_intervals(events: DataFrame, thresholds: Sequence[int] = (5, 6, 7)) -> DataFrame:
     """Mean, median and longest wait of each state between events of at least each magnitude.
 
     Waits are taken within weeks and then between weeks, so a busy state is never sorted by one task. The median is
@@ -64,8 +64,8 @@ def recurrence_intervals(silver: DataFrame, thresholds: Sequence[int] = (5, 6, 7
     group = ["estado", "umbral"]
     moment = F.col("t")
     moments = stage(
-        silver.where(F.col("magnitud") >= min(thresholds))
-        .select("estado", "magnitud", instant().alias("t"), F.explode(F.lit(list(thresholds))).alias("umbral"))
+        events.where(F.col("magnitud") >= min(thresholds))
+        .select("estado", "magnitud", moment, F.explode(F.lit(list(thresholds))).alias("umbral"))
         .where(moment.isNotNull() & (F.col("magnitud") >= F.col("umbral")))
         .groupBy(*group, F.floor(moment / _GAP_SLOT_SECONDS).alias("week"), moment)
         .agg(F.count("*").alias("eventos"))

@@ -2,9 +2,13 @@
 
 The order of the steps matters: records are validated before duplicates are removed, so that a rejected record never
 hides a valid one with the same key.
+
+Throughout the library, *events* are Silver rows with two more columns: a unique number ``fila``, and the instant
+``t`` in whole seconds since 1970, which is null if the UTC date or time is unreadable.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +16,10 @@ from pyspark.sql import functions as F
 from quakehouse.config import DEFAULTS, UNKNOWN_LABEL, UNKNOWN_NUMBER, UNKNOWN_STATE, Box, Settings
 from quakehouse.functions.dates import calendar_columns
 from quakehouse.functions.magnitude import band_name
-from quakehouse.functions.parsing import parse_date, parse_hour, parse_number
-from quakehouse.functions.places import state_code
+from quakehouse.functions.parsing import clock_seconds, parse_date, parse_hour, parse_number
+from quakehouse.functions.places import code_key, state_code
 from quakehouse.operators.relational import broadcast_if_small, first_per_key, lowest_per_key
-from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, EXPORT_FIELDS, EXPORT_ORDER, RAW_FIELDS, STATES
+from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, EXPORT_FIELDS, EXPORT_ORDER, PLACE, RAW_FIELDS
 from quakehouse.sources.scratch import stage
 
 _UNKNOWN_PLACE = {"estado": UNKNOWN_STATE, "region_sismica": UNKNOWN_LABEL, "zona_geografica": UNKNOWN_LABEL}
@@ -26,6 +30,7 @@ def bronze_records(bronze: DataFrame) -> DataFrame:
     return bronze.select(*EXPORT_ORDER, *EXPORT_FIELDS).toDF(*EXPORT_ORDER, *RAW_FIELDS)
 
 
+@cache
 def _inside(box: Box) -> Column:
     """Never null, so that a record with a missing coordinate is rejected rather than lost."""
     return F.coalesce(
@@ -36,30 +41,35 @@ def _inside(box: Box) -> Column:
     )
 
 
-def typed(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every raw record with its dates and numbers read, its state ``codigo`` and the flag ``en_rango``.
-
-    Columns other than the ten text fields pass through, and ``fecha`` keeps the date as it was written.
-    """
+@cache
+def _typed_columns(date_format: str | None) -> tuple[Column, ...]:
     checked_fields = F.struct(
-        parse_date(F.col("fecha"), settings.date_format).alias("fecha_local"),
+        parse_date(F.col("fecha"), date_format).alias("fecha_local"),
         parse_number(F.col("latitud")).alias("latitud"),
         parse_number(F.col("longitud")).alias("longitud"),
         parse_number(F.col("profundidad")).alias("profundidad_km"),
     )
-    return raw.select(
-        *(name for name in raw.columns if name not in RAW_FIELDS),
+    utc_date, location = parse_date(F.col("fecha_utc"), date_format), F.col("referencia_de_localizacion")
+    return (
         # Filters are not pushed through a generator. Without it each bound of the box would parse its field again.
         F.inline(F.array(checked_fields)),
-        "fecha",
         F.col("hora").alias("hora_local"),
-        parse_date(F.col("fecha_utc"), settings.date_format).alias("fecha_utc"),
-        "hora_utc",
+        utc_date.alias("fecha_utc"),
+        clock_seconds(utc_date, F.col("hora_utc")).alias("t"),
         parse_number(F.col("magnitud")).alias("magnitud"),
-        F.col("referencia_de_localizacion").alias("referencia"),
-        state_code(F.col("referencia_de_localizacion")).alias("codigo"),
-        "estatus",
-    ).withColumn("en_rango", _inside(settings.box))
+        location.alias("referencia"),
+        code_key(state_code(location)).alias("code_key"),
+    )
+
+
+def typed(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every raw record with its dates and numbers read, its instant ``t`` and the flag ``en_rango``.
+
+    Columns other than the ten text fields pass through, and ``fecha`` keeps the date as it was written.
+    """
+    others = [name for name in raw.columns if name not in RAW_FIELDS]
+    records = raw.select(*others, "fecha", "hora_utc", "estatus", *_typed_columns(settings.date_format))
+    return records.withColumn("en_rango", _inside(settings.box))
 
 
 def is_undated() -> Column:
@@ -91,21 +101,24 @@ def rejected(records: DataFrame, position: Sequence[str] = CATALOG_ORDER) -> Dat
 
 def located(records: DataFrame, states: DataFrame) -> DataFrame:
     """Replace each record's state code by its state, seismic region and geographic zone."""
-    lookup = broadcast_if_small(states.select(*STATES))
-    return records.join(lookup, "codigo", "left").drop("codigo").fillna(_UNKNOWN_PLACE)
+    lookup = broadcast_if_small(states.select(code_key(F.col("codigo")).alias("code_key"), *PLACE))
+    return records.join(lookup, "code_key", "left").drop("code_key").fillna(_UNKNOWN_PLACE)
+
+
+@cache
+def _descriptions() -> dict[str, Column]:
+    magnitude = F.col("magnitud")
+    return {
+        "magnitud_disponible": magnitude.isNotNull(),
+        "clasificacion_magnitud": band_name(magnitude),
+        "hora_del_dia": F.coalesce(parse_hour(F.col("hora_local")), F.lit(UNKNOWN_NUMBER)),
+        **calendar_columns(F.col("fecha_local")),
+    }
 
 
 def described(records: DataFrame) -> DataFrame:
     """Add the magnitude class and the calendar columns, which follow the local date and time."""
-    magnitude = F.col("magnitud")
-    return records.withColumns(
-        {
-            "magnitud_disponible": magnitude.isNotNull(),
-            "clasificacion_magnitud": band_name(magnitude),
-            "hora_del_dia": F.coalesce(parse_hour(F.col("hora_local")), F.lit(UNKNOWN_NUMBER)),
-            **calendar_columns(F.col("fecha_local")),
-        }
-    )
+    return records.withColumns(_descriptions())
 
 
 def clean(records: DataFrame, states: DataFrame, order: Sequence[str | Column] = CATALOG_ORDER) -> DataFrame:
@@ -114,13 +127,11 @@ def clean(records: DataFrame, states: DataFrame, order: Sequence[str | Column] =
 
 
 def catalog_events(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The events of a raw catalogue with their ``fila``, for analyses that do not store Silver first.
-
-    They have every Silver column but the state, region and zone, which ``located`` adds.
-    """
+    """The events of a raw catalogue, for analyses that do not store Silver first. ``located`` adds their state."""
     return described(lowest_per_key(valid(typed(catalog, settings)), EVENT_KEY, "fila"))
 
 
-def numbered(silver: DataFrame) -> DataFrame:
-    """Stored Silver rows with a unique ``fila``, for the analyses that refer to single events."""
-    return stage(silver.withColumn("fila", F.monotonically_increasing_id()))
+def stored_events(silver: DataFrame) -> DataFrame:
+    """The events of a stored Silver table. Their numbers are staged, so that every use of them sees the same ones."""
+    instant = clock_seconds(F.col("fecha_utc"), F.col("hora_utc"))
+    return stage(silver.withColumns({"fila": F.monotonically_increasing_id(), "t": instant}))

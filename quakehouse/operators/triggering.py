@@ -3,24 +3,19 @@
 The rate in a grid cell is a background rate plus a contribution from each earlier event in that cell and the eight
 around it. The contribution is a step function of the earlier event's magnitude, distance and age, with no assumed
 shape (Marsan and Lengline, 2008). An event's rate therefore depends only on how many earlier events fall on each
-step. Running totals give those counts without pairing any events, and each iteration of the fit by expectation-
-maximisation is one aggregation over them.
+step. Those are counted once, and each iteration of the fit by expectation-maximisation is one aggregation over them.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.dates import to_timestamp
-from quakehouse.functions.geo import map_cell
-from quakehouse.functions.magnitude import on_scale
+from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, count_parents
 from quakehouse.operators.range_join import timed_points
 from quakehouse.operators.relational import balanced_join, broadcast_if_small
 from quakehouse.sources.lookups import literal_table
@@ -28,7 +23,6 @@ from quakehouse.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MINUTES_PER_DAY = 1440
 KERNEL = {
     "magnitud_desde": "double",
     "anillo": "int",
@@ -38,49 +32,16 @@ KERNEL = {
     "replicas_esperadas": "double",
 }
 
-_CELL = ["cell_y", "cell_x"]
-_TICK = [*_CELL, "minute"]
-_CELLS_IN_RING = (1, 8)
 _DAYS_PER_YEAR = 365.25
-_LAGS_PER_SLAB = 12
 _TINY = 1e-300
 
 
-class Step(NamedTuple):
-    """Earlier events of one magnitude class, in the same cell (ring 0) or next to it, of an age in ``lag`` minutes."""
-
-    size: int
-    ring: int
-    lag: tuple[int, int]
-
-    @property
-    def column(self) -> str:
-        return f"parents_{self.size}_{self.ring}_{self.lag[1]}"
-
-
-@dataclass(frozen=True)
-class Design:
-    """The resolution of the model: the cell size, and the edges of the magnitude classes and of the ages."""
-
-    degrees: float = 0.25
-    magnitudes: Sequence[float] = (5.0, 6.0, 7.0)
-    minutes: Sequence[int] = (60, 360, MINUTES_PER_DAY, 7 * MINUTES_PER_DAY, 30 * MINUTES_PER_DAY)
-
-    @property
-    def sizes(self) -> range:
-        return range(len(self.magnitudes) + 1)
-
-    @property
-    def steps(self) -> list[Step]:
-        return [Step(*parts) for parts in product(self.sizes, range(len(_CELLS_IN_RING)), pairwise([0, *self.minutes]))]
-
-
 class TriggeringFit(NamedTuple):
     """The fitted model.
 
     ``events`` has, for each event with an instant, the background and the triggered rate of its cell at that time, in
-    events per day, and its probability of being an aftershock. ``kernel`` has the rate that one earlier event adds on
-    each step. ``log_likelihoods`` traces the fit.
+    events per day, and its probability of being an aftershock. ``kernel`` has, for each step, the rate that one
+    earlier event adds to a cell and the aftershocks expected from it. ``log_likelihoods`` traces the fit.
     """
 
     events: DataFrame
@@ -92,142 +53,102 @@ def fit_triggering(
     events: DataFrame, design: Design = Design(), tolerance: float = 1e-4, max_iterations: int = 100
 ) -> TriggeringFit:
     """Fit the model until an iteration gains less than ``tolerance`` in log likelihood per event."""
-    size = sum(F.coalesce(on_scale(F.col("magnitud"), edge).cast("int"), F.lit(0)) for edge in design.magnitudes)
-    points = timed_points(events).select(
-        "fila", "t", "magnitud", *map_cell(design.degrees), F.floor(F.col("t") / 60).alias("minute"), size.alias("size")
-    )
+    points = design.place(timed_points(events))
     likelihood = _Likelihood(points, design)
     parameters, trace = _maximise(likelihood, tolerance, max_iterations)
-    rates = stage(likelihood.rates(parameters).select(*_TICK, "tasa_fondo", "tasa_inducida"))
-    scored = balanced_join(points, rates, _TICK).select(
+
+    background, triggered = F.col("tasa_fondo"), F.col("tasa_inducida")
+    rates = stage(likelihood.rates(parameters).select(*TICK, background, triggered))
+    scored = balanced_join(points, rates, TICK).select(
         "fila",
         to_timestamp(F.col("t")).alias("instante"),
         "magnitud",
-        *_CELL,
-        "tasa_fondo",
-        "tasa_inducida",
-        (F.col("tasa_inducida") / (F.col("tasa_fondo") + F.col("tasa_inducida"))).alias("prob_replica"),
+        *CELL,
+        background,
+        triggered,
+        (triggered / (background + triggered)).alias("prob_replica"),
     )
     kernel = [
-        ((None, *design.magnitudes)[size], ring, after, until, rate, rate * _CELLS_IN_RING[ring] * (until - after) / MINUTES_PER_DAY)
-        for (size, ring, (after, until)), rate in zip(design.steps, parameters.tolist())
+        ((None, *design.magnitudes)[step.size], step.ring, step.after, step.until, rate, rate * step.cell_days)
+        for step, rate in zip(design.steps, parameters.tolist())
     ]
     return TriggeringFit(scored, literal_table(events.sparkSession, kernel, KERNEL), trace)
 
 
-def parent_counts(points: DataFrame, design: Design) -> DataFrame:
-    """For each cell and minute with events, their number and the earlier events on every step.
-
-    Running totals are kept per cell and slab of time, each slab starting with the tail of the one before. With at
-    most one row per minute, no swarm can make such a window large.
-    """
-    minute, longest = F.col("minute"), design.minutes[-1]
-    own_slab, reached_slab = (F.floor(time / (longest * _LAGS_PER_SLAB)) for time in (minute, minute + longest))
-    around = F.array(*(F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in product((-1, 0, 1), repeat=2)))
-    ring = F.greatest(F.abs("dy"), F.abs("dx"))
-
-    def count_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    arrivals = (
-        points.groupBy(*_TICK, "size")
-        .count()
-        .select("*", F.inline(around))
-        .withColumn("slab", F.explode(F.sequence(own_slab, reached_slab)))
-        .withColumns({"cell_y": F.col("cell_y") + F.col("dy"), "cell_x": F.col("cell_x") + F.col("dx")})
-        .repartition(*_CELL, "slab")
-        .groupBy(*_TICK, "slab")
-        .agg(
-            count_where(ring == 0).alias("eventos"),
-            *(
-                count_where((F.col("size") == size) & (ring == away)).alias(f"new_{size}_{away}")
-                for size, away in product(design.sizes, range(len(_CELLS_IN_RING)))
-            ),
-        )
-    )
-    timeline = Window.partitionBy(*_CELL, "slab").orderBy(minute)
-
-    def parents(step: Step) -> Column:
-        older_than = (timeline.rangeBetween(Window.unboundedPreceding, -age - 1) for age in step.lag)
-        old_enough, too_old = (F.sum(f"new_{step.size}_{step.ring}").over(frame) for frame in older_than)
-        return (F.coalesce(old_enough, F.lit(0)) - F.coalesce(too_old, F.lit(0))).alias(step.column)
-
-    counted = arrivals.select(*_TICK, "slab", "eventos", *map(parents, design.steps))
-    return counted.where((F.col("eventos") > 0) & (F.col("slab") == own_slab)).drop("slab")
-
-
 class _Likelihood:
     """The catalogue's likelihood under a vector of parameters: a rate per step, then background events per cell.
 
     Networks record more events as they grow, so a cell's background is spread over the years as all events are.
-    The vector's length depends on the grid alone.
+    Only this vector ever leaves the cluster, and the grid bounds its length.
     """
 
     def __init__(self, points: DataFrame, design: Design):
         self.steps = design.steps
-        year = F.year(to_timestamp(F.col("minute") * 60)).alias("anio")
-        self.ticks = stage(parent_counts(points, design).select("*", year))
-        self.cells = points.groupBy(*_CELL).count().toArrow().sort_by([(name, "ascending") for name in _CELL])
-        self.events = self.cells["count"].to_numpy().sum()
-        self.exposure = self._exposure(points)
-        self.daily_share = self._daily_share(points.select("minute", year))
-
-        rate, weight = F.col("tasa_fondo") + F.col("tasa_inducida"), F.col("weight")
-        self._triggered = sum(F.col(step.column) * F.col("kernel")[index] for index, step in enumerate(self.steps))
-        self._weight = F.col("eventos") / rate
+        cells = points.groupBy(*CELL).count().toArrow().sort_by([(name, "ascending") for name in CELL])
+        self.cell_events = cells["count"].to_numpy()
+        self.events = int(self.cell_events.sum())
+        self.cells = cells.select(CELL).append_column("slot", pa.array(len(self.steps) + np.arange(len(cells)), "int32"))
+        self.exposure = self._exposure(points, design)
+        self.ticks = stage(count_parents(points, design, self.events).withColumn("share", self._daily_share(points)))
+
+        kernel, rate = F.col("kernel"), F.col("tasa_fondo") + F.col("tasa_inducida")
+        self._rates = {
+            "tasa_fondo": F.col("background") * F.col("share"),
+            "tasa_inducida": F.aggregate("parents", F.lit(0.0), lambda total, on: total + on["count"] * kernel[on["step"]]),
+        }
+        # The background is one more cause, whose parameter is multiplied by the day's share as a step's is by a count.
+        own_cell = F.struct(F.col("slot").alias("step"), F.col("share").alias("count"))
+        self._causes = [F.inline(F.array_append("parents", own_cell)), "slot", "eventos", rate.alias("rate")]
         self._sums = [
-            F.array(*(F.sum(weight * F.col(step.column)) for step in self.steps)).alias("by_step"),
-            F.sum(weight * F.col("tasa_fondo")).alias("background"),
-            F.sum(F.col("eventos") * F.log(rate)).alias("log_rates"),
+            F.sum(F.col("eventos") * F.col("count") / F.col("rate")).alias("gradient"),
+            F.sum(F.when(F.col("step") == F.col("slot"), F.col("eventos") * F.log("rate")).otherwise(0)).alias("logs"),
         ]
 
-    def _exposure(self, points: DataFrame) -> np.ndarray:
-        """The cell-days over which the events of each step act before the catalogue ends."""
+    def _exposure(self, points: DataFrame, design: Design) -> np.ndarray:
+        """The events expected in all per unit of each parameter. Steps count only until the catalogue ends."""
         remaining = points.select("size", (points.agg(F.max("minute")).scalar() - F.col("minute")).alias("left"))
+        ages = [0, *design.minutes]
+        lived = remaining.groupBy("size").agg(*(F.sum(F.least("left", F.lit(age))) for age in ages)).collect()
+        minutes = {(size, age): total for size, *totals in lived for age, total in zip(ages, totals)}
+        per_step = [
+            step.cells * (minutes.get((step.size, step.until), 0) - minutes.get((step.size, step.after), 0))
+            for step in self.steps
+        ]
+        return np.concatenate([np.array(per_step, float) / MINUTES_PER_DAY, np.ones(len(self.cells))])
 
-        def cell_days(step: Step) -> Column:
-            after, until = step.lag
-            minutes = F.greatest(F.least(F.col("left"), F.lit(until)) - after, F.lit(0))
-            return F.sum(F.when(F.col("size") == step.size, minutes)) * _CELLS_IN_RING[step.ring] / MINUTES_PER_DAY
-
-        return np.array([days or 0.0 for days in remaining.agg(*map(cell_days, self.steps)).first()])
-
-    def _daily_share(self, times: DataFrame) -> Column:
-        """The share of all events that falls on one day of a tick's year. The first and last year may be partial."""
-        day = F.dayofyear(to_timestamp(F.col("minute") * 60))
-        years = sorted(times.groupBy("anio").agg(F.count("*"), F.min(day), F.max(day)).collect())
+    def _daily_share(self, points: DataFrame) -> Column:
+        """The share of all events that falls on one day of a row's year. The first and last year may be partial."""
+        moment = to_timestamp(F.col("minute") * 60)
+        day = F.dayofyear(moment)
+        years = sorted(points.groupBy(F.year(moment).alias("anio")).agg(F.count("*"), F.min(day), F.max(day)).collect())
         shares = []
         for year, count, first_day, last_day in years:
             opens = first_day - 1 if year == years[0].anio else 0
             closes = last_day if year == years[-1].anio else max(_DAYS_PER_YEAR, last_day)
-            shares += [year, float(count / self.events / (closes - opens))]
-        return F.create_map(*map(F.lit, shares))[F.col("anio")] if shares else F.lit(0.0)
+            shares += [year, count / self.events / (closes - opens)]
+        return F.create_map(*map(F.lit, shares))[F.year(moment)] if shares else F.lit(0.0)
+
+    def _from_expected(self, expected_events: np.ndarray) -> np.ndarray:
+        return (expected_events / np.where(self.exposure > 0, self.exposure, np.inf)).clip(_TINY)
 
     def start(self) -> np.ndarray:
         """Half of all events as background, and the other half spread evenly over the steps."""
-        offspring = np.full(len(self.steps), self.events / 2 / len(self.steps))
-        return np.concatenate([self._per_exposure(offspring), self.cells["count"].to_numpy() / 2]).clip(_TINY)
-
-    def _per_exposure(self, offspring: np.ndarray) -> np.ndarray:
-        return np.divide(offspring, self.exposure, out=np.zeros_like(offspring), where=self.exposure > 0)
+        per_step = np.full(len(self.steps), self.events / len(self.steps))
+        return self._from_expected(np.concatenate([per_step, self.cell_events]) / 2)
 
     def rates(self, parameters: np.ndarray) -> DataFrame:
-        """The ticks with their two rates. The kernel is joined as data so that Spark compiles the query only once."""
+        """The ticks with their background and their triggered rate."""
         kernel, background = np.split(parameters, [len(self.steps)])
-        table = self.cells.select(_CELL).append_column("background", pa.array(background))
-        table = table.append_column("kernel", pa.repeat(kernel.tolist(), len(table)))
-        joined = self.ticks.join(broadcast_if_small(self.ticks.sparkSession.createDataFrame(table)), _CELL)
-        return joined.withColumns({"tasa_fondo": F.col("background") * self.daily_share, "tasa_inducida": self._triggered})
+        table = self.cells.append_column("background", pa.array(background))
+        cells = broadcast_if_small(self.ticks.sparkSession.createDataFrame(table))
+        return self.ticks.join(cells, CELL).withColumn("kernel", F.lit(kernel)).withColumns(self._rates)
 
     def iterate(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        """The log likelihood of the parameters, and better ones, which share each event out among its causes."""
-        sums = self.rates(parameters).withColumn("weight", self._weight).groupBy(*_CELL).agg(*self._sums).toArrow()
-        sums = sums.sort_by([(name, "ascending") for name in _CELL])
-        kernel, background = np.split(parameters, [len(self.steps)])
-        offspring = kernel * np.stack(sums["by_step"].to_numpy()).sum(axis=0)
-        log_likelihood = sums["log_rates"].to_numpy().sum() - background.sum() - kernel @ self.exposure
-        better = np.concatenate([self._per_exposure(offspring), sums["background"].to_numpy()])
-        return float(log_likelihood), better.clip(_TINY)
+        """The log likelihood of the parameters, and better ones, from sharing each event out among its causes."""
+        sums = self.rates(parameters).select(*self._causes).groupBy("step").agg(*self._sums).toArrow()
+        gradient = np.bincount(sums["step"].to_numpy(), sums["gradient"].to_numpy(), minlength=len(parameters))
+        log_likelihood = sums["logs"].to_numpy().sum() - parameters @ self.exposure
+        return float(log_likelihood), self._from_expected(parameters * gradient)
 
 
 def _maximise(likelihood: _Likelihood, tolerance: float, max_iterations: int) -> tuple[np.ndarray, list[float]]:

@@ -30,7 +30,6 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Every job ends before this returns their results, or raises the error of the first one that failed.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

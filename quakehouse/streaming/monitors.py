@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import SECONDS_PER_DAY, SECONDS_PER_HOUR, SIGNIFICANT_MAGNITUDE
-from quakehouse.functions.dates import instant, to_seconds, to_timestamp
+from quakehouse.functions.dates import to_seconds, to_timestamp
 from quakehouse.operators import gold, silver
 from quakehouse.operators.relational import first_per_key
 from quakehouse.operators.revisions import latest_first
@@ -97,7 +97,7 @@ class FeedHealth(StreamJob):
             "id_aviso",
             (~F.col("en_rango")).alias("rechazados"),
             silver.is_undated().alias("sin_fecha"),
-            (silver.is_valid() & (issued - instant() > LATE_AFTER_SECONDS)).alias("tardios"),
+            (silver.is_valid() & (issued - F.col("t") > LATE_AFTER_SECONDS)).alias("tardios"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.config import SECONDS_PER_DAY, SECONDS_PER_HOUR, STRONG_MAGNITUDE, Settings
-from quakehouse.functions.dates import instant, to_timestamp
+from quakehouse.functions.dates import to_timestamp
 from quakehouse.functions.geo import map_cell
 from quakehouse.operators import silver
 from quakehouse.operators.aftershocks import RADIUS_KM
@@ -25,7 +25,7 @@ _CELL = ["cell_y", "cell_x"]
 
 
 def _timed_notices(stream: DataFrame, settings: Settings) -> DataFrame:
-    return silver.valid(silver.typed(stream, settings)).withColumn("t", instant()).where(F.col("t").isNotNull())
+    return silver.valid(silver.typed(stream, settings)).where(F.col("t").isNotNull())
 
 
 def _shocks(notices: DataFrame, *kept_apart: str) -> DataFrame:
