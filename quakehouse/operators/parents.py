@@ -1,14 +1,14 @@
 """Counting the earlier events around each event by magnitude, distance and age, without pairing any events.
 
-Each event is laid on the timeline of its own cell and of the eight around it. The events of an age range are then
+Each event is laid on the timeline of its own cell and of the cells around it. The events of an age range are then
 the difference of two running totals along a timeline.
 """
 
 import math
 import sys
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.geo import map_cell
 from quakehouse.functions.magnitude import on_scale
+from quakehouse.operators.relational import broadcast_if_small
+from quakehouse.sources.lookups import literal_table
 
 # The task code travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,15 +30,15 @@ MINUTES_PER_DAY = 1440
 CELL = ["cell_y", "cell_x"]
 TICK = [*CELL, "minute"]
 
-_CELLS_IN_RING = (1, 8)
-_RINGS = len(_CELLS_IN_RING)
+# An earlier event's position in its cell is known to one of 4 x 4 spots.
+_SPOTS_PER_SIDE = 4
 _REACHES_PER_SLAB = 8
-_EVENTS_PER_TASK = 50_000
+_EVENTS_PER_GROUP = 20_000
 _COUNTED = "cell_y long, cell_x long, minute long, eventos long, parents array<struct<step: int, count: double>>"
 
 
 class Step(NamedTuple):
-    """Earlier events of one magnitude class, in the same cell (ring 0) or next to it, of a range of ages in minutes."""
+    """Earlier events of one magnitude class, one ring of distance and one range of ages in minutes."""
 
     size: int
     ring: int
@@ -44,32 +46,64 @@ class Step(NamedTuple):
     until: int
 
     @property
-    def cells(self) -> int:
-        return _CELLS_IN_RING[self.ring]
+    def days(self) -> float:
+        return (self.until - self.after) / MINUTES_PER_DAY
 
-    @property
-    def cell_days(self) -> float:
-        return self.cells * (self.until - self.after) / MINUTES_PER_DAY
+
+class Neighbour(NamedTuple):
+    """A cell, by its offset, whose centre lies in a ring around a spot."""
+
+    spot: int
+    dy: int
+    dx: int
+    ring: int
 
 
 @dataclass(frozen=True)
 class Design:
-    """The cell size, and the edges of the magnitude classes and of the age ranges."""
+    """The cell size, and the edges of the magnitude classes, the rings (in cell widths) and the age ranges."""
 
     degrees: float = 0.25
     magnitudes: Sequence[float] = (5.0, 6.0, 7.0)
+    rings: Sequence[float] = (0.5, 1.0, 1.5)
     minutes: Sequence[int] = (60, 360, MINUTES_PER_DAY, 7 * MINUTES_PER_DAY, 30 * MINUTES_PER_DAY)
 
+    def __post_init__(self) -> None:
+        if self.rings[-1] < math.sqrt(0.5):
+            raise ValueError("The last ring must reach from any point of a cell to its centre")
+
     @property
     def steps(self) -> list[Step]:
-        parts = product(range(len(self.magnitudes) + 1), range(_RINGS), pairwise([0, *self.minutes]))
+        parts = product(range(len(self.magnitudes) + 1), range(len(self.rings)), pairwise([0, *self.minutes]))
         return [Step(size, ring, *ages) for size, ring, ages in parts]
 
+    @property
+    def neighbours(self) -> list[Neighbour]:
+        from_centre = [(index + 0.5) / _SPOTS_PER_SIDE - 0.5 for index in range(_SPOTS_PER_SIDE)]
+        offsets = range(-math.ceil(self.rings[-1]), math.ceil(self.rings[-1]) + 1)
+        cells = (
+            Neighbour(spot, dy, dx, bisect_left(self.rings, math.hypot(dy - y, dx - x)))
+            for spot, (y, x) in enumerate(product(from_centre, repeat=2))
+            for dy, dx in product(offsets, repeat=2)
+        )
+        return [cell for cell in cells if cell.ring < len(self.rings)]
+
+    def mean_cells(self, ring: int) -> float:
+        return sum(cell.ring == ring for cell in self.neighbours) / _SPOTS_PER_SIDE**2
+
     def place(self, points: DataFrame) -> DataFrame:
-        """Add cell, ``minute`` and class ``size``. A missing or impossible magnitude counts as the weakest class."""
+        """Add cell, ``spot``, ``minute`` and class ``size``. A missing or impossible magnitude counts as weak."""
         size = sum(F.coalesce(on_scale(F.col("magnitud"), edge).cast("int"), F.lit(0)) for edge in self.magnitudes)
-        minute = F.floor(F.col("t") / 60).alias("minute")
-        return points.select("fila", "t", "magnitud", *map_cell(self.degrees), minute, size.alias("size"))
+        y, x = (F.pmod(index, F.lit(_SPOTS_PER_SIDE)) for index in map_cell(self.degrees / _SPOTS_PER_SIDE))
+        return points.select(
+            "fila",
+            "t",
+            "magnitud",
+            *map_cell(self.degrees),
+            (y * _SPOTS_PER_SIDE + x).alias("spot"),
+            F.floor(F.col("t") / 60).alias("minute"),
+            size.alias("size"),
+        )
 
 
 def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFrame:
@@ -78,42 +112,46 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
     Timelines are cut into slabs, each starting with the tail of the one before, and events are summed per minute
     first. So the calendar bounds a timeline, however many events a swarm puts on it.
     """
+    spark = points.sparkSession
     minute, reach = F.col("minute"), design.minutes[-1]
     slab_minutes = reach * _REACHES_PER_SLAB
-    offsets = [F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in product((-1, 0, 1), repeat=2)]
-    tasks = max(math.ceil(point_count / _EVENTS_PER_TASK), 4 * points.sparkSession.sparkContext.defaultParallelism)
+    slabs = F.sequence(F.floor(minute / slab_minutes), F.floor((minute + reach) / slab_minutes))
+    neighbours = literal_table(spark, design.neighbours, dict.fromkeys(Neighbour._fields, "int"))
+    is_own = (F.col("dy") == 0) & (F.col("dx") == 0) & (minute >= F.col("slab") * slab_minutes)
     arrivals = (
-        points.groupBy(*TICK, "size")
+        points.groupBy(*TICK, "spot", "size")
         .count()
-        .select("*", F.inline(F.array(*offsets)))
-        .withColumn("slab", F.explode(F.sequence(F.floor(minute / slab_minutes), F.floor((minute + reach) / slab_minutes))))
+        .withColumn("slab", F.explode(slabs))
+        .join(broadcast_if_small(neighbours), "spot")
         .select(
             (F.col("cell_y") + F.col("dy")).alias("cell_y"),
             (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-            (F.col("slab") * slab_minutes).alias("slab_start"),
+            "slab",
             minute,
-            (F.col("size") * _RINGS + F.greatest(F.abs("dy"), F.abs("dx"))).alias("kind"),
+            (F.col("size") * len(design.rings) + F.col("ring")).alias("kind"),
             "count",
+            is_own.alias("is_own"),
         )
     )
-    count = partial(_count_on_timelines, [0, *design.minutes], (len(design.magnitudes) + 1) * _RINGS)
-    task = F.pmod(F.xxhash64(*CELL, "slab_start"), F.lit(tasks))
-    return arrivals.groupBy(task).applyInArrow(lambda timelines: count(timelines), _COUNTED)
+    ages, kinds = [0, *design.minutes], len(design.steps) // len(design.minutes)
+    groups = max(math.ceil(point_count / _EVENTS_PER_GROUP), 4 * spark.sparkContext.defaultParallelism)
+    grouped = arrivals.groupBy(F.pmod(F.xxhash64(*CELL, "slab"), F.lit(groups)))
+    return grouped.applyInArrow(lambda timelines: _count_on_timelines(ages, kinds, timelines), _COUNTED)
 
 
 def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.Table:
-    order = [*CELL, "slab_start", "minute"]
+    order = [*CELL, "slab", "minute"]
     timelines = timelines.sort_by([(name, "ascending") for name in order])
-    cell_y, cell_x, slab_start, minute, kind, count = (timelines[name].to_numpy() for name in (*order, "kind", "count"))
+    cell_y, cell_x, slab, minute, kind, count = (timelines[name].to_numpy() for name in (*order, "kind", "count"))
 
     # Timelines are laid end to end, far enough apart that no age range reaches from one into another.
-    opens = np.r_[True, (np.diff(cell_y) != 0) | (np.diff(cell_x) != 0) | (np.diff(slab_start) != 0)]
+    opens = np.r_[True, (np.diff(cell_y) != 0) | (np.diff(cell_x) != 0) | (np.diff(slab) != 0)]
     position = np.cumsum(opens) * (np.ptp(minute) + ages[-1] + 1) + minute
     running = np.zeros((len(position) + 1, kinds), dtype=np.int64)
     running[np.arange(1, len(running)), kind] = count
     running = running.cumsum(axis=0)
 
-    own = np.flatnonzero((kind % _RINGS == 0) & (minute >= slab_start))
+    own = np.flatnonzero(timelines["is_own"].to_numpy())
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
     older_than = np.stack([running[np.searchsorted(position, ticks - age)] for age in ages], axis=-1)
     counts = -np.diff(older_than).reshape(len(ticks), kinds * (len(ages) - 1))

@@ -62,8 +62,9 @@ def frequent_places(silver: DataFrame, share: float = 0.005, error: float = 0.00
     )
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     return (
-        partial.agg(F.sum("total").alias("total"), sketch.alias("sketch"))
-        .where(F.col("total") > 0)
+        # Grouping by a constant gives no row without events, where a plain aggregate would fail on merging nothing.
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), sketch.alias("sketch"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))), "total")
         .where(F.col("count") >= (share - error) * F.col("total"))
         .select(F.col("item").alias("lugar"), F.col("count").alias("eventos"), "total")

@@ -1,7 +1,7 @@
 """A space-time model in which every earthquake raises the rate of later ones nearby (Ogata, 1998).
 
-The rate in a grid cell is a background rate plus a contribution from each earlier event in that cell and the eight
-around it. The contribution is a step function of the earlier event's magnitude, distance and age, with no assumed
+The rate in a grid cell is a background rate plus a contribution from each earlier event in that cell or near
+it. The contribution is a step function of the earlier event's magnitude, distance and age, with no assumed
 shape (Marsan and Lengline, 2008). An event's rate therefore depends only on how many earlier events fall on each
 step. Those are counted once, and each iteration of the fit by expectation-maximisation is one aggregation over them.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.dates import to_timestamp
-from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, count_parents
+from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, Step, count_parents
 from quakehouse.operators.range_join import timed_points
 from quakehouse.operators.relational import balanced_join, broadcast_if_small
 from quakehouse.sources.lookups import literal_table
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 KERNEL = {
     "magnitud_desde": "double",
-    "anillo": "int",
+    "hasta_grados": "double",
     "desde_minutos": "int",
     "hasta_minutos": "int",
     "tasa_diaria": "double",
@@ -68,13 +68,16 @@ def fit_triggering(
         triggered,
         (triggered / (background + triggered)).alias("prob_replica"),
     )
-    kernel = [
-        ((None, *design.magnitudes)[step.size], step.ring, step.after, step.until, rate, rate * step.cell_days)
-        for step, rate in zip(design.steps, parameters.tolist())
-    ]
+    kernel = (_kernel_row(design, step, rate) for step, rate in zip(design.steps, parameters.tolist()))
     return TriggeringFit(scored, literal_table(events.sparkSession, kernel, KERNEL), trace)
 
 
+def _kernel_row(design: Design, step: Step, rate: float) -> tuple:
+    least_magnitude = design.magnitudes[step.size - 1] if step.size else None
+    aftershocks = rate * step.days * design.mean_cells(step.ring)
+    return least_magnitude, design.rings[step.ring] * design.degrees, step.after, step.until, rate, aftershocks
+
+
 class _Likelihood:
     """The catalogue's likelihood under a vector of parameters: a rate per step, then background events per cell.
 
@@ -106,15 +109,13 @@ class _Likelihood:
 
     def _exposure(self, points: DataFrame, design: Design) -> np.ndarray:
         """The events expected in all per unit of each parameter. Steps count only until the catalogue ends."""
-        remaining = points.select("size", (points.agg(F.max("minute")).scalar() - F.col("minute")).alias("left"))
-        ages = [0, *design.minutes]
-        lived = remaining.groupBy("size").agg(*(F.sum(F.least("left", F.lit(age))) for age in ages)).collect()
-        minutes = {(size, age): total for size, *totals in lived for age, total in zip(ages, totals)}
-        per_step = [
-            step.cells * (minutes.get((step.size, step.until), 0) - minutes.get((step.size, step.after), 0))
-            for step in self.steps
-        ]
-        return np.concatenate([np.array(per_step, float) / MINUTES_PER_DAY, np.ones(len(self.cells))])
+        remaining = points.withColumn("left", points.agg(F.max("minute")).scalar() - F.col("minute"))
+        lived = (F.sum(F.least("left", F.lit(age))) for age in (0, *design.minutes))
+        cell_days = np.zeros((len(design.magnitudes) + 1, len(design.rings), len(design.minutes)))
+        for size, spot, *minutes in remaining.groupBy("size", "spot").agg(*lived).collect():
+            for ring in (cell.ring for cell in design.neighbours if cell.spot == spot):
+                cell_days[size, ring] += np.diff(minutes) / MINUTES_PER_DAY
+        return np.concatenate([cell_days.ravel(), np.ones(len(self.cells))])
 
     def _daily_share(self, points: DataFrame) -> Column:
         """The share of all events that falls on one day of a row's year. The first and last year may be partial."""

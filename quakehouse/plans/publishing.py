@@ -1,4 +1,4 @@
-"""Serving the stored layers: SQL views, lasting tables, the standard reports and the dashboard's headline."""
+"""Serving the stored layers: SQL views, lasting tables, the standard reports and the dashboard's panels."""
 
 import logging
 from collections.abc import Callable
@@ -8,13 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.operators import dashboard, reports
+from quakehouse.operators import dashboard, maps, quality, reports
 from quakehouse.operators.relational import union_all
 from quakehouse.schemas import GOLD_SIGNIFICANT, Schema, pick
 from quakehouse.session import together
 from quakehouse.sources import files
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.lookups import literal_table
+from quakehouse.sources.scratch import scratch_scope
 from quakehouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -64,12 +65,12 @@ def report_table(lake: Lake, name: str) -> Table:
 
 
 def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
-    """Answer the standard reports through the SQL views and store each as one file. Returns their row counts."""
+    """Open the layers to SQL, and store each standard report as one file. Returns their row counts."""
     register_views(lake, events)
 
     def deliver(name: str) -> int:
         report = STANDARD_REPORTS[name]
-        rows = report.compute(lake.spark.table(lake.gold[report.gold_table].name))
+        rows = report.compute(lake.gold[report.gold_table].read())
         # A report is a sorted top ten, or has a row per hour, season, region or decade: it fits one partition.
         place = (F.monotonically_increasing_id() + 1).cast("int")
         return report_table(lake, name).replace(rows.coalesce(1).withColumn("posicion", place))
@@ -121,3 +122,41 @@ def publish_gold(lake: Lake, database: str | None = None) -> DataFrame:
 def headline(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> DataFrame:
     """The dashboard's headline figures from the stored layers. Raises ``MissingTable`` if one is not built."""
     return dashboard.headline(lake.silver.read(), lake.gold["regional"].read(), lake.gold["significant"].read(), filters)
+
+
+def dashboard_panels(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> dict[str, DataFrame]:
+    """The data of every figure, chart and map layer of the dashboard, by name."""
+    events = lake.silver.read()
+    regional, significant, annual = (lake.gold[name].read() for name in ("regional", "significant", "annual"))
+    shown = dashboard.filter_significant(significant, filters)
+    states = dashboard.filter_regional(regional, filters)
+    times = dashboard.filter_temporal(events, filters)
+    return {
+        "headline": dashboard.headline(events, regional, significant, filters),
+        "region_options": dashboard.region_options(significant),
+        "map_markers": maps.markers(shown),
+        "map_density": maps.density_grid(shown),
+        "map_clusters": maps.clusters(shown),
+        "annual_series": dashboard.annual_series(annual, filters),
+        "hourly_profile": dashboard.hourly_profile(times),
+        "season_share": dashboard.season_share(times),
+        "hour_month_pivot": dashboard.hour_month_pivot(times),
+        "top_states": dashboard.top_states(states),
+        "recent_top_states": dashboard.recent_top_states(states),
+        "region_totals": dashboard.region_totals(states),
+        "region_risk": dashboard.region_risk(shown),
+        "magnitude_depth_points": dashboard.magnitude_depth_points(shown),
+        "magnitude_bins": dashboard.magnitude_bins(shown),
+        "strongest": dashboard.strongest(shown),
+        "silver_profile": quality.silver_profile(events),
+        "field_completeness": quality.field_completeness(events),
+        "magnitude_histogram": quality.magnitude_histogram(events),
+    }
+
+
+def deliver_dashboard(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> dict[str, int]:
+    """Store every panel under ``dashboard/<name>`` for a front end to draw. Returns their row counts."""
+    with scratch_scope(lake.spark):
+        panels = dashboard_panels(lake, filters)
+        writes = (partial(lake.table(f"dashboard/{name}", dict(rows.dtypes)).replace, rows) for name, rows in panels.items())
+        return dict(zip(panels, together(lake.spark, *writes)))

@@ -1,5 +1,7 @@
 """Building and publishing the layers: manifest, Bronze, Silver, quarantine and Gold."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.plans import layers, publishing
@@ -9,6 +11,7 @@ from quakehouse.queries.common_sql import CATALOG, EXPORTED_CATALOG, SILVER_COLU
 from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY
 from quakehouse.sources.inputs import Inputs
 from quakehouse.sources.lake import Lake
+from quakehouse.sources.lookups import literal_table
 from quakehouse.sources.scratch import lasting_folder
 
 
@@ -104,6 +107,27 @@ def gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_MONTHLY_SQL = f"WITH {CATALOG} SELECT * FROM monthly ORDER BY anio, mes"
 
 
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver and Gold, and return the rows read, dropped for each reason and written, as the jobs report them."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    counts = asdict(layers.build_silver(lake, inputs.catalog(), inputs.states()))
+    counts |= {lake.gold[name].name: rows for name, rows in layers.build_gold(lake).items()}
+    return literal_table(spark, counts.items(), {"stage": "string", "rows": "bigint"})
+
+
+LAYER_COUNTS_SQL = f"""WITH {CATALOG}
+SELECT 'read' AS stage, count(*) AS "rows" FROM records
+UNION ALL SELECT 'rejected', count(*) FROM records WHERE NOT inside
+UNION ALL SELECT 'undated', count(*) FROM records WHERE inside AND NOT is_valid
+UNION ALL SELECT 'duplicates', count(*) FROM records WHERE is_valid AND fila NOT IN (SELECT fila FROM silver)
+UNION ALL SELECT 'kept', count(*) FROM silver
+UNION ALL SELECT 'gold_sismicidad_regional', count(*) FROM regional
+UNION ALL SELECT 'gold_patrones_temporales', count(*) FROM temporal
+UNION ALL SELECT 'gold_sismos_significativos', count(*) FROM significant
+UNION ALL SELECT 'gold_evolucion_historica_anual', count(*) FROM annual
+UNION ALL SELECT 'gold_evolucion_historica_mensual', count(*) FROM monthly"""
+
+
 def catalog_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the CSV exports to the reports, and return the control totals of what was stored."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)

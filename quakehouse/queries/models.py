@@ -47,3 +47,8 @@ def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def aftershock_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's background and triggered rate under a fitted triggering model, and its chance of being triggered."""
     return triggering.fit_triggering(events(spark, data_dir)).events
+
+
+def triggering_kernel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the triggering model learnt: the aftershocks that one event brings, by its magnitude, distance and delay."""
+    return triggering.fit_triggering(events(spark, data_dir)).kernel

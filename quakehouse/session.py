@@ -8,21 +8,38 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time taken to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression doubles the time taken to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On one machine, listing a folder is quick, and input and output are too small to fill the cores at default sizes.
+LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName("quakehouse").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the library's preferred settings wherever none is given. Results depend on none of them."""
+    builder = SparkSession.builder.appName("quakehouse").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    defaults = dict(SESSION_DEFAULTS)
+    if context.master.startswith("local"):
+        defaults |= LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    given = dict(context.getConf().getAll()) | dict(conf or {})
+    for key in defaults.keys() - given.keys():
+        spark.conf.set(key, defaults[key])
+    return spark
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -19,7 +19,11 @@ from quakehouse.sources.scratch import stage
 
 _SPLIT = ["id_archivo", "split_start"]
 _CSV_SCHEMA = ddl(dict.fromkeys((*EXPORT_FIELDS, "misshapen"), "string"))
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
+_MAX_FIELDS = 4096
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_MAX_FIELDS)}
+# The parser drops a NUL that ends a quoted field, so a Unicode noncharacter takes its place while it runs.
+_NUL_STAND_IN = "\ufdd0"
+_SURPLUS_FIELDS = rf'(?s)^((?:(?:"[^"]*+")*+[^,]*+,){{{len(EXPORT_FIELDS)}}}).*'
 
 
 def scan(reader: DataFrameReader | DataStreamReader, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,7 +37,10 @@ def scan(reader: DataFrameReader | DataStreamReader, folder: str, settings: Sett
 
 def _fields(line: Column) -> Column:
     """The first ten fields of a line. ``misshapen`` is null only if it has exactly ten."""
-    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+    # The parser fails the job on a line with more fields than its limit, so those of a huge line are folded into one.
+    folded = F.regexp_replace(line, _SURPLUS_FIELDS, "$1")
+    bounded = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(folded)
+    return F.from_csv(F.replace(bounded, F.lit("\0"), F.lit(_NUL_STAND_IN)), _CSV_SCHEMA, _CSV_OPTIONS)
 
 
 def _field_count(line: Column) -> Column:
@@ -104,7 +111,8 @@ class Exports:
 
         def value(name: str) -> Column:
             text = F.col("fields")[name]
-            return F.when(~text.isin(*self.settings.missing_tokens), text).alias(name)
+            restored = F.replace(text, F.lit(_NUL_STAND_IN), F.lit("\0"))
+            return F.when(~text.isin(*self.settings.missing_tokens), restored).alias(name)
 
         too_long = F.when(F.col("field_count") > len(EXPORT_FIELDS), F.col("texto"))
         year = F.year(parse_date(F.col("Fecha"), self.settings.date_format))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Settings
 from quakehouse.sources import files
+from quakehouse.sources.lookups import literal_table
 
 # The task code travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +49,7 @@ def deliveries(spark: SparkSession, source: str) -> DataFrame:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).inputFiles()
     paths = sorted(map(unquote, listing))
     rows = [(number, path.rsplit("/", 1)[-1], path) for number, path in enumerate(paths, start=1)]
-    return spark.createDataFrame(rows, "id_archivo bigint, archivo string, origen string")
+    return literal_table(spark, rows, schemas.pick(schemas.DELIVERIES, "id_archivo", "archivo") | {"origen": "string"})
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

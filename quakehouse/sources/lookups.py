@@ -48,9 +48,9 @@ MEXICAN_STATES = {
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: schemas.Schema) -> DataFrame:
-    """A few fixed rows as part of the plan, so that Spark knows their size and starts no Python worker for them."""
-    table = pa.table([pa.array(column) for column in zip(*rows)], names=list(schema))
-    return spark.createDataFrame(table, schemas.ddl(schema))
+    """Rows as part of the plan, so that Spark knows their size and starts no Python worker for them."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), names=list(schema)), schemas.ddl(schema))
 
 
 def mexican_states(spark: SparkSession) -> DataFrame:

@@ -6,8 +6,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from quakehouse.queries.common_sql import CATALOG
+
 TABLES = ("sismos_raw", "archivos", "avisos", "estados", "ciudades", "filtros")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -21,6 +24,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_events(data_dir: str | Path) -> pd.DataFrame:
+    """The folder's events as DuckDB finds them."""
+    return connect(data_dir).sql(f"WITH {CATALOG} FROM silver").df()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values decide first, so that rounding in a mean cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -49,3 +57,8 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} should have the types {types}"
     assert_rows(actual, expected.fetchall(), ordered=bool(re.search(r"ORDER BY [^()]*\Z", sql)))
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The data files under a folder with their times of change, to tell whether anything was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
