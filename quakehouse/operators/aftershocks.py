@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import MAJOR_MAGNITUDE, SECONDS_PER_DAY, SIGNIFICANT_MAGNITUDE
 from quakehouse.functions.magnitude import on_scale
-from quakehouse.operators.range_join import CELL, Grid, Matches, as_searches, range_join, timed_points
-from quakehouse.operators.relational import union_all
+from quakehouse.operators.range_join import CELL, Grid, Matches, range_join, timed_points
+from quakehouse.operators.relational import balanced_join, union_all
+from quakehouse.sources.scratch import stage
 
 RADIUS_KM = 100.0
 
@@ -46,7 +47,7 @@ def _aftershocks(points: DataFrame, days: Sequence[int], radius_km: float, **sum
     # Only a major event can be too strong to be an aftershock, so all the others share one stratum.
     strength = F.when(F.col("magnitud") >= MAJOR_MAGNITUDE, F.col("magnitud")).otherwise(0.0)
     return range_join(
-        as_searches(_AFTERSHOCK_GRID.spread(centres, F.lit(radius_km)), F.lit(radius_km)),
+        _AFTERSHOCK_GRID.searches(centres, F.lit(radius_km)),
         points.withColumn("strength", strength),
         _AFTERSHOCK_GRID,
         strata=["strength"],
@@ -144,27 +145,30 @@ def decluster(events: DataFrame) -> DataFrame:
     """
     points = timed_points(events)
     magnitude = F.col("magnitud")
-    centres = points.where(on_scale(magnitude, SIGNIFICANT_MAGNITUDE)).select(
-        F.struct((-magnitude).alias("weakness"), "t", "fila").alias("cover"),
-        _window_km(magnitude).alias("radius_km"),
-        "latitud",
-        "longitud",
-        (F.col("t") + 1).alias("start"),
-        (F.col("t") + F.floor(_window_days(magnitude) * SECONDS_PER_DAY)).alias("end"),
+    covers = points.where(on_scale(magnitude, SIGNIFICANT_MAGNITUDE)).orderBy(magnitude.desc(), "t", "fila")
+    windows = stage(
+        covers.select(
+            F.monotonically_increasing_id().alias("rank"),
+            F.col("fila").alias("main"),
+            magnitude.alias("main_magnitude"),
+            _window_km(magnitude).alias("radius_km"),
+            "latitud",
+            "longitud",
+            (F.col("t") + 1).alias("start"),
+            (F.col("t") + F.floor(_window_days(magnitude) * SECONDS_PER_DAY)).alias("end"),
+        )
     )
-    searches = as_searches(_DECLUSTER_GRID.spread(centres, F.col("radius_km")), F.col("radius_km")).drop("radius_km")
+    searches = _DECLUSTER_GRID.searches(windows, F.col("radius_km")).drop("radius_km")
     covered = range_join(searches, points, _DECLUSTER_GRID, prune=_without_outranked).all_points()
-    stronger = magnitude.isNull() | (magnitude < -F.col("cover.weakness"))
     return (
-        union_all([points, covered.where(stronger)])
+        union_all([points, covered.where(magnitude.isNull() | (magnitude < F.col("main_magnitude")))])
         .groupBy("fila", "magnitud")
-        .agg(F.min("cover")["fila"].alias("fila_principal"))
-        .select("fila", "magnitud", F.col("fila_principal").isNotNull().alias("dependiente"), "fila_principal")
+        .agg(F.min("rank").isNotNull().alias("dependiente"), F.min_by("main", "rank").alias("fila_principal"))
     )
 
 
 def _without_outranked(pairs: DataFrame) -> DataFrame:
     """A window that holds a whole cell makes every weaker window irrelevant there."""
-    best = pairs.where("whole").groupBy(*CELL).agg(F.min("cover").alias("best"))
-    contenders = F.col("best").isNull() | (F.col("cover") <= F.col("best"))
-    return pairs.join(best, list(CELL), "left").where(contenders).drop("best")
+    best = stage(pairs.where("whole").groupBy(*CELL).agg(F.min("rank").alias("best")))
+    contenders = F.col("best").isNull() | (F.col("rank") <= F.col("best"))
+    return balanced_join(pairs, best, CELL, "left").where(contenders).drop("best")

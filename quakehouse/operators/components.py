@@ -5,21 +5,19 @@ tasks saw leave edges for the next pass, between their roots. So a chain of any
 where propagating labels would take one for every link.
 """
 
-import sys
 from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.operators.relational import balanced_join
+from quakehouse.session import ship_with_tasks
 from quakehouse.sources.scratch import stage
 
-# The task code travels with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _BATCHES_IN_MEMORY = 500
 

@@ -18,7 +18,7 @@ def monthly_forecast(
     """Forecast a year from the events before it, beside what was observed. By default it is the last full year.
 
     Recorded counts grow with the seismic network and have no season, so the forecast is the recent level carried
-    forward along a damped trend. The trend is the typical change from a month to the same month a year later.
+    forward along a damped trend. The trend is the median change from a month to the same month a year later.
     """
     counts = stage(silver.groupBy("region_sismica", "anio", "mes").count())
     target = counts.agg(F.max("anio") - 1).scalar() if year is None else F.lit(year)
@@ -40,7 +40,7 @@ def monthly_forecast(
     )
     fitted = series.where(month <= 0).groupBy(*region).agg(
         _typical(F.when(month > -level_months, count)).alias("level"),
-        _typical(F.when(month > -trend_months, F.col("change"))).alias("yearly_change"),
+        F.median(F.when(month > -trend_months, F.col("change"))).alias("yearly_change"),
     )
     years_past_level = (month + (level_months - 1) / 2) / 12
     forecast = F.greatest(F.col("level") + damping * F.col("yearly_change") * years_past_level, F.lit(0.0))

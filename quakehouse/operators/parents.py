@@ -5,7 +5,6 @@ the difference of two running totals along a timeline.
 """
 
 import math
-import sys
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,17 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.geo import map_cell
 from quakehouse.functions.magnitude import on_scale
 from quakehouse.operators.relational import broadcast_if_small
+from quakehouse.session import ship_with_tasks
 from quakehouse.sources.lookups import literal_table
 
-# The task code travels with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MINUTES_PER_DAY = 1440
 CELL = ["cell_y", "cell_x"]
@@ -140,28 +138,26 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
 
 
 def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.Table:
-    order = [*CELL, "slab", "minute"]
-    timelines = timelines.sort_by([(name, "ascending") for name in order])
-    cell_y, cell_x, slab, minute, kind, count = (timelines[name].to_numpy() for name in (*order, "kind", "count"))
-
     # Timelines are laid end to end, far enough apart that no age range reaches from one into another.
-    opens = np.r_[True, (np.diff(cell_y) != 0) | (np.diff(cell_x) != 0) | (np.diff(slab) != 0)]
-    position = np.cumsum(opens) * (np.ptp(minute) + ages[-1] + 1) + minute
-    running = np.zeros((len(position) + 1, kinds), dtype=np.int64)
-    running[np.arange(1, len(running)), kind] = count
-    running = running.cumsum(axis=0)
-
-    own = np.flatnonzero(timelines["is_own"].to_numpy())
+    *timeline, minute = (values - values.min() for values in map(np.asarray, timelines.select([*CELL, "slab", "minute"])))
+    extent = [*(values.max() + 1 for values in timeline), minute.max() + ages[-1] + 1]
+    position = np.ravel_multi_index([*timeline, minute], extent)
+    order = np.argsort(position)
+    position = position[order]
+    kind, count, is_own = (timelines[name].to_numpy()[order] for name in ("kind", "count", "is_own"))
+
+    own = np.flatnonzero(is_own)
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
-    older_than = np.stack([running[np.searchsorted(position, ticks - age)] for age in ages], axis=-1)
-    counts = -np.diff(older_than).reshape(len(ticks), kinds * (len(ages) - 1))
+    older = np.column_stack([np.searchsorted(position, ticks - age) for age in ages])
+    running_totals = (np.cumsum(np.r_[0, count * (kind == one)]) for one in range(kinds))
+    counts = np.hstack([-np.diff(totals[older]) for totals in running_totals])
 
     tick, step = counts.nonzero()
     entries = pa.StructArray.from_arrays([step.astype(np.int32), counts[tick, step].astype(float)], ["step", "count"])
     bounds = np.searchsorted(tick, np.arange(len(ticks) + 1)).astype(np.int32)
     return (
         timelines.select(TICK)
-        .take(own[first])
+        .take(order[own[first]])
         .append_column("eventos", pa.array(np.bincount(tick_of, count[own]).astype(np.int64)))
         .append_column("parents", pa.ListArray.from_arrays(bounds, entries))
     )

@@ -27,11 +27,16 @@ CELL = ("row", "col", "slot")
 # A cell is split if it has this many points and edge searches, and that many pairs of them.
 CROWDED_POINTS = 256
 CROWDED_SEARCHES = 16
-CROWDED_PAIRS = 20_000_000
+CROWDED_PAIRS = 5_000_000
 
 _SPLIT = 4
 _FINEST_DEGREES = 1e-7
 _MARGIN_DEGREES = 1e-9
+_BOUNDS = {
+    f"{side}_{axis}": (extreme, axis)
+    for side, extreme in (("low", F.min), ("high", F.max))
+    for axis in (*geo.AXES, "t")
+}
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,10 @@ class Grid:
             .withColumn("slot", steps(F.col("start"), F.col("end"), self.seconds))
         )
 
+    def searches(self, centres: DataFrame, radius_km: Column) -> DataFrame:
+        """A search around each row's epicentre, once for every cell that it reaches."""
+        return as_searches(self.spread(centres, radius_km), radius_km)
+
 
 def cell_size_within(km: float) -> float:
     """The largest cell size, a power of two, at which no two points of a cell are farther apart than this."""
@@ -102,11 +111,7 @@ def as_searches(centres: DataFrame, radius_km: Column) -> DataFrame:
 
 def bounding_box() -> list[Column]:
     """Aggregates of points: ``low_x`` to ``high_t``."""
-    return [
-        extreme(axis).alias(f"{side}_{axis}")
-        for side, extreme in (("low", F.min), ("high", F.max))
-        for axis in (*geo.AXES, "t")
-    ]
+    return [extreme(axis).alias(name) for name, (extreme, axis) in _BOUNDS.items()]
 
 
 def _touches_box() -> Column:
@@ -180,23 +185,15 @@ def range_join(
     key = [*CELL, *strata]
     wanted = _touches_box() if admits is None else _touches_box() & admits
     whole = _holds_box() if summary_suffices is None else _holds_box() & summary_suffices
-    outer = {name: f"outer_{name}" for name in key}
     levels: list[_Level] = []
     while True:
         placed = grid.place(points)
-        cells = (
-            placed.withColumn("slot_seconds", F.lit(float(grid.seconds)))
-            .groupBy(*key, "slot_seconds")
-            .agg(F.count("*").alias("points"), *bounding_box(), *measures)
-        )
+        per_cell = placed.groupBy(*key, F.lit(float(grid.seconds)).alias("slot_seconds"))
+        cells = stage(per_cell.agg(F.count("*").alias("points"), *bounding_box(), *measures))
         summary = [name for name in cells.columns if name not in key]
-        if levels:
-            parents = {outer[name]: F.floor(F.col(name) / _SPLIT) if name in CELL else F.col(name) for name in key}
-            pairs = searches.withColumnsRenamed(outer).join(cells.withColumns(parents), list(outer.values()))
-        else:
-            pairs = searches.join(cells, list(CELL))
-        pairs = pairs.drop(*outer.values()).where(wanted).withColumn("whole", whole)
-        pairs = pairs.drop(*(name for name in summary if name.startswith(("low_", "high_"))))
+
+        pairs = _with_inner_cells(searches, cells, key) if levels else balanced_join(searches, cells, CELL)
+        pairs = pairs.where(wanted).withColumn("whole", whole).drop(*_BOUNDS)
         pairs = stage(prune(pairs) if prune else pairs)
 
         crowded = _crowded_cells(pairs, key)
@@ -212,6 +209,14 @@ def range_join(
         grid = grid.finer()
 
 
+def _with_inner_cells(searches: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pair searches, each of which names a cell of the grid before, with the cells that it was split into."""
+    outer = {name: f"outer_{name}" for name in key}
+    enclosing = {outer[name]: F.floor(F.col(name) / _SPLIT) if name in CELL else F.col(name) for name in key}
+    pairs = balanced_join(searches.withColumnsRenamed(outer), cells.withColumns(enclosing), list(enclosing))
+    return pairs.drop(*enclosing)
+
+
 def _crowded_cells(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     points, searches = F.col("points"), F.col("count")
     too_many = (points >= CROWDED_POINTS) & (searches >= CROWDED_SEARCHES) & (searches >= CROWDED_PAIRS / points)

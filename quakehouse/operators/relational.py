@@ -32,6 +32,8 @@ def balanced_join(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: s
     key = list(key)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
+    # Spark's size estimates overlook exploded rows, so left to itself it might broadcast the larger side.
+    stored = stored.hint("merge")
     needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
     hot_keys = stage(needed.where(F.col("salts") > 1))
     if hot_keys.isEmpty():

@@ -85,7 +85,7 @@ def _neighbouring_cells(cells: DataFrame, grid: Grid, radius_km: float) -> DataF
 
     looking = side("a_").withColumns({"start": F.col("t"), "end": F.col("a_high_t") + grid.seconds})
     looking = blocks.spread(looking, F.lit(radius_km + geo.cell_radius_km(grid.degrees)))
-    pairs = looking.join(blocks.place(side("b_")), list(CELL))
+    pairs = looking.join(blocks.place(side("b_")).hint("merge"), list(CELL))
 
     def gap(axis: str) -> Column:
         ahead, behind = F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}"), F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}")

@@ -7,8 +7,9 @@ Throughout the library, *events* are Silver rows with two more columns: a unique
 ``t`` in whole seconds since 1970, which is null if the UTC date or time is unreadable.
 """
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ def bronze_records(bronze: DataFrame) -> DataFrame:
     return bronze.select(*EXPORT_ORDER, *EXPORT_FIELDS).toDF(*EXPORT_ORDER, *RAW_FIELDS)
 
 
+def skip_other_years(raw: DataFrame, spans: Iterable[tuple[int, int]], settings: Settings = DEFAULTS) -> DataFrame:
+    """Drop, before anything is parsed, records that cannot lie in any of the inclusive spans of years.
+
+    Dates that begin with the year can be tested as text, and the scan uses that test to skip whole row groups.
+    """
+    if settings.date_format:
+        return raw
+    text = F.col("fecha")
+    tests = (text.between(f"{first:04d}-", f"{min(last, 9999):04d}.") for first, last in spans)
+    return raw.where(reduce(or_, tests, F.lit(False)))
+
+
 @cache
 def _inside(box: Box) -> Column:
     """Never null, so that a record with a missing coordinate is rejected rather than lost."""

@@ -59,7 +59,7 @@ def _with_prediction(events: DataFrame, value: Column, typical: Column, min_even
     )
     answers = (
         _in_every_span(points.select(*_LEAF).distinct())
-        .join(model, _CELL)
+        .join(model.hint("merge"), _CELL)
         .groupBy(*_LEAF)
         .agg(F.min_by("prediction", "span").alias("prediction"))
     )
@@ -87,7 +87,7 @@ def fit_depths(events: DataFrame, min_events: int = 12) -> Fit:
     labelled = events.select("fila", "latitud", "longitud", "profundidad_km", _role().alias("uso"))
     median = F.percentile("value", 0.5, F.col("count"))
     predicted = (
-        _with_prediction(labelled, F.rint("profundidad_km"), median, min_events)
+        _with_prediction(labelled, F.rint(F.col("profundidad_km") * 10) / 10, median, min_events)
         .withColumnRenamed("prediction", "esperada_km")
         .withColumn("residuo_km", F.col("profundidad_km") - F.col("esperada_km"))
     )

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, MAJOR_MAGNITUDE, SIGNIFICANT_MAGNITUDE, Box
 from quakehouse.functions import geo
-from quakehouse.operators.range_join import Grid, as_searches, range_join, with_vector
+from quakehouse.operators.range_join import Grid, range_join, with_vector
 from quakehouse.operators.relational import broadcast_if_small, union_all
 from quakehouse.sources.scratch import stage
 
@@ -62,23 +62,22 @@ def _without_dominated(candidates: DataFrame, degrees: float) -> DataFrame:
 def nearest_town(events: DataFrame, towns: DataFrame, box: Box = DEFAULTS.box) -> DataFrame:
     """The town nearest to each event of the box, however far. Of towns equally near, the lowest id wins."""
     index = broadcast_if_small(stage(_candidates_per_cell(towns, box)))
-
-    def distance(town: Column) -> Column:
-        return geo.chord_to_km(geo.chord([town[axis] for axis in geo.AXES], geo.vector()))
-
-    is_nearest = F.transform("distances", lambda km: km <= F.array_min("distances") + TIE_KM)
-    town = F.try_element_at("candidates", F.col("winner"))
+    chords = F.transform("candidates", lambda town: geo.chord([town[axis] for axis in geo.AXES], geo.vector()))
+    longest_tie = geo.km_to_chord(geo.chord_to_km(F.array_min("chords")) + TIE_KM)
+    limits = F.array_repeat(F.greatest(longest_tie, F.array_min("chords")), F.size("chords"))
+    first_tied = F.array_position(F.zip_with("chords", limits, lambda span, limit: span <= limit), True)
+    town = F.get("candidates", "winner")
     return (
         with_vector(events)
         .select("fila", *geo.AXES, *geo.map_cell(_INDEX_DEGREES[-1]))
         .join(index, _CELL, "left")
-        .withColumn("distances", F.transform("candidates", distance))
-        .withColumn("winner", F.array_position(is_nearest, True).cast("int"))
+        .withColumn("chords", chords)
+        .withColumn("winner", (first_tied - 1).cast("int"))
         .select(
             "fila",
             town["id_ciudad"].alias("id_ciudad"),
             town["nombre"].alias("nombre"),
-            F.try_element_at("distances", F.col("winner")).alias("distancia_km"),
+            geo.chord_to_km(F.get("chords", "winner")).alias("distancia_km"),
         )
     )
 
@@ -98,9 +97,10 @@ def exposure(events: DataFrame, towns: DataFrame, radius_km: float = 100.0) -> D
     counts, peaks = ["eventos", "mag5", "mag7"], ["mag_max", "ultimo_significativo"]
     combined = [F.sum(name).alias(name) for name in counts] + [F.max(name).alias(name) for name in peaks]
 
-    epicentres = with_vector(stage(tallies.groupBy("latitud", "longitud").agg(*combined))).withColumn("t", F.lit(0))
-    centres = _on_the_globe(towns).select("id_ciudad", "latitud", "longitud", F.lit(0).alias("start"), F.lit(0).alias("end"))
-    searches = as_searches(_EXPOSURE_GRID.spread(centres, F.lit(radius_km)), F.lit(radius_km))
+    always = F.lit(0)
+    epicentres = with_vector(stage(tallies.groupBy("latitud", "longitud").agg(*combined))).withColumn("t", always)
+    centres = _on_the_globe(towns).select("id_ciudad", "latitud", "longitud", always.alias("start"), always.alias("end"))
+    searches = _EXPOSURE_GRID.searches(centres, F.lit(radius_km))
     found = range_join(searches, epicentres, _EXPOSURE_GRID, measures=combined)
     totals = union_all([found.whole_cells(), found.single_points()]).groupBy("id_ciudad").agg(*combined)
     return towns.select("id_ciudad", "nombre").join(totals, "id_ciudad", "left").fillna(0, counts)

@@ -5,14 +5,18 @@ summary of fixed size, after which one or two passes over the events usually con
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.geo import map_cell
+from quakehouse.session import ship_with_tasks
 from quakehouse.sources.scratch import stage
 
+ship_with_tasks(__name__)
+
 _SUMMARY_CELLS_PER_SIDE = 160
-_STARTS = 8
+_STARTS = 9
 _SUMMARY_ITERATIONS = 100
 
 
@@ -22,15 +26,15 @@ def epicentre_zones(events: DataFrame, zones: int = 12, tolerance: float = 0.005
     There are fewer zones than asked for only if there are fewer distinct epicentres.
     """
     points = stage(events.select("fila", "latitud", "longitud"))
-    centres = _starting_centres(points, zones, np.random.default_rng(seed))
+    centres = _starting_centres(points, zones, seed)
     while True:
         assigned = _assign(points, centres)
         means = assigned.groupBy("zona").agg(F.avg("latitud"), F.avg("longitud")).collect()
         moved = np.array([mean for _, *mean in sorted(means)])
         if len(moved) and (len(moved) < len(centres) or np.hypot(*(moved - centres).T).max() > tolerance):
             centres = moved
-        elif len(moved) < zones and (split := _split_widest(assigned, moved)) is not None:
-            centres = split
+        elif len(moved) < zones and (more := _with_one_more(assigned, centres)) is not None:
+            centres = more
         else:
             return assigned
 
@@ -46,28 +50,39 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _split_widest(assigned: DataFrame, centres: np.ndarray) -> np.ndarray | None:
-    """One centre more: the widest zone's is replaced by two of its epicentres. None if no zone has two."""
+def _with_one_more(assigned: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """Add the epicentre farthest from its centre, in a zone that has several. None if no zone has."""
     epicentre = F.array("latitud", "longitud")
-    ends = assigned.groupBy("zona").agg(F.min(epicentre), F.max(epicentre)).collect()
-    widths = [(np.hypot(*np.subtract(last, first)), zone, first, last) for zone, first, last in ends if first != last]
-    if not widths:
-        return None
-    _, zone, first, last = max(widths)
-    return np.vstack([np.delete(centres, zone, axis=0), first, last])
+    distance = F.hypot(F.col("latitud") - F.col("centro_lat"), F.col("longitud") - F.col("centro_lon"))
+    zones = assigned.groupBy("zona").agg(
+        F.max(F.struct(distance, epicentre)).alias("farthest"), (F.min(epicentre) != F.max(epicentre)).alias("several")
+    )
+    farthest = zones.where("several").agg(F.max("farthest")).first()[0]
+    return np.vstack([centres, farthest[1]]) if farthest else None
 
 
-def _starting_centres(points: DataFrame, zones: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several weighted k-means runs on the centroids of a grid laid over the epicentres."""
+def _starting_centres(points: DataFrame, zones: int, seed: int) -> np.ndarray:
+    """The best of several weighted k-means runs, side by side, on the centroids of a grid laid over the epicentres."""
     extent = points.agg(F.greatest(*(F.max(name) - F.min(name) for name in ("latitud", "longitud")))).first()[0]
     if extent is None:
         return np.zeros((1, 2))
-    cells = points.groupBy(*map_cell((extent or 1.0) / _SUMMARY_CELLS_PER_SIDE))
-    summary = np.array(sorted(cells.agg(F.avg("latitud"), F.avg("longitud"), F.count("*")).collect()))
-    centroids, weights = summary[:, 2:4], summary[:, 4]
-    starts = [_spread_out(centroids, weights, zones, random) for _ in range(_STARTS)]
-    runs = [_settle(centroids, weights, start) for start in (*starts, _strips(centroids, weights, zones))]
-    return min(runs, key=lambda run: run[0])[1]
+    summary = points.groupBy(*map_cell((extent or 1.0) / _SUMMARY_CELLS_PER_SIDE)).agg(
+        F.avg("latitud").alias("latitud"), F.avg("longitud").alias("longitud"), F.count("*").alias("weight")
+    )
+    runs = summary.withColumn("start", F.explode(F.lit(list(range(_STARTS))))).groupBy("start")
+    outcomes = runs.applyInArrow(lambda cells: _run(cells, zones, seed), "cost double, centres array<array<double>>")
+    return np.array(outcomes.orderBy("cost", "centres").first().centres)
+
+
+def _run(cells: pa.Table, zones: int, seed: int) -> pa.Table:
+    cells = cells.sort_by([("cell_y", "ascending"), ("cell_x", "ascending")])
+    centroids, weights = np.column_stack([cells["latitud"], cells["longitud"]]), cells["weight"].to_numpy()
+    if start := cells["start"][0].as_py():
+        centres = _spread_out(centroids, weights, zones, np.random.default_rng([seed, start]))
+    else:
+        centres = _strips(centroids, weights, zones)
+    cost, centres = _settle(centroids, weights, centres)
+    return pa.table({"cost": [cost], "centres": [centres.tolist()]})
 
 
 def _squared_distances(centroids: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -4,8 +4,7 @@ All records of an event share its date, so a year of Silver can be rebuilt witho
 """
 
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +42,7 @@ def reprocess_years(
     Notices merged into those years earlier are not part of the raw records; merge them again afterwards.
     """
     lake.silver.require()
-    if settings.date_format is None:
-        # This test of the text reaches the scan, so the other years are skipped before anything is parsed.
-        raw = raw.where(reduce(or_, (F.col("fecha").startswith(f"{year:04d}") for year in years), F.lit(False)))
+    raw = silver.skip_other_years(raw, zip(years, years), settings)
     records = silver.typed(raw, settings).where(F.year("fecha_local").isin(*years))
     lake.silver.replace_partitions(silver.clean(records, states, order), covering=_partitions(years))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.operators import dashboard, maps, quality, reports
@@ -71,9 +71,10 @@ def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, in
     def deliver(name: str) -> int:
         report = STANDARD_REPORTS[name]
         rows = report.compute(lake.gold[report.gold_table].read())
-        # A report is a sorted top ten, or has a row per hour, season, region or decade: it fits one partition.
-        place = (F.monotonically_increasing_id() + 1).cast("int")
-        return report_table(lake, name).replace(rows.coalesce(1).withColumn("posicion", place))
+        # One task numbers the rows: a report is a top ten, or has a row per hour, season, region or decade.
+        place = F.row_number().over(Window.orderBy("arrival"))
+        numbered = rows.withColumn("arrival", F.monotonically_increasing_id()).withColumn("posicion", place)
+        return report_table(lake, name).replace(numbered)
 
     return dict(zip(STANDARD_REPORTS, together(lake.spark, *(partial(deliver, name) for name in STANDARD_REPORTS))))
 

@@ -12,21 +12,27 @@ def typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.typed(Inputs(spark, data_dir).catalog())
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's events without their state."""
-    return silver.catalog_events(Inputs(spark, data_dir).catalog())
+def events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    """The catalogue's events without their state. A query that concerns only some spans of years names them."""
+    catalog = Inputs(spark, data_dir).catalog()
+    return silver.catalog_events(silver.skip_other_years(catalog, years) if years else catalog)
 
 
-def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.located(events(spark, data_dir), Inputs(spark, data_dir).states())
+def located_events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    return silver.located(events(spark, data_dir, *years), Inputs(spark, data_dir).states())
 
 
-def regional(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.regional(located_events(spark, data_dir))
+def regional(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    return gold.regional(located_events(spark, data_dir, *years))
 
 
-def significant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.significant(located_events(spark, data_dir))
+def significant(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    return gold.significant(located_events(spark, data_dir, *years))
+
+
+def whole_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``located_events``, by the plan that is faster when most of their columns are used."""
+    return silver.clean(typed_catalog(spark, data_dir), Inputs(spark, data_dir).states())
 
 
 def lake_with_landed_files(spark: SparkSession, data_dir: str) -> Lake:
@@ -39,5 +45,5 @@ def lake_with_landed_files(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the catalogue's clean events."""
     lake = Lake.temporary(spark)
-    lake.silver.replace(silver.clean(typed_catalog(spark, data_dir), Inputs(spark, data_dir).states()))
+    lake.silver.replace(whole_events(spark, data_dir))
     return lake

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import dashboard, gold, saved_filters
+from quakehouse.operators.reports import RECENT_YEARS
 from quakehouse.plans import layers, publishing
 from quakehouse.queries.common import events, lake_with_silver, located_events, regional, significant
 from quakehouse.queries.common_sql import CATALOG, FILTERED, STRONGEST_FIRST
 from quakehouse.sources.inputs import Inputs
 
+SHOWN_YEARS = dashboard.DEFAULT_FILTERS.years
+
 _SELECTED = "anio BETWEEN anio_min AND anio_max AND list_contains(regiones, region_sismica)"
 
 
@@ -70,7 +73,8 @@ REGIONAL_BY_FILTER_SQL = f"WITH {CATALOG} SELECT id_filtro, regional.* FROM filt
 
 def recent_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active states since 2016 under each saved filter."""
-    return saved_filters.recent_top_states(regional(spark, data_dir), Inputs(spark, data_dir).saved_filters())
+    recent = regional(spark, data_dir, RECENT_YEARS)
+    return saved_filters.recent_top_states(recent, Inputs(spark, data_dir).saved_filters())
 
 
 RECENT_TOP_STATES_SQL = f"""WITH {CATALOG}
@@ -81,7 +85,7 @@ FROM filtros JOIN silver ON {_SELECTED} WHERE anio >= 2016 GROUP BY id_filtro, e
 
 def annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and significant earthquakes per year of the default range."""
-    return dashboard.annual_series(gold.annual(events(spark, data_dir)))
+    return dashboard.annual_series(gold.annual(events(spark, data_dir, SHOWN_YEARS)))
 
 
 ANNUAL_SERIES_SQL = f"""WITH {CATALOG}
@@ -90,7 +94,7 @@ SELECT anio, total_sismos, sismos_mag5_plus FROM annual WHERE anio >= 2000 ORDER
 
 def temporal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar columns and magnitude of every event of the default years, from which the time charts are drawn."""
-    return dashboard.filter_temporal(events(spark, data_dir))
+    return dashboard.filter_temporal(events(spark, data_dir, SHOWN_YEARS))
 
 
 TEMPORAL_EVENTS_SQL = f"""WITH {CATALOG}
@@ -157,7 +161,7 @@ SELECT * FROM busiest ORDER BY total, estado DESC"""
 
 def shown_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significant events under the default filter."""
-    return dashboard.filter_significant(significant(spark, data_dir))
+    return dashboard.filter_significant(significant(spark, data_dir, SHOWN_YEARS))
 
 
 def region_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +187,7 @@ FROM shown ORDER BY {STRONGEST_FIRST} LIMIT 25"""
 
 def magnitude_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events shown, counted in bins of half a magnitude."""
-    return dashboard.magnitude_bins(dashboard.filter_significant(events(spark, data_dir)))
+    return dashboard.magnitude_bins(dashboard.filter_significant(events(spark, data_dir, SHOWN_YEARS)))
 
 
 MAGNITUDE_BINS_SQL = f"""WITH {FILTERED},

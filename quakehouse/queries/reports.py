@@ -10,7 +10,7 @@ from quakehouse.queries.common_sql import CATALOG, STRONGEST_FIRST, rounded_mean
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most earthquakes since 2016."""
-    return reports.top_states(regional(spark, data_dir))
+    return reports.top_states(regional(spark, data_dir, reports.RECENT_YEARS))
 
 
 TOP_STATES_SQL = f"""WITH {CATALOG}
@@ -99,7 +99,8 @@ FROM silver WHERE tsunami_probable ORDER BY {STRONGEST_FIRST}"""
 
 def known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significant events of three well-known dates, as a check of the catalogue."""
-    return reports.known_events(significant(spark, data_dir))
+    years = {(day.year, day.year) for day in reports.KNOWN_DATES}
+    return reports.known_events(significant(spark, data_dir, *years))
 
 
 KNOWN_EVENTS_SQL = f"""WITH {CATALOG}

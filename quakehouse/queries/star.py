@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse.config import MAGNITUDE_BANDS
 from quakehouse.operators import star
 from quakehouse.plans.warehouse import load_star
-from quakehouse.queries.common import events, located_events
+from quakehouse.queries.common import events, located_events, whole_events
 from quakehouse.queries.common_sql import CATALOG
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.scratch import stage
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> star.Star:
-    return load_star(Lake.temporary(spark), stage(located_events(spark, data_dir).select(*star.EVENT_COLUMNS)))
+    return load_star(Lake.temporary(spark), stage(whole_events(spark, data_dir).select(*star.EVENT_COLUMNS)))
 
 
 def load(spark: SparkSession, data_dir: str) -> DataFrame:

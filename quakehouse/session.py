@@ -1,15 +1,18 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, and running work on it."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One load compiles more than the default of 100 classes, and each one evicted has to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,6 +45,11 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so that executors need not install the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 

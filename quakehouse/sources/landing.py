@@ -6,7 +6,6 @@ step of a load that runs Python in tasks: Spark spreads the files, and each is s
 
 import hashlib
 import shutil
-import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -14,17 +13,16 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Settings
+from quakehouse.session import ship_with_tasks
 from quakehouse.sources import files
 from quakehouse.sources.lookups import literal_table
 
-# The task code travels with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 1024 * 1024
 _LANDED = schemas.pick(

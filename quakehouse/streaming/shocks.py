@@ -14,7 +14,7 @@ from quakehouse.functions.dates import to_timestamp
 from quakehouse.functions.geo import map_cell
 from quakehouse.operators import silver
 from quakehouse.operators.aftershocks import RADIUS_KM
-from quakehouse.operators.range_join import Grid, as_searches, range_join, with_vector
+from quakehouse.operators.range_join import Grid, range_join, with_vector
 from quakehouse.operators.relational import union_all
 from quakehouse.sources.scratch import stage
 from quakehouse.sources.table import Table
@@ -133,9 +133,9 @@ class AftershockWatch(StreamJob):
 
     def _with_followers(self, strong: DataFrame, shocks: DataFrame) -> DataFrame:
         day = (F.col("t") + 1).alias("start"), (F.col("t") + SECONDS_PER_DAY).alias("end")
-        centres = self._GRID.spread(strong.select("id_aviso", "latitud", "longitud", *day), F.lit(RADIUS_KM))
+        searches = self._GRID.searches(strong.select("id_aviso", "latitud", "longitud", *day), F.lit(RADIUS_KM))
         strongest = F.max("magnitud").alias("magnitud")
-        found = range_join(as_searches(centres, F.lit(RADIUS_KM)), shocks, self._GRID, measures=[strongest])
+        found = range_join(searches, shocks, self._GRID, measures=[strongest])
         followers = (
             union_all([found.whole_cells(), found.single_points()])
             .groupBy("id_aviso")
