@@ -188,7 +188,7 @@ def range_join(
     levels: list[_Level] = []
     while True:
         placed = grid.place(points)
-        per_cell = placed.groupBy(*key, F.lit(float(grid.seconds)).alias("slot_seconds"))
+        per_cell = placed.withColumn("slot_seconds", F.lit(float(grid.seconds))).groupBy(*key, "slot_seconds")
         cells = stage(per_cell.agg(F.count("*").alias("points"), *bounding_box(), *measures))
         summary = [name for name in cells.columns if name not in key]
 
