@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import MAJOR_MAGNITUDE, SECONDS_PER_DAY, SIGNIFICANT_MAGNITUDE
 from quakehouse.functions.magnitude import on_scale
-from quakehouse.operators.range_join import CELL, Grid, Matches, range_join, timed_points
+from quakehouse.operators.grid import Grid, timed_points
+from quakehouse.operators.range_join import Matches, range_join
 from quakehouse.operators.relational import balanced_join, union_all
 from quakehouse.sources.scratch import stage
 
@@ -21,8 +22,8 @@ RADIUS_KM = 100.0
 _AFTERSHOCK_GRID = Grid(1.0, 32 * SECONDS_PER_DAY)
 _DECLUSTER_GRID = Grid(0.5, 128 * SECONDS_PER_DAY)
 
-# A cell's log delays are summed as a series about the middle of its slot. With half a slot at most a tenth of that
-# delay, ten terms leave an error below 1e-12 for each event.
+# A cell's log delays are summed as a series about the middle of its period. If none differs from the delay of that
+# middle by more than a tenth, ten terms leave an error below 1e-12 for each event.
 _SERIES_TERMS = 10
 _SERIES_RATIO = 0.1
 _BISECTIONS = 52
@@ -34,8 +35,9 @@ def _main_shocks(points: DataFrame) -> DataFrame:
 
 def _aftershocks(points: DataFrame, days: Sequence[int], radius_km: float, **summary) -> Matches:
     """One search for each major event and each period between consecutive ``days``, over all weaker events."""
-    periods = F.array(*(F.struct(F.lit(after).alias("after"), F.lit(until).alias("until")) for after, until in pairwise([0, *days])))
-    centres = _main_shocks(points).select("*", F.inline(periods)).select(
+    periods = [F.struct(F.lit(low).alias("after"), F.lit(high).alias("until")) for low, high in pairwise([0, *days])]
+    mains = _main_shocks(points).select("*", F.inline(F.array(*periods)))
+    centres = mains.select(
         F.col("fila").alias("main"),
         F.col("magnitud").alias("main_magnitude"),
         "until",
@@ -60,7 +62,7 @@ def aftershock_counts(events: DataFrame, days: Sequence[int] = (1, 7, 30), radiu
     """For every major event, the weaker events near it within each number of days, and the strongest of them."""
     points = timed_points(events, "fecha_local")
     found = _aftershocks(points, days, radius_km, measures=[F.max("magnitud").alias("magnitud")])
-    tallies = union_all([found.whole_cells(), found.single_points()])
+    tallies = found.cells_and_points()
     counts = {f"replicas_{day}d": F.sum(F.when(F.col("until") <= day, F.col("points"))) for day in days}
     totals = tallies.groupBy(F.col("main").alias("fila")).agg(
         *(count.alias(name) for name, count in counts.items()), F.max("magnitud").alias("mag_max_replica")
@@ -81,24 +83,23 @@ def decay_fit(
 
     The likelihood depends on the delays only through the sum of their logarithms, so no list of them is ever built.
     """
-    points = timed_points(events)
-    slot_middle = (F.col("slot") + 0.5) * F.col("slot_seconds")
 
     def shifted_delay(time: Column) -> Column:
         return (time - F.col("start") + 1) / SECONDS_PER_DAY + offset_days
 
-    terms = range(1, _SERIES_TERMS + 1)
-    from_middle = (F.col("t") - slot_middle) / SECONDS_PER_DAY
-    middle = shifted_delay(slot_middle)
+    powers = range(1, _SERIES_TERMS + 1)
+    from_middle = (F.col("t") - F.col("middle_t")) / SECONDS_PER_DAY
+    farthest = F.greatest(F.col("middle_t") - F.col("low_t"), F.col("high_t") - F.col("middle_t")) / SECONDS_PER_DAY
+    middle = shifted_delay(F.col("middle_t"))
     found = _aftershocks(
-        points,
+        timed_points(events),
         [days],
         radius_km,
-        measures=[F.sum(F.pow(from_middle, power)).alias(f"moment_{power}") for power in terms],
-        summary_suffices=F.col("slot_seconds") / 2 / SECONDS_PER_DAY <= _SERIES_RATIO * middle,
+        measures=[F.sum(F.pow(from_middle, power)).alias(f"moment_{power}") for power in powers],
+        summary_suffices=farthest <= _SERIES_RATIO * middle,
     )
-    series = F.col("points") * F.log(middle) - sum(F.col(f"moment_{power}") / (power * F.pow(-middle, power)) for power in terms)
-    from_cells = found.whole_cells().withColumn("log_delays", series)
+    corrections = sum(F.col(f"moment_{power}") / (power * F.pow(-middle, power)) for power in powers)
+    from_cells = found.whole_cells().withColumn("log_delays", F.col("points") * F.log(middle) - corrections)
     from_points = found.single_points().withColumn("log_delays", F.log(shifted_delay(F.col("t"))))
     mean_log_delay = F.col("log_delays") / F.col("replicas")
     exponent = _likeliest_exponent(mean_log_delay, math.log(offset_days), math.log(days + offset_days), exponents)
@@ -167,8 +168,8 @@ def decluster(events: DataFrame) -> DataFrame:
     )
 
 
-def _without_outranked(pairs: DataFrame) -> DataFrame:
+def _without_outranked(pairs: DataFrame, cell: Sequence[str]) -> DataFrame:
     """A window that holds a whole cell makes every weaker window irrelevant there."""
-    best = stage(pairs.where("whole").groupBy(*CELL).agg(F.min("rank").alias("best")))
+    best = stage(pairs.where("whole").groupBy(*cell).agg(F.min("rank").alias("best")))
     contenders = F.col("best").isNull() | (F.col("rank") <= F.col("best"))
-    return balanced_join(pairs, best, CELL, "left").where(contenders).drop("best")
+    return balanced_join(pairs, best, cell, "left").where(contenders).drop("best")

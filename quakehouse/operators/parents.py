@@ -32,7 +32,8 @@ TICK = [*CELL, "minute"]
 _SPOTS_PER_SIDE = 4
 _REACHES_PER_SLAB = 8
 _EVENTS_PER_GROUP = 20_000
-_COUNTED = "cell_y long, cell_x long, minute long, eventos long, parents array<struct<step: int, count: double>>"
+_COUNTED = "cell_y long, cell_x long, minute long, eventos long, parents binary"
+_COUNT_TYPE = np.float32
 
 
 class Step(NamedTuple):
@@ -105,7 +106,7 @@ class Design:
 
 
 def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFrame:
-    """For each tick, a cell and minute with events: their number, and the count of every step that is not empty.
+    """For each tick, a cell and minute with events: their number, and its ``parents`` for ``parent_counts`` to read.
 
     Timelines are cut into slabs, each starting with the tail of the one before, and events are summed per minute
     first. So the calendar bounds a timeline, however many events a swarm puts on it.
@@ -137,9 +138,18 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
     return grouped.applyInArrow(lambda timelines: _count_on_timelines(ages, kinds, timelines), _COUNTED)
 
 
+def parent_counts(parents: pa.Array) -> np.ndarray:
+    """A matrix of earlier events with a row per tick and a column per step.
+
+    Rows are stored as packed bytes, which a fit of many passes reads several times faster than arrays.
+    """
+    return np.frombuffer(b"".join(parents.to_pylist()), _COUNT_TYPE).reshape(len(parents), -1)
+
+
 def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.Table:
     # Timelines are laid end to end, far enough apart that no age range reaches from one into another.
-    *timeline, minute = (values - values.min() for values in map(np.asarray, timelines.select([*CELL, "slab", "minute"])))
+    axes = [timelines[name].to_numpy() for name in (*CELL, "slab", "minute")]
+    *timeline, minute = (values - values.min() for values in axes)
     extent = [*(values.max() + 1 for values in timeline), minute.max() + ages[-1] + 1]
     position = np.ravel_multi_index([*timeline, minute], extent)
     order = np.argsort(position)
@@ -150,14 +160,10 @@ def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
     older = np.column_stack([np.searchsorted(position, ticks - age) for age in ages])
     running_totals = (np.cumsum(np.r_[0, count * (kind == one)]) for one in range(kinds))
-    counts = np.hstack([-np.diff(totals[older]) for totals in running_totals])
-
-    tick, step = counts.nonzero()
-    entries = pa.StructArray.from_arrays([step.astype(np.int32), counts[tick, step].astype(float)], ["step", "count"])
-    bounds = np.searchsorted(tick, np.arange(len(ticks) + 1)).astype(np.int32)
+    counts = np.hstack([-np.diff(totals[older]) for totals in running_totals]).astype(_COUNT_TYPE)
     return (
         timelines.select(TICK)
         .take(order[own[first]])
         .append_column("eventos", pa.array(np.bincount(tick_of, count[own]).astype(np.int64)))
-        .append_column("parents", pa.ListArray.from_arrays(bounds, entries))
+        .append_column("parents", pa.array([row.tobytes() for row in counts], pa.binary()))
     )

@@ -3,13 +3,10 @@
 Testing every search against every point near it is quadratic in a swarm, where both are many. So points are
 summarised per cell of a space-time grid, and a search is compared with each cell's bounding box instead. Most cells
 are then wholly outside it, or wholly inside, where the summary answers for all their points. Only cells on its edge
-are opened: point by point if that is cheap, and otherwise by repeating the comparison on a finer grid.
-
-Points have ``latitud``, ``longitud``, a time ``t`` in seconds and the unit vector ``x``, ``y``, ``z``. Searches have
-a centre ``from_x``, ``from_y``, ``from_z``, a chord ``reach`` and the inclusive times ``start`` and ``end``.
+are opened: point by point if they or their searches are few, and otherwise by cutting them into smaller cells and
+comparing again.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,124 +14,30 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.config import EARTH_RADIUS_KM
 from quakehouse.functions import geo
+from quakehouse.operators.grid import BOUNDS, CELL, Grid, bounding_box
 from quakehouse.operators.relational import balanced_join, broadcast_if_small, union_all
 from quakehouse.sources.scratch import stage
 
-CELL = ("row", "col", "slot")
-
-# A cell is split if it has this many points and edge searches, and that many pairs of them.
-CROWDED_POINTS = 256
-CROWDED_SEARCHES = 16
-CROWDED_PAIRS = 5_000_000
-
-_SPLIT = 4
-_FINEST_DEGREES = 1e-7
-_MARGIN_DEGREES = 1e-9
-_BOUNDS = {
-    f"{side}_{axis}": (extreme, axis)
-    for side, extreme in (("low", F.min), ("high", F.max))
-    for axis in (*geo.AXES, "t")
-}
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Square cells whose size divides 360 degrees, cut into slots of time."""
-
-    degrees: float
-    seconds: float
-
-    @property
-    def columns(self) -> int:
-        return round(360 / self.degrees)
-
-    def finer(self) -> "Grid":
-        return Grid(self.degrees / _SPLIT, self.seconds / _SPLIT)
-
-    def place(self, points: DataFrame) -> DataFrame:
-        """Add each point's cell. Columns of cells wrap around the globe."""
-        return points.withColumns(
-            {
-                "row": F.floor(F.col("latitud") / self.degrees),
-                "col": F.pmod(F.floor(F.col("longitud") / self.degrees), F.lit(self.columns)),
-                "slot": F.floor(F.col("t") / self.seconds),
-            }
-        )
-
-    def spread(self, centres: DataFrame, radius_km: Column) -> DataFrame:
-        """Repeat each row for every cell within a radius of its epicentre, from its ``start`` to its ``end``."""
-        latitude, longitude = F.col("latitud"), F.col("longitud")
-        angle = radius_km / EARTH_RADIUS_KM
-        height = F.degrees(angle) + _MARGIN_DEGREES
-        clear_of_poles = F.abs(latitude) + height < 90
-        width = F.when(clear_of_poles, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(latitude))))).otherwise(180)
-        west = F.floor((longitude - width - _MARGIN_DEGREES) / self.degrees)
-        east = F.least(F.floor((longitude + width + _MARGIN_DEGREES) / self.degrees), west + self.columns - 1)
-
-        def steps(low: Column, high: Column, size: float) -> Column:
-            return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
-
-        return (
-            centres.withColumn("col", F.explode(F.sequence(west, east)))
-            .withColumn("col", F.pmod("col", F.lit(self.columns)))
-            .withColumn("row", steps(latitude - height, latitude + height, self.degrees))
-            .withColumn("slot", steps(F.col("start"), F.col("end"), self.seconds))
-        )
-
-    def searches(self, centres: DataFrame, radius_km: Column) -> DataFrame:
-        """A search around each row's epicentre, once for every cell that it reaches."""
-        return as_searches(self.spread(centres, radius_km), radius_km)
-
+# A cell is crowded if it has this many points and lies on the edge of this many searches. Crowded cells are cut if
+# opening them all would test that many pairs.
+CROWDED_POINTS = 1024
+CROWDED_SEARCHES = 32
+CROWDED_PAIRS = 50_000_000
 
-def cell_size_within(km: float) -> float:
-    """The largest cell size, a power of two, at which no two points of a cell are farther apart than this."""
-    return 2.0 ** min(math.floor(math.log2(km / (2 * geo.cell_radius_km(1.0)))), 0)
-
-
-def with_vector(points: DataFrame) -> DataFrame:
-    return points.withColumns(geo.unit_vector(F.col("latitud"), F.col("longitud")))
-
-
-def timed_points(events: DataFrame, *kept: str) -> DataFrame:
-    """The events that have an instant, staged as points with their ``fila``, ``magnitud`` and any columns named."""
-    points = events.select("fila", "magnitud", *kept, "latitud", "longitud", "t")
-    return with_vector(stage(points.where(F.col("t").isNotNull())))
-
-
-def as_searches(centres: DataFrame, radius_km: Column) -> DataFrame:
-    """Turn the epicentre of rows that have a ``start`` and an ``end`` into the centre and reach of a search."""
-    circle = geo.unit_vector(F.col("latitud"), F.col("longitud"), "from_") | {"reach": geo.km_to_chord(radius_km)}
-    return centres.withColumns(circle).drop("latitud", "longitud")
-
-
-def bounding_box() -> list[Column]:
-    """Aggregates of points: ``low_x`` to ``high_t``."""
-    return [extreme(axis).alias(name) for name, (extreme, axis) in _BOUNDS.items()]
-
-
-def _touches_box() -> Column:
-    sides = zip(geo.vector("from_"), geo.vector("low_"), geo.vector("high_"))
-    nearest = geo.length([F.greatest(low - centre, centre - high, F.lit(0.0)) for centre, low, high in sides])
-    return (nearest <= F.col("reach")) & (F.col("high_t") >= F.col("start")) & (F.col("low_t") <= F.col("end"))
-
-
-def _holds_box() -> Column:
-    sides = zip(geo.vector("from_"), geo.vector("low_"), geo.vector("high_"))
-    farthest = geo.length([F.greatest(centre - low, high - centre) for centre, low, high in sides])
-    return (farthest <= F.col("reach")) & (F.col("low_t") >= F.col("start")) & (F.col("high_t") <= F.col("end"))
-
-
-def _holds_point() -> Column:
-    in_period = F.col("t").between(F.col("start"), F.col("end"))
-    return in_period & (geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach"))
+# A cut makes 4 x 4 x 4 parts in space or up to as many in time, and a cell's ``part`` has room for ten cuts.
+_PARTS_PER_AXIS = 4
+_PARTS = _PARTS_PER_AXIS ** len(geo.AXES)
+_MAX_CUTS = 10
+# Staging a search with one more part takes about as long as testing it against this many points.
+_POINTS_PER_PAIR = 32
 
 
 class _Level(NamedTuple):
-    """The search-and-cell pairs that were settled on one grid, and the points placed on that grid."""
+    """The cells after some number of cuts: searches with those that they hold or must open, and the cells' points."""
 
-    pairs: DataFrame
+    whole: DataFrame
+    edges: DataFrame
     points: DataFrame
 
 
@@ -148,19 +51,25 @@ class Matches:
 
     def whole_cells(self) -> DataFrame:
         """Searches with the summaries of the cells that they hold: the count ``points`` and the measures asked for."""
-        return union_all([level.pairs.where("whole") for level in self.levels])
+        return union_all([level.whole for level in self.levels])
 
     def single_points(self) -> DataFrame:
         """Searches with the points that they hold in cells on their edge, each with a count ``points`` of 1."""
-        return self._opened(~F.col("whole"))
+        return union_all([self._opened(level.edges, level.points) for level in self.levels])
+
+    def cells_and_points(self) -> DataFrame:
+        """Both of the above, ready to aggregate if each measure is named after the column that it summarises."""
+        return union_all([self.whole_cells(), self.single_points()])
 
     def all_points(self) -> DataFrame:
         """Searches with every point that they hold. Use it only if pruning left few searches in each whole cell."""
-        return self._opened(F.lit(True))
+        return union_all([self._opened(level.whole.unionByName(level.edges), level.points) for level in self.levels])
 
-    def _opened(self, wanted: Column) -> DataFrame:
-        joined = [balanced_join(points, pairs.where(wanted).drop(*self.summary), self.key) for pairs, points in self.levels]
-        return union_all(joined).where(_holds_point()).withColumn("points", F.lit(1))
+    def _opened(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
+        in_period = F.col("t").between(F.col("start"), F.col("end"))
+        in_circle = geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach")
+        joined = balanced_join(points, pairs.drop(*self.summary), self.key)
+        return joined.where(in_period & in_circle).withColumn("points", F.lit(1))
 
 
 def range_join(
@@ -172,53 +81,96 @@ def range_join(
     strata: Sequence[str] = (),
     admits: Column | None = None,
     summary_suffices: Column | None = None,
-    prune: Callable[[DataFrame], DataFrame] | None = None,
+    prune: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> Matches:
     """Match searches, already spread over the cells of the grid, with staged points.
 
-    :param measures: aggregates to add to each cell's summary. They may use ``slot`` and its length ``slot_seconds``.
+    :param measures: aggregates to add to each cell's summary. They may use ``middle_t``, the middle of its period.
     :param strata: columns of the points whose values are summarised apart.
     :param admits: a further condition on a search and a stratum.
     :param summary_suffices: a further condition under which a cell counts as whole rather than being opened.
-    :param prune: drops the search-and-cell pairs of a grid that can no longer change the caller's result.
+    :param prune: given search-and-cell pairs and the columns that name a cell, drops the pairs that can no longer
+        change the caller's result.
     """
-    key = [*CELL, *strata]
+    key = [*CELL, *strata, "part"]
     wanted = _touches_box() if admits is None else _touches_box() & admits
-    whole = _holds_box() if summary_suffices is None else _holds_box() & summary_suffices
+    whole = F.col("in_circle") & (F.col("low_t") >= F.col("start")) & (F.col("high_t") <= F.col("end"))
+    if summary_suffices is not None:
+        whole &= summary_suffices
+
+    uncut = {"part": F.lit(0).cast("bigint"), "middle_t": (F.col("slot") + 0.5) * grid.seconds}
+    points = grid.place(points).withColumns(uncut)
     levels: list[_Level] = []
     while True:
-        placed = grid.place(points)
-        per_cell = placed.withColumn("slot_seconds", F.lit(float(grid.seconds))).groupBy(*key, "slot_seconds")
-        cells = stage(per_cell.agg(F.count("*").alias("points"), *bounding_box(), *measures))
+        cells = stage(points.groupBy(*key, "middle_t").agg(F.count("*").alias("points"), *bounding_box(), *measures))
         summary = [name for name in cells.columns if name not in key]
 
-        pairs = _with_inner_cells(searches, cells, key) if levels else balanced_join(searches, cells, CELL)
-        pairs = pairs.where(wanted).withColumn("whole", whole).drop(*_BOUNDS)
-        pairs = stage(prune(pairs) if prune else pairs)
+        pairs = _with_parts(searches, cells, key) if levels else balanced_join(searches, cells, CELL)
+        pairs = pairs.where(wanted).withColumn("in_circle", _box_in_circle()).withColumn("whole", whole).drop(*BOUNDS)
+        pairs = stage(prune(pairs, key) if prune else pairs)
+        level = _Level(pairs.where("whole"), pairs.where(~F.col("whole")), points)
+
+        cuts = _cells_to_cut(level.edges, cells, key) if len(levels) < _MAX_CUTS else None
+        if cuts is None:
+            return Matches([*levels, level], key, summary)
+        levels.append(level._replace(edges=level.edges.join(cuts, key, "left_anti")))
+        searches = level.edges.join(cuts, key, "left_semi").drop("in_circle", "whole", *summary)
+        points = stage(points.join(cuts, key).withColumns(_part_of_point()).select(*points.columns))
+
 
-        crowded = _crowded_cells(pairs, key)
-        if grid.degrees < _FINEST_DEGREES or crowded.isEmpty():
-            return Matches([*levels, _Level(pairs, placed)], key, summary)
+def _touches_box() -> Column:
+    sides = zip(geo.vector("from_"), geo.vector("low_"), geo.vector("high_"))
+    nearest = geo.length([F.greatest(low - centre, centre - high, F.lit(0.0)) for centre, low, high in sides])
+    return (F.col("high_t") >= F.col("start")) & (F.col("low_t") <= F.col("end")) & (nearest <= F.col("reach"))
 
-        crowded = broadcast_if_small(stage(crowded))
-        edges = pairs.where(~F.col("whole"))
-        settled = pairs.where("whole").unionByName(edges.join(crowded, key, "left_anti"))
-        levels.append(_Level(stage(settled), placed))
-        searches = edges.join(crowded, key, "left_semi").drop("whole", *summary)
-        points = stage(placed.join(crowded, key, "left_semi").drop(*CELL))
-        grid = grid.finer()
 
+def _box_in_circle() -> Column:
+    sides = zip(geo.vector("from_"), geo.vector("low_"), geo.vector("high_"))
+    farthest = geo.length([F.greatest(centre - low, high - centre) for centre, low, high in sides])
+    return farthest <= F.col("reach")
 
-def _with_inner_cells(searches: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pair searches, each of which names a cell of the grid before, with the cells that it was split into."""
-    outer = {name: f"outer_{name}" for name in key}
-    enclosing = {outer[name]: F.floor(F.col(name) / _SPLIT) if name in CELL else F.col(name) for name in key}
-    pairs = balanced_join(searches.withColumnsRenamed(outer), cells.withColumns(enclosing), list(enclosing))
-    return pairs.drop(*enclosing)
 
+def _cells_to_cut(edges: DataFrame, cells: DataFrame, key: list[str]) -> DataFrame | None:
+    """The crowded cells with their boxes, or None if opening them costs less than cutting.
 
-def _crowded_cells(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
-    points, searches = F.col("points"), F.col("count")
-    too_many = (points >= CROWDED_POINTS) & (searches >= CROWDED_SEARCHES) & (searches >= CROWDED_PAIRS / points)
-    edges = pairs.where(~F.col("whole") & (points >= CROWDED_POINTS))
-    return edges.groupBy(*key, points).count().where(too_many).select(*key)
+    A cell is cut ``in_time`` if most of its searches hold it in space, and otherwise in space. The number of
+    ``periods`` balances the parts that a search is paired with against the points of the one that it must open.
+    """
+    crowded = (
+        edges.where(F.col("points") >= CROWDED_POINTS)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("searches"),
+            F.sum(F.col("points").cast("double")).alias("pairs"),
+            (2 * F.count_if("in_circle") >= F.count("*")).alias("in_time"),
+        )
+        .where(F.col("searches") >= CROWDED_SEARCHES)
+    )
+    if (crowded.agg(F.sum("pairs")).first()[0] or 0) < CROWDED_PAIRS:
+        return None
+    balanced = F.ceil(F.sqrt(F.col("points") / _POINTS_PER_PAIR))
+    periods = F.least(F.greatest(balanced, F.lit(_PARTS_PER_AXIS)), F.lit(_PARTS)).alias("periods")
+    return broadcast_if_small(stage(crowded.join(cells, key).select(*key, *BOUNDS, "in_time", periods)))
+
+
+def _part_of_point() -> dict[str, Column]:
+    """The new ``part`` and ``middle_t`` of a point whose cell is cut into equal parts of its bounding box."""
+
+    def index(axis: str, parts: int | Column) -> Column:
+        share = F.try_divide(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(f"low_{axis}"))
+        return F.least(F.floor(share * parts), F.lit(parts - 1))
+
+    by_time = index("t", F.col("periods"))
+    by_place = sum(index(axis, _PARTS_PER_AXIS) * _PARTS_PER_AXIS**place for place, axis in enumerate(geo.AXES))
+    middle = F.when(F.col("in_time"), (by_time + 0.5) / F.col("periods")).otherwise(0.5)
+    return {
+        "part": F.col("part") * _PARTS + F.when(F.col("in_time"), by_time).otherwise(by_place),
+        "middle_t": F.col("low_t") + middle * (F.col("high_t") - F.col("low_t")),
+    }
+
+
+def _with_parts(searches: DataFrame, parts: DataFrame, key: list[str]) -> DataFrame:
+    """Pair searches, each of which names a cell that was cut, with the parts of that cell."""
+    parts = parts.withColumn("cut_from", F.expr(f"part div {_PARTS}"))
+    cut_cell = [*(name for name in key if name != "part"), "cut_from"]
+    return balanced_join(searches.withColumnRenamed("part", "cut_from"), parts, cut_cell).drop("cut_from")

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from quakehouse.sources.scratch import stage
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 ROWS_PER_SALT = 100_000
 
+_UNCOUNTED_BYTES = 1024 * 1024
+_PROBES_PER_SALT = 100
 
-def _fits_broadcast(stored: DataFrame) -> bool:
-    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored, staged or literal table is small enough to send to every executor.
+
+    Repetitive rows compress to very little, so the rows of all but the smallest files are counted as well.
+    """
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= BROADCAST_LIMIT_BYTES and (size <= _UNCOUNTED_BYTES or stored.count() <= BROADCAST_LIMIT_ROWS)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -20,33 +29,41 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def balanced_join(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of rows whose keys may be hot with a stored or staged table.
 
-    A small table is broadcast. Otherwise the keys are counted, and each hot one is spread over as many salts as its
-    rows need, with the table's rows repeated for each. Salts are hashes of the rows, so a retry draws the same ones.
+    A small table is broadcast. Otherwise each hot key is spread over as many salts as its rows need, with the table's
+    rows repeated for each. Salts are hashes of the rows, so a retry draws the same ones.
     """
     key = list(key)
-    if _fits_broadcast(stored):
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
     # Spark's size estimates overlook exploded rows, so left to itself it might broadcast the larger side.
     stored = stored.hint("merge")
-    needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot_keys = stage(needed.where(F.col("salts") > 1))
+    hot_keys = stage(_hot_keys(rows, key))
     if hot_keys.isEmpty():
         return rows.join(stored, key, how)
+    hot_keys = broadcast_if_small(hot_keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(broadcast_if_small(hot_keys), key, "left").withColumn("salt", salt).drop("salts")
+        return side.join(hot_keys, key, "left").withColumn("salt", salt).drop("salts")
 
     salts = F.coalesce("salts", F.lit(1))
-    one_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, one_salt).join(salted(stored, every_salt), [*key, "salt"], how).drop("salt")
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that need several ``salts``. An estimate will do: it decides where rows are joined, not which."""
+    probes = min(_PROBES_PER_SALT, ROWS_PER_SALT)
+    probed = rows.select(*key).sample(fraction=probes / ROWS_PER_SALT, seed=0)
+    return probed.groupBy(*key).agg(F.ceil(F.count("*") / probes).alias("salts")).where(F.col("salts") > 1)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key; ``dropDuplicates`` would keep an arbitrary one.
 

@@ -5,22 +5,17 @@ linked, and the graph is built on cells. Two neighbouring cells are usually prov
 Their events are searched only where that proof fails and no other chain has joined the two cells already.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import SECONDS_PER_DAY
 from quakehouse.functions import geo
 from quakehouse.operators.components import connected_components, relabel
-from quakehouse.operators.range_join import (
-    CELL,
-    Grid,
-    as_searches,
-    bounding_box,
-    cell_size_within,
-    range_join,
-    timed_points,
-)
-from quakehouse.operators.relational import balanced_join, union_all
+from quakehouse.operators.grid import CELL, Grid, as_searches, bounding_box, cell_size_within, timed_points
+from quakehouse.operators.range_join import range_join
+from quakehouse.operators.relational import balanced_join
 from quakehouse.sources.scratch import stage
 
 # Neighbours meet in blocks of at most 8 x 8 x 2 cells, which bounds the pairs that any cell takes part in.
@@ -32,14 +27,13 @@ def sequences(events: DataFrame, radius_km: float = 20.0, seconds: int = SECONDS
     """For each event with an instant, its sequence, named by the lowest ``fila``, with size, duration and maximum."""
     grid = Grid(cell_size_within(radius_km), seconds)
     points = grid.place(timed_points(events)).withColumn("node", _cell_number(grid))
-    shock = F.struct("t", *geo.AXES)
     cells = stage(
         points.groupBy("node", *CELL).agg(
             F.count("*").alias("eventos"),
             F.min("fila").alias("secuencia"),
             F.max("magnitud").alias("mag_max"),
-            *(F.min(shock)[axis].alias(f"first_{axis}") for axis in geo.AXES),
-            *(F.max(shock)[axis].alias(f"last_{axis}") for axis in geo.AXES),
+            *(F.min_by(axis, "t").alias(f"first_{axis}") for axis in geo.AXES),
+            *(F.max_by(axis, "t").alias(f"last_{axis}") for axis in geo.AXES),
             *bounding_box(),
         )
     )
@@ -88,7 +82,8 @@ def _neighbouring_cells(cells: DataFrame, grid: Grid, radius_km: float) -> DataF
     pairs = looking.join(blocks.place(side("b_")).hint("merge"), list(CELL))
 
     def gap(axis: str) -> Column:
-        ahead, behind = F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}"), F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}")
+        ahead = F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}")
+        behind = F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}")
         return F.greatest(ahead, behind, F.lit(0))
 
     def of_either(a_chosen: Column, name: str) -> Column:
@@ -121,10 +116,10 @@ def _links_found(doubtful: DataFrame, points: DataFrame, grid: Grid, radius_km:
     )
     searched = balanced_join(points, stage(doubtful.select(*CELL).distinct()), CELL)
     found = range_join(as_searches(centres, F.lit(radius_km)), searched, grid, prune=_without_settled)
-    return stage(union_all([found.whole_cells(), found.single_points()]).select("a", "b").distinct())
+    return stage(found.cells_and_points().select("a", "b").distinct())
 
 
-def _without_settled(pairs: DataFrame) -> DataFrame:
+def _without_settled(pairs: DataFrame, _cell: Sequence[str]) -> DataFrame:
     """Once any search holds a whole cell, its two components are linked and none of their cells need be opened."""
     linked = pairs.where("whole").dropDuplicates(["a", "b"])
     return linked.unionByName(pairs.join(linked, ["a", "b"], "left_anti"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, MAJOR_MAGNITUDE, SIGNIFICANT_MAGNITUDE, Box
 from quakehouse.functions import geo
-from quakehouse.operators.range_join import Grid, range_join, with_vector
-from quakehouse.operators.relational import broadcast_if_small, union_all
+from quakehouse.operators.grid import Grid, with_vector
+from quakehouse.operators.range_join import range_join
+from quakehouse.operators.relational import balanced_join
 from quakehouse.sources.scratch import stage
 
 TIE_KM = 1e-9
@@ -61,16 +62,15 @@ def _without_dominated(candidates: DataFrame, degrees: float) -> DataFrame:
 
 def nearest_town(events: DataFrame, towns: DataFrame, box: Box = DEFAULTS.box) -> DataFrame:
     """The town nearest to each event of the box, however far. Of towns equally near, the lowest id wins."""
-    index = broadcast_if_small(stage(_candidates_per_cell(towns, box)))
+    index = stage(_candidates_per_cell(towns, box))
+    points = with_vector(events).select("fila", *geo.AXES, *geo.map_cell(_INDEX_DEGREES[-1]))
     chords = F.transform("candidates", lambda town: geo.chord([town[axis] for axis in geo.AXES], geo.vector()))
     longest_tie = geo.km_to_chord(geo.chord_to_km(F.array_min("chords")) + TIE_KM)
     limits = F.array_repeat(F.greatest(longest_tie, F.array_min("chords")), F.size("chords"))
     first_tied = F.array_position(F.zip_with("chords", limits, lambda span, limit: span <= limit), True)
     town = F.get("candidates", "winner")
     return (
-        with_vector(events)
-        .select("fila", *geo.AXES, *geo.map_cell(_INDEX_DEGREES[-1]))
-        .join(index, _CELL, "left")
+        balanced_join(points, index, _CELL, "left")
         .withColumn("chords", chords)
         .withColumn("winner", (first_tied - 1).cast("int"))
         .select(
@@ -99,8 +99,9 @@ def exposure(events: DataFrame, towns: DataFrame, radius_km: float = 100.0) -> D
 
     always = F.lit(0)
     epicentres = with_vector(stage(tallies.groupBy("latitud", "longitud").agg(*combined))).withColumn("t", always)
-    centres = _on_the_globe(towns).select("id_ciudad", "latitud", "longitud", always.alias("start"), always.alias("end"))
+    period = always.alias("start"), always.alias("end")
+    centres = _on_the_globe(towns).select("id_ciudad", "latitud", "longitud", *period)
     searches = _EXPOSURE_GRID.searches(centres, F.lit(radius_km))
     found = range_join(searches, epicentres, _EXPOSURE_GRID, measures=combined)
-    totals = union_all([found.whole_cells(), found.single_points()]).groupBy("id_ciudad").agg(*combined)
+    totals = found.cells_and_points().groupBy("id_ciudad").agg(*combined)
     return towns.select("id_ciudad", "nombre").join(totals, "id_ciudad", "left").fillna(0, counts)

@@ -7,6 +7,8 @@ step. Those are counted once, and each iteration of the fit by expectation-maxim
 """
 
 import logging
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.dates import to_timestamp
-from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, Step, count_parents
-from quakehouse.operators.range_join import timed_points
+from quakehouse.operators.grid import timed_points
+from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, Step, count_parents, parent_counts
 from quakehouse.operators.relational import balanced_join, broadcast_if_small
+from quakehouse.session import ship_with_tasks, together
 from quakehouse.sources.lookups import literal_table
 from quakehouse.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
+ship_with_tasks(__name__)
+
 KERNEL = {
     "magnitud_desde": "double",
     "hasta_grados": "double",
@@ -32,6 +37,8 @@ KERNEL = {
     "replicas_esperadas": "double",
 }
 
+_TASK_SUMS = "parameter long, gradient double, logs double"
+_TICK_RATES = "cell_y long, cell_x long, minute long, tasa_fondo double, tasa_inducida double"
 _DAYS_PER_YEAR = 365.25
 _TINY = 1e-300
 
@@ -58,7 +65,7 @@ def fit_triggering(
     parameters, trace = _maximise(likelihood, tolerance, max_iterations)
 
     background, triggered = F.col("tasa_fondo"), F.col("tasa_inducida")
-    rates = stage(likelihood.rates(parameters).select(*TICK, background, triggered))
+    rates = stage(likelihood.ticks.mapInArrow(partial(_rate_ticks, parameters), _TICK_RATES))
     scored = balanced_join(points, rates, TICK).select(
         "fila",
         to_timestamp(F.col("t")).alias("instante"),
@@ -78,6 +85,61 @@ def _kernel_row(design: Design, step: Step, rate: float) -> tuple:
     return least_magnitude, design.rings[step.ring] * design.degrees, step.after, step.until, rate, aftershocks
 
 
+def _exposed_days(points: DataFrame, design: Design) -> np.ndarray:
+    """For each step, the days that all events together spend on it in all cells, until the catalogue ends."""
+    remaining = points.withColumn("left", points.agg(F.max("minute")).scalar() - F.col("minute"))
+    lived = (F.sum(F.least("left", F.lit(age))) for age in (0, *design.minutes))
+    days = np.zeros((len(design.magnitudes) + 1, len(design.rings), len(design.minutes)))
+    # The design fixes the number of these rows: one for each magnitude class and spot.
+    for size, spot, *minutes in remaining.groupBy("size", "spot").agg(*lived).collect():
+        for ring in (cell.ring for cell in design.neighbours if cell.spot == spot):
+            days[size, ring] += np.diff(minutes) / MINUTES_PER_DAY
+    return days.ravel()
+
+
+def _daily_share(points: DataFrame) -> Column:
+    """The share of all events that falls on one day of a row's year. The first and last year may be partial."""
+    moment = to_timestamp(F.col("minute") * 60)
+    day = F.dayofyear(moment)
+    per_year = points.groupBy(F.year(moment).alias("anio")).agg(F.count("*").alias("eventos"), F.min(day), F.max(day))
+    years = sorted(per_year.collect())
+    if not years:
+        return F.lit(0.0)
+    total = sum(year.eventos for year in years)
+    shares = np.zeros(years[-1].anio - years[0].anio + 1)
+    for year, count, first_day, last_day in years:
+        opens = first_day - 1 if year == years[0].anio else 0
+        closes = last_day if year == years[-1].anio else max(_DAYS_PER_YEAR, last_day)
+        shares[year - years[0].anio] = count / total / (closes - opens)
+    return F.get(F.lit(shares), F.year(moment) - years[0].anio)
+
+
+def _rates(parameters: np.ndarray, ticks: pa.RecordBatch, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The background and the triggered rate of each tick."""
+    background = parameters[ticks["parameter"].to_numpy()] * ticks["share"].to_numpy()
+    return background, parents @ parameters[: parents.shape[1]]
+
+
+def _rate_ticks(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ticks in batches:
+        background, triggered = map(pa.array, _rates(parameters, ticks, parent_counts(ticks["parents"])))
+        yield ticks.select(TICK).append_column("tasa_fondo", background).append_column("tasa_inducida", triggered)
+
+
+def _share_out(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed log rates of one task's events, listed under their cells, and the gradient of that sum."""
+    gradient, logs = np.zeros_like(parameters), np.zeros_like(parameters)
+    for ticks in batches:
+        cell, events = ticks["parameter"].to_numpy(), ticks["eventos"].to_numpy()
+        parents = parent_counts(ticks["parents"]).astype(float)
+        rate = sum(_rates(parameters, ticks, parents))
+        gradient[: parents.shape[1]] += (events / rate) @ parents
+        gradient += np.bincount(cell, events / rate * ticks["share"].to_numpy(), len(parameters))
+        logs += np.bincount(cell, events * np.log(rate), len(parameters))
+    (used,) = gradient.nonzero()
+    yield pa.record_batch({"parameter": used, "gradient": gradient[used], "logs": logs[used]})
+
+
 class _Likelihood:
     """The catalogue's likelihood under a vector of parameters: a rate per step, then background events per cell.
 
@@ -86,48 +148,23 @@ class _Likelihood:
     """
 
     def __init__(self, points: DataFrame, design: Design):
+        self.spark = points.sparkSession
         self.steps = design.steps
-        cells = points.groupBy(*CELL).count().toArrow().sort_by([(name, "ascending") for name in CELL])
+        cells, exposed_days, share = together(
+            self.spark,
+            points.groupBy(*CELL).count().toArrow,
+            partial(_exposed_days, points, design),
+            partial(_daily_share, points),
+        )
+        cells = cells.sort_by([(name, "ascending") for name in CELL])
         self.cell_events = cells["count"].to_numpy()
         self.events = int(self.cell_events.sum())
-        self.cells = cells.select(CELL).append_column("slot", pa.array(len(self.steps) + np.arange(len(cells)), "int32"))
-        self.exposure = self._exposure(points, design)
-        self.ticks = stage(count_parents(points, design, self.events).withColumn("share", self._daily_share(points)))
-
-        kernel, rate = F.col("kernel"), F.col("tasa_fondo") + F.col("tasa_inducida")
-        self._rates = {
-            "tasa_fondo": F.col("background") * F.col("share"),
-            "tasa_inducida": F.aggregate("parents", F.lit(0.0), lambda total, on: total + on["count"] * kernel[on["step"]]),
-        }
-        # The background is one more cause, whose parameter is multiplied by the day's share as a step's is by a count.
-        own_cell = F.struct(F.col("slot").alias("step"), F.col("share").alias("count"))
-        self._causes = [F.inline(F.array_append("parents", own_cell)), "slot", "eventos", rate.alias("rate")]
-        self._sums = [
-            F.sum(F.col("eventos") * F.col("count") / F.col("rate")).alias("gradient"),
-            F.sum(F.when(F.col("step") == F.col("slot"), F.col("eventos") * F.log("rate")).otherwise(0)).alias("logs"),
-        ]
-
-    def _exposure(self, points: DataFrame, design: Design) -> np.ndarray:
-        """The events expected in all per unit of each parameter. Steps count only until the catalogue ends."""
-        remaining = points.withColumn("left", points.agg(F.max("minute")).scalar() - F.col("minute"))
-        lived = (F.sum(F.least("left", F.lit(age))) for age in (0, *design.minutes))
-        cell_days = np.zeros((len(design.magnitudes) + 1, len(design.rings), len(design.minutes)))
-        for size, spot, *minutes in remaining.groupBy("size", "spot").agg(*lived).collect():
-            for ring in (cell.ring for cell in design.neighbours if cell.spot == spot):
-                cell_days[size, ring] += np.diff(minutes) / MINUTES_PER_DAY
-        return np.concatenate([cell_days.ravel(), np.ones(len(self.cells))])
-
-    def _daily_share(self, points: DataFrame) -> Column:
-        """The share of all events that falls on one day of a row's year. The first and last year may be partial."""
-        moment = to_timestamp(F.col("minute") * 60)
-        day = F.dayofyear(moment)
-        years = sorted(points.groupBy(F.year(moment).alias("anio")).agg(F.count("*"), F.min(day), F.max(day)).collect())
-        shares = []
-        for year, count, first_day, last_day in years:
-            opens = first_day - 1 if year == years[0].anio else 0
-            closes = last_day if year == years[-1].anio else max(_DAYS_PER_YEAR, last_day)
-            shares += [year, count / self.events / (closes - opens)]
-        return F.create_map(*map(F.lit, shares))[F.year(moment)] if shares else F.lit(0.0)
+        # The events expected in all per unit of each parameter.
+        self.exposure = np.concatenate([exposed_days, np.ones(len(cells))])
+
+        numbered = cells.select(CELL).append_column("parameter", pa.array(len(self.steps) + np.arange(len(cells))))
+        ticks = count_parents(points, design, self.events).withColumn("share", share)
+        self.ticks = stage(ticks.join(broadcast_if_small(self.spark.createDataFrame(numbered)), CELL))
 
     def _from_expected(self, expected_events: np.ndarray) -> np.ndarray:
         return (expected_events / np.where(self.exposure > 0, self.exposure, np.inf)).clip(_TINY)
@@ -137,19 +174,13 @@ class _Likelihood:
         per_step = np.full(len(self.steps), self.events / len(self.steps))
         return self._from_expected(np.concatenate([per_step, self.cell_events]) / 2)
 
-    def rates(self, parameters: np.ndarray) -> DataFrame:
-        """The ticks with their background and their triggered rate."""
-        kernel, background = np.split(parameters, [len(self.steps)])
-        table = self.cells.append_column("background", pa.array(background))
-        cells = broadcast_if_small(self.ticks.sparkSession.createDataFrame(table))
-        return self.ticks.join(cells, CELL).withColumn("kernel", F.lit(kernel)).withColumns(self._rates)
-
     def iterate(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The log likelihood of the parameters, and better ones, from sharing each event out among its causes."""
-        sums = self.rates(parameters).select(*self._causes).groupBy("step").agg(*self._sums).toArrow()
-        gradient = np.bincount(sums["step"].to_numpy(), sums["gradient"].to_numpy(), minlength=len(parameters))
-        log_likelihood = sums["logs"].to_numpy().sum() - parameters @ self.exposure
-        return float(log_likelihood), self._from_expected(parameters * gradient)
+        per_task = self.ticks.drop(*TICK).mapInArrow(partial(_share_out, parameters), _TASK_SUMS)
+        sums = per_task.groupBy("parameter").sum("gradient", "logs").toArrow()
+        index, gradient, logs = (column.to_numpy() for column in sums.columns)
+        expected_events = parameters * np.bincount(index, gradient, len(parameters))
+        return float(logs.sum() - parameters @ self.exposure), self._from_expected(expected_events)
 
 
 def _maximise(likelihood: _Likelihood, tolerance: float, max_iterations: int) -> tuple[np.ndarray, list[float]]:

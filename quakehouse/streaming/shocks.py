@@ -14,8 +14,8 @@ from quakehouse.functions.dates import to_timestamp
 from quakehouse.functions.geo import map_cell
 from quakehouse.operators import silver
 from quakehouse.operators.aftershocks import RADIUS_KM
-from quakehouse.operators.range_join import Grid, range_join, with_vector
-from quakehouse.operators.relational import union_all
+from quakehouse.operators.grid import Grid, with_vector
+from quakehouse.operators.range_join import range_join
 from quakehouse.sources.scratch import stage
 from quakehouse.sources.table import Table
 from quakehouse.streaming.job import Journal, StreamJob
@@ -45,10 +45,12 @@ class SwarmSessions(StreamJob):
 
     @cached_property
     def shocks(self) -> Journal:
+        """Each batch's shocks, by period of their instant."""
         return self._journal("journal", _SHOCK | {"magnitud": "double"}, "periodo")
 
     @cached_property
     def bursts(self) -> Table:
+        """Each period's swarms, and its smaller bursts that may go on in a neighbouring period."""
         columns = dict.fromkeys((*_CELL, "inicio", "fin", "eventos"), "bigint") | {"mag_max": "double"}
         return self._table("rachas", columns, "periodo")
 
@@ -69,7 +71,8 @@ class SwarmSessions(StreamJob):
                 F.max("magnitud").alias("mag_max"),
             )
         )
-        may_run_over = self._period(F.col("inicio") - self.pause_seconds) != self._period(F.col("fin") + self.pause_seconds)
+        earliest, latest = F.col("inicio") - self.pause_seconds, F.col("fin") + self.pause_seconds
+        may_run_over = self._period(earliest) != self._period(latest)
         self.bursts.replace_partitions(self._joined(slots, ["periodo", *_CELL]).where(self._is_swarm() | may_run_over))
 
     def result(self) -> DataFrame:
@@ -116,6 +119,7 @@ class AftershockWatch(StreamJob):
 
     @cached_property
     def watches(self) -> Table:
+        """The current count of every watched notice."""
         return self._table("vigilancia", self._WATCHES, "periodo")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -128,7 +132,8 @@ class AftershockWatch(StreamJob):
         # A watch lasts a day and so reaches at most into the next period.
         affected = {period - back for (period,) in touched for back in (0, 1)}
         known = self.shocks.read((period + ahead,) for period in affected for ahead in (0, 1))
-        strong = stage(known.where(F.col("id_aviso").isNotNull() & F.col("periodo").isin(*affected)).drop("lote").distinct())
+        watched = known.where(F.col("id_aviso").isNotNull() & F.col("periodo").isin(*affected))
+        strong = stage(watched.drop("lote").distinct())
         self.watches.replace_partitions(self._with_followers(strong, with_vector(stage(_shocks(known)))))
 
     def _with_followers(self, strong: DataFrame, shocks: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ class AftershockWatch(StreamJob):
         strongest = F.max("magnitud").alias("magnitud")
         found = range_join(searches, shocks, self._GRID, measures=[strongest])
         followers = (
-            union_all([found.whole_cells(), found.single_points()])
+            found.cells_and_points()
             .groupBy("id_aviso")
             .agg(F.sum("points").alias("replicas"), F.max("magnitud").alias("mag_max"))
         )

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 
 from quakehouse.operators import forecast, surfaces, triggering, zoning
-from quakehouse.operators.parents import Design, count_parents
-from quakehouse.operators.range_join import timed_points
+from quakehouse.operators.grid import timed_points
+from quakehouse.operators.parents import Design, count_parents, parent_counts
 from quakehouse.queries import models
 from quakehouse.queries.common import events
 from tests import builders
@@ -90,10 +90,8 @@ def test_expected_depths_beat_the_mean_depth_per_degree(spark, data_dir):
 
 
 def test_held_out_events_never_teach_the_surface_models(spark):
-    held_out = [
-        record(fecha="2020-01-05", hora=f"0{hour}:00:00", latitud=30, profundidad=90, referencia_de_localizacion="X, SON")
-        for hour in range(5)
-    ]
+    elsewhere = record(fecha="2020-01-05", latitud=30, profundidad=90, referencia_de_localizacion="X, SON")
+    held_out = [elsewhere | {"hora": f"0{hour}:00:00"} for hour in range(5)]
     both = builders.events(spark, [record(fecha="2020-01-04"), *held_out])
     assert surfaces.fit_states(both)[1:] == (5, 0.0)
     assert surfaces.fit_depths(both)[1:] == (5, 80.0)
@@ -105,7 +103,8 @@ def test_forecast_is_about_as_good_as_the_mean_of_three_years_or_better(spark, d
     found, exact = models.monthly_forecast(spark, data_dir).toPandas(), exact_events(data_dir)
     target = exact.anio.max() - 1
     observed = Counter(zip(exact.region_sismica, exact.anio, exact.mes))
-    months = [(region, target, month) for region in set(exact.region_sismica[exact.anio < target]) for month in range(1, 13)]
+    regions = set(exact.region_sismica[exact.anio < target])
+    months = [(region, target, month) for region in regions for month in range(1, 13)]
     assert sorted(map(tuple, found.to_numpy()[:, :4])) == sorted((*month, observed[month]) for month in months)
 
     recent = exact.region_sismica[exact.anio.between(target - 3, target - 1)].value_counts()
@@ -141,8 +140,9 @@ def test_parent_counts_equal_those_of_all_pairs(spark, odd_dir):
             for index, step in enumerate(all_steps)
             if (step.size, step.ring) == (shock.size, ring) and step.after < minute - shock.minute <= step.until
         )
-        expected.append((y, x, minute, count, sorted(steps.items())))
-    assert_rows(count_parents(points, design, len(shocks)), expected)
+        expected.append([y, x, minute, count, *(steps[index] for index in range(len(all_steps)))])
+    *tick, parents = count_parents(points, design, len(shocks)).toArrow().columns
+    assert sorted(np.column_stack([*tick, parent_counts(parents)]).tolist()) == sorted(expected)
 
 
 def test_triggering_model_tells_planted_aftershocks_from_background(spark):

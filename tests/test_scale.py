@@ -1,8 +1,10 @@
 """Properties that small inputs cannot show in their results: the shape of plans, and where scratch data goes."""
 
+import os
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +68,12 @@ def test_a_table_over_the_limit_is_not_marked_for_broadcast(states, monkeypatch)
     assert relational.broadcast_if_small(states) is states
 
 
+def test_small_files_of_very_many_rows_are_not_broadcast(spark):
+    repetitive = scratch.stage(spark.range(3 * relational.BROADCAST_LIMIT_ROWS).select(F.pmod(F.hash("id"), 200)))
+    assert sum(os.path.getsize(urlparse(file).path) for file in repetitive.inputFiles()) < 4_000_000
+    assert not relational.fits_broadcast(repetitive)
+
+
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_large, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).when(F.col("id") < 2900, F.col("id")))

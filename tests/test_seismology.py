@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -12,10 +13,12 @@ from quakehouse import schemas
 from quakehouse.config import Box, Settings
 from quakehouse.operators import aftershocks, seismicity, sequences, silver, towns
 from quakehouse.operators.components import connected_components
-from quakehouse.operators.range_join import Grid, as_searches, range_join, timed_points
+from quakehouse.operators.grid import Grid, timed_points
+from quakehouse.operators.range_join import range_join
 from quakehouse.queries import geography, seismology
 from quakehouse.queries.common import events
 from tests import brute_force, builders
+from tests.brute_force import km
 from tests.builders import after
 from tests.comparison import assert_matches_sql, assert_rows, connect
 
@@ -28,7 +31,7 @@ def timed(rows) -> list:
 
 
 def expected_sequences(shocks: list) -> list[tuple]:
-    links = [(a, b) for a, b in combinations(shocks, 2) if abs(a.t - b.t) <= DAY and brute_force.km(a, b) <= 20]
+    links = [(a, b) for a, b in combinations(shocks, 2) if abs(a.t - b.t) <= DAY and km(a, b) <= 20]
     rows = []
     for group in brute_force.groups(shocks, links):
         times = [shock.t for shock in group]
@@ -68,13 +71,30 @@ def test_a_swarm_is_mostly_answered_from_summaries(spark, as_if_large):
     points = timed_points(builders.events(spark, [after(second) for second in range(1500)]))
     centres = points.select("latitud", "longitud", (F.col("t") + 1).alias("start"), (F.col("t") + 2000).alias("end"))
     grid = Grid(1.0, 1024)
-    found = range_join(as_searches(grid.spread(centres, F.lit(10.0)), F.lit(10.0)), points, grid)
+    found = range_join(grid.searches(centres, F.lit(10.0)), points, grid)
     cells, summed = found.whole_cells().agg(F.count("*"), F.sum("points")).first()
     singles = found.single_points().count()
     assert summed + singles == math.comb(1500, 2)
     assert cells + singles < math.comb(1500, 2) / 40
 
 
+def test_a_swarm_on_the_rim_of_many_searches_is_cut_in_space(spark, as_if_large):
+    draw = random.Random(2)
+
+    def swarm(latitude: float, count: int) -> list[dict]:
+        return [after(latitud=draw.gauss(latitude, 0.01), longitud=draw.gauss(-98.5, 0.01)) for _ in range(count)]
+
+    points = timed_points(builders.events(spark, swarm(16.5, 1500)))
+    centres = timed_points(builders.events(spark, swarm(17.4, 100)))
+    expected = Counter(one.fila for one, other in product(timed(centres), timed(points)) if km(one, other) <= 100)
+
+    grid = Grid(1.0, 1024)
+    centres = centres.selectExpr("fila AS centre", "latitud", "longitud", "t AS start", "t AS end")
+    found = range_join(grid.searches(centres, F.lit(100.0)), points, grid).cells_and_points()
+    assert_rows(found.groupBy("centre").sum("points"), expected.items())
+    assert found.count() < expected.total() / 5
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_sequences_are_the_components_of_all_links(spark, request, tables, any_size):
     data_dir = request.getfixturevalue(tables)
@@ -101,7 +121,7 @@ def test_decay_exponent_has_the_greatest_likelihood(spark, request, tables, any_
             for shock in shocks
             if 0 < shock.t - main.t <= 30 * DAY
             and (shock.magnitud or 0) < main.magnitud
-            and brute_force.km(main, shock) <= 100
+            and km(main, shock) <= 100
         ]
         if len(delays) >= 10:
             expected.append((main.fila, main.magnitud, len(delays), likeliest_exponent(delays)))
@@ -112,7 +132,8 @@ def test_decay_exponent_has_the_greatest_likelihood(spark, request, tables, any_
 def test_decay_exponent_stops_at_its_bounds(spark):
     sudden = [after(magnitud=7), *(after(1, latitud=16.5 + step / 1000) for step in range(10))]
     delayed = [after(days=100, magnitud=7), *(after(step, days=129) for step in range(10))]
-    assert_rows(aftershocks.decay_fit(builders.events(spark, sudden + delayed)), [(1, 7.0, 10, 3.0), (12, 7.0, 10, 0.1)])
+    fits = aftershocks.decay_fit(builders.events(spark, sudden + delayed))
+    assert_rows(fits, [(1, 7.0, 10, 3.0), (12, 7.0, 10, 0.1)])
 
 
 def test_simultaneous_events_wait_zero_days(spark):
@@ -128,19 +149,21 @@ def test_nearest_town_anywhere_on_the_globe(spark):
     gazetteer = builders.frame(spark, rows, schemas.TOWNS)
     box = Box(latitude=(-25, -15), longitude=(170, 180))
     records = [after(latitud=draw.uniform(-25, -15), longitud=draw.uniform(170, 180)) for _ in range(300)]
-    shocks = silver.catalog_events(builders.catalog(spark, [after(latitud=-22, longitud=176), *records]), Settings(box=box))
+    between_two = after(latitud=-22, longitud=176)
+    shocks = silver.catalog_events(builders.catalog(spark, [between_two, *records]), Settings(box=box))
 
     candidates, expected = gazetteer.collect(), []
     for shock in timed(shocks):
-        town = min(candidates, key=lambda town: (round(brute_force.km(shock, town), 8), town.id_ciudad))
-        expected.append((shock.fila, town.id_ciudad, "X", brute_force.km(shock, town)))
+        town = min(candidates, key=lambda town: (round(km(shock, town), 8), town.id_ciudad))
+        expected.append((shock.fila, town.id_ciudad, "X", km(shock, town)))
     assert_rows(towns.nearest_town(shocks, gazetteer, box), expected)
     assert towns.nearest_town(shocks, gazetteer.limit(0), box).where("distancia_km IS NULL").count() == 301
 
 
 def test_components_of_a_shuffled_chain_a_star_and_loops(spark, as_if_large):
     chain = random.Random(1).sample(range(-300, 300), 600)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1400)), (5000, 5000), (7000, 6000), (6000, 7000)]
+    star = [(2000, leaf) for leaf in range(1000, 1400)]
+    edges = [*zip(chain, chain[1:]), *star, (5000, 5000), (7000, 6000), (6000, 7000)]
     nodes = {node for edge in edges for node in edge}
     expected = [(node, min(group)) for group in brute_force.groups(nodes, edges) for node in group]
     graph = builders.frame(spark, ({"a": a, "b": b} for a, b in edges), {"a": "bigint", "b": "bigint"})
