@@ -2,26 +2,26 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Settings
 from quakehouse.operators.dashboard import DEFAULT_FILTERS, Filters
-from quakehouse.operators.silver import stored_events
-from quakehouse.plans import maintenance, publishing, warehouse
+from quakehouse.plans import analyses, layers, maintenance, publishing, warehouse
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
 from quakehouse.session import start_session
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.lookups import mexican_states
-from quakehouse.streaming.job import notice_stream
+from quakehouse.streaming.job import PERIOD_DAYS, notice_stream
 from quakehouse.streaming.layers import BronzeIngest, FirstReports
 from quakehouse.streaming.monitors import DailyActivity, FeedHealth, SignificantAlerts
 from quakehouse.streaming.shocks import AftershockWatch, SwarmSessions
 
 NOTICE_JOBS = {
-    job.name: job for job in (FirstReports, SignificantAlerts, DailyActivity, FeedHealth, SwarmSessions, AftershockWatch)
+    job.name: job
+    for job in (FirstReports, SignificantAlerts, DailyActivity, FeedHealth, SwarmSessions, AftershockWatch)
 }
 
 
@@ -42,11 +42,13 @@ def _states(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _run(lake: Lake, args: argparse.Namespace) -> None:
     """Load CSV exports through Bronze, Silver and Gold to the standard reports."""
     run = CatalogRun(lake, args.source, _states(lake, args), _settings(args))
-    if args.step:
-        run.run_step(args.step)
-    else:
+    if args.step is None:
         run.run(args.resume)
         control_totals(lake).show(truncate=False)
+    elif args.step in run.steps:
+        run.run_step(args.step)
+    else:
+        raise SystemExit(f"There is no step '{args.step}'; the steps are {', '.join(run.steps)}")
 
 
 def _reprocess(lake: Lake, args: argparse.Namespace) -> None:
@@ -63,7 +65,7 @@ def _merge(lake: Lake, args: argparse.Namespace) -> None:
 
 def _star(lake: Lake, args: argparse.Namespace) -> None:
     """Load the star schema from Silver."""
-    warehouse.load_star(lake, stored_events(lake.silver.read()))
+    warehouse.load_star(lake, layers.stored_events(lake))
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
@@ -77,6 +79,17 @@ def _sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _report(lake: Lake, args: argparse.Namespace) -> None:
+    """Answer a business report from Gold, and print its first rows."""
+    publishing.answer_report(lake, args.name).show(args.rows, truncate=False)
+
+
+def _analyse(lake: Lake, args: argparse.Namespace) -> None:
+    """Run an analysis on Silver, and store its result in the lake."""
+    gazetteer = lake.spark.read.schema(schemas.ddl(schemas.TOWNS)).parquet(args.towns) if args.towns else None
+    analyses.run_analysis(lake, args.name, gazetteer)
+
+
 def _dashboard(lake: Lake, args: argparse.Namespace) -> None:
     """Store the data of every dashboard panel under a choice of filters."""
     publishing.deliver_dashboard(lake, Filters(tuple(args.years), tuple(args.magnitudes), args.regions))
@@ -90,7 +103,7 @@ def _follow_exports(lake: Lake, args: argparse.Namespace) -> None:
 
 def _follow_notices(lake: Lake, args: argparse.Namespace) -> None:
     """Keep one of the live tables current from a folder of Parquet notices."""
-    job = NOTICE_JOBS[args.job](lake, _states(lake, args), _settings(args))
+    job = NOTICE_JOBS[args.job](lake, _states(lake, args), _settings(args), args.period_days)
     job.start(notice_stream(lake.spark, args.notices), args.every).awaitTermination()
 
 
@@ -105,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--doi", default=DEFAULTS.doi, help="identifier to record in the manifest")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[[Lake, argparse.Namespace], None]) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         arguments.set_defaults(action=action)
         return arguments
@@ -121,9 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     command("star", _star)
     command("publish", _publish).add_argument("--database")
 
-    sql = command("sql", _sql)
+    sql, report = command("sql", _sql), command("report", _report)
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=50)
+    report.add_argument("name", choices=publishing.REPORTS)
+    for printing in (sql, report):
+        printing.add_argument("--rows", type=int, default=50, help="rows to print")
+
+    analyse = command("analyse", _analyse)
+    analyse.add_argument("name", choices=[*analyses.ANALYSES, *analyses.TOWN_ANALYSES])
+    analyse.add_argument("--towns", help="Parquet table of towns, for the analyses that need one")
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("--years", type=int, nargs=2, default=DEFAULT_FILTERS.years)
@@ -133,12 +152,14 @@ def _parser() -> argparse.ArgumentParser:
     exports, notices = command("follow-exports", _follow_exports), command("follow-notices", _follow_notices)
     notices.add_argument("job", choices=NOTICE_JOBS)
     notices.add_argument("notices")
+    notices.add_argument("--period-days", type=int, default=PERIOD_DAYS, help="days that a batch recomputes at a time")
     for follow in (exports, notices):
-        follow.add_argument("--every", help='keep running at an interval such as "1 minute"; by default catch up and stop')
+        follow.add_argument("--every", help='run at an interval such as "1 minute"; by default catch up and stop')
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else a new one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quakehouse").setLevel(logging.INFO)

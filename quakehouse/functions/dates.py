@@ -7,10 +7,12 @@ from quakehouse.config import SEASONS, UNKNOWN_LABEL, WEEKDAYS
 
 
 def decade(year: Column) -> Column:
+    """The year floored to a multiple of ten."""
     return year - F.pmod(year, F.lit(10))
 
 
 def season(month: Column) -> Column:
+    """The name of the season that a month number falls in."""
     return F.coalesce(*(F.when(month.isin(*months), name) for name, months in SEASONS.items()), F.lit(UNKNOWN_LABEL))
 
 

@@ -39,23 +39,28 @@ def unit_vector(latitude: Column, longitude: Column, prefix: str = "") -> dict[s
 
 
 def vector(prefix: str = "") -> Vector:
+    """The three columns of a vector whose names begin with the prefix."""
     return [F.col(prefix + axis) for axis in AXES]
 
 
 def length(parts: Vector) -> Column:
+    """The Euclidean length of a vector."""
     x, y, z = parts
     return F.sqrt(x * x + y * y + z * z)
 
 
 def chord(one: Vector, other: Vector) -> Column:
+    """The straight distance between two unit vectors."""
     return length([a - b for a, b in zip(one, other)])
 
 
 def km_to_chord(km: Column) -> Column:
+    """The chord of the unit sphere that spans a great-circle distance."""
     return 2 * F.sin(F.least(km / (2 * EARTH_RADIUS_KM), F.lit(math.pi / 2)))
 
 
 def chord_to_km(span: Column) -> Column:
+    """The great-circle distance that a chord of the unit sphere spans."""
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(span / 2), F.lit(math.pi / 2))
 
 

@@ -18,6 +18,7 @@ def _in_band(magnitude: Column, band: MagnitudeBand) -> Column:
 
 
 def band_name(magnitude: Column) -> Column:
+    """The name of the magnitude's class, with one of its own for a missing magnitude or one off the scale."""
     names = (F.when(_in_band(magnitude, band), band.name) for band in MAGNITUDE_BANDS)
     return F.coalesce(*names, F.lit(UNKNOWN_MAGNITUDE))
 
@@ -38,14 +39,17 @@ def count_from(threshold: float) -> Column:
 
 
 def tsunami_probable(magnitude: Column, region: Column) -> Column:
+    """Whether the event is major and in a region on the Pacific coast; never null."""
     return F.coalesce((magnitude >= MAJOR_MAGNITUDE) & region.isin(*TSUNAMI_REGIONS), F.lit(False))
 
 
 def severity_tier(magnitude: Column) -> Column:
+    """The colour class of a map marker: 3 for a major event, 2 for a strong one, otherwise 1."""
     return F.when(magnitude >= MAJOR_MAGNITUDE, 3).when(magnitude >= STRONG_MAGNITUDE, 2).otherwise(1)
 
 
 def marker_radius(magnitude: Column) -> Column:
+    """The size of a map marker in pixels."""
     return F.greatest(F.lit(3.0), (magnitude - 4) * 3)
 
 

@@ -1,6 +1,6 @@
 """Connected components of a graph whose edges mostly join nodes with nearby numbers, as cells of a grid do.
 
-Edges are partitioned by range, and each task contracts its own to one root per component. Only nodes that several
+Edges are partitioned by range, and each task collapses its own to one root per component. Only nodes that several
 tasks saw leave edges for the next pass, between their roots. So a chain of any length takes two or three passes,
 where propagating labels would take one for every link.
 """
@@ -36,7 +36,7 @@ def lowest_connected(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.nda
     return nodes, nodes[root]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batched(batches, _BATCHES_IN_MEMORY):
         edges = pa.Table.from_batches(held)
         nodes, roots = lowest_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
@@ -46,9 +46,10 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a``, ``b`` to a staged table of ``node`` and ``component``, the lowest node connected to it."""
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    contracted = ends.repartitionByRange("b", "a").sortWithinPartitions("b").mapInArrow(_contract, "node long, root long")
+    ranges = ends.repartitionByRange("b", "a").sortWithinPartitions("b")
+    per_node = ranges.mapInArrow(_collapse, "node long, root long").groupBy("node")
     # A node has one root for each task that saw it, so this set is small whatever the node's degree.
-    roots = stage(contracted.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
+    roots = stage(per_node.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
     labels = roots.select("node", "component")
     seams = roots.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
     if seams.isEmpty():

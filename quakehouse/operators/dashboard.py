@@ -42,6 +42,7 @@ def region_options(significant: DataFrame) -> DataFrame:
 
 
 def filter_significant(significant: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+    """The significant events of the chosen years, magnitudes and regions."""
     chosen = significant.where(_in_years(filters) & F.col("magnitud").between(*filters.magnitudes))
     return chosen if filters.regions is None else chosen.where(F.col("region_sismica").isin(*filters.regions))
 
@@ -56,14 +57,18 @@ def filter_regional(regional: DataFrame, filters: Filters = DEFAULT_FILTERS) ->
 
 
 def filter_temporal(silver: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+    """The calendar columns and the magnitude of every event of the chosen years."""
     return silver.where(_in_years(filters)).select("anio", "mes", "hora_del_dia", "estacion", "magnitud", "dia_semana")
 
 
 def annual_series(annual: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+    """All and significant events in each of the chosen years."""
     return annual.where(_in_years(filters)).select("anio", "total_sismos", "sismos_mag5_plus").orderBy("anio")
 
 
-def headline(silver: DataFrame, regional: DataFrame, significant: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+def headline(
+    silver: DataFrame, regional: DataFrame, significant: DataFrame, filters: Filters = DEFAULT_FILTERS
+) -> DataFrame:
     """One row from the unfiltered layers: the chosen years cut to the catalogue's span, and five key figures."""
     first_year, last_year = map(F.lit, filters.years)
     span = silver.agg(
@@ -94,6 +99,7 @@ def hourly_profile(temporal: DataFrame) -> DataFrame:
 
 
 def season_share(temporal: DataFrame) -> DataFrame:
+    """Each season's events and their percentage of all."""
     seasons = temporal.groupBy("estacion").agg(F.count("*").alias("total"))
     everything = seasons.agg(F.collect_list(F.struct("estacion", "total")).alias("four"), F.sum("total").alias("all"))
     return (
@@ -113,6 +119,7 @@ def hour_month_pivot(temporal: DataFrame) -> DataFrame:
 
 
 def region_totals(regional: DataFrame) -> DataFrame:
+    """All, significant and major events per region."""
     return regional.groupBy("region_sismica").agg(
         F.sum("total_sismos").alias("total"),
         F.sum("sismos_mag5_plus").alias("mag5"),
@@ -130,6 +137,7 @@ def state_measures() -> list[Column]:
 
 
 def most_active_first() -> list[Column]:
+    """The order of a ranking by ``state_measures``, with ties settled by name."""
     return [F.desc("total"), F.asc("estado")]
 
 
@@ -146,11 +154,13 @@ def top_states(regional: DataFrame, top: int = 15) -> DataFrame:
 
 
 def recent_top_states(regional: DataFrame, since: int = RECENT_SINCE, top: int = 10) -> DataFrame:
+    """The most active states in those of the chosen years that are recent."""
     recent = regional.where(F.col("anio") >= since)
     return recent.groupBy("estado").agg(*state_measures()).orderBy(*most_active_first()).limit(top)
 
 
 def region_risk(significant: DataFrame) -> DataFrame:
+    """The regions by their number of significant events, with unrounded means."""
     return (
         significant.groupBy("region_sismica")
         .agg(F.count("*").alias("eventos"), F.avg("magnitud").alias("mag_prom"), F.max("magnitud").alias("mag_max"))
@@ -159,6 +169,7 @@ def region_risk(significant: DataFrame) -> DataFrame:
 
 
 def strongest(significant: DataFrame, top: int = 25) -> DataFrame:
+    """The table of the strongest events."""
     ranked = significant.orderBy(*strongest_first()).limit(top)
     return ranked.select(
         "fecha_local",
@@ -173,7 +184,9 @@ def strongest(significant: DataFrame, top: int = 25) -> DataFrame:
 
 
 def magnitude_depth_points(significant: DataFrame) -> DataFrame:
-    return significant.select("profundidad_km", "magnitud", "region_sismica", "fecha_local", "estado", "distancia_cdmx_km")
+    """The points of the chart of magnitude against depth, with their labels."""
+    labels = "region_sismica", "fecha_local", "estado", "distancia_cdmx_km"
+    return significant.select("profundidad_km", "magnitud", *labels)
 
 
 def magnitude_bins(significant: DataFrame, edges: Sequence[float] = BIN_EDGES) -> DataFrame:

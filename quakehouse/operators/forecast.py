@@ -24,11 +24,13 @@ def monthly_forecast(
     target = counts.agg(F.max("anio") - 1).scalar() if year is None else F.lit(year)
     month, count = F.col("month"), F.col("count")
     # Months count from 1 in January of the target year, so those to learn from are 0 and below.
-    dated = counts.withColumn("target", target).withColumn("month", (F.col("anio") - F.col("target")) * 12 + F.col("mes"))
+    month_number = (F.col("anio") - F.col("target")) * 12 + F.col("mes")
+    dated = counts.withColumn("target", target).withColumn("month", month_number)
 
     first_month = 1 - max(level_months, trend_months + 12)
     region = ["region_sismica", "target"]
-    every_month = dated.where(month <= 0).select(*region).distinct().select(
+    known_regions = dated.where(month <= 0).select(*region).distinct()
+    every_month = known_regions.select(
         *region, F.explode(F.sequence(F.lit(first_month), F.lit(12))).alias("month"), F.lit(True).alias("known")
     )
     series = (

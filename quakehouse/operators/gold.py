@@ -23,6 +23,7 @@ def activity_measures() -> list[Column]:
 
 
 def strong_counts() -> list[Column]:
+    """Aggregates: the significant and the major events."""
     return [
         count_from(SIGNIFICANT_MAGNITUDE).alias("sismos_mag5_plus"),
         count_from(MAJOR_MAGNITUDE).alias("sismos_mag7_plus"),
@@ -46,10 +47,12 @@ def temporal(silver: DataFrame) -> DataFrame:
 
 
 def annual(silver: DataFrame) -> DataFrame:
+    """Activity per year."""
     return silver.groupBy("anio", "decada").agg(*activity_measures(), *strong_counts())
 
 
 def monthly(silver: DataFrame) -> DataFrame:
+    """Activity per year and month."""
     return silver.groupBy("anio", "mes").agg(*activity_measures())
 
 

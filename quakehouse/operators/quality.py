@@ -132,7 +132,8 @@ def raw_field_profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         .otherwise(False)
     )
     texts = raw.unpivot([], list(RAW_FIELDS), "campo", "texto").groupBy(field, text).count()
-    every_field = literal_table(raw.sparkSession, ((name, 0) for name in RAW_FIELDS), dict(campo="string", count="bigint"))
+    no_copies = [(name, 0) for name in RAW_FIELDS]
+    every_field = literal_table(raw.sparkSession, no_copies, {"campo": "string", "count": "bigint"})
     commonest_first = F.struct((-copies).alias("rarity"), text)
     return (
         union_all([texts, every_field])

@@ -53,6 +53,7 @@ def by_hour(temporal: DataFrame) -> DataFrame:
 
 
 def by_season(temporal: DataFrame) -> DataFrame:
+    """Activity per season, busiest first."""
     return _activity_by(temporal, "estacion").orderBy(F.desc("total"), "estacion")
 
 
@@ -70,10 +71,12 @@ def region_risk(significant: DataFrame) -> DataFrame:
 
 
 def strongest(significant: DataFrame, top: int = 10) -> DataFrame:
+    """The strongest events on record."""
     return significant.orderBy(*strongest_first()).limit(top).select(*STRONGEST_COLUMNS)
 
 
 def by_decade(annual: DataFrame) -> DataFrame:
+    """Yearly activity rolled up to decades."""
     return (
         annual.groupBy("decada")
         .agg(
@@ -87,6 +90,7 @@ def by_decade(annual: DataFrame) -> DataFrame:
 
 
 def depth_by_zone(regional: DataFrame) -> DataFrame:
+    """Typical depth and number of events per geographic zone."""
     return (
         regional.groupBy("zona_geografica")
         .agg(rounded_mean("profundidad_promedio").alias("prof_prom_km"), F.sum("total_sismos").alias("total"))
@@ -95,6 +99,7 @@ def depth_by_zone(regional: DataFrame) -> DataFrame:
 
 
 def by_year_and_region(significant: DataFrame) -> DataFrame:
+    """Significant events per year and region, latest year first."""
     return (
         significant.groupBy("anio", "region_sismica")
         .agg(F.count("*").alias("eventos"))
@@ -103,6 +108,7 @@ def by_year_and_region(significant: DataFrame) -> DataFrame:
 
 
 def tsunami_events(significant: DataFrame) -> DataFrame:
+    """The probable tsunami sources, strongest first."""
     return (
         significant.where("tsunami_probable")
         .orderBy(*strongest_first())

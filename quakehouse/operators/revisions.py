@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakehouse.operators.relational import broadcast_if_small, union_all
+from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, union_all
 from quakehouse.schemas import EVENT_KEY, ISSUE_ORDER, REVISED_SILVER
 from quakehouse.sources.scratch import stage
 
@@ -17,11 +17,22 @@ def latest_first() -> list[Column]:
 
 
 def merged(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Upsert Silver rows made from notices into stored ones. Each side has at most one row per event.
+    """Upsert staged Silver rows made from notices into stored ones. Each side has at most one row per event.
 
     A stored row remembers the notice that it came from, so notices may be merged twice or in any order. ``accion``
     tells an event that only notices brought from one that the catalogue already had.
     """
+    revised = revisions.select(F.struct(*EVENT_KEY).alias("revised"))
+    if not fits_broadcast(revised):
+        return _latest_per_event(stored, revisions)
+    # With few revisions, only the stored rows that they concern are shuffled and sorted.
+    is_revised = F.struct(*EVENT_KEY) == F.col("revised")
+    contested = stored.join(F.broadcast(revised), is_revised, "left_semi")
+    untouched = stored.join(F.broadcast(revised), is_revised, "left_anti")
+    return _latest_per_event(contested, revisions).unionByName(untouched)
+
+
+def _latest_per_event(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     event = Window.partitionBy(*EVENT_KEY).orderBy(*latest_first())
     from_notice = F.col("id_aviso").isNotNull()
     in_catalog = F.max(~from_notice | F.col("accion").eqNullSafe(UPDATED)).over(
@@ -39,7 +50,8 @@ def history(events: DataFrame, notices: DataFrame) -> DataFrame:
     """
     event, values = F.struct(*EVENT_KEY).alias("event"), F.struct(*VERSIONED).alias("values")
     issued = stage(notices.select(*EVENT_KEY, *VERSIONED, *ISSUE_ORDER).distinct().select(event, values, *ISSUE_ORDER))
-    original = events.select(event, values).join(broadcast_if_small(issued.select("event")), "event", "left_semi")
+    revised = broadcast_if_small(issued.select("event").distinct())
+    original = events.select(event, values).join(revised, "event", "left_semi")
     changes = _changes_within_chunks(union_all([issued, original]))
     return (
         changes.join(_chunk_context(changes), ["event", "chunk"])

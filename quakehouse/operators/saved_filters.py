@@ -24,10 +24,12 @@ def _in_magnitudes() -> Column:
 
 
 def significant_by_filter(significant: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each filter's significant events, under its ``id_filtro``."""
     return _matching(significant, saved).where(_in_magnitudes()).select("id_filtro", *significant.columns)
 
 
 def regional_by_filter(regional: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each filter's rows of the regional table, on which its magnitudes have no effect."""
     return _matching(regional, saved).select("id_filtro", *regional.columns)
 
 
@@ -40,7 +42,8 @@ def headline_by_filter(silver: DataFrame, saved: DataFrame) -> DataFrame:
     significant_magnitude = F.when(magnitude >= SIGNIFICANT_MAGNITUDE, magnitude).alias("magnitud")
     counts = silver.groupBy("region_sismica", "estado", "anio", significant_magnitude).count()
     shown = _in_magnitudes()
-    figures = _matching(counts, saved).groupBy("id_filtro").agg(
+    per_filter = _matching(counts, saved).groupBy("id_filtro")
+    figures = per_filter.agg(
         F.sum("count").alias("total_filtrado"),
         F.sum(F.when(shown, F.col("count"))).alias("mag5_filtrado"),
         F.sum(F.when(shown & (magnitude >= MAJOR_MAGNITUDE), F.col("count"))).alias("mag7_filtrado"),

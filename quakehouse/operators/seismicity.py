@@ -114,8 +114,8 @@ def source_zones(silver: DataFrame, degrees: float = 0.125, one_in: int = 2000)
     dense = counts.where(one_in * F.col("eventos") >= counts.agg(F.sum("eventos")).scalar())
     dense = dense.withColumn("zone", cell_y * row_length + cell_x)
 
-    steps_ahead = F.explode(F.lit([1, row_length - 1, row_length, row_length + 1]))
-    adjacent = dense.select(F.col("zone").alias("a"), steps_ahead.alias("step")).withColumn("b", F.col("a") + F.col("step"))
+    cells_ahead = [F.col("zone") + step for step in (1, row_length - 1, row_length, row_length + 1)]
+    adjacent = dense.select(F.col("zone").alias("a"), F.explode(F.array(*cells_ahead)).alias("b"))
     edges = stage(adjacent.join(dense.select(F.col("zone").alias("b")), "b", "left_semi"))
 
     zone = Window.partitionBy("zone")

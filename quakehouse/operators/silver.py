@@ -21,7 +21,6 @@ from quakehouse.functions.parsing import clock_seconds, parse_date, parse_hour,
 from quakehouse.functions.places import code_key, state_code
 from quakehouse.operators.relational import broadcast_if_small, first_per_key, lowest_per_key
 from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, EXPORT_FIELDS, EXPORT_ORDER, PLACE, RAW_FIELDS
-from quakehouse.sources.scratch import stage
 
 _UNKNOWN_PLACE = {"estado": UNKNOWN_STATE, "region_sismica": UNKNOWN_LABEL, "zona_geografica": UNKNOWN_LABEL}
 
@@ -91,6 +90,7 @@ def is_undated() -> Column:
 
 
 def is_valid() -> Column:
+    """Dated and inside the box."""
     return F.col("en_rango") & F.col("fecha_local").isNotNull()
 
 
@@ -144,7 +144,6 @@ def catalog_events(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return described(lowest_per_key(valid(typed(catalog, settings)), EVENT_KEY, "fila"))
 
 
-def stored_events(silver: DataFrame) -> DataFrame:
-    """The events of a stored Silver table. Their numbers are staged, so that every use of them sees the same ones."""
-    instant = clock_seconds(F.col("fecha_utc"), F.col("hora_utc"))
-    return stage(silver.withColumns({"fila": F.monotonically_increasing_id(), "t": instant}))
+def with_instant(silver: DataFrame) -> DataFrame:
+    """Add the instant ``t``, which Silver does not store."""
+    return silver.withColumn("t", clock_seconds(F.col("fecha_utc"), F.col("hora_utc")))

@@ -53,12 +53,12 @@ def frequent_places(silver: DataFrame, share: float = 0.005, error: float = 0.00
     in two steps, so that no single task reads all of them.
     """
     tracked, listed = math.ceil(4 / error), math.ceil(1 / (share - 2 * error))
-    place = place_name(F.col("referencia"))
+    places = F.call_function("approx_top_k_accumulate", place_name(F.col("referencia")), F.lit(tracked))
     partial = (
         silver.where(F.col("referencia").isNotNull())
         .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
         .groupBy("merger")
-        .agg(F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", place, F.lit(tracked)).alias("sketch"))
+        .agg(F.count("*").alias("total"), places.alias("sketch"))
     )
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     return (

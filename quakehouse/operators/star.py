@@ -24,6 +24,8 @@ _HOUR_SLOTS = 25
 
 
 class Star(NamedTuple):
+    """The fact table and its three dimensions."""
+
     facts: DataFrame
     locations: DataFrame
     times: DataFrame
@@ -31,6 +33,8 @@ class Star(NamedTuple):
 
 
 class Constraints(NamedTuple):
+    """A table's primary key, and the most characters that each of its text columns may have."""
+
     table: str
     key: str
     widths: dict[str, int]
@@ -80,7 +84,7 @@ def time_dimension(events: DataFrame) -> DataFrame:
 
 def fact_table(events: DataFrame, locations: DataFrame, hashes: int = _LOCATION_HASHES) -> DataFrame:
     """One fact per event, keyed by its ``fila``. Only the texts that lost a hash collision are looked up."""
-    displaced = locations.where(F.col("id_ubicacion") % _TEXTS_PER_HASH > 0).select("id_ubicacion", "referencia_original")
+    displaced = locations.where(F.col("id_ubicacion") % _TEXTS_PER_HASH > 0).drop(*PLACE)
     text = F.col("referencia")
     keys = {
         "id_sismo": F.col("fila"),
@@ -94,11 +98,10 @@ def fact_table(events: DataFrame, locations: DataFrame, hashes: int = _LOCATION_
 
 def resolved_facts(star: Star) -> DataFrame:
     """The facts with the location text, state and hour that their keys lead to."""
-    return (
-        balanced_join(star.facts, star.locations, ["id_ubicacion"], "left")
-        .join(broadcast_if_small(star.times), "id_tiempo", "left")
-        .select(*FACTS, "referencia_original", "estado", F.col("hora_del_dia").cast("int"))
-    )
+    hours = star.times.select("id_tiempo", F.col("hora_del_dia").cast("int"))
+    timed = balanced_join(star.facts, hours, ["id_tiempo"], "left")
+    placed = balanced_join(timed, star.locations, ["id_ubicacion"], "left")
+    return placed.select(*FACTS, "referencia_original", "estado", "hora_del_dia")
 
 
 def band_totals(star: Star) -> DataFrame:
@@ -107,7 +110,7 @@ def band_totals(star: Star) -> DataFrame:
     Facts are summed per class and location before they meet the location dimension, the one that grows.
     """
     per_location = (
-        star.facts.join(broadcast_if_small(star.times), "id_tiempo")
+        balanced_join(star.facts, star.times.select("id_tiempo", "anio"), ["id_tiempo"])
         .groupBy("id_clasificacion", "id_ubicacion")
         .agg(F.count("*").alias("eventos"), F.min("anio").alias("anio_min"), F.max("anio").alias("anio_max"))
     )
@@ -126,17 +129,23 @@ def band_totals(star: Star) -> DataFrame:
 
 
 def violations(star: Star) -> DataFrame:
-    """The rows that break each primary key, foreign key and text width. Parquet enforces none of them."""
-
-    def check(name: str, broken_keys: DataFrame) -> DataFrame:
-        return broken_keys.select(F.lit(name).alias("check_name"), F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
-
+    """The number of rows that break each primary key, foreign key and text width. Parquet enforces none of them."""
     checks = []
     for rows, (table, key, widths) in zip(star, CONSTRAINTS):
-        checks.append(check(f"pk_{table}", rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))))
+        null_or_shared = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+        checks.append(_key_check(f"pk_{table}", null_or_shared))
         if rows is not star.facts:
             used = star.facts.where(F.col(key).isNotNull()).groupBy(key).count()
-            checks.append(check(f"fk_{key}", used.join(rows, key, "left_anti")))
-        too_long = rows.agg(*(F.count_if(F.length(name) > width).alias(f"width_{name}") for name, width in widths.items()))
-        checks.append(too_long.unpivot([], too_long.columns, "check_name", "violations"))
+            checks.append(_key_check(f"fk_{key}", used.join(rows, key, "left_anti")))
+        checks.append(_width_checks(rows, widths))
     return union_all(checks)
+
+
+def _key_check(name: str, broken_keys: DataFrame) -> DataFrame:
+    rows = F.coalesce(F.sum("count"), F.lit(0))
+    return broken_keys.select(F.lit(name).alias("check_name"), rows.alias("violations"))
+
+
+def _width_checks(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
+    counts = rows.agg(*(F.count_if(F.length(name) > width).alias(f"width_{name}") for name, width in widths.items()))
+    return counts.unpivot([], counts.columns, "check_name", "violations")

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
+    """A unit of the run that can be repeated, and the tables that it writes."""
+
     action: Callable[[], object]
     outputs: Sequence[Table]
 
@@ -54,19 +56,18 @@ class CatalogRun:
 
     @cached_property
     def steps(self) -> dict[str, Step]:
+        """The steps by name, in the order in which they run."""
         lake = self.lake
+        reports = [publishing.report_table(lake, name) for name in publishing.STANDARD_REPORTS]
         return {
-            "manifest": Step(partial(layers.build_manifest, lake, self.source, self.settings, self.run_time), [lake.manifest]),
-            "bronze": Step(partial(layers.build_bronze, lake, self.settings, self.run_time), [lake.bronze, lake.set_aside]),
+            "manifest": Step(self._build_manifest, [lake.manifest]),
+            "bronze": Step(self._build_bronze, [lake.bronze, lake.set_aside]),
             "silver": Step(self._build_silver, [lake.silver, lake.quarantine()]),
             "gold_regional": self._gold_step("regional"),
             "gold_temporal": self._gold_step("temporal"),
             "gold_significant": self._gold_step("significant"),
             "gold_historical": self._gold_step("annual", "monthly"),
-            "reports": Step(
-                lambda: publishing.deliver_reports(lake, self.stored_silver()),
-                [publishing.report_table(lake, name) for name in publishing.STANDARD_REPORTS],
-            ),
+            "reports": Step(self._deliver_reports, reports),
         }
 
     def run(self, resume: bool = False) -> dict[str, str]:
@@ -102,18 +103,29 @@ class CatalogRun:
 
         return list(takewhile(is_finished, self.steps))
 
-    def _build_silver(self) -> None:
-        self._open_silver = None
-        layers.build_silver(self.lake, bronze_records(self.lake.bronze.read()), self.states, EXPORT_ORDER, self.settings)
-
     def stored_silver(self) -> DataFrame:
         """Stored Silver, with its files listed once for all the steps that read it."""
         if self._open_silver is None:
             self._open_silver = self.lake.silver.read()
         return self._open_silver
 
+    def _build_manifest(self) -> None:
+        layers.build_manifest(self.lake, self.source, self.settings, self.run_time)
+
+    def _build_bronze(self) -> None:
+        layers.build_bronze(self.lake, self.settings, self.run_time)
+
+    def _build_silver(self) -> None:
+        self._open_silver = None
+        raw = bronze_records(self.lake.bronze.read())
+        layers.build_silver(self.lake, raw, self.states, EXPORT_ORDER, self.settings)
+
     def _gold_step(self, *names: str) -> Step:
-        return Step(lambda: layers.build_gold(self.lake, names, self.stored_silver()), [self.lake.gold[name] for name in names])
+        tables = [self.lake.gold[name] for name in names]
+        return Step(lambda: layers.build_gold(self.lake, names, self.stored_silver()), tables)
+
+    def _deliver_reports(self) -> None:
+        publishing.deliver_reports(self.lake, self.stored_silver())
 
     @property
     def _progress_path(self) -> str:

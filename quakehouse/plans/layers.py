@@ -86,7 +86,14 @@ def build_silver(
     return report
 
 
+def stored_events(lake: Lake) -> DataFrame:
+    """The rows of stored Silver as events, which the analyses and the star schema take."""
+    return silver.with_instant(lake.silver.read_numbered("fila"))
+
+
 class GoldRecipe(NamedTuple):
+    """How a Gold table is computed from Silver, and the order in which its rows are stored."""
+
     compute: Callable[[DataFrame], DataFrame]
     order: Callable[[], Sequence[str | Column]]
 
@@ -100,7 +107,9 @@ GOLD_RECIPES = {
 }
 
 
-def build_gold(lake: Lake, names: Sequence[str] = tuple(GOLD_RECIPES), events: DataFrame | None = None) -> dict[str, int]:
+def build_gold(
+    lake: Lake, names: Sequence[str] = tuple(GOLD_RECIPES), events: DataFrame | None = None
+) -> dict[str, int]:
     """Build Gold tables from the stored Silver layer, and return the rows written to each.
 
     A caller that has already opened Silver can pass it as ``events`` and spare listing its files again.

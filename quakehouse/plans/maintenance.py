@@ -70,8 +70,8 @@ def merge_notices(lake: Lake, notices: DataFrame, states: DataFrame, settings: S
         return years
 
     def quarantine() -> None:
-        table = lake.rejected_notices
-        table.replace(stage(table.read_so_far().unionByName(silver.rejected(records, ISSUE_ORDER)).distinct()))
+        rejected = silver.rejected(records, ISSUE_ORDER).distinct()
+        lake.rejected_notices.append(rejected.join(lake.rejected_notices.read_so_far(), "id_aviso", "left_anti"))
 
     with scratch_scope(lake.spark):
         years, _ = together(lake.spark, upsert, quarantine)

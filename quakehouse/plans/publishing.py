@@ -22,46 +22,59 @@ log = logging.getLogger(__name__)
 
 SILVER_VIEW = "fact_sismos"
 
+_PUBLISHED = {"tabla": "string", "publicada": "boolean", "filas": "bigint"}
+
 
 class Report(NamedTuple):
+    """A business report and the Gold table that answers it."""
+
     gold_table: str
     compute: Callable[[DataFrame], DataFrame]
-    columns: Schema
-
-
-STANDARD_REPORTS = {
-    "q01_top_states": Report(
-        "regional",
-        reports.top_states,
-        dict(estado="string", total_sismos="bigint", mag_prom="double", mag_max="double", eventos_mag5_plus="bigint"),
-    ),
-    "q02_by_hour": Report("temporal", reports.by_hour, dict(hora_del_dia="int", total="bigint", mag_prom="double")),
-    "q03_by_season": Report("temporal", reports.by_season, dict(estacion="string", total="bigint", mag_prom="double")),
-    "q04_region_risk": Report(
-        "significant",
-        reports.region_risk,
-        dict(region_sismica="string", eventos_significativos="bigint", mag_prom="double", mag_max="double"),
-    ),
-    "q05_strongest": Report("significant", reports.strongest, pick(GOLD_SIGNIFICANT, *reports.STRONGEST_COLUMNS)),
-    "q06_by_decade": Report(
-        "annual",
-        reports.by_decade,
-        dict(decada="int", total="bigint", mag5_plus="bigint", mag7_plus="bigint", mag_max="double"),
-    ),
+
+
+REPORTS = {
+    "q01_top_states": Report("regional", reports.top_states),
+    "q02_by_hour": Report("temporal", reports.by_hour),
+    "q03_by_season": Report("temporal", reports.by_season),
+    "q04_region_risk": Report("significant", reports.region_risk),
+    "q05_strongest": Report("significant", reports.strongest),
+    "q06_by_decade": Report("annual", reports.by_decade),
+    "q07_depth_by_zone": Report("regional", reports.depth_by_zone),
+    "q08_year_region": Report("significant", reports.by_year_and_region),
+    "q09_tsunami_events": Report("significant", reports.tsunami_events),
+    "q10_known_events": Report("significant", reports.known_events),
+}
+
+# The reports that every run delivers, with their columns.
+_MAGNITUDES = dict(mag_prom="double", mag_max="double")
+STANDARD_REPORTS: dict[str, Schema] = {
+    "q01_top_states": dict(estado="string", total_sismos="bigint", **_MAGNITUDES, eventos_mag5_plus="bigint"),
+    "q02_by_hour": dict(hora_del_dia="int", total="bigint", mag_prom="double"),
+    "q03_by_season": dict(estacion="string", total="bigint", mag_prom="double"),
+    "q04_region_risk": dict(region_sismica="string", eventos_significativos="bigint", **_MAGNITUDES),
+    "q05_strongest": pick(GOLD_SIGNIFICANT, *reports.STRONGEST_COLUMNS),
+    "q06_by_decade": dict(decada="int", total="bigint", mag5_plus="bigint", mag7_plus="bigint", mag_max="double"),
 }
-REPORTED_GOLD = tuple(dict.fromkeys(report.gold_table for report in STANDARD_REPORTS.values()))
+REPORTED_GOLD = tuple(dict.fromkeys(report.gold_table for report in REPORTS.values()))
+
+
+def answer_report(lake: Lake, name: str) -> DataFrame:
+    """One of the ``REPORTS`` from stored Gold."""
+    report = REPORTS[name]
+    return report.compute(lake.gold[report.gold_table].read())
 
 
 def register_views(lake: Lake, events: DataFrame | None = None) -> None:
-    """Expose Silver, and the Gold tables that reports read, to this session's SQL."""
+    """Expose Silver and Gold to this session's SQL. A Gold table that no report reads may be missing."""
     (lake.silver.read() if events is None else events).createOrReplaceTempView(SILVER_VIEW)
-    for name in REPORTED_GOLD:
-        lake.gold[name].read().createOrReplaceTempView(lake.gold[name].name)
+    for name, table in lake.gold.items():
+        if name in REPORTED_GOLD or table.is_complete():
+            table.read().createOrReplaceTempView(table.name)
 
 
 def report_table(lake: Lake, name: str) -> Table:
     """A delivered report: its own columns after ``posicion``, the row's place in it."""
-    return lake.table(f"reports/{name}", {"posicion": "int"} | STANDARD_REPORTS[name].columns)
+    return lake.table(f"reports/{name}", {"posicion": "int"} | STANDARD_REPORTS[name])
 
 
 def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
@@ -69,8 +82,7 @@ def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, in
     register_views(lake, events)
 
     def deliver(name: str) -> int:
-        report = STANDARD_REPORTS[name]
-        rows = report.compute(lake.gold[report.gold_table].read())
+        rows = answer_report(lake, name)
         # One task numbers the rows: a report is a top ten, or has a row per hour, season, region or decade.
         place = F.row_number().over(Window.orderBy("arrival"))
         numbered = rows.withColumn("arrival", F.monotonically_increasing_id()).withColumn("posicion", place)
@@ -82,8 +94,8 @@ def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, in
 def report_digest(lake: Lake) -> DataFrame:
     """The delivered reports in one table: the label and the leading figure of each of their rows."""
     parts = []
-    for name, report in STANDARD_REPORTS.items():
-        label, figure, *_ = map(F.col, report.columns)
+    for name, columns in STANDARD_REPORTS.items():
+        label, figure, *_ = map(F.col, columns)
         digest = label.cast("string").alias("clave"), figure.cast("double").alias("valor")
         parts.append(report_table(lake, name).read().select(F.lit(name).alias("informe"), "posicion", *digest))
     return union_all(parts).orderBy("informe", "posicion")
@@ -105,24 +117,22 @@ def publish_gold(lake: Lake, database: str | None = None) -> DataFrame:
     A table that is not stored is skipped and reported with ``publicada`` false.
     """
     spark = lake.spark
-    outcomes = []
-    for table in lake.gold.values():
-        if table.is_complete():
-            name = f"`{database or spark.catalog.currentDatabase()}`.{table.name}"
-            _publish(table, name)
-            labels = F.lit(table.name).alias("tabla"), F.lit(True).alias("publicada")
-            outcomes.append(spark.table(name).select(*labels, F.count("*").alias("filas")))
-        else:
+
+    def outcome(table: Table) -> DataFrame:
+        if not table.is_complete():
             log.warning("%s is not published: nothing is stored at %s", table.name, table.path)
-            outcomes.append(
-                literal_table(spark, [(table.name, False, None)], dict(tabla="string", publicada="boolean", filas="bigint"))
-            )
-    return union_all(outcomes)
+            return literal_table(spark, [(table.name, False, None)], _PUBLISHED)
+        name = f"`{database or spark.catalog.currentDatabase()}`.{table.name}"
+        _publish(table, name)
+        return spark.table(name).select(F.lit(table.name), F.lit(True), F.count("*")).toDF(*_PUBLISHED)
+
+    return union_all([outcome(table) for table in lake.gold.values()])
 
 
 def headline(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> DataFrame:
     """The dashboard's headline figures from the stored layers. Raises ``MissingTable`` if one is not built."""
-    return dashboard.headline(lake.silver.read(), lake.gold["regional"].read(), lake.gold["significant"].read(), filters)
+    tables = lake.silver, lake.gold["regional"], lake.gold["significant"]
+    return dashboard.headline(*(table.read() for table in tables), filters)
 
 
 def dashboard_panels(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> dict[str, DataFrame]:
@@ -157,7 +167,11 @@ def dashboard_panels(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_
 
 def deliver_dashboard(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> dict[str, int]:
     """Store every panel under ``dashboard/<name>`` for a front end to draw. Returns their row counts."""
+
+    def store(name: str, rows: DataFrame) -> int:
+        return lake.table(f"dashboard/{name}", dict(rows.dtypes)).replace(rows)
+
     with scratch_scope(lake.spark):
         panels = dashboard_panels(lake, filters)
-        writes = (partial(lake.table(f"dashboard/{name}", dict(rows.dtypes)).replace, rows) for name, rows in panels.items())
-        return dict(zip(panels, together(lake.spark, *writes)))
+        counts = together(lake.spark, *(partial(store, name, rows) for name, rows in panels.items()))
+    return dict(zip(panels, counts))

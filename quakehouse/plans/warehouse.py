@@ -30,4 +30,5 @@ def load_star(lake: Lake, events: DataFrame) -> star.Star:
 
 
 def read_star(lake: Lake) -> star.Star:
+    """The four stored tables of the star."""
     return star.Star(lake.facts.read(), lake.locations.read(), lake.times.read(), lake.classes.read())

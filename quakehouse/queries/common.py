@@ -9,6 +9,7 @@ from quakehouse.sources.lake import Lake
 
 
 def typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the catalogue, typed but not yet validated."""
     return silver.typed(Inputs(spark, data_dir).catalog())
 
 
@@ -19,14 +20,17 @@ def events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataF
 
 
 def located_events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    """The same events with their state, region and zone."""
     return silver.located(events(spark, data_dir, *years), Inputs(spark, data_dir).states())
 
 
 def regional(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    """The rows of the regional Gold table, computed without storing any layer."""
     return gold.regional(located_events(spark, data_dir, *years))
 
 
 def significant(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    """The rows of the Gold table of significant events, computed without storing any layer."""
     return gold.significant(located_events(spark, data_dir, *years))
 
 

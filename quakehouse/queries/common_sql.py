@@ -13,14 +13,15 @@ def date_sql(text: str) -> str:
 def time_sql(text: str) -> str:
     """Seconds since midnight."""
     hours, minutes, seconds = (f"TRY_CAST(split_part({text}, ':', {part}) AS BIGINT)" for part in (1, 2, 3))
-    return rf"""if(regexp_full_match({text}, '\d\d?:\d\d?:\d\d?') AND {hours} < 24 AND {minutes} < 60 AND {seconds} < 60,
-        3600 * {hours} + 60 * {minutes} + {seconds}, NULL)"""
+    return rf"""if(regexp_full_match({text}, '\d\d?:\d\d?:\d\d?')
+        AND {hours} < 24 AND {minutes} < 60 AND {seconds} < 60, 3600 * {hours} + 60 * {minutes} + {seconds}, NULL)"""
 
 
 def number_sql(text: str) -> str:
     bare = f"trim({text}, ' ' || chr(9))"
     value = f"TRY_CAST({bare} AS DOUBLE)"
-    return rf"if(regexp_full_match({bare}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite({value}), {value}, NULL)"
+    fits = rf"regexp_full_match({bare}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    return f"if({fits} AND isfinite({value}), {value}, NULL)"
 
 
 def strip_sql(text: str) -> str:
@@ -138,7 +139,9 @@ accepted AS (
         'Fecha', 'Hora', 'Magnitud', 'Latitud', 'Longitud', 'Profundidad', 'Referencia_de_localizacion',
         'Fecha_UTC', 'Hora_UTC', 'Estatus']
 ),
-body AS (SELECT *, regexp_full_match(line, '[ \t]*') AS blank FROM lines JOIN accepted USING (id_archivo) WHERE linea > 5),
+body AS (
+    SELECT *, regexp_full_match(line, '[ \t]*') AS blank FROM lines JOIN accepted USING (id_archivo) WHERE linea > 5
+),
 bronze AS (
     SELECT id_archivo, linea, f[1] AS fecha, f[2] AS hora, f[3] AS magnitud, f[4] AS latitud, f[5] AS longitud,
         f[6] AS profundidad, f[7] AS referencia_de_localizacion, f[8] AS fecha_utc, f[9] AS hora_utc, f[10] AS estatus

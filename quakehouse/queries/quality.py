@@ -78,7 +78,8 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MANIFEST_RECONCILIATION_SQL = f"""WITH {EXPORTS},
 files AS (
-    SELECT id_archivo, (SELECT count(*) FROM lines WHERE lines.id_archivo = texts.id_archivo) - 5 AS registros_esperados,
+    SELECT id_archivo,
+        (SELECT count(*) FROM lines WHERE lines.id_archivo = texts.id_archivo) - 5 AS registros_esperados,
         id_archivo IN (FROM accepted) AS cabecera_ok,
         nullif(min(id_archivo) OVER (PARTITION BY bytes), id_archivo) AS copia_de
     FROM texts

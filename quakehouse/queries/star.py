@@ -60,7 +60,8 @@ INTEGRITY_SQL = f"""WITH {CATALOG},
 places AS (SELECT DISTINCT referencia, estado, region_sismica, zona_geografica FROM silver)
 SELECT unnest(['pk_fact_sismos', 'pk_dim_ubicacion', 'pk_dim_tiempo', 'pk_dim_clasificacion_magnitud',
     'fk_id_ubicacion', 'fk_id_tiempo', 'fk_id_clasificacion',
-    'width_dia_semana', 'width_estacion', 'width_categoria', 'width_descripcion']) AS check_name, 0::BIGINT AS violations
+    'width_dia_semana', 'width_estacion', 'width_categoria', 'width_descripcion']) AS check_name,
+    0::BIGINT AS violations
 UNION ALL SELECT 'width_referencia_original', count(*) FILTER (length(referencia) > 200) FROM places
 UNION ALL SELECT 'width_estado', count(*) FILTER (length(estado) > 50) FROM places
 UNION ALL SELECT 'width_region_sismica', count(*) FILTER (length(region_sismica) > 50) FROM places

@@ -9,6 +9,7 @@ def ddl(schema: Schema) -> str:
 
 
 def pick(schema: Schema, *names: str) -> Schema:
+    """Some columns of a schema, in the order named."""
     return {name: schema[name] for name in names}
 
 

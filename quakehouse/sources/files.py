@@ -27,6 +27,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
@@ -36,6 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:

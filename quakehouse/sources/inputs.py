@@ -9,6 +9,8 @@ from quakehouse import schemas
 
 @dataclass(frozen=True)
 class Inputs:
+    """Reads each table with its declared schema."""
+
     spark: SparkSession
     folder: str
 
@@ -27,10 +29,13 @@ class Inputs:
         return self._read("avisos", schemas.NOTICES)
 
     def states(self) -> DataFrame:
+        """The state, seismic region and geographic zone of each state code."""
         return self._read("estados", schemas.STATES)
 
     def towns(self) -> DataFrame:
+        """Towns with their state code and coordinates."""
         return self._read("ciudades", schemas.TOWNS)
 
     def saved_filters(self) -> DataFrame:
+        """Dashboard filters: ranges of years and magnitudes, and a list of regions."""
         return self._read("filtros", schemas.SAVED_FILTERS)

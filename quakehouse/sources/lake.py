@@ -48,6 +48,7 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"))
 
     def table(self, relative_path: str, schema: Schema, *partition_by: str) -> Table:
+        """A Parquet table under the lake's root."""
         return Table(self.spark, f"{self.root}/{relative_path}", schema, partition_by)
 
     def quarantine(self, position: Sequence[str] = schemas.EXPORT_ORDER, name: str = "sismos_rechazados") -> Table:

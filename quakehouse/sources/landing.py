@@ -31,6 +31,7 @@ _LANDED = schemas.pick(
 
 
 def require_source(spark: SparkSession, source: str) -> None:
+    """Raise ``FileNotFoundError`` if there is nothing at the source."""
     if not files.exists(spark, source):
         raise FileNotFoundError(f"There are no catalogue exports at {source}")
 

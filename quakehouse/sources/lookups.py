@@ -64,4 +64,5 @@ def mexican_states(spark: SparkSession) -> DataFrame:
 
 
 def magnitude_classes(spark: SparkSession) -> DataFrame:
+    """The magnitude classes as the rows of their dimension table."""
     return literal_table(spark, MAGNITUDE_BANDS, schemas.DIM_MAGNITUDE)

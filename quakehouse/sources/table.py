@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from quakehouse.schemas import Schema, ddl
 from quakehouse.sources import files
+from quakehouse.sources.lookups import literal_table
 
 log = logging.getLogger(__name__)
 
 Partition = tuple[int, ...]
 
+_MAX_ROWS_PER_FILE = 2**36
+
 
 class MissingTable(FileNotFoundError):
     """A table was never written, or its last write did not finish."""
@@ -21,7 +24,7 @@ class MissingTable(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Table:
-    """Partition columns are integers, and a partition is named by the values of the leading ones."""
+    """Reads and writes one folder. Partition columns are integers, and their leading values name a partition."""
 
     spark: SparkSession
     path: str
@@ -38,13 +41,27 @@ class Table:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def require(self) -> None:
+        """Raise ``MissingTable`` unless the table is complete."""
         if not self.is_complete():
             raise MissingTable(f"{self.name} is missing or half written at {self.path}; run the job that builds it")
 
     def read(self) -> DataFrame:
+        """All rows of a complete table, with the partition columns restored."""
         self.require()
         return self._reader().load(self.path).select(*self.schema)
 
+    def read_numbered(self, column: str) -> DataFrame:
+        """All rows with a unique number. It comes from a row's file and place in it, so every scan sees the same."""
+        self.require()
+        rows = self._reader().load(self.path)
+        depth = len(self.partition_by) + 1
+        names = sorted("/".join(path.split("/")[-depth:]) for path in rows.inputFiles())
+        numbered_files = literal_table(self.spark, enumerate(names), {"file_number": "bigint", "file": "string"})
+        file = F.substring_index("_metadata.file_path", "/", -depth).alias("file")
+        number = F.col("file_number") * _MAX_ROWS_PER_FILE + F.col("row_index")
+        placed = rows.select("*", file, "_metadata.row_index")
+        return placed.join(numbered_files, "file").select(number.alias(column), *self.schema)
+
     def read_so_far(self) -> DataFrame:
         """Whatever a stream has committed, which is nothing before its first rows arrive."""
         return self.read_partitions([()])
@@ -65,6 +82,10 @@ class Table:
         log.info("%s: %d rows written", self.name, count)
         return count
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and create the table if it is new."""
+        self._writer(self._laid_out(rows), "static").mode("append").partitionBy(*self.partition_by).save(self.path)
+
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> set[Partition]:
         """Replace the partitions that the rows fall into, and return them. No other file is touched.
 

@@ -16,6 +16,7 @@ from quakehouse.sources.scratch import scratch_scope, stage
 from quakehouse.sources.table import Partition, Table
 
 BATCH_BYTES = 64 * 1024**3
+PERIOD_DAYS = 32
 
 
 def notice_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -52,12 +53,14 @@ class Journal:
 class StreamJob(ABC):
     """Keeps its tables and its checkpoint under ``streams/<name>`` in a lake, and resumes from there when restarted.
 
-    Shorter periods make each batch recompute less, and make more files.
+    Shorter periods make each batch recompute less, and make more files. A job must keep the length that it began with.
     """
 
     name: str
 
-    def __init__(self, lake: Lake, states: DataFrame | None = None, settings: Settings = DEFAULTS, period_days: int = 32):
+    def __init__(
+        self, lake: Lake, states: DataFrame | None = None, settings: Settings = DEFAULTS, period_days: int = PERIOD_DAYS
+    ):
         self.lake = lake
         self.settings = settings
         self.period_seconds = period_days * SECONDS_PER_DAY
@@ -65,6 +68,7 @@ class StreamJob(ABC):
 
     @property
     def states(self) -> DataFrame:
+        """The state lookup that was given, or else the one for Mexico."""
         return mexican_states(self.lake.spark) if self._states is None else self._states
 
     @abstractmethod
@@ -100,7 +104,8 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
     def _table(self, name: str, schema: Schema, *partition_by: str) -> Table:
-        return self.lake.table(f"streams/{self.name}/{name}", schema | dict.fromkeys(partition_by, "int"), *partition_by)
+        columns = schema | dict.fromkeys(partition_by, "int")
+        return self.lake.table(f"streams/{self.name}/{name}", columns, *partition_by)
 
     def _journal(self, name: str, schema: Schema, *period: str) -> Journal:
         columns = schema | dict.fromkeys(period, "int") | {"lote": "bigint"}

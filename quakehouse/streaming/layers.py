@@ -29,6 +29,7 @@ class BronzeIngest(StreamJob):
 
     @cached_property
     def bronze(self) -> Journal:
+        """The Bronze rows of each batch, by year."""
         return self._journal("sismos_raw", schemas.BRONZE, "anio_evento")
 
     @cached_property
@@ -40,7 +41,8 @@ class BronzeIngest(StreamJob):
         """The stream that this job follows. A batch always holds whole files."""
         spark = self.lake.spark
         files.make_folder(spark, self.lake.landing)
-        return exports.scan(spark.readStream.option("maxBytesPerTrigger", batch_bytes), self.lake.landing, self.settings)
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return exports.scan(reader, self.lake.landing, self.settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -70,10 +72,12 @@ class FirstReports(StreamJob):
 
     @cached_property
     def reports(self) -> Journal:
+        """Each batch's earliest valid notice of every event in it."""
         return self._journal("journal", schemas.SILVER | _ISSUE, "anio", "mes")
 
     @cached_property
     def events(self) -> Table:
+        """The Silver table."""
         return self._table("sismos_clean", schemas.SILVER | schemas.pick(_ISSUE, "id_aviso"), "anio", "mes")
 
     @cached_property
@@ -88,8 +92,12 @@ class FirstReports(StreamJob):
             if months := self.reports.record(silver.clean(batch, self.states, ISSUE_ORDER), batch_id):
                 self.events.replace_partitions(first_per_key(self.reports.read(months), EVENT_KEY, ISSUE_ORDER))
 
-        rejected = silver.rejected(batch, ISSUE_ORDER).select("*", self._period(to_seconds(F.col("emitido"))))
-        together(self.lake.spark, keep_first_reports, lambda: self.quarantine.record_unseen(rejected, "id_aviso", batch_id))
+        def quarantine() -> None:
+            """The notices outside the box, each once."""
+            rejected = silver.rejected(batch, ISSUE_ORDER).select("*", self._period(to_seconds(F.col("emitido"))))
+            self.quarantine.record_unseen(rejected, "id_aviso", batch_id)
+
+        together(self.lake.spark, keep_first_reports, quarantine)
 
     def result(self) -> DataFrame:
         return self.events.read_so_far()

@@ -32,6 +32,7 @@ class SignificantAlerts(StreamJob):
 
     @cached_property
     def alerts(self) -> Journal:
+        """The alerts that each batch raised, by period of issue."""
         return self._journal("alertas", ALERTS, "periodo")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -54,15 +55,18 @@ class DailyActivity(StreamJob):
 
     @cached_property
     def versions(self) -> Journal:
+        """Each batch's latest valid notice of every event in it, by period of the event's date."""
         return self._journal("journal", self._VERSIONS, "periodo")
 
     @cached_property
     def totals(self) -> Table:
+        """The current totals."""
         return self._table("actividad_diaria", DAILY_TOTALS, "periodo")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         notices = silver.located(silver.valid(silver.typed(stream, self.settings)), self.states)
-        return notices.select(*self._VERSIONS, self._period(F.unix_date("fecha_local").cast("bigint") * SECONDS_PER_DAY))
+        midnight = F.unix_date("fecha_local").cast("bigint") * SECONDS_PER_DAY
+        return notices.select(*self._VERSIONS, self._period(midnight))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if periods := self.versions.record(first_per_key(batch, EVENT_KEY, latest_first()), batch_id):
@@ -83,10 +87,12 @@ class FeedHealth(StreamJob):
 
     @cached_property
     def deliveries(self) -> Journal:
+        """Each batch's notices with their faults and the times that they came, by period of issue."""
         return self._journal("journal", self._NOTICE | {"filas": "bigint"}, "periodo")
 
     @cached_property
     def hours(self) -> Table:
+        """The current figures of every hour."""
         return self._table("salud_del_canal", FEED_HOURS, "periodo")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def events(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
 
 def csv_line(fields: Iterable[str | None]) -> str:
     line = io.StringIO()
-    csv.writer(line, lineterminator="").writerow(None if field is None else field.replace("\n", " ") for field in fields)
+    csv.writer(line, lineterminator="").writerow(field and field.replace("\n", " ") for field in fields)
     return line.getvalue()
 
 
@@ -162,7 +162,8 @@ def odd_records(seed: int, count: int) -> list[dict]:
         records += [draw.choice(records[:count]) | {name: text} for text in texts * 2]
     for original in draw.choices(records, k=count // 4):
         respelled = {"latitud": f"{original['latitud']}0"}
-        records.append(original | draw.choice([{}, respelled, {"magnitud": "7.3"}, {"magnitud": None}, {"estatus": "x"}]))
+        changes = [{}, respelled, {"magnitud": "7.3"}, {"magnitud": None}, {"estatus": "x"}]
+        records.append(original | draw.choice(changes))
     records += [after(days=day, magnitud=2.0, referencia_de_localizacion="X, YUC") for day in (400, 401)]
     draw.shuffle(records)
     return records
@@ -173,15 +174,15 @@ def odd_notices(seed: int, known: list[dict]) -> list[dict]:
     draw = random.Random(seed)
     reports = odd_records(seed, 250) + draw.sample(known, 60)
     reports += [
-        report | {"magnitud": draw.choice(["4.0", "6.1"]), "referencia_de_localizacion": draw.choice(["X, OAX", "X, NL"])}
+        report
+        | {"magnitud": draw.choice(["4.0", "6.1"]), "referencia_de_localizacion": draw.choice(["X, OAX", "X, NL"])}
         for report in draw.choices(reports[:8] + reports[-8:], k=120)
     ]
     draw.shuffle(reports)
-    notices = [
-        {"id_aviso": number, "emitido": START + timedelta(minutes=25 * draw.randrange(-100, 200), days=draw.choice([0, 40]))}
-        | report
-        for number, report in enumerate(reports)
-    ]
+    notices = []
+    for number, report in enumerate(reports):
+        delay = timedelta(minutes=25 * draw.randrange(-100, 200), days=draw.choice([0, 40]))
+        notices.append({"id_aviso": number, "emitido": START + delay} | report)
     notices += draw.choices(notices, k=80)
     draw.shuffle(notices)
     return notices
@@ -191,10 +192,11 @@ def odd_exports(seed: int) -> list[bytes]:
     records = odd_records(seed, 120)
     ragged = ["", " \t", "2020-01-01,10:00:00,NA", csv_line([*record().values(), "extra", "a,b"]), ",,,,,,,,,", "Fin"]
     first = export([*records[:150], *ragged], "\r\n")
+    untidy_header = HEADER.replace("Estatus", " Estatus ").replace("Hora,", '"Hora",')
     return [
         first,
         b"",
-        export([*ragged, *records[100:], HEADER], "\r", HEADER.replace("Estatus", " Estatus ").replace("Hora,", '"Hora",')),
+        export([*ragged, *records[100:], HEADER], "\r", untidy_header),
         "Error de exportación\n".encode("latin-1"),
         first,
         export([])[:-1],

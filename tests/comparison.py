@@ -41,7 +41,9 @@ def _close(one, other, tolerance: float) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence], ordered: bool = False, tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame, expected: Iterable[Sequence], ordered: bool = False, tolerance: float = 1e-9
+) -> None:
     found, wanted = [tuple(row) for row in actual.collect()], [tuple(row) for row in expected]
     if not ordered:
         found.sort(key=_sort_key)

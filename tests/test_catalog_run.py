@@ -95,6 +95,13 @@ def test_sql_sees_silver_with_its_year_and_the_gold_tables(spark, loaded, capsys
     assert "|1025" in capsys.readouterr().out
 
 
+def test_any_report_is_answered_from_stored_gold(spark, loaded, capsys):
+    sizes = [publishing.answer_report(loaded, name).count() for name in publishing.REPORTS]
+    assert sizes == [7, 10, 4, 5, 6, 4, 6, 6, 3, 3]
+    main(["--lake", loaded.root, "report", "q10_known_events", "--rows", "1"], spark)
+    assert "|1985-09-19 |7.0     |MICHOACAN|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("filters", "expected"),
     [

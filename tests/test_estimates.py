@@ -51,7 +51,8 @@ def test_frequent_places_are_all_reported_and_rare_ones_are_not(spark, tables):
     data_dir, exact = tables
     counts = Counter(text.split(" de ", 1)[-1] for text in exact.referencia.dropna())
     reported = models.frequent_places(spark, data_dir).collect()
-    assert {row.lugar for row in reported} >= {place for place, count in counts.items() if count >= 0.005 * counts.total()}
+    frequent = {place for place, count in counts.items() if count >= 0.005 * counts.total()}
+    assert {row.lugar for row in reported} >= frequent
     for row in reported:
         assert counts[row.lugar] >= 0.004 * row.total
         assert (row.total, row.eventos) == (counts.total(), pytest.approx(counts[row.lugar], abs=0.001 * row.total))
@@ -60,7 +61,8 @@ def test_frequent_places_are_all_reported_and_rare_ones_are_not(spark, tables):
 def test_frequent_places_among_more_places_than_the_sketch_holds(spark):
     position = F.col("id") % 1000
     place = F.when(position < 333, "swarm").when(position < 338, "enough").when(position < 341, "too rare")
-    texts = spark.range(300_000, numPartitions=6).select(F.coalesce(place, F.col("id").cast("string")).alias("referencia"))
+    text = F.coalesce(place, F.col("id").cast("string"))
+    texts = spark.range(300_000, numPartitions=6).select(text.alias("referencia"))
     found = {row.lugar: row.eventos for row in sketches.frequent_places(texts).collect()}
     assert found == pytest.approx({"swarm": 99_900, "enough": 1_500}, abs=150)
 

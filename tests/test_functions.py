@@ -88,7 +88,8 @@ def test_no_two_possible_state_codes_share_a_key(spark):
 
 def test_parts_of_a_location_text(spark):
     check(spark, places.suffix, {None: None, "X": None, "X,": "", "A, B, g  o ": "g  o"})
-    check(spark, places.place_name, {"9 km al SUR de RÍO de ORO, GRO": "RÍO de ORO, GRO", "X DE Y ": "X DE Y ", "a de ": ""})
+    names = {"9 km al SUR de RÍO de ORO, GRO": "RÍO de ORO, GRO", "X DE Y ": "X DE Y ", "a de ": ""}
+    check(spark, places.place_name, names)
 
 
 def test_magnitude_classes_hold_their_lower_bound(spark):
@@ -108,7 +109,8 @@ def test_distances(spark):
     def both_ways(*coordinates: float) -> list[float]:
         lat, lon, other_lat, other_lon = map(F.lit, coordinates)
         span = geo.chord(geo.unit_vector(lat, lon).values(), geo.unit_vector(other_lat, other_lon).values())
-        return list(spark.range(1).select(geo.distance_km(lat, lon, other_lat, other_lon), geo.chord_to_km(span)).first())
+        haversine = geo.distance_km(lat, lon, other_lat, other_lon)
+        return list(spark.range(1).select(haversine, geo.chord_to_km(span)).first())
 
     assert both_ways(18.5, -98.5, 19.4326, -99.1332) == pytest.approx([123.24] * 2, abs=0.005)
     assert both_ways(10.0, 20.0, -10.0, -160.0) == pytest.approx([math.pi * 6371] * 2)

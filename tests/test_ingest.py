@@ -59,7 +59,8 @@ def test_manifest_describes_the_files_that_landed_byte_for_byte(spark, request,
         lines = len(brute_force.lines_of(content))
         assert Path(row.ruta.removeprefix("file:")).read_bytes() == content
         assert (row.archivo, row.tamano_bytes) == (files[row.id_archivo]["archivo"], len(content))
-        assert (row.hash_md5, row.hash_sha256) == (hashlib.md5(content).hexdigest(), hashlib.sha256(content).hexdigest())
+        assert row.hash_md5 == hashlib.md5(content).hexdigest()
+        assert row.hash_sha256 == hashlib.sha256(content).hexdigest()
         assert (row.total_lineas_archivo, row.lineas_header_omitidas, row.registros_esperados) == (lines, 4, lines - 5)
 
 
@@ -67,7 +68,9 @@ def test_manifest_describes_the_files_that_landed_byte_for_byte(spark, request,
 def test_bronze_holds_what_a_csv_reader_finds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = [
-        (number, *row) for number, file in delivered(data_dir).items() for row in brute_force.export_rows(file["contenido"])
+        (number, *row)
+        for number, file in delivered(data_dir).items()
+        for row in brute_force.export_rows(file["contenido"])
     ]
     assert_rows(bronze_ingest(spark, data_dir).select(*RECORD_COLUMNS), expected)
 
@@ -87,7 +90,7 @@ def test_line_numbers_are_exact_when_files_are_cut_into_many_splits(lake, tmp_pa
     contents = [builders.export([f"{line},x" * (line % 4) for line in range(70)], end) for end in ("\r\n", "\r", "\n")]
     load(lake, folder_of(tmp_path / "in", *contents))
     set_conf("spark.sql.files.maxPartitionBytes", "128m")
-    expected = [(number, *row) for number, content in enumerate(contents, 1) for row in brute_force.export_rows(content)]
+    expected = [(number, *row) for number, file in enumerate(contents, 1) for row in brute_force.export_rows(file)]
     assert_rows(lake.bronze.read().select(*RECORD_COLUMNS), expected)
 
 
@@ -104,10 +107,11 @@ def test_a_smaller_delivery_replaces_manifest_and_bronze(lake, tmp_path):
     load(lake, folder_of(tmp_path / "old", old, old))
     load(lake, folder_of(tmp_path / "new", new), source_label="Red Sísmica")
 
-    assert_rows(lake.bronze.read().select("id_archivo", "anio_evento", "capa"), [(1, 2020, "bronze"), (1, -1, "bronze")])
+    loaded = lake.bronze.read().select("id_archivo", "anio_evento", "capa")
+    assert_rows(loaded, [(1, 2020, "bronze"), (1, -1, "bronze")])
     stored = Path(lake.bronze.path).glob("*/*.snappy.parquet")
     assert {path.parent.name for path in stored} == {"anio_evento=2020", "anio_evento=-1"}
-    (entry,) = [line for path in Path(lake.manifest.path).glob("*.json") for line in path.read_text("utf-8").splitlines()]
+    (entry,) = "".join(path.read_text("utf-8") for path in Path(lake.manifest.path).glob("*.json")).splitlines()
     assert json.loads(entry).items() >= {"archivo": "entrega nº 0 100%.csv", "fuente": "Red Sísmica"}.items()
 
 

@@ -69,9 +69,10 @@ def test_reprocessing_from_bronze_refreshes_gold(spark, stored, tmp_path):
     assert_rows(stored.gold["annual"].read().select("anio", "magnitud_maxima"), [(1999, 4.0), (2020, 2.0)])
 
 
-def test_merging_is_the_same_in_any_order_and_when_repeated(stored, states):
+def test_merging_is_the_same_in_any_order_and_when_repeated(stored, states, any_size):
     new = record(fecha="2026-04-01", hora=None)
-    later = [notice(2, 9, RECENT | {"magnitud": None}), notice(4, 9, new), notice(5, 10, RECENT | {"profundidad": "999"})]
+    too_deep = notice(5, 10, RECENT | {"profundidad": "999"})
+    later = [notice(2, 9, RECENT | {"magnitud": None}), notice(4, 9, new), too_deep, too_deep]
     earlier = [notice(1, 9, RECENT | {"magnitud": "6"}), notice(7, 1, new | {"magnitud": "6"})]
     untouched = data_files(f"{stored.silver.path}/anio=1999")
     for notices in (later, earlier, later):
@@ -87,8 +88,9 @@ def test_merging_is_the_same_in_any_order_and_when_repeated(stored, states):
 def test_refreshed_gold_equals_gold_built_afresh(spark, stored, tmp_path):
     layers.build_gold(stored)
     weaker_elsewhere = RECENT | {"magnitud": "3", "referencia_de_localizacion": "X, SON"}
-    pq.write_table(builders.arrow_table([notice(1, 0, weaker_elsewhere)], schemas.NOTICES), tmp_path / "notices.parquet")
-    main(["--lake", stored.root, "merge", str(tmp_path / "notices.parquet")], spark)
+    notices = str(tmp_path / "notices.parquet")
+    pq.write_table(builders.arrow_table([notice(1, 0, weaker_elsewhere)], schemas.NOTICES), notices)
+    main(["--lake", stored.root, "merge", notices], spark)
 
     assert_rows(stored.gold["regional"].read().select("estado", "magnitud_maxima"), [("OAXACA", 4.0), ("SONORA", 3.0)])
     for name, recipe in layers.GOLD_RECIPES.items():

@@ -2,6 +2,8 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,25 +11,36 @@ from quakehouse import queries
 from tests.comparison import assert_matches_sql, connect
 
 
-def stated_queries() -> list:
-    found = []
+def stated_queries() -> dict[str, tuple[Callable, str]]:
+    found = {}
     for entry in pkgutil.iter_modules(queries.__path__):
         module = importlib.import_module(f"{queries.__name__}.{entry.name}")
         for constant, sql in vars(module).items():
             if constant.endswith("_SQL"):
                 name = constant.removesuffix("_SQL").lower()
-                found.append(pytest.param(getattr(module, name), sql, id=f"{entry.name}.{name}"))
+                found[f"{entry.name}.{name}"] = getattr(module, name), sql
     return found
 
 
+STATED = stated_queries()
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
-def tables(request):
+def comparisons(request, spark):
+    """Runs the selected comparisons on one folder side by side, since on small tables each leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
-    with connect(folder) as connection:
-        yield folder, connection
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folder), connection.cursor(), sql)
+
+    with connect(folder) as connection, ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, tables, query, sql):
-    folder, connection = tables
-    assert_matches_sql(query(spark, folder), connection, sql)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
