@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quakehouse.config import (
     MAGNITUDE_BANDS,
     MAJOR_MAGNITUDE,
+    SIGNIFICANT_MAGNITUDE,
     STRONG_MAGNITUDE,
     TSUNAMI_REGIONS,
     UNKNOWN_MAGNITUDE,
@@ -33,6 +34,11 @@ def on_scale(magnitude: Column, at_least: float = MAGNITUDE_BANDS[0].lower) -> C
     return (magnitude >= at_least) & (magnitude < MAGNITUDE_BANDS[-1].upper)
 
 
+def is_significant(magnitude: Column) -> Column:
+    """Whether the magnitude is 5 or more; false, not null, for a missing one."""
+    return F.coalesce(magnitude >= SIGNIFICANT_MAGNITUDE, F.lit(False))
+
+
 def count_from(threshold: float) -> Column:
     """Aggregate: the rows whose ``magnitud`` is at least the threshold."""
     return F.count_if(F.col("magnitud") >= threshold)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quakehouse.functions.parsing import strip
 
 _STATE_CODE = r"(?U)^\s*([A-ZÑ]{2,4})\s*\z"
+_STATED_KM = r"^(\d{1,5}) km al "
 _PLACE_MARKER = " de "
 
 
@@ -28,6 +29,11 @@ def code_key(code: Column) -> Column:
     return F.xxhash64(code)
 
 
+def stated_km(location: Column) -> Column:
+    """The distance that the text begins with, or null."""
+    return F.regexp_extract(location, _STATED_KM, 1).try_cast("int")
+
+
 def place_name(location: Column) -> Column:
     """The text after the distance and bearing, or the whole text if it has none."""
     marker = F.instr(location, _PLACE_MARKER)

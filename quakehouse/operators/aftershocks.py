@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import MAJOR_MAGNITUDE, SECONDS_PER_DAY, SIGNIFICANT_MAGNITUDE
-from quakehouse.functions.magnitude import on_scale
+from quakehouse.functions.magnitude import is_significant, on_scale
 from quakehouse.operators.grid import Grid, timed_points
 from quakehouse.operators.range_join import Matches, range_join
 from quakehouse.operators.relational import balanced_join, union_all
@@ -139,12 +139,13 @@ def _window_days(magnitude: Column) -> Column:
     return F.pow(10.0, F.when(magnitude < 6.5, 0.5409 * magnitude - 0.547).otherwise(0.032 * magnitude + 2.7389))
 
 
-def decluster(events: DataFrame) -> DataFrame:
+def decluster(events: DataFrame, *kept: str) -> DataFrame:
     """Mark the events that lie in the window of a stronger one (Gardner and Knopoff, 1974), and name the strongest.
 
     If the strongest window over an event is not stronger than the event, none is. So only that one is looked for.
+    Any columns named are kept beside ``fila`` and ``magnitud``.
     """
-    points = timed_points(events)
+    points = timed_points(events, *kept)
     magnitude = F.col("magnitud")
     covers = points.where(on_scale(magnitude, SIGNIFICANT_MAGNITUDE)).orderBy(magnitude.desc(), "t", "fila")
     windows = stage(
@@ -163,7 +164,7 @@ def decluster(events: DataFrame) -> DataFrame:
     covered = range_join(searches, points, _DECLUSTER_GRID, prune=_without_outranked).all_points()
     return (
         union_all([points, covered.where(magnitude.isNull() | (magnitude < F.col("main_magnitude")))])
-        .groupBy("fila", "magnitud")
+        .groupBy("fila", "magnitud", *kept)
         .agg(F.min("rank").isNotNull().alias("dependiente"), F.min_by("main", "rank").alias("fila_principal"))
     )
 
@@ -173,3 +174,19 @@ def _without_outranked(pairs: DataFrame, cell: Sequence[str]) -> DataFrame:
     best = stage(pairs.where("whole").groupBy(*cell).agg(F.min("rank").alias("best")))
     contenders = F.col("best").isNull() | (F.col("rank") <= F.col("best"))
     return balanced_join(pairs, best, cell, "left").where(contenders).drop("best")
+
+
+def independent_activity(events: DataFrame) -> DataFrame:
+    """The states by their events that are not aftershocks, a ranking that one long sequence cannot decide."""
+    independent, significant = ~F.col("dependiente"), is_significant(F.col("magnitud"))
+    return (
+        decluster(events, "estado")
+        .groupBy("estado")
+        .agg(
+            F.count("*").alias("eventos"),
+            F.count_if(independent).alias("independientes"),
+            F.count_if(significant).alias("mag5"),
+            F.count_if(significant & independent).alias("mag5_independientes"),
+        )
+        .orderBy(F.desc("independientes"), "estado")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, SIGNIFICANT_MAGNITUDE, UNKNOWN_NUMBER, UNKNOWN_STATE, Settings
-from quakehouse.functions.magnitude import count_from
+from quakehouse.functions.magnitude import count_from, is_significant
 from quakehouse.functions.parsing import clock_seconds, parse_date, parse_number, parse_time
 from quakehouse.functions.places import suffix
 from quakehouse.operators import silver as cleaning
@@ -119,6 +119,25 @@ def reconcile_manifest(manifest: DataFrame, accepted: DataFrame, body: DataFrame
     )
 
 
+def export_contributions(records: DataFrame) -> DataFrame:
+    """Per export, what became of its typed Bronze records, and the dates that its valid ones span.
+
+    An event counts as ``aportados`` for the first export that reports it, so an export with none adds nothing.
+    """
+    valid_date = F.when(cleaning.is_valid(), F.col("fecha_local"))
+    loaded = records.groupBy("id_archivo").agg(
+        F.count("*").alias("registros"),
+        F.count_if(~F.col("en_rango")).alias("rechazados"),
+        F.count_if(cleaning.is_undated()).alias("sin_fecha"),
+        F.count(valid_date).alias("validos"),
+        F.min(valid_date).alias("desde"),
+        F.max(valid_date).alias("hasta"),
+    )
+    first_reports = cleaning.valid(records).groupBy(*EVENT_KEY).agg(F.min("id_archivo").alias("id_archivo"))
+    contributed = first_reports.groupBy("id_archivo").agg(F.count("*").alias("aportados"))
+    return loaded.join(contributed, "id_archivo", "left").fillna(0, "aportados")
+
+
 def raw_field_profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per text field: nulls, distinct texts, greatest length, and the texts that typing turns into nulls.
 
@@ -155,9 +174,6 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return ~F.min(name).eqNullSafe(F.max(name)) | ~F.count(name).isin(F.lit(0), F.count("*"))
 
-    def is_significant(name: str) -> Column:
-        return F.coalesce(F.col(name) >= SIGNIFICANT_MAGNITUDE, F.lit(False))
-
     return (
         cleaning.valid(records)
         .groupBy(*EVENT_KEY)
@@ -170,7 +186,22 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
             (varies("magnitud") | varies("profundidad_km")).alias("en_conflicto"),
         )
         .where(F.col("copias") > 1)
-        .withColumn("significativo_perdido", is_significant("mag_max") & ~is_significant("magnitud"))
+        .withColumn("significativo_perdido", is_significant(F.col("mag_max")) & ~is_significant(F.col("magnitud")))
+    )
+
+
+def respelled_duplicates(events: DataFrame) -> DataFrame:
+    """The earthquakes that Silver holds more than once, because the event key tells ``7:5:9`` from ``07:05:09``."""
+    return (
+        events.groupBy("fecha_local", parse_time(F.col("hora_local")).alias("seconds"), "latitud", "longitud")
+        .agg(
+            F.count("*").alias("copias"),
+            F.min("fila").alias("fila"),
+            F.min("magnitud").alias("mag_min"),
+            F.max("magnitud").alias("mag_max"),
+        )
+        .where(F.col("seconds").isNotNull() & (F.col("copias") > 1))
+        .withColumnRenamed("seconds", "segundo_del_dia")
     )
 
 

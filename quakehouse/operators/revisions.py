@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quakehouse.functions.magnitude import band_name, is_significant
 from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, union_all
 from quakehouse.schemas import EVENT_KEY, ISSUE_ORDER, REVISED_SILVER
 from quakehouse.sources.scratch import stage
@@ -67,6 +68,31 @@ def history(events: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def magnitude_drift(versions: DataFrame) -> DataFrame:
+    """How far revisions move a magnitude, by the class first reported. ``versions`` are the rows of ``history``.
+
+    ``suben`` and ``bajan`` count the events that a revision took over the threshold of significance, either way.
+    """
+    first, last = F.col("first"), F.col("last")
+    return (
+        versions.groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min_by("magnitud", "version").alias("first"),
+            F.max_by("magnitud", "version").alias("last"),
+        )
+        .where(F.col("versions") > 1)
+        .groupBy(band_name(first).alias("clasificacion_inicial"))
+        .agg(
+            F.count("*").alias("revisados"),
+            F.avg(last - first).alias("cambio_medio"),
+            F.avg(F.abs(last - first)).alias("cambio_absoluto_medio"),
+            F.count_if(is_significant(last) & ~is_significant(first)).alias("suben"),
+            F.count_if(is_significant(first) & ~is_significant(last)).alias("bajan"),
+        )
+    )
+
+
 def _changes_within_chunks(entries: DataFrame) -> DataFrame:
     """Cut the entries, in order, into chunks of even size and drop those equal to their predecessor in the chunk.
 

@@ -1,4 +1,4 @@
-"""Events and towns: the town nearest to each epicentre, and the events near each town."""
+"""Events and towns: the nearest town, the events near each town, and the town that a location text names."""
 
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, MAJOR_MAGNITUDE, SIGNIFICANT_MAGNITUDE, Box
 from quakehouse.functions import geo
+from quakehouse.functions.places import place_name, stated_km
 from quakehouse.operators.grid import Grid, with_vector
 from quakehouse.operators.range_join import range_join
 from quakehouse.operators.relational import balanced_join
@@ -105,3 +106,28 @@ def exposure(events: DataFrame, towns: DataFrame, radius_km: float = 100.0) -> D
     found = range_join(searches, epicentres, _EXPOSURE_GRID, measures=combined)
     totals = found.cells_and_points().groupBy("id_ciudad").agg(*combined)
     return towns.select("id_ciudad", "nombre").join(totals, "id_ciudad", "left").fillna(0, counts)
+
+
+def misplaced_events(events: DataFrame, towns: DataFrame, tolerance_km: float = 10.0) -> DataFrame:
+    """The events that are not as far from a town as their location text says, so that one of the two is wrong.
+
+    The box cannot catch a mistyped coordinate that stays inside it. Only texts that end in exactly ``NAME, CODE`` are
+    checked, and only if all towns of that name and code lie at one point.
+    """
+    named = (
+        _on_the_globe(towns)
+        .select(F.concat("nombre", F.lit(", "), "codigo").alias("lugar"), "latitud", "longitud")
+        .distinct()
+        .groupBy("lugar")
+        .agg(F.count("*").alias("points"), F.min("latitud").alias("town_lat"), F.min("longitud").alias("town_lon"))
+        .where(F.col("points") == 1)
+    )
+    text = F.col("referencia")
+    stated = events.select("fila", "latitud", "longitud", place_name(text).alias("lugar"), stated_km(text).alias("km"))
+    actual_km = geo.distance_km(F.col("latitud"), F.col("longitud"), F.col("town_lat"), F.col("town_lon"))
+    return (
+        balanced_join(stated.dropna(), stage(named), ["lugar"])
+        .where(F.abs(actual_km - F.col("km")) > tolerance_km)
+        .select(*stated.columns, actual_km.alias("calculada_km"))
+        .withColumnRenamed("km", "declarada_km")
+    )

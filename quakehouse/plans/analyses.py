@@ -31,6 +31,7 @@ ANALYSES = {
     "aftershock_counts": aftershocks.aftershock_counts,
     "aftershock_decay": aftershocks.decay_fit,
     "decluster": aftershocks.decluster,
+    "independent_activity": aftershocks.independent_activity,
     "sequences": sequences.sequences,
     "regional_quantiles": sketches.regional_quantiles,
     "distinct_locations": lambda events: sketches.distinct_locations(sketches.location_sketches(events)),
@@ -41,6 +42,7 @@ ANALYSES = {
     "expected_depths": lambda events: surfaces.fit_depths(events).predictions,
     "monthly_forecast": forecast.monthly_forecast,
     "aftershock_probabilities": lambda events: triggering.fit_triggering(events).events,
+    "respelled_duplicates": quality.respelled_duplicates,
     "unknown_state_suffixes": quality.unknown_state_suffixes,
     "utc_offsets": quality.utc_offsets,
 }
@@ -49,6 +51,7 @@ ANALYSES = {
 TOWN_ANALYSES = {
     "nearest_town": towns.nearest_town,
     "town_exposure": towns.exposure,
+    "misplaced_events": towns.misplaced_events,
 }
 
 

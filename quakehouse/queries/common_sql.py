@@ -56,6 +56,10 @@ STRONG_COUNTS = """count(*) FILTER (magnitud >= 5) AS sismos_mag5_plus,
     count(*) FILTER (magnitud >= 7) AS sismos_mag7_plus"""
 REGIONAL_COLUMNS = f"""estado, region_sismica, zona_geografica, anio, {ACTIVITY},
     avg(profundidad_km) AS profundidad_promedio, {STRONG_COUNTS}"""
+MAGNITUDE_CLASS = """CASE WHEN magnitud IS NULL OR magnitud < 0 OR magnitud >= 10 THEN 'Sin magnitud'
+    WHEN magnitud < 2 THEN 'Micro' WHEN magnitud < 4 THEN 'Menor' WHEN magnitud < 5 THEN 'Ligero'
+    WHEN magnitud < 6 THEN 'Moderado' WHEN magnitud < 7 THEN 'Fuerte' WHEN magnitud < 8 THEN 'Mayor'
+    ELSE 'Gran sismo' END"""
 STRONGEST_FIRST = "magnitud DESC, fecha_local, hora_local NULLS LAST, latitud, longitud"
 
 
@@ -70,10 +74,7 @@ def _records(source: str, position: str) -> str:
         coalesce(s.region_sismica, 'Desconocida') AS region_sismica,
         coalesce(s.zona_geografica, 'Desconocida') AS zona_geografica,
         magnitud IS NOT NULL AS magnitud_disponible,
-        CASE WHEN magnitud IS NULL OR magnitud < 0 OR magnitud >= 10 THEN 'Sin magnitud'
-            WHEN magnitud < 2 THEN 'Micro' WHEN magnitud < 4 THEN 'Menor' WHEN magnitud < 5 THEN 'Ligero'
-            WHEN magnitud < 6 THEN 'Moderado' WHEN magnitud < 7 THEN 'Fuerte' WHEN magnitud < 8 THEN 'Mayor'
-            ELSE 'Gran sismo' END AS clasificacion_magnitud,
+        {MAGNITUDE_CLASS} AS clasificacion_magnitud,
         year(fecha_local)::INT AS anio, month(fecha_local)::INT AS mes, day(fecha_local)::INT AS dia,
         coalesce(local_seconds // 3600, -1)::INT AS hora_del_dia,
         dayname(fecha_local) AS dia_semana,

@@ -90,3 +90,20 @@ SELECT id_ciudad, nombre, count(fila) AS eventos, count(*) FILTER (magnitud >= 5
     count(*) FILTER (magnitud >= 7) AS mag7, max(magnitud) AS mag_max,
     max(fecha_local) FILTER (magnitud >= 5) AS ultimo_significativo
 FROM ciudades LEFT JOIN near USING (id_ciudad) GROUP BY ALL"""
+
+
+def misplaced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose distance from the town in their location text is over 10 km off the distance stated there."""
+    return towns.misplaced_events(events(spark, data_dir), Inputs(spark, data_dir).towns())
+
+
+MISPLACED_EVENTS_SQL = rf"""WITH {CATALOG},
+named AS (
+    FROM (SELECT DISTINCT nombre || ', ' || codigo AS lugar, latitud, longitud FROM ciudades town WHERE {_ON_THE_GLOBE})
+    QUALIFY count(*) OVER (PARTITION BY lugar) = 1
+)
+SELECT fila, silver.latitud, silver.longitud, lugar,
+    TRY_CAST(regexp_extract(referencia, '^(\d{{1,5}}) km al ', 1) AS INT) AS declarada_km,
+    {between_sql("silver", "named")} AS calculada_km
+FROM silver JOIN named ON lugar = regexp_extract(referencia, '(?s) de (.*)', 1)
+WHERE abs(calculada_km - declarada_km) > 10"""

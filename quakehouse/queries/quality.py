@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakehouse.operators import quality
+from quakehouse.operators import quality, silver
 from quakehouse.plans import layers
 from quakehouse.queries.common import events, lake_with_landed_files, located_events, typed_catalog
-from quakehouse.queries.common_sql import CATALOG, EXPORTS, KEY, date_sql, number_sql, time_sql
+from quakehouse.queries.common_sql import CATALOG, EXPORTED_CATALOG, EXPORTS, KEY, date_sql, number_sql, time_sql
 from quakehouse.sources.inputs import Inputs
 
 
@@ -90,6 +90,21 @@ SELECT id_archivo, registros_esperados, cabecera_ok, count(*) FILTER (NOT blank)
 FROM files LEFT JOIN body USING (id_archivo) GROUP BY ALL"""
 
 
+def export_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports, and tell for each how many of Silver's events it was the first to report."""
+    lake = lake_with_landed_files(spark, data_dir)
+    layers.build_bronze(lake)
+    return quality.export_contributions(silver.typed(silver.bronze_records(lake.bronze.read())))
+
+
+EXPORT_CONTRIBUTIONS_SQL = f"""WITH {EXPORTED_CATALOG}
+SELECT id_archivo, count(*) AS registros, count(*) FILTER (NOT inside) AS rechazados,
+    count(*) FILTER (inside AND NOT is_valid) AS sin_fecha, count(*) FILTER (is_valid) AS validos,
+    min(fecha_local) FILTER (is_valid) AS desde, max(fecha_local) FILTER (is_valid) AS hasta,
+    (SELECT count(*) FROM silver WHERE silver.id_archivo = records.id_archivo) AS aportados
+FROM records GROUP BY id_archivo"""
+
+
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw field's nulls, distinct texts and the texts that lenient typing silently turns into nulls."""
     return quality.raw_field_profile(Inputs(spark, data_dir).catalog())
@@ -127,6 +142,17 @@ FROM silver kept JOIN records other ON other.is_valid AND other.hora_local IS NO
 GROUP BY ALL HAVING count(*) > 1"""
 
 
+def respelled_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earthquakes that cleaning keeps more than once because their time is spelled in different ways."""
+    return quality.respelled_duplicates(events(spark, data_dir))
+
+
+RESPELLED_DUPLICATES_SQL = f"""WITH {CATALOG}
+SELECT fecha_local, local_seconds::INT AS segundo_del_dia, latitud, longitud, count(*) AS copias, min(fila) AS fila,
+    min(magnitud) AS mag_min, max(magnitud) AS mag_max
+FROM silver WHERE local_seconds IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+
 def unknown_state_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endings of the location text that the state lookup does not know."""
     return quality.unknown_state_suffixes(located_events(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quakehouse.operators import gold, revisions, silver
 from quakehouse.plans import layers, maintenance
 from quakehouse.queries.common import events, lake_with_silver
-from quakehouse.queries.common_sql import CATALOG, KEY, NOTICES, REGIONAL_COLUMNS, SILVER_COLUMNS
+from quakehouse.queries.common_sql import CATALOG, KEY, MAGNITUDE_CLASS, NOTICES, REGIONAL_COLUMNS, SILVER_COLUMNS
 from quakehouse.sources.inputs import Inputs
 
 _MERGED = f"""{CATALOG}, {NOTICES},
@@ -79,3 +79,19 @@ changes AS (
 SELECT {KEY}, (row_number() OVER issued)::INT AS version, id_aviso, magnitud, profundidad_km, referencia, estatus,
     emitido AS valido_desde, lead(emitido) OVER issued AS valido_hasta
 FROM changes WINDOW issued AS (PARTITION BY {KEY} ORDER BY emitido NULLS FIRST, id_aviso)"""
+
+
+def magnitude_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far revisions move the magnitude first reported, and how often over the threshold for an alert."""
+    return revisions.magnitude_drift(revision_history(spark, data_dir))
+
+
+MAGNITUDE_DRIFT_SQL = f"""WITH revised AS (
+    SELECT first(magnitud ORDER BY version) AS magnitud, last(magnitud ORDER BY version) AS latest
+    FROM ({REVISION_HISTORY_SQL}) GROUP BY {KEY} HAVING max(version) > 1
+)
+SELECT {MAGNITUDE_CLASS} AS clasificacion_inicial, count(*) AS revisados, avg(latest - magnitud) AS cambio_medio,
+    avg(abs(latest - magnitud)) AS cambio_absoluto_medio,
+    count(*) FILTER (latest >= 5 AND coalesce(magnitud, 0) < 5) AS suben,
+    count(*) FILTER (magnitud >= 5 AND coalesce(latest, 0) < 5) AS bajan
+FROM revised GROUP BY 1"""

@@ -119,6 +119,17 @@ SELECT fila, magnitud, fila_principal IS NOT NULL AS dependiente, fila_principal
 FROM silver LEFT JOIN covered USING (fila) WHERE t IS NOT NULL"""
 
 
+def independent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states ranked by their earthquakes once aftershocks are taken out."""
+    return aftershocks.independent_activity(located_events(spark, data_dir))
+
+
+INDEPENDENT_ACTIVITY_SQL = f"""WITH {CATALOG}
+SELECT estado, count(*) AS eventos, count(*) FILTER (NOT dependiente) AS independientes,
+    count(*) FILTER (magnitud >= 5) AS mag5, count(*) FILTER (magnitud >= 5 AND NOT dependiente) AS mag5_independientes
+FROM silver JOIN (SELECT fila, dependiente FROM ({DECLUSTER_SQL})) USING (fila) GROUP BY estado ORDER BY 3 DESC, 1"""
+
+
 def seismic_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its sequence: the chain of events within 20 km and 24 hours of one another."""
     return sequences.sequences(events(spark, data_dir))

@@ -209,6 +209,9 @@ def odd_exports(seed: int) -> list[bytes]:
 def write_odd_tables(folder: Path) -> str:
     draw = random.Random(5)
     records = odd_records(1, 600)
+    respelled = [record(hora="06:00:00"), record(hora="6:0:0", magnitud=None), record(hora="6:00:00", magnitud=4)]
+    texts = ["53 km al OESTE de GEMELA, GRO", "5 km al OESTE de GEMELA, GRO", "1 km al SUR de VILLA 0, OAX"]
+    stated = [after(second, referencia_de_localizacion=text) for second, text in enumerate(texts, start=1)]
     towns = [(10 + n, f"VILLA {n // 2}", "OAX", draw.uniform(15, 22), draw.uniform(-104, -94)) for n in range(60)]
     towns += [
         (3, "GEMELA", None, 16.51, -98.0),
@@ -228,4 +231,4 @@ def write_odd_tables(folder: Path) -> str:
         (5, 2026, 2000, 5.0, 8.5, regions),
         (6, 2000, 2026, 8.5, 5.0, ["Desconocida"]),
     ]
-    return write_tables(folder, records, odd_notices(2, records), odd_exports(3), towns, filters)
+    return write_tables(folder, records + respelled + stated, odd_notices(2, records), odd_exports(3), towns, filters)
