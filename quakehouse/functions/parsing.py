@@ -13,6 +13,7 @@ from quakehouse.config import SECONDS_PER_DAY, SECONDS_PER_HOUR
 
 _DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _TIME = r"^(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
+_PLAIN_NUMBER = r"^-?\d{1,9}\.?\d{0,20}\z"
 _NUMBER = r"^[ \t]*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?[ \t]*\z"
 # The look-behind keeps the search linear in texts with long runs of inner white space.
 _OUTER_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
@@ -27,10 +28,9 @@ def parse_date(text: Column, date_format: str | None = None) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number; spaces and tabs around it are ignored."""
-    # With an exponent appended, the cast accepts only plain decimals. That spares nearly every row the slower pattern.
-    plain = F.when(text.between("+", ":"), F.concat(text, F.lit("e0")).try_cast("double"))
-    number = F.coalesce(plain, F.when(text.rlike(_NUMBER), text.try_cast("double")))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    # Nearly every text fits the first pattern, which is much quicker to test and cannot overflow.
+    return F.when(text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & (F.abs(number) < math.inf)), number)
 
 
 def parse_hour(text: Column) -> Column:

@@ -56,7 +56,7 @@ def magnitude_histogram(silver: DataFrame, bins: int = 40) -> DataFrame:
     extremes = {"least": counts.agg(F.min(magnitude)).scalar(), "greatest": counts.agg(F.max(magnitude)).scalar()}
 
     below = F.coalesce(F.floor(F.try_divide(bins * (magnitude - least), greatest - least)), F.lit(0))
-    filled = counts.withColumns(extremes).withColumn("bin", F.least(below + 1, F.lit(bins)).cast("int"))
+    filled = counts.withColumns(extremes).withColumn("bin", F.least(below, F.lit(bins - 1)).cast("int") + 1)
     all_bins = F.explode(F.sequence(F.lit(1), F.col("bin")))
     empty = filled.where(magnitude == greatest).select(all_bins.alias("bin"), least, greatest, F.lit(0).alias("count"))
 

@@ -15,12 +15,17 @@ _UNCOUNTED_BYTES = 1024 * 1024
 _PROBES_PER_SALT = 100
 
 
+def size_in_bytes(stored: DataFrame) -> int:
+    """The size that Spark plans with: that of a table's files, scaled to the columns selected."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored, staged or literal table is small enough to send to every executor.
 
     Repetitive rows compress to very little, so the rows of all but the smallest files are counted as well.
     """
-    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = size_in_bytes(stored)
     return size <= BROADCAST_LIMIT_BYTES and (size <= _UNCOUNTED_BYTES or stored.count() <= BROADCAST_LIMIT_ROWS)
 
 

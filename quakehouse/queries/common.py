@@ -1,7 +1,12 @@
 """The starting points that most queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quakehouse.config import SIGNIFICANT_MAGNITUDE
+from quakehouse.functions.magnitude import is_significant
 from quakehouse.operators import gold, silver
 from quakehouse.plans import layers
 from quakehouse.sources.inputs import Inputs
@@ -13,10 +18,14 @@ def typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.typed(Inputs(spark, data_dir).catalog())
 
 
+def _catalog(spark: SparkSession, data_dir: str, years: Sequence[tuple[int, int]]) -> DataFrame:
+    catalog = Inputs(spark, data_dir).catalog()
+    return silver.skip_other_years(catalog, years) if years else catalog
+
+
 def events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
     """The catalogue's events without their state. A query that concerns only some spans of years names them."""
-    catalog = Inputs(spark, data_dir).catalog()
-    return silver.catalog_events(silver.skip_other_years(catalog, years) if years else catalog)
+    return silver.catalog_events(_catalog(spark, data_dir, years))
 
 
 def located_events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
@@ -24,6 +33,12 @@ def located_events(spark: SparkSession, data_dir: str, *years: tuple[int, int])
     return silver.located(events(spark, data_dir, *years), Inputs(spark, data_dir).states())
 
 
+def significant_events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
+    """The events of magnitude 5 or more, without their state."""
+    candidates = silver.skip_weaker_events(_catalog(spark, data_dir, years), SIGNIFICANT_MAGNITUDE)
+    return silver.catalog_events(candidates).where(is_significant(F.col("magnitud")))
+
+
 def regional(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
     """The rows of the regional Gold table, computed without storing any layer."""
     return gold.regional(located_events(spark, data_dir, *years))
@@ -31,7 +46,8 @@ def regional(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> Dat
 
 def significant(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
     """The rows of the Gold table of significant events, computed without storing any layer."""
-    return gold.significant(located_events(spark, data_dir, *years))
+    states = Inputs(spark, data_dir).states()
+    return gold.significant(silver.located(significant_events(spark, data_dir, *years), states))
 
 
 def whole_events(spark: SparkSession, data_dir: str) -> DataFrame:

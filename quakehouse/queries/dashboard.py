@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse.operators import dashboard, gold, saved_filters
 from quakehouse.operators.reports import RECENT_YEARS
 from quakehouse.plans import layers, publishing
-from quakehouse.queries.common import events, lake_with_silver, located_events, regional, significant
+from quakehouse.queries.common import (
+    events,
+    lake_with_silver,
+    located_events,
+    regional,
+    significant,
+    significant_events,
+)
 from quakehouse.queries.common_sql import CATALOG, FILTERED, STRONGEST_FIRST
 from quakehouse.sources.inputs import Inputs
 
@@ -187,7 +194,7 @@ FROM shown ORDER BY {STRONGEST_FIRST} LIMIT 25"""
 
 def magnitude_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events shown, counted in bins of half a magnitude."""
-    return dashboard.magnitude_bins(dashboard.filter_significant(events(spark, data_dir, SHOWN_YEARS)))
+    return dashboard.magnitude_bins(dashboard.filter_significant(significant_events(spark, data_dir, SHOWN_YEARS)))
 
 
 MAGNITUDE_BINS_SQL = f"""WITH {FILTERED},

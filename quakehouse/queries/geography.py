@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import dashboard, maps, towns
-from quakehouse.queries.common import events
+from quakehouse.queries.common import events, significant_events
 from quakehouse.queries.common_sql import CATALOG, FILTERED, STRONGEST_FIRST, between_sql
 from quakehouse.queries.dashboard import SHOWN_YEARS, shown_events
 from quakehouse.sources.inputs import Inputs
@@ -23,7 +23,7 @@ FROM shown ORDER BY {STRONGEST_FIRST} LIMIT 3000"""
 
 def heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epicentre and magnitude of every event under the default filter."""
-    return maps.heat_points(dashboard.filter_significant(events(spark, data_dir, SHOWN_YEARS)))
+    return maps.heat_points(dashboard.filter_significant(significant_events(spark, data_dir, SHOWN_YEARS)))
 
 
 HEAT_POINTS_SQL = f"WITH {FILTERED} SELECT latitud, longitud, magnitud FROM shown"

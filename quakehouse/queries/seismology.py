@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakehouse.operators import aftershocks, seismicity, sequences
-from quakehouse.queries.common import events, located_events
+from quakehouse.operators import aftershocks, seismicity, sequences, silver
+from quakehouse.queries.common import events, located_events, significant_events
 from quakehouse.queries.common_sql import CATALOG, between_sql, timestamp_sql
+from quakehouse.sources.inputs import Inputs
 
 
 def frequency_magnitude_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ GROUP BY region_sismica, anio"""
 
 def recurrence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each state waits between earthquakes of at least magnitude 5, 6 and 7."""
-    return seismicity.recurrence_intervals(located_events(spark, data_dir))
+    states = Inputs(spark, data_dir).states()
+    return seismicity.recurrence_intervals(silver.located(significant_events(spark, data_dir), states))
 
 
 RECURRENCE_INTERVALS_SQL = f"""WITH {CATALOG},

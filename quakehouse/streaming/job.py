@@ -15,7 +15,8 @@ from quakehouse.sources.lookups import mexican_states
 from quakehouse.sources.scratch import scratch_scope, stage
 from quakehouse.sources.table import Partition, Table
 
-BATCH_BYTES = 64 * 1024**3
+# Every batch recomputes the periods that it touches, so a backlog is best taken in few large ones.
+BATCH_BYTES = 1024**4
 PERIOD_DAYS = 32
 
 

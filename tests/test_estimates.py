@@ -85,3 +85,8 @@ def test_sample_is_complete_unbiased_and_repeatable(spark, tables, set_conf):
 def test_histogram_of_a_single_magnitude_has_one_bin(spark):
     events = builders.events(spark, [builders.after(0), builders.after(1), builders.after(2, magnitud=None)])
     assert_rows(quality.magnitude_histogram(events), [(1, 3.5, 3.5, 2)])
+
+
+def test_histogram_survives_an_absurd_magnitude(spark):
+    events = builders.events(spark, [builders.after(0), builders.after(1, magnitud="1e308")])
+    assert_rows(quality.magnitude_histogram(events).where("count > 0").select("bin", "count"), [(1, 1), (40, 1)])

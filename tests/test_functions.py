@@ -1,3 +1,5 @@
+"""Column expressions, value by value. The corrupted texts are made up for these tests."""
+
 import math
 import re
 from datetime import date, datetime, timedelta

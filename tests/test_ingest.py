@@ -1,3 +1,5 @@
+"""Landing and Bronze. Every export here is made up for the tests, and so is the damage to it."""
+
 import hashlib
 import json
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""Building Silver, and keeping it and Gold up to date."""
+
 import random
 from pathlib import Path
 

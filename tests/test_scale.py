@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from quakehouse.functions.parsing import _NUMBER, _PLAIN_NUMBER
 from quakehouse.operators import dashboard, gold, relational, silver
 from quakehouse.queries import common, geography, reports
 from quakehouse.queries import dashboard as dashboard_queries
@@ -46,7 +48,7 @@ def test_a_report_reads_only_its_fields_and_parses_each_once(spark, odd_dir, pla
     text = plan(reports.by_decade(spark, odd_dir))
     read = re.findall(r"(\w+):\w+", re.search("ReadSchema: struct<(.*)>", text)[1])
     assert read == ["fila", "fecha", "hora", "magnitud", "latitud", "longitud", "profundidad"]
-    assert text.count("RLIKE(latitud") == 1
+    assert Counter(re.findall(r"RLIKE\(latitud#\d+, (.*?\\z)", text)) == {_PLAIN_NUMBER: 1, _NUMBER: 1}
 
 
 def test_copies_of_an_event_are_reduced_before_the_shuffle(spark, odd_dir, states, plan):
@@ -56,6 +58,15 @@ def test_copies_of_an_event_are_reduced_before_the_shuffle(spark, odd_dir, state
     assert "SortAggregate" not in analysis
 
 
+def test_weak_records_are_skipped_unless_they_could_hide_a_strong_one(spark, monkeypatch):
+    revised = builders.record(fecha="2017-09-07", hora=None, magnitud=4.9)
+    records = [revised, revised | {"fecha": "2017-9-7", "magnitud": "5"}, builders.record(magnitud=4.9)]
+    raw = builders.catalog(spark, records)
+    assert_rows(silver.skip_weaker_events(raw, 5.0).select("fila"), [(1,), (2,)])
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
+    assert silver.skip_weaker_events(raw, 5.0) is raw
+
+
 def test_filters_reach_the_stored_layer(spark, lake, plan):
     lake.silver.replace(builders.events(spark, [builders.record()]))
     assert re.search(r"PartitionFilters: .*anio#\d+ >= 2000", plan(dashboard.filter_temporal(lake.silver.read())))

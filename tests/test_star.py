@@ -1,3 +1,5 @@
+"""The star schema must lose and repeat no event, and its checks must find real damage."""
+
 import pytest
 from pyspark.sql import functions as F
 
