@@ -14,16 +14,13 @@ from pyspark.sql.streaming import DataStreamReader
 from quakehouse.config import DEFAULTS, UNKNOWN_NUMBER, Settings
 from quakehouse.functions.parsing import parse_date, strip
 from quakehouse.operators.relational import broadcast_if_small
-from quakehouse.schemas import BRONZE, EXPORT_FIELDS, EXPORT_ORDER, ddl
+from quakehouse.schemas import BRONZE, EXPORT_FIELDS, EXPORT_ORDER
 from quakehouse.sources.scratch import stage
 
 _SPLIT = ["id_archivo", "split_start"]
-_CSV_SCHEMA = ddl(dict.fromkeys((*EXPORT_FIELDS, "misshapen"), "string"))
-_MAX_FIELDS = 4096
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_MAX_FIELDS)}
-# The parser drops a NUL that ends a quoted field, so a Unicode noncharacter takes its place while it runs.
-_NUL_STAND_IN = "\ufdd0"
-_SURPLUS_FIELDS = rf'(?s)^((?:(?:"[^"]*+")*+[^,]*+,){{{len(EXPORT_FIELDS)}}}).*'
+# A CSV field and the comma after it. ``from_csv`` cannot count a line's fields, drops a NUL that ends a quoted one,
+# and fails the job on a line with very many.
+_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
 
 def scan(reader: DataFrameReader | DataStreamReader, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,24 +33,19 @@ def scan(reader: DataFrameReader | DataStreamReader, folder: str, settings: Sett
 
 
 def _fields(line: Column) -> Column:
-    """The first ten fields of a line. ``misshapen`` is null only if it has exactly ten."""
-    # The parser fails the job on a line with more fields than its limit, so those of a huge line are folded into one.
-    folded = F.regexp_replace(line, _SURPLUS_FIELDS, "$1")
-    bounded = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(folded)
-    return F.from_csv(F.replace(bounded, F.lit("\0"), F.lit(_NUL_STAND_IN)), _CSV_SCHEMA, _CSV_OPTIONS)
+    """All fields of a line, still in their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
 
 
-def _field_count(line: Column) -> Column:
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', "")) + 1
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _is_header(line: Column) -> Column:
-    def names_match(fields: Column) -> Column:
-        found = F.array(*(fields[name] for name in EXPORT_FIELDS))
-        names = F.transform(found, lambda name: F.translate(strip(name), " ", "_"))
-        return fields["misshapen"].isNull() & (names == F.lit(list(EXPORT_FIELDS)))
-
-    return line.contains(EXPORT_FIELDS[0]) & F.exists(F.array(_fields(line)), names_match)
+    """Whether the line has exactly the catalogue's names, once they are stripped and their spaces made underscores."""
+    names = F.transform(_fields(line), lambda name: F.translate(strip(_unquoted(name)), " ", "_"))
+    return line.contains(EXPORT_FIELDS[0]) & (names == F.lit(list(EXPORT_FIELDS)))
 
 
 @dataclass(frozen=True)
@@ -70,9 +62,9 @@ class Exports:
 
         The lines are staged, since a second scan could cut other splits once the cluster has changed size.
         """
-        lines = stage(
-            scanned.withColumns({"position": F.monotonically_increasing_id(), "is_header": _is_header(F.col("texto"))})
-        )
+        line = F.col("texto")
+        kinds = {"is_header": _is_header(line), "is_blank": line.rlike(r"^[ \t]*\z")}
+        lines = stage(scanned.withColumns({"position": F.monotonically_increasing_id(), **kinds}))
         splits = lines.groupBy(*_SPLIT).agg(
             F.count("*").alias("lines"),
             F.max("position").alias("last_position"),
@@ -93,40 +85,27 @@ class Exports:
     def body(self) -> DataFrame:
         """Every line after an accepted header, with its ``fields`` and their number, which is 0 for a blank line."""
         line = F.col("texto")
-        field_count = (
-            F.when(line.rlike(r"^[ \t]*\z"), 0)
-            .when(F.col("fields.misshapen").isNull(), len(EXPORT_FIELDS))
-            .otherwise(_field_count(line))
-        )
         return (
             self.lines.join(broadcast_if_small(self.accepted_splits), _SPLIT)
             .withColumn("linea", F.col("position") + F.col("offset"))
             .where(F.col("linea") > self.settings.header_line)
-            .select(*EXPORT_ORDER, "texto", _fields(line).alias("fields"))
-            .withColumn("field_count", field_count)
+            .select(*EXPORT_ORDER, line, "is_blank", _fields(line).alias("fields"))
+            .withColumn("field_count", F.when(F.col("is_blank"), 0).otherwise(F.size("fields")))
         )
 
     def records(self, run_time: str) -> DataFrame:
         """Bronze rows. Short lines are padded; long ones are cut to ten fields and kept whole beside them."""
-
-        def value(name: str) -> Column:
-            text = F.col("fields")[name]
-            restored = F.replace(text, F.lit(_NUL_STAND_IN), F.lit("\0"))
-            return F.when(~text.isin(*self.settings.missing_tokens), restored).alias(name)
-
+        texts = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(EXPORT_FIELDS)}
+        values = {name: F.when(~F.col(name).isin(*self.settings.missing_tokens), F.col(name)) for name in texts}
         too_long = F.when(F.col("field_count") > len(EXPORT_FIELDS), F.col("texto"))
         year = F.year(parse_date(F.col("Fecha"), self.settings.date_format))
+        lineage = {"ingesta_ts": F.lit(run_time), "capa": F.lit("bronze")}
         return (
             self.body()
-            .where(F.col("texto").rlike(r"[^ \t]"))
-            .select(*EXPORT_ORDER, *map(value, EXPORT_FIELDS), too_long.alias("linea_corrupta"))
-            .withColumns(
-                {
-                    "anio_evento": F.coalesce(year, F.lit(UNKNOWN_NUMBER)),
-                    "ingesta_ts": F.lit(run_time),
-                    "capa": F.lit("bronze"),
-                }
-            )
+            .where(~F.col("is_blank"))
+            .withColumns(texts)
+            .withColumns(values)
+            .withColumns({"linea_corrupta": too_long, "anio_evento": F.coalesce(year, F.lit(UNKNOWN_NUMBER))} | lineage)
             .select(*BRONZE)
         )
 
