@@ -53,8 +53,8 @@ def sequences(events: DataFrame, radius_km: float = 20.0, seconds: int = SECONDS
         (F.max("high_t") - F.min("low_t")).alias("duracion_segundos"),
         F.max("mag_max").alias("mag_max"),
     )
-    labelled = balanced_join(points.select("fila", "node"), members.select("node", "component"), ["node"])
-    return balanced_join(labelled, stage(totals), ["component"]).drop("node", "component")
+    per_cell = balanced_join(members.select("node", "component"), stage(totals), ["component"]).drop("component")
+    return balanced_join(points.select("fila", "node"), stage(per_cell), ["node"]).drop("node")
 
 
 def _cell_number(grid: Grid) -> Column:

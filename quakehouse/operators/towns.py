@@ -10,7 +10,7 @@ from quakehouse.functions import geo
 from quakehouse.functions.places import place_name, stated_km
 from quakehouse.operators.grid import Grid, with_vector
 from quakehouse.operators.range_join import range_join
-from quakehouse.operators.relational import balanced_join
+from quakehouse.operators.relational import balanced_join, first_per_key
 from quakehouse.sources.scratch import stage
 
 TIE_KM = 1e-9
@@ -32,7 +32,8 @@ def _candidates_per_cell(towns: DataFrame, box: Box) -> DataFrame:
     Coarse cells are split in steps, and hand their candidates down. A town is dropped from a cell that lies wholly
     on the side of its rival, the town nearest to the cell's centre. None of this work depends on the events.
     """
-    candidates = with_vector(_on_the_globe(towns)).select("id_ciudad", "nombre", *geo.AXES)
+    one_per_point = first_per_key(_on_the_globe(towns), ["latitud", "longitud"], ["id_ciudad"])
+    candidates = with_vector(one_per_point).select("id_ciudad", "nombre", *geo.AXES)
     parent_degrees = None
     for degrees in _INDEX_DEGREES:
         for name, bounds in zip(_CELL, (box.latitude, box.longitude)):
