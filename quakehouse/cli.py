@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Settings
 from quakehouse.operators.dashboard import DEFAULT_FILTERS, Filters
-from quakehouse.plans import analyses, layers, maintenance, publishing, warehouse
+from quakehouse.plans import analyses, increments, layers, maintenance, publishing, warehouse
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
 from quakehouse.session import start_session
 from quakehouse.sources.lake import Lake
@@ -19,6 +19,8 @@ from quakehouse.streaming.layers import BronzeIngest, FirstReports
 from quakehouse.streaming.monitors import DailyActivity, FeedHealth, SignificantAlerts
 from quakehouse.streaming.shocks import AftershockWatch, SwarmSessions
 
+_PRINTED_ROWS = 50
+
 NOTICE_JOBS = {
     job.name: job
     for job in (FirstReports, SignificantAlerts, DailyActivity, FeedHealth, SwarmSessions, AftershockWatch)
@@ -45,12 +47,25 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
     if args.step is None:
         run.run(args.resume)
         control_totals(lake).show(truncate=False)
+        for name in publishing.STANDARD_REPORTS:
+            print(name)
+            publishing.report_table(lake, name).read().orderBy("posicion").show(_PRINTED_ROWS, truncate=False)
     elif args.step in run.steps:
         run.run_step(args.step)
     else:
         raise SystemExit(f"There is no step '{args.step}'; the steps are {', '.join(run.steps)}")
 
 
+def _add(lake: Lake, args: argparse.Namespace) -> None:
+    """Add further exports to every layer, without reloading the earlier ones."""
+    increments.add_exports(lake, args.source, _states(lake, args), _settings(args))
+
+
+def _land(lake: Lake, args: argparse.Namespace) -> None:
+    """Land further exports in the lake's raw folder, where follow-exports picks them up."""
+    increments.land_exports(lake, args.source, _settings(args))
+
+
 def _reprocess(lake: Lake, args: argparse.Namespace) -> None:
     """Rebuild some years of Silver from Bronze, and refresh them in Gold."""
     maintenance.reprocess_from_bronze(lake, _states(lake, args), args.years, _settings(args))
@@ -124,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     run = command("run", _run)
-    run.add_argument("source", help="a CSV export, a folder of them, or a .parquet table of their bytes")
+    for loading in (run, command("add", _add), command("land", _land)):
+        loading.add_argument("source", help="a CSV export, a folder of them, or a .parquet table of their bytes")
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="keep the steps that the last attempt finished")
     extent.add_argument("--step", help="run only this step")
@@ -138,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     report.add_argument("name", choices=publishing.REPORTS)
     for printing in (sql, report):
-        printing.add_argument("--rows", type=int, default=50, help="rows to print")
+        printing.add_argument("--rows", type=int, default=_PRINTED_ROWS, help="rows to print")
 
     analyse = command("analyse", _analyse)
     analyse.add_argument("name", choices=[*analyses.ANALYSES, *analyses.TOWN_ANALYSES])

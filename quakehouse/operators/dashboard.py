@@ -17,6 +17,7 @@ from quakehouse.operators.gold import strongest_first
 from quakehouse.operators.relational import side_by_side
 from quakehouse.operators.reports import RECENT_SINCE
 
+# The edges of the bins in the chart of significant magnitudes.
 BIN_EDGES = (5.0, 5.5, 6.0, 6.5, 7.0, 7.5, 8.0, 8.5)
 
 

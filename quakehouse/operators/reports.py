@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from quakehouse.operators.gold import strongest_first
 
+# The first year that rankings of recent activity take in.
 RECENT_SINCE = 2016
 RECENT_YEARS = (RECENT_SINCE, date.max.year)
+
 STRONGEST_COLUMNS = ("fecha_local", "magnitud", "estado", "region_sismica", "profundidad_km", "distancia_cdmx_km")
 
 # Local dates of three well-known earthquakes, which any complete catalogue of Mexico holds.

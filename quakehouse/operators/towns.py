@@ -65,7 +65,9 @@ def _without_dominated(candidates: DataFrame, degrees: float) -> DataFrame:
 def nearest_town(events: DataFrame, towns: DataFrame, box: Box = DEFAULTS.box) -> DataFrame:
     """The town nearest to each event of the box, however far. Of towns equally near, the lowest id wins."""
     index = stage(_candidates_per_cell(towns, box))
-    points = with_vector(events).select("fila", *geo.AXES, *geo.map_cell(_INDEX_DEGREES[-1]))
+    indexed = F.col("latitud").between(*box.latitude) & F.col("longitud").between(*box.longitude)
+    checked = F.when(indexed, F.col("fila")).otherwise(F.raise_error(f"An event lies outside {box}")).alias("fila")
+    points = with_vector(events).select(checked, *geo.AXES, *geo.map_cell(_INDEX_DEGREES[-1]))
     chords = F.transform("candidates", lambda town: geo.chord([town[axis] for axis in geo.AXES], geo.vector()))
     longest_tie = geo.km_to_chord(geo.chord_to_km(F.array_min("chords")) + TIE_KM)
     limits = F.array_repeat(F.greatest(longest_tie, F.array_min("chords")), F.size("chords"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
@@ -82,7 +82,7 @@ def build_silver(
     )
     read, undated = seen.get["read"], seen.get["undated"]
     report = SilverReport(read, rejected, undated, read - rejected - undated - kept, kept)
-    log.info("%s", report)
+    log.info("Of %d records, %d were rejected, %d undated, %d duplicates and %d kept", *astuple(report))
     return report
 
 
@@ -98,10 +98,15 @@ class GoldRecipe(NamedTuple):
     order: Callable[[], Sequence[str | Column]]
 
 
+def _significant_for_sorting(events: DataFrame) -> DataFrame:
+    """A sort first samples its input. Shuffling the few significant events spares it a second scan of Silver."""
+    return gold.significant(events).hint("rebalance")
+
+
 GOLD_RECIPES = {
     "regional": GoldRecipe(gold.regional, lambda: [F.desc("total_sismos"), "estado", "anio"]),
     "temporal": GoldRecipe(gold.temporal, lambda: ["hora_del_dia", "dia_semana", "mes"]),
-    "significant": GoldRecipe(gold.significant, gold.strongest_first),
+    "significant": GoldRecipe(_significant_for_sorting, gold.strongest_first),
     "annual": GoldRecipe(gold.annual, lambda: ["anio"]),
     "monthly": GoldRecipe(gold.monthly, lambda: ["anio", "mes"]),
 }

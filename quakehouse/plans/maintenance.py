@@ -24,6 +24,11 @@ def _partitions(years: Collection[int]) -> list[Partition]:
     return [(year,) for year in years]
 
 
+def years_of(events: DataFrame) -> list[int]:
+    """The years that have an event, of which four digits allow fewer than ten thousand."""
+    return sorted(events.agg(F.collect_set("anio")).first()[0])
+
+
 def with_late_records(catalog: DataFrame, notices: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The catalogue followed by the notices as one table of raw records, and the order of those records."""
     return union_all([catalog, notices]), [F.asc_nulls_last(name) for name in (*CATALOG_ORDER, *ISSUE_ORDER)]
@@ -57,21 +62,20 @@ def reprocess_from_bronze(lake: Lake, states: DataFrame, years: Collection[int],
 def merge_notices(lake: Lake, notices: DataFrame, states: DataFrame, settings: Settings = DEFAULTS) -> list[int]:
     """Upsert each event's last valid notice into Silver, and quarantine notices outside the box.
 
-    Returns the years touched, of which four digits allow fewer than ten thousand.
+    Returns the years touched.
     """
     lake.silver.require()
     records = silver.typed(notices, settings)
 
     def upsert() -> list[int]:
         latest = stage(silver.clean(records, states, revisions.latest_first()))
-        years = sorted(latest.agg(F.collect_set("anio")).first()[0])
+        years = years_of(latest)
         stored = lake.revised_silver.read_partitions(_partitions(years))
         lake.revised_silver.replace_partitions(revisions.merged(stored, latest))
         return years
 
     def quarantine() -> None:
-        rejected = silver.rejected(records, ISSUE_ORDER).distinct()
-        lake.rejected_notices.append(rejected.join(lake.rejected_notices.read_so_far(), "id_aviso", "left_anti"))
+        lake.rejected_notices.append_missing(silver.rejected(records, ISSUE_ORDER).distinct(), ["id_aviso"])
 
     with scratch_scope(lake.spark):
         years, _ = together(lake.spark, upsert, quarantine)
@@ -82,14 +86,14 @@ def refresh_gold(lake: Lake, years: Collection[int], names: Sequence[str] = tupl
     """Recompute some years of Gold tables from Silver and keep their other rows.
 
     A maximum cannot be taken back, so touched years are recomputed rather than adjusted. The temporal table has no
-    year and is rebuilt whole.
+    year and is rebuilt whole, as is any table that an earlier attempt left half written.
     """
     lake.silver.require()
     touched = lake.silver.read_partitions(_partitions(years))
 
     def refresh(name: str) -> None:
         table, recipe = lake.gold[name], GOLD_RECIPES[name]
-        if "anio" in table.schema:
+        if "anio" in table.schema and table.is_complete():
             kept = table.read().where(~F.col("anio").isin(*years))
             table.replace(stage(kept.unionByName(recipe.compute(touched))).orderBy(*recipe.order()))
         else:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.operators import dashboard, maps, quality, reports
@@ -77,16 +77,18 @@ def report_table(lake: Lake, name: str) -> Table:
     return lake.table(f"reports/{name}", {"posicion": "int"} | STANDARD_REPORTS[name])
 
 
+def _numbered(report: DataFrame) -> DataFrame:
+    """Number sorted rows in one task: a standard report is a top ten, or a row per hour, season, region or decade."""
+    in_order = report.withColumn("arrival", F.monotonically_increasing_id()).coalesce(1).sortWithinPartitions("arrival")
+    return in_order.withColumn("posicion", (F.monotonically_increasing_id() + 1).cast("int"))
+
+
 def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
     """Open the layers to SQL, and store each standard report as one file. Returns their row counts."""
     register_views(lake, events)
 
     def deliver(name: str) -> int:
-        rows = answer_report(lake, name)
-        # One task numbers the rows: a report is a top ten, or has a row per hour, season, region or decade.
-        place = F.row_number().over(Window.orderBy("arrival"))
-        numbered = rows.withColumn("arrival", F.monotonically_increasing_id()).withColumn("posicion", place)
-        return report_table(lake, name).replace(numbered)
+        return report_table(lake, name).replace(_numbered(answer_report(lake, name)))
 
     return dict(zip(STANDARD_REPORTS, together(lake.spark, *(partial(deliver, name) for name in STANDARD_REPORTS))))
 

@@ -36,18 +36,23 @@ def require_source(spark: SparkSession, source: str) -> None:
         raise FileNotFoundError(f"There are no catalogue exports at {source}")
 
 
-def deliveries(spark: SparkSession, source: str) -> DataFrame:
+def is_table(source: str) -> bool:
+    """Whether the source is a table of numbered exports rather than the files themselves."""
+    return source.rstrip("/").endswith(".parquet")
+
+
+def deliveries(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
     """One row per export at the source, with its ``id_archivo`` and its name.
 
     The source is a ``.parquet`` table that holds each file's bytes in ``contenido``, or else a CSV file or a folder
-    of them. Files are numbered in order of their paths, which they carry in ``origen``.
+    of them. Files are numbered from ``first_id`` in order of their paths, which they carry in ``origen``.
     """
     require_source(spark, source)
-    if source.rstrip("/").endswith(".parquet"):
+    if is_table(source):
         return spark.read.schema(schemas.ddl(schemas.DELIVERIES)).parquet(source)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).inputFiles()
     paths = sorted(map(unquote, listing))
-    rows = [(number, path.rsplit("/", 1)[-1], path) for number, path in enumerate(paths, start=1)]
+    rows = [(number, path.rsplit("/", 1)[-1], path) for number, path in enumerate(paths, start=first_id)]
     return literal_table(spark, rows, schemas.pick(schemas.DELIVERIES, "id_archivo", "archivo") | {"origen": "string"})
 
 

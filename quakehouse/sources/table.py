@@ -1,10 +1,10 @@
 """A stored table: a folder of files with a declared schema."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.schemas import Schema, ddl
@@ -86,6 +86,15 @@ class Table:
         """Add rows, and create the table if it is new."""
         self._writer(self._laid_out(rows), "static").mode("append").partitionBy(*self.partition_by).save(self.path)
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
+        """Add the rows whose key is not stored yet, so that repeating the call adds nothing. Nulls in keys are equal.
+
+        ``among`` is a condition that every stored row with one of these keys meets, which spares reading the others.
+        """
+        stored = self.read_so_far() if among is None else self.read_so_far().where(among)
+        stored_keys = stored.select(F.struct(*key).alias("stored_key"))
+        self.append(rows.join(stored_keys, F.struct(*key) == F.col("stored_key"), "left_anti"))
+
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> set[Partition]:
         """Replace the partitions that the rows fall into, and return them. No other file is touched.
 

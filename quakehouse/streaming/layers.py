@@ -23,7 +23,7 @@ _ISSUE = schemas.pick(schemas.NOTICES, *ISSUE_ORDER)
 
 
 class BronzeIngest(StreamJob):
-    """Loads each file that lands in the lake's landing folder exactly once."""
+    """Loads each file that lands in the lake's landing folder, as ``<id_archivo>.csv``, exactly once."""
 
     name = "bronze"
 

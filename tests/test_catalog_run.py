@@ -95,6 +95,12 @@ def test_sql_sees_silver_with_its_year_and_the_gold_tables(spark, loaded, capsys
     assert "|1025" in capsys.readouterr().out
 
 
+def test_report_rows_keep_their_places_when_sorted_by_many_tasks(loaded, as_if_large):
+    publishing.deliver_reports(loaded)
+    hours = publishing.report_table(loaded, "q02_by_hour").read().select("posicion", "hora_del_dia")
+    assert_rows(hours, enumerate([-1, 0, 1, 2, 3, 7, 10, 12, 13, 23], start=1))
+
+
 def test_any_report_is_answered_from_stored_gold(spark, loaded, capsys):
     sizes = [publishing.answer_report(loaded, name).count() for name in publishing.REPORTS]
     assert sizes == [7, 10, 4, 5, 6, 4, 6, 6, 3, 3]

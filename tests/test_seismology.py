@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quakehouse import schemas
@@ -158,6 +159,8 @@ def test_nearest_town_anywhere_on_the_globe(spark):
         expected.append((shock.fila, town.id_ciudad, "X", km(shock, town)))
     assert_rows(towns.nearest_town(shocks, gazetteer, box), expected)
     assert towns.nearest_town(shocks, gazetteer.limit(0), box).where("distancia_km IS NULL").count() == 301
+    with pytest.raises(SparkRuntimeException, match="outside"):
+        towns.nearest_town(shocks, gazetteer).collect()
 
 
 def test_components_of_a_shuffled_chain_a_star_and_loops(spark, as_if_large):
