@@ -73,11 +73,13 @@ class Design:
 
     @property
     def steps(self) -> list[Step]:
+        """Every combination of magnitude class, ring and age range, in the order of the model's parameters."""
         parts = product(range(len(self.magnitudes) + 1), range(len(self.rings)), pairwise([0, *self.minutes]))
         return [Step(size, ring, *ages) for size, ring, ages in parts]
 
     @property
     def neighbours(self) -> list[Neighbour]:
+        """For each spot of a cell, the cells that an event there reaches."""
         from_centre = [(index + 0.5) / _SPOTS_PER_SIDE - 0.5 for index in range(_SPOTS_PER_SIDE)]
         offsets = range(-math.ceil(self.rings[-1]), math.ceil(self.rings[-1]) + 1)
         cells = (
@@ -88,6 +90,7 @@ class Design:
         return [cell for cell in cells if cell.ring < len(self.rings)]
 
     def mean_cells(self, ring: int) -> float:
+        """How many cells an event has in a ring, on average over the spots."""
         return sum(cell.ring == ring for cell in self.neighbours) / _SPOTS_PER_SIDE**2
 
     def place(self, points: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
     """For each tick, a cell and minute with events: their number, and its ``parents`` for ``parent_counts`` to read.
 
     Timelines are cut into slabs, each starting with the tail of the one before, and events are summed per minute
-    first. So the calendar bounds a timeline, however many events a swarm puts on it.
+    and kind first. So the calendar bounds a timeline to a few million rows, however many events a swarm puts on it.
     """
     spark = points.sparkSession
     minute, reach = F.col("minute"), design.minutes[-1]
@@ -129,21 +132,26 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
             minute,
             (F.col("size") * len(design.rings) + F.col("ring")).alias("kind"),
             "count",
-            is_own.alias("is_own"),
+            F.when(is_own, F.col("count")).otherwise(0).alias("own"),
         )
     )
     ages, kinds = [0, *design.minutes], len(design.steps) // len(design.minutes)
     groups = max(math.ceil(point_count / _EVENTS_PER_GROUP), 4 * spark.sparkContext.defaultParallelism)
-    grouped = arrivals.groupBy(F.pmod(F.xxhash64(*CELL, "slab"), F.lit(groups)))
-    return grouped.applyInArrow(lambda timelines: _count_on_timelines(ages, kinds, timelines), _COUNTED)
+    return (
+        arrivals.groupBy("slab", *TICK, "kind")
+        .agg(F.sum("count").alias("count"), F.sum("own").alias("own"))
+        .groupBy(F.pmod(F.xxhash64(*CELL, "slab"), F.lit(groups)))
+        .applyInArrow(lambda timelines: _count_on_timelines(ages, kinds, timelines), _COUNTED)
+    )
 
 
 def parent_counts(parents: pa.Array) -> np.ndarray:
     """A matrix of earlier events with a row per tick and a column per step.
 
-    Rows are stored as packed bytes, which a fit of many passes reads several times faster than arrays.
+    Rows are stored as packed bytes, so that a fit of many passes need not decode them element by element.
     """
-    return np.frombuffer(b"".join(parents.to_pylist()), _COUNT_TYPE).reshape(len(parents), -1)
+    packed = b"".join(parents.to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, _COUNT_TYPE).reshape(len(parents), -1)
 
 
 def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.Table:
@@ -154,9 +162,9 @@ def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.
     position = np.ravel_multi_index([*timeline, minute], extent)
     order = np.argsort(position)
     position = position[order]
-    kind, count, is_own = (timelines[name].to_numpy()[order] for name in ("kind", "count", "is_own"))
+    kind, count, own_count = (timelines[name].to_numpy()[order] for name in ("kind", "count", "own"))
 
-    own = np.flatnonzero(is_own)
+    own = np.flatnonzero(own_count)
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
     older = np.column_stack([np.searchsorted(position, ticks - age) for age in ages])
     running_totals = (np.cumsum(np.r_[0, count * (kind == one)]) for one in range(kinds))
@@ -164,6 +172,6 @@ def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.
     return (
         timelines.select(TICK)
         .take(order[own[first]])
-        .append_column("eventos", pa.array(np.bincount(tick_of, count[own]).astype(np.int64)))
+        .append_column("eventos", pa.array(np.bincount(tick_of, own_count[own]).astype(np.int64)))
         .append_column("parents", pa.array([row.tobytes() for row in counts], pa.binary()))
     )
