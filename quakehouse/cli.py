@@ -3,11 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse import schemas
-from quakehouse.config import DEFAULTS, Settings
+from quakehouse.config import DEFAULTS, Box, Settings
 from quakehouse.operators.dashboard import DEFAULT_FILTERS, Filters
 from quakehouse.plans import analyses, increments, layers, maintenance, publishing, warehouse
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
@@ -29,6 +30,7 @@ NOTICE_JOBS = {
 
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
+        box=Box(*batched(args.box, 2)) if args.box else DEFAULTS.box,
         date_format=args.date_format,
         preamble_lines=args.preamble_lines,
         encoding=args.encoding,
@@ -126,6 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quakehouse", description="Build and serve an earthquake catalogue.")
     parser.add_argument("--lake", required=True, help="folder of the stored layers")
     parser.add_argument("--states", help="Parquet table of state codes; by default those of Mexico")
+    parser.add_argument(
+        "--box",
+        type=float,
+        nargs=6,
+        metavar=("SOUTH", "NORTH", "WEST", "EAST", "TOP", "BOTTOM"),
+        help="plausible latitudes, longitudes and depths in km; by default those of Mexico",
+    )
     parser.add_argument("--date-format", help="Spark pattern of the dates; by default year-month-day")
     parser.add_argument("--preamble-lines", type=int, default=DEFAULTS.preamble_lines, help="lines before the header")
     parser.add_argument("--encoding", default=DEFAULTS.encoding, help="character set of the exports")

@@ -62,6 +62,13 @@ def _without_dominated(candidates: DataFrame, degrees: float) -> DataFrame:
     )
 
 
+def extent(events: DataFrame) -> Box:
+    """The smallest box that holds the epicentres."""
+    bounds = events.agg(*(extreme(name) for name in ("latitud", "longitud") for extreme in (F.min, F.max)))
+    south, north, west, east = (bound or 0.0 for bound in bounds.first())
+    return Box(latitude=(south, north), longitude=(west, east))
+
+
 def nearest_town(events: DataFrame, towns: DataFrame, box: Box = DEFAULTS.box) -> DataFrame:
     """The town nearest to each event of the box, however far. Of towns equally near, the lowest id wins."""
     index = stage(_candidates_per_cell(towns, box))

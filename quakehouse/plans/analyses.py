@@ -49,7 +49,7 @@ ANALYSES = {
 
 # Each takes the events and a table of towns.
 TOWN_ANALYSES = {
-    "nearest_town": towns.nearest_town,
+    "nearest_town": lambda events, gazetteer: towns.nearest_town(events, gazetteer, towns.extent(events)),
     "town_exposure": towns.exposure,
     "misplaced_events": towns.misplaced_events,
 }
