@@ -1,12 +1,13 @@
-"""Connected components of a graph whose edges mostly join nodes with nearby numbers, as cells of a grid do.
+"""Connected components of a graph, by collapsing a bounded range of its edges in each task.
 
-Edges are partitioned by range, and each task collapses its own to one root per component. Only nodes that several
-tasks saw leave edges for the next pass, between their roots. So a chain of any length takes two or three passes,
-where propagating labels would take one for every link.
+Each task reduces its own edges to one root per component. Only nodes that several tasks saw leave edges for the next
+pass, between their roots, and each pass has as few tasks as its edges need. Where edges mostly join nodes with nearby
+numbers, as cells of a grid do, a chain of any length takes two or three passes. Propagating labels would take one for
+every link.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from quakehouse.sources.scratch import stage
 
 ship_with_tasks(__name__)
 
-_BATCHES_IN_MEMORY = 500
+EDGES_PER_TASK = 2_000_000
 
 
 def lowest_connected(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,24 +38,30 @@ def lowest_connected(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.nda
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held in batched(batches, _BATCHES_IN_MEMORY):
+    if held := list(batches):
         edges = pa.Table.from_batches(held)
         nodes, roots = lowest_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+        yield pa.record_batch({"node": nodes, "component": roots})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``a``, ``b`` to a staged table of ``node`` and ``component``, the lowest node connected to it."""
+    """From edges ``a``, ``b`` to a staged table of ``node`` and ``component``, the lowest node connected to it.
+
+    The edges are counted before they are used, so stage them if they are costly.
+    """
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    ranges = ends.repartitionByRange("b", "a").sortWithinPartitions("b")
-    per_node = ranges.mapInArrow(_collapse, "node long, root long").groupBy("node")
+    tasks = math.ceil(ends.count() / EDGES_PER_TASK)
+    if tasks <= 1:
+        return stage(ends.repartition(1).mapInArrow(_collapse, "node long, component long"))
+    ranges = ends.distinct().repartitionByRange(tasks, "b", "a")
+    per_node = ranges.mapInArrow(_collapse, "node long, component long").groupBy("node")
     # A node has one root for each task that saw it, so this set is small whatever the node's degree.
-    roots = stage(per_node.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
+    roots = stage(per_node.agg(F.collect_set("component").alias("roots")).withColumn("component", F.array_min("roots")))
     labels = roots.select("node", "component")
     seams = roots.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
     if seams.isEmpty():
         return labels
-    return stage(relabel(labels, "component", connected_components(seams.distinct())))
+    return stage(relabel(labels, "component", connected_components(stage(seams.distinct()))))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ that folder and its contents are the only things that the library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -69,9 +69,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return a DataFrame that reads them back."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove whatever the job staged on its way there."""
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _written(job(), path)
