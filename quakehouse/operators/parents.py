@@ -1,13 +1,16 @@
 """Counting the earlier events around each event by magnitude, distance and age, without pairing any events.
 
 Each event is laid on the timeline of its own cell and of the cells around it. The events of an age range are then
-the difference of two running totals along a timeline.
+the difference of two running totals along a timeline. Strong events are few, so they can reach far and long at
+little cost. Time passes in minutes: events of one clock minute do not count as earlier than each other.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -58,28 +61,50 @@ class Neighbour(NamedTuple):
     ring: int
 
 
+class Reach(NamedTuple):
+    """How far, in cell widths, and for how long an event can trigger others."""
+
+    cells: float
+    days: float
+
+
 @dataclass(frozen=True)
 class Design:
-    """The cell size, and the edges of the magnitude classes, the rings (in cell widths) and the age ranges."""
+    """The cell size, the edges of the magnitude classes, rings (in cell widths) and age ranges, and each class's reach.
+
+    From magnitude 5, the default reaches cover the declustering windows up to latitude 33, where a cell is 23 km wide.
+    """
 
     degrees: float = 0.25
     magnitudes: Sequence[float] = (5.0, 6.0, 7.0)
-    rings: Sequence[float] = (0.5, 1.0, 1.5)
-    minutes: Sequence[int] = (60, 360, MINUTES_PER_DAY, 7 * MINUTES_PER_DAY, 30 * MINUTES_PER_DAY)
+    rings: Sequence[float] = (0.5, 1.0, 1.5, 2.5, 4.0, 5.5, 8.0)
+    minutes: Sequence[int] = (60, 360, *(days * MINUTES_PER_DAY for days in (1, 7, 30, 120, 500, 1150)))
+    reaches: Sequence[Reach] = (Reach(1.5, 30), Reach(4.0, 500), Reach(4.0, 1150), Reach(8.0, 1150))
 
     def __post_init__(self) -> None:
-        if self.rings[-1] < math.sqrt(0.5):
-            raise ValueError("The last ring must reach from any point of a cell to its centre")
+        if len(self.reaches) != len(self.magnitudes) + 1:
+            raise ValueError("Each magnitude class needs a reach")
+        if any(self.rings[step.ring] < math.sqrt(0.5) for step in self.outermost):
+            raise ValueError("The last ring of each class must reach from any point of a cell to its centre")
 
-    @property
+    @cached_property
     def steps(self) -> list[Step]:
-        """Every combination of magnitude class, ring and age range, in the order of the model's parameters."""
-        parts = product(range(len(self.magnitudes) + 1), range(len(self.rings)), pairwise([0, *self.minutes]))
-        return [Step(size, ring, *ages) for size, ring, ages in parts]
+        """Every ring and age range within the reach of each magnitude class, in the order of the model's parameters."""
+        parts = product(enumerate(self.reaches), enumerate(self.rings), pairwise([0, *self.minutes]))
+        return [
+            Step(size, ring, after, until)
+            for (size, reach), (ring, radius), (after, until) in parts
+            if radius <= reach.cells and until <= reach.days * MINUTES_PER_DAY
+        ]
 
     @property
+    def outermost(self) -> list[Step]:
+        """The farthest and oldest step of each magnitude class."""
+        return [max(step for step in self.steps if step.size == size) for size in range(len(self.reaches))]
+
+    @cached_property
     def neighbours(self) -> list[Neighbour]:
-        """For each spot of a cell, the cells that an event there reaches."""
+        """For each spot of a cell, the cells that the strongest event there reaches."""
         from_centre = [(index + 0.5) / _SPOTS_PER_SIDE - 0.5 for index in range(_SPOTS_PER_SIDE)]
         offsets = range(-math.ceil(self.rings[-1]), math.ceil(self.rings[-1]) + 1)
         cells = (
@@ -115,16 +140,18 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
     and kind first. So the calendar bounds a timeline to a few million rows, however many events a swarm puts on it.
     """
     spark = points.sparkSession
-    minute, reach = F.col("minute"), design.minutes[-1]
-    slab_minutes = reach * _REACHES_PER_SLAB
+    minute, outermost = F.col("minute"), design.outermost
+    slab_minutes = outermost[0].until * _REACHES_PER_SLAB
+    reach = F.lit([step.until for step in outermost])[F.col("size")]
     slabs = F.sequence(F.floor(minute / slab_minutes), F.floor((minute + reach) / slab_minutes))
-    neighbours = literal_table(spark, design.neighbours, dict.fromkeys(Neighbour._fields, "int"))
+    reached = [(step.size, *cell) for step in outermost for cell in design.neighbours if cell.ring <= step.ring]
+    neighbours = literal_table(spark, reached, dict.fromkeys(("size", *Neighbour._fields), "int"))
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0) & (minute >= F.col("slab") * slab_minutes)
     arrivals = (
         points.groupBy(*TICK, "spot", "size")
         .count()
         .withColumn("slab", F.explode(slabs))
-        .join(broadcast_if_small(neighbours), "spot")
+        .join(broadcast_if_small(neighbours), ["size", "spot"])
         .select(
             (F.col("cell_y") + F.col("dy")).alias("cell_y"),
             (F.col("cell_x") + F.col("dx")).alias("cell_x"),
@@ -135,7 +162,7 @@ def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFr
             F.when(is_own, F.col("count")).otherwise(0).alias("own"),
         )
     )
-    ages, kinds = [0, *design.minutes], len(design.steps) // len(design.minutes)
+    ages, kinds = [0, *design.minutes], Counter(step.size * len(design.rings) + step.ring for step in design.steps)
     groups = max(math.ceil(point_count / _EVENTS_PER_GROUP), 4 * spark.sparkContext.defaultParallelism)
     return (
         arrivals.groupBy("slab", *TICK, "kind")
@@ -154,7 +181,8 @@ def parent_counts(parents: pa.Array) -> np.ndarray:
     return np.frombuffer(packed, _COUNT_TYPE).reshape(len(parents), -1)
 
 
-def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.Table:
+def _count_on_timelines(ages: list[int], kinds: Mapping[int, int], timelines: pa.Table) -> pa.Table:
+    """``kinds`` has the number of age ranges for each combination of magnitude class and ring."""
     # Timelines are laid end to end, far enough apart that no age range reaches from one into another.
     axes = [timelines[name].to_numpy() for name in (*CELL, "slab", "minute")]
     *timeline, minute = (values - values.min() for values in axes)
@@ -167,8 +195,8 @@ def _count_on_timelines(ages: list[int], kinds: int, timelines: pa.Table) -> pa.
     own = np.flatnonzero(own_count)
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
     older = np.column_stack([np.searchsorted(position, ticks - age) for age in ages])
-    running_totals = (np.cumsum(np.r_[0, count * (kind == one)]) for one in range(kinds))
-    counts = np.hstack([-np.diff(totals[older]) for totals in running_totals]).astype(_COUNT_TYPE)
+    totals = (np.cumsum(np.r_[0, count * (kind == one)])[older[:, : ranges + 1]] for one, ranges in kinds.items())
+    counts = np.hstack([-np.diff(running) for running in totals]).astype(_COUNT_TYPE)
     return (
         timelines.select(TICK)
         .take(order[own[first]])

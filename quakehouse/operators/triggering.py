@@ -48,12 +48,14 @@ class TriggeringFit(NamedTuple):
 
     ``events`` has, for each event with an instant, the background and the triggered rate of its cell at that time, in
     events per day, and its probability of being an aftershock. ``kernel`` has, for each step, the rate that one
-    earlier event adds to a cell and the aftershocks expected from it. ``log_likelihoods`` traces the fit.
+    earlier event adds to a cell and the aftershocks expected from it. ``log_likelihoods`` traces the fit. If it was
+    still improving at the last iteration, ``converged`` is false, and so is the column ``convergio`` of both tables.
     """
 
     events: DataFrame
     kernel: DataFrame
     log_likelihoods: list[float]
+    converged: bool
 
 
 def fit_triggering(
@@ -62,7 +64,7 @@ def fit_triggering(
     """Fit the model until an iteration gains less than ``tolerance`` in log likelihood per event."""
     points = design.place(timed_points(events))
     likelihood = _Likelihood(points, design)
-    parameters, trace = _maximise(likelihood, tolerance, max_iterations)
+    parameters, trace, converged = _maximise(likelihood, tolerance, max_iterations)
 
     background, triggered = F.col("tasa_fondo"), F.col("tasa_inducida")
     rates = stage(likelihood.ticks.mapInArrow(partial(_rate_ticks, parameters), _TICK_RATES))
@@ -76,7 +78,8 @@ def fit_triggering(
         (triggered / (background + triggered)).alias("prob_replica"),
     )
     kernel = (_kernel_row(design, step, rate) for step, rate in zip(design.steps, parameters.tolist()))
-    return TriggeringFit(scored, literal_table(events.sparkSession, kernel, KERNEL), trace)
+    tables = scored, literal_table(events.sparkSession, kernel, KERNEL)
+    return TriggeringFit(*(table.withColumn("convergio", F.lit(converged)) for table in tables), trace, converged)
 
 
 def _kernel_row(design: Design, step: Step, rate: float) -> tuple:
@@ -92,9 +95,9 @@ def _exposed_days(points: DataFrame, design: Design) -> np.ndarray:
     days = np.zeros((len(design.magnitudes) + 1, len(design.rings), len(design.minutes)))
     # The design fixes the number of these rows: one for each magnitude class and spot.
     for size, spot, *minutes in remaining.groupBy("size", "spot").agg(*lived).collect():
-        for ring in (cell.ring for cell in design.neighbours if cell.spot == spot):
-            days[size, ring] += np.diff(minutes) / MINUTES_PER_DAY
-    return days.ravel()
+        cells = np.bincount([cell.ring for cell in design.neighbours if cell.spot == spot], minlength=len(design.rings))
+        days[size] += np.outer(cells, np.diff(minutes) / MINUTES_PER_DAY)
+    return np.array([days[step.size, step.ring, design.minutes.index(step.until)] for step in design.steps])
 
 
 def _daily_share(points: DataFrame) -> Column:
@@ -183,7 +186,7 @@ class _Likelihood:
         return float(logs.sum() - parameters @ self.exposure), self._from_expected(expected_events)
 
 
-def _maximise(likelihood: _Likelihood, tolerance: float, max_iterations: int) -> tuple[np.ndarray, list[float]]:
+def _maximise(likelihood: _Likelihood, tolerance: float, max_iterations: int) -> tuple[np.ndarray, list[float], bool]:
     """Expectation-maximisation with steps that lengthen while they keep paying (Salakhutdinov and Roweis, 2003)."""
     trial = safe = likelihood.start()
     trace: list[float] = []
@@ -196,9 +199,9 @@ def _maximise(likelihood: _Likelihood, tolerance: float, max_iterations: int) ->
         trace.append(value)
         safe = better
         if len(trace) > 1 and value - trace[-2] < tolerance * likelihood.events:
-            return safe, trace
+            return safe, trace, True
         stretch = min(stretch * 1.25, 1.8)
         trial = (better * (better / trial).clip(0.1, 10) ** (stretch - 1)).clip(_TINY)
     if trace:
         log.warning("The triggering model was still improving after %d iterations", max_iterations)
-    return safe, trace
+    return safe, trace, not trace

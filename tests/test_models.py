@@ -166,3 +166,36 @@ def test_triggering_model_tells_planted_aftershocks_from_background(spark):
     assert scored.tasa_fondo.median() == pytest.approx(1 / 64, rel=0.25)
     assert fit.kernel.where("magnitud_desde = 6").toPandas().replicas_esperadas.sum() == pytest.approx(20, rel=0.15)
     assert fit.log_likelihoods == sorted(fit.log_likelihoods)
+    assert fit.converged and scored.convergio.all()
+
+
+def test_triggering_model_finds_the_far_and_late_aftershocks_of_major_events(spark, tmp_path):
+    random = np.random.default_rng(1)
+    places = random.uniform([0, 15, -112], [20_000, 30, -92], (2000, 3))
+    records = [after(days=day, latitud=latitude, longitud=longitude) for day, latitude, longitude in places]
+    records[:12] = [fields | {"magnitud": "7.8"} for fields in records[:12]]
+    far, late = [], []
+    for day, latitude, longitude in places[:12]:
+        for planted, kilometres, delays in ((far, (70, 95), (0, 7)), (late, (0, 30), (31, 400))):
+            for km, bearing, delay in random.uniform(*zip(kilometres, (0, 2 * np.pi), delays), (20, 3)):
+                north, east = km / 111.2 * np.sin(bearing), km / 111.2 * np.cos(bearing) / np.cos(np.radians(latitude))
+                records.append(after(days=day + delay, latitud=latitude + north, longitud=longitude + east))
+                planted.append(len(records))
+
+    data_dir = builders.write_tables(tmp_path, records)
+    triggered = models.aftershock_probabilities(spark, data_dir).toPandas().set_index("fila").prob_replica > 0.5
+    assert triggered[far].mean() > 0.9 and triggered[late].mean() > 0.9 and triggered.drop(far + late).mean() < 0.05
+    kernel = models.triggering_kernel(spark, data_dir).where("magnitud_desde = 7").toPandas()
+    assert kernel.replicas_esperadas[kernel.hasta_grados > 0.5].sum() == pytest.approx(20, rel=0.25)
+    assert kernel.convergio.all()
+
+
+@pytest.mark.parametrize(("size", "km", "days"), [(1, 53.2, 499.4), (2, 70.8, 930.8), (3, 166.4, 1145.3)])
+def test_the_strongest_event_of_a_class_reaches_its_declustering_window(size, km, days):
+    design = Design()
+    step, narrowest_cell_km, off_centre = design.outermost[size], 23.3, 0.85
+    assert (design.rings[step.ring] - off_centre) * narrowest_cell_km >= km and step.until >= days * 1440
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, odd_dir):
+    assert not triggering.fit_triggering(events(spark, odd_dir), max_iterations=1).converged
