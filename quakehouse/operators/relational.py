@@ -1,6 +1,6 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +88,12 @@ def lowest_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFr
     return rows.groupBy(*key).agg(F.min(position).alias(position), *kept)
 
 
+def is_one_of(column: str, numbers: Collection[int]) -> Column:
+    """``isin`` for many integers, without a call to the JVM for each."""
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
+    return F.expr(f"{column} IN ({listed})") if numbers else F.lit(False)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null in its rows."""
     combined, *others = parts

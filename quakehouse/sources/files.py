@@ -1,7 +1,10 @@
 """Small operations on paths, through the Hadoop file systems that Spark itself reads and writes with."""
 
+import json
+from typing import Any
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +29,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan. Unlike ``inputFiles``, it brings no list of them into Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     file_system, location = resolve(spark, path)
@@ -44,3 +55,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """A small JSON value: the default if it was never written, and ``None`` if its writer died halfway."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else default
+    except json.JSONDecodeError:
+        return None
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    write_text(spark, path, json.dumps(value))

@@ -1,6 +1,7 @@
 """A stored table: a folder of files with a declared schema."""
 
 import logging
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -24,24 +25,29 @@ class MissingTable(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Table:
-    """Reads and writes one folder. Partition columns are integers, and their leading values name a partition."""
+    """Reads and writes one folder. Partition columns are integers, and their leading values name a partition.
+
+    Within a partition, rows are stored in the order of ``sort_by``, so that a filter on it skips most row groups.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
     def is_complete(self) -> bool:
-        """Whether the last ``replace`` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the last ``replace`` and any ``update_partitions`` since ran to their end."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS") and not self._pending()
 
     def require(self) -> None:
         """Raise ``MissingTable`` unless the table is complete."""
+        self._refuse_if_pending()
         if not self.is_complete():
             raise MissingTable(f"{self.name} is missing or half written at {self.path}; run the job that builds it")
 
@@ -68,11 +74,17 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
+        self._refuse_if_pending()
         folders = [folder for folder in map(self._folder, sorted(set(partitions))) if files.exists(self.spark, folder)]
         if not folders:
             return self._no_rows()
         return self._reader().option("basePath", self.path).load(folders).select(*self.schema)
 
+    def entries(self, partition: Partition = ()) -> int:
+        """How many files or folders lie directly in a partition's folder."""
+        file_system, location = files.resolve(self.spark, self._folder(partition))
+        return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table, even by no rows, and return how many were written."""
         written = Observation()
@@ -84,7 +96,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and create the table if it is new."""
-        self._writer(self._laid_out(rows), "static").mode("append").partitionBy(*self.partition_by).save(self.path)
+        writer = self._writer(self._laid_out(rows), "static").mode("append").partitionBy(*self.partition_by)
+        # Under the default attempt number, this job would also commit the tasks that a crashed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing. Nulls in keys are equal.
@@ -95,20 +109,61 @@ class Table:
         stored_keys = stored.select(F.struct(*key).alias("stored_key"))
         self.append(rows.join(stored_keys, F.struct(*key) == F.col("stored_key"), "left_anti"))
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> set[Partition]:
-        """Replace the partitions that the rows fall into, and return them. No other file is touched.
+    def replace_partitions(self, rows: DataFrame, noting: Sequence[str] = ()) -> set[Partition]:
+        """Replace the partitions that the rows fall into. No other file is touched.
 
-        Partitions in ``covering`` are replaced even if no row falls into them, which leaves them empty.
+        Returns those partitions, each extended by the values that the integer columns in ``noting`` take in it. A crash
+        can lose them, so the rows must come from elsewhere; see ``update_partitions``.
         """
-        seen = Observation()
-        watched = self._laid_out(rows).observe(seen, F.collect_set(F.concat_ws("/", *self.partition_by)).alias("names"))
+        seen, names = Observation(), F.collect_set(F.concat_ws("/", *self.partition_by, *noting)).alias("names")
+        watched = self._laid_out(rows).observe(seen, names)
         self._writer(watched, "dynamic").partitionBy(*self.partition_by).save(self.path)
-        written = {tuple(map(int, name.split("/"))) for name in seen.get["names"]}
-        for folder in map(self._folder, set(covering) - written):
-            if files.exists(self.spark, folder):
-                self._writer(self._no_rows().drop(*self.partition_by), "static").save(folder)
-        log.info("%s: %d partitions written", self.name, len(written))
-        return written
+        return {tuple(map(int, name.split("/"))) for name in seen.get["names"]}
+
+    def update_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Replace some partitions by rows that may be computed from them. One that gets no rows is left empty.
+
+        The rows are first stored beside the table, and the pending swap is noted in it. Until the swap is finished,
+        readers refuse the table; after a crash, ``finish_update`` does it again from the stored rows.
+        """
+        self.finish_update()
+        self._spare.replace(rows)
+        files.write_note(self.spark, self._pending_note, sorted(partitions))
+        self.finish_update()
+
+    def finish_update(self) -> None:
+        """Finish the swap that ``update_partitions`` left pending, if there is one."""
+        if not (pending := self._pending()):
+            return
+        leaves = {partition for partition in pending if len(partition) == len(self.partition_by)}
+        for partition in pending - leaves:
+            self._empty(partition)
+        for partition in leaves - self.replace_partitions(self._spare.read()):
+            self._empty(partition)
+        files.write_note(self.spark, self._pending_note, [])
+        self._spare.replace(self._no_rows())
+        log.info("%s: %d partitions replaced", self.name, len(pending))
+
+    @property
+    def _spare(self) -> "Table":
+        return Table(self.spark, f"{self.path}_pendiente", self.schema)
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}/_pending.json"
+
+    def _pending(self) -> set[Partition]:
+        """A half-written note counts as none, since it is written before the swap begins and after it has ended."""
+        return set(map(tuple, files.read_note(self.spark, self._pending_note) or []))
+
+    def _refuse_if_pending(self) -> None:
+        if self._pending():
+            raise MissingTable(f"{self.name} is half updated at {self.path}; run the job that was updating it again")
+
+    def _empty(self, partition: Partition) -> None:
+        named, inner = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
+        if self.entries(partition):
+            self._writer(self._no_rows().drop(*named), "static").partitionBy(*inner).save(self._folder(partition))
 
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *(f"{name}={value:d}" for name, value in zip(self.partition_by, partition))])
@@ -119,7 +174,8 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet partition one file and spreads a busy one over as many tasks as it needs."""
         rows = rows.select(*self.schema)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(ddl(self.schema))
