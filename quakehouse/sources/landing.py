@@ -9,22 +9,23 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Settings
 from quakehouse.session import ship_with_tasks
 from quakehouse.sources import files
-from quakehouse.sources.lookups import literal_table
 
 ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 1024 * 1024
+# Opening and renaming a file takes about as long as copying so many bytes.
+_BYTES_PER_OPENING = 256 * 1024
 _LANDED = schemas.pick(
     schemas.MANIFEST, "id_archivo", "archivo", "ruta", "tamano_bytes", "hash_md5", "hash_sha256", "total_lineas_archivo"
 )
@@ -36,11 +37,6 @@ def require_source(spark: SparkSession, source: str) -> None:
         raise FileNotFoundError(f"There are no catalogue exports at {source}")
 
 
-def is_table(source: str) -> bool:
-    """Whether the source is a table of numbered exports rather than the files themselves."""
-    return source.rstrip("/").endswith(".parquet")
-
-
 def deliveries(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame:
     """One row per export at the source, with its ``id_archivo`` and its name.
 
@@ -48,12 +44,27 @@ def deliveries(spark: SparkSession, source: str, first_id: int = 1) -> DataFrame
     of them. Files are numbered from ``first_id`` in order of their paths, which they carry in ``origen``.
     """
     require_source(spark, source)
-    if is_table(source):
+    if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.ddl(schemas.DELIVERIES)).parquet(source)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).inputFiles()
-    paths = sorted(map(unquote, listing))
-    rows = [(number, path.rsplit("/", 1)[-1], path) for number, path in enumerate(paths, start=first_id)]
-    return literal_table(spark, rows, schemas.pick(schemas.DELIVERIES, "id_archivo", "archivo") | {"origen": "string"})
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # These windows sort only the names and sizes, which Spark's own index of the files already holds in one place.
+    by_path, work = Window.orderBy("origen"), F.zeroifnull("length") + _BYTES_PER_OPENING
+    numbered = _listing(spark, source).select(
+        (F.row_number().over(by_path).cast("bigint") + (first_id - 1)).alias("id_archivo"),
+        F.substring_index("origen", "/", -1).alias("archivo"),
+        "origen",
+        (tasks * (F.sum(work).over(by_path) - work) / F.sum(work).over(Window.partitionBy())).cast("int").alias("task"),
+    )
+    return numbered.repartitionById(tasks, "task").drop("task")
+
+
+def _listing(spark: SparkSession, source: str) -> DataFrame:
+    """The path ``origen`` and the ``length`` of every file. A scan skips empty files, so theirs is null."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    origin = F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("origen")
+    lengths = scan.select(F.col("_metadata.file_path").alias("uri"), "length").select(origin, "length")
+    return files.input_files(scan).select(origin).join(lengths, "origen", "left")
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
@@ -80,10 +91,10 @@ def fingerprint(stream: pa.NativeFile, block_bytes: int = _BLOCK_BYTES) -> dict:
     }
 
 
-def _open_delivery(delivery: dict) -> pa.NativeFile:
-    if "contenido" in delivery:
-        return pa.BufferReader(delivery["contenido"])
-    file_system, path = _locate(delivery["origen"])
+def _open_delivery(batch: pa.RecordBatch, row: int) -> pa.NativeFile:
+    if "contenido" in batch.schema.names:
+        return pa.BufferReader(batch["contenido"][row].as_buffer())
+    file_system, path = _locate(batch["origen"][row].as_py())
     return file_system.open_input_stream(path, compression=None)
 
 
@@ -92,14 +103,13 @@ def _land_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     file_system, root = _locate(folder)
     for batch in batches:
         landed = []
-        for delivery in batch.to_pylist():
-            name = f"{delivery['id_archivo']}.csv"
+        for row, identity in enumerate(batch.select(["id_archivo", "archivo"]).to_pylist()):
+            name = f"{identity['id_archivo']}.csv"
             hidden, final = f"{root}/.{uuid.uuid4().hex}.part", f"{root}/{name}"
-            with _open_delivery(delivery) as source, file_system.open_output_stream(hidden) as copy:
+            with _open_delivery(batch, row) as source, file_system.open_output_stream(hidden) as copy:
                 shutil.copyfileobj(source, copy, _BLOCK_BYTES)
             file_system.move(hidden, final)
             with file_system.open_input_stream(final) as copy:
-                identity = {"id_archivo": delivery["id_archivo"], "archivo": delivery["archivo"]}
                 landed.append(identity | {"ruta": f"{folder}/{name}"} | fingerprint(copy))
         yield from pa.Table.from_pylist(landed).to_batches()
 
