@@ -16,21 +16,12 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, UNKNOWN_LABEL, UNKNOWN_NUMBER, UNKNOWN_STATE, Box, Settings
 from quakehouse.functions.dates import calendar_columns
-from quakehouse.functions.magnitude import band_name
+from quakehouse.functions.magnitude import band_name, is_significant
 from quakehouse.functions.parsing import clock_seconds, parse_date, parse_hour, parse_number
 from quakehouse.functions.places import code_key, state_code
-from quakehouse.operators.relational import (
-    broadcast_if_small,
-    first_per_key,
-    fits_broadcast,
-    lowest_per_key,
-    size_in_bytes,
-)
+from quakehouse.operators.relational import broadcast_if_small, first_per_key, lowest_per_key
 from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, EXPORT_FIELDS, EXPORT_ORDER, PLACE, RAW_FIELDS
-from quakehouse.sources.scratch import stage
 
-# A larger catalogue has too many significant records to broadcast, so it is not even searched for them.
-_PREFILTER_LIMIT_BYTES = 1024**3
 _UNKNOWN_PLACE = {"estado": UNKNOWN_STATE, "region_sismica": UNKNOWN_LABEL, "zona_geografica": UNKNOWN_LABEL}
 
 
@@ -51,19 +42,6 @@ def skip_other_years(raw: DataFrame, spans: Iterable[tuple[int, int]], settings:
     return raw.where(reduce(or_, tests, F.lit(False)))
 
 
-def skip_weaker_events(raw: DataFrame, magnitude: float, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop, before they are parsed and shuffled, most records of events that cannot reach the magnitude.
-
-    A weak record may be the first report of a strong one's event, so every record that shares its date and time with
-    a strong one stays. If those times are too many to broadcast, all records stay.
-    """
-    if size_in_bytes(raw) > _PREFILTER_LIMIT_BYTES:
-        return raw
-    moment = F.xxhash64(parse_date(F.col("fecha"), settings.date_format), "hora")
-    strong = stage(raw.where(parse_number(F.col("magnitud")) >= magnitude).select(moment.alias("moment")))
-    return raw.join(F.broadcast(strong), moment == F.col("moment"), "left_semi") if fits_broadcast(strong) else raw
-
-
 @cache
 def _inside(box: Box) -> Column:
     """Never null, so that a record with a missing coordinate is rejected rather than lost."""
@@ -166,6 +144,17 @@ def catalog_events(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return described(lowest_per_key(valid(typed(catalog, settings)), EVENT_KEY, "fila"))
 
 
+def significant_events(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``catalog_events`` of magnitude 5 or more.
+
+    A weak record may be the first report of a strong one's event, so none can be dropped before duplicates are. But it
+    needs only its key and ``fila`` for that, and its other fields are neither parsed nor shuffled.
+    """
+    records, strong = valid(typed(catalog, settings)), is_significant(F.col("magnitud"))
+    payload = {name: F.when(strong, F.col(name)) for name in records.columns if name not in (*EVENT_KEY, "fila")}
+    return described(lowest_per_key(records.withColumns(payload), EVENT_KEY, "fila").where(strong))
+
+
 def with_instant(silver: DataFrame) -> DataFrame:
     """Add the instant ``t``, which Silver does not store."""
     return silver.withColumn("t", clock_seconds(F.col("fecha_utc"), F.col("hora_utc")))

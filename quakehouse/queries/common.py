@@ -1,16 +1,26 @@
 """The starting points that most queries share."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quakehouse.config import SIGNIFICANT_MAGNITUDE
-from quakehouse.functions.magnitude import is_significant
 from quakehouse.operators import gold, silver
 from quakehouse.plans import layers
 from quakehouse.sources.inputs import Inputs
 from quakehouse.sources.lake import Lake
+from quakehouse.sources.scratch import stage_result
+
+
+def summary_only(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a query that builds whole layers but returns little: keep its result, and release all that led to it."""
+
+    @wraps(query)
+    def released(spark: SparkSession, *args, **options) -> DataFrame:
+        return stage_result(spark, lambda: query(spark, *args, **options))
+
+    return released
 
 
 def typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +45,7 @@ def located_events(spark: SparkSession, data_dir: str, *years: tuple[int, int])
 
 def significant_events(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
     """The events of magnitude 5 or more, without their state."""
-    candidates = silver.skip_weaker_events(_catalog(spark, data_dir, years), SIGNIFICANT_MAGNITUDE)
-    return silver.catalog_events(candidates).where(is_significant(F.col("magnitud")))
+    return silver.significant_events(_catalog(spark, data_dir, years))
 
 
 def regional(spark: SparkSession, data_dir: str, *years: tuple[int, int]) -> DataFrame:
@@ -55,6 +64,12 @@ def whole_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean(typed_catalog(spark, data_dir), Inputs(spark, data_dir).states())
 
 
+def lasting_lake(spark: SparkSession, data_dir: str, label: str, location: str | None) -> Lake:
+    """The lake at a location or else in the session's warehouse, where every call for one data folder gets the same."""
+    folder = f"quakehouse-{label}-{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]}"
+    return Lake(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{folder}")
+
+
 def lake_with_landed_files(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the delivered exports and their manifest."""
     lake = Lake.temporary(spark)
