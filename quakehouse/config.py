@@ -65,13 +65,18 @@ class Box:
 
 @dataclass(frozen=True)
 class Settings:
-    """How a catalogue's exports are written, and which of its records are plausible.
+    """A catalogue's territory, and how its exports are written.
+
+    Records outside the ``box`` are implausible. The distances of significant events are measured to ``origin``, a
+    latitude and longitude, and a major event in one of the ``tsunami_regions`` is flagged.
 
     ``date_format`` is a Spark datetime pattern; without one, dates are year-month-day. ``source_label`` and ``doi``
     say where the exports come from and are copied into the manifest.
     """
 
     box: Box = Box()
+    origin: tuple[float, float] = CAPITAL
+    tsunami_regions: tuple[str, ...] = TSUNAMI_REGIONS
     date_format: str | None = None
     preamble_lines: int = 4
     encoding: str = "ISO-8859-1"

@@ -1,5 +1,7 @@
 """What follows from a magnitude: its class, tsunami flag, map symbol and energy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ def count_from(threshold: float) -> Column:
     return F.count_if(F.col("magnitud") >= threshold)
 
 
-def tsunami_probable(magnitude: Column, region: Column) -> Column:
-    """Whether the event is major and in a region on the Pacific coast; never null."""
-    return F.coalesce((magnitude >= MAJOR_MAGNITUDE) & region.isin(*TSUNAMI_REGIONS), F.lit(False))
+def tsunami_probable(magnitude: Column, region: Column, coasts: Sequence[str] = TSUNAMI_REGIONS) -> Column:
+    """Whether the event is major and in one of the coastal regions; never null."""
+    return F.coalesce((magnitude >= MAJOR_MAGNITUDE) & region.isin(*coasts), F.lit(False))
 
 
 def severity_tier(magnitude: Column) -> Column:

@@ -7,10 +7,10 @@ nearly all of their work happens in the partial aggregation next to the scan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.config import CAPITAL, MAJOR_MAGNITUDE, SIGNIFICANT_MAGNITUDE
+from quakehouse.config import DEFAULTS, MAJOR_MAGNITUDE, SIGNIFICANT_MAGNITUDE, Settings
 from quakehouse.functions.geo import distance_to_capital
 from quakehouse.functions.magnitude import count_from, tsunami_probable
-from quakehouse.schemas import EVENT_KEY, GOLD_SIGNIFICANT, PLACE
+from quakehouse.schemas import EVENT_KEY, GOLD_SIGNIFICANT, PLACE, TIME_SLOT
 
 
 def activity_measures() -> list[Column]:
@@ -43,7 +43,23 @@ def regional(silver: DataFrame) -> DataFrame:
 
 def temporal(silver: DataFrame) -> DataFrame:
     """Activity per local hour, weekday and month over all years."""
-    return silver.groupBy("hora_del_dia", "dia_semana", "mes", "estacion").agg(*activity_measures())
+    return silver.groupBy(*TIME_SLOT).agg(*activity_measures())
+
+
+def temporal_by_year(silver: DataFrame) -> DataFrame:
+    """The sums and maxima behind ``temporal`` for each year, so that a changed year needs no look at the others."""
+    total, _, maximum = activity_measures()
+    sums = F.count("magnitud").alias("con_magnitud"), F.sum("magnitud").alias("suma_magnitud")
+    return silver.groupBy("anio", *TIME_SLOT).agg(total, *sums, maximum)
+
+
+def temporal_from_years(by_year: DataFrame) -> DataFrame:
+    """The rows of ``temporal`` from those of ``temporal_by_year``."""
+    return by_year.groupBy(*TIME_SLOT).agg(
+        F.sum("total_sismos").alias("total_sismos"),
+        F.try_divide(F.sum("suma_magnitud"), F.sum("con_magnitud")).alias("magnitud_promedio"),
+        F.max("magnitud_maxima").alias("magnitud_maxima"),
+    )
 
 
 def annual(silver: DataFrame) -> DataFrame:
@@ -56,16 +72,16 @@ def monthly(silver: DataFrame) -> DataFrame:
     return silver.groupBy("anio", "mes").agg(*activity_measures())
 
 
-def with_hazard(events: DataFrame, capital: tuple[float, float] = CAPITAL) -> DataFrame:
-    """Add each event's distance to the capital and its tsunami flag."""
+def with_hazard(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each event's distance to the origin and its tsunami flag. The distance keeps its name for any origin."""
     return events.withColumns(
         {
-            "distancia_cdmx_km": distance_to_capital(F.col("latitud"), F.col("longitud"), capital),
-            "tsunami_probable": tsunami_probable(F.col("magnitud"), F.col("region_sismica")),
+            "distancia_cdmx_km": distance_to_capital(F.col("latitud"), F.col("longitud"), settings.origin),
+            "tsunami_probable": tsunami_probable(F.col("magnitud"), F.col("region_sismica"), settings.tsunami_regions),
         }
     )
 
 
-def significant(silver: DataFrame, capital: tuple[float, float] = CAPITAL) -> DataFrame:
+def significant(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events of magnitude 5 or more."""
-    return with_hazard(silver.where(F.col("magnitud") >= SIGNIFICANT_MAGNITUDE), capital).select(*GOLD_SIGNIFICANT)
+    return with_hazard(silver.where(F.col("magnitud") >= SIGNIFICANT_MAGNITUDE), settings).select(*GOLD_SIGNIFICANT)

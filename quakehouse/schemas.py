@@ -111,7 +111,15 @@ REVISED_SILVER = SILVER | pick(NOTICES, "id_aviso", "emitido") | {"accion": "str
 ACTIVITY = {"total_sismos": "bigint", "magnitud_promedio": "double", "magnitud_maxima": "double"}
 STRONG_COUNTS = {"sismos_mag5_plus": "bigint", "sismos_mag7_plus": "bigint"}
 GOLD_REGIONAL = PLACE | pick(SILVER, "anio") | ACTIVITY | {"profundidad_promedio": "double"} | STRONG_COUNTS
-GOLD_TEMPORAL = pick(SILVER, "hora_del_dia", "dia_semana", "mes", "estacion") | ACTIVITY
+TIME_SLOT = pick(SILVER, "hora_del_dia", "dia_semana", "mes", "estacion")
+GOLD_TEMPORAL = TIME_SLOT | ACTIVITY
+TEMPORAL_BY_YEAR = {
+    **pick(SILVER, "anio"),
+    **TIME_SLOT,
+    **pick(ACTIVITY, "total_sismos", "magnitud_maxima"),
+    "con_magnitud": "bigint",
+    "suma_magnitud": "double",
+}
 GOLD_SIGNIFICANT = {
     **pick(SILVER, "fecha_local", "hora_local", "magnitud", "clasificacion_magnitud"),
     **pick(SILVER, "latitud", "longitud", "profundidad_km"),
@@ -123,6 +131,19 @@ GOLD_SIGNIFICANT = {
 GOLD_ANNUAL = pick(SILVER, "anio", "decada") | ACTIVITY | STRONG_COUNTS
 GOLD_MONTHLY = pick(SILVER, "anio", "mes") | ACTIVITY
 
+DICTIONARY = {
+    "tabla": "string",
+    "columna": "string",
+    "posicion": "int",
+    "tipo": "string",
+    "particion": "boolean",
+    "filas": "bigint",
+    "nulos": "bigint",
+    "significado": "string",
+    "regla_nulos": "string",
+    "unidad": "string",
+}
+
 DIM_LOCATION = {"id_ubicacion": "bigint", "referencia_original": "string"} | PLACE
 DIM_TIME = {
     "id_tiempo": "int",
