@@ -53,7 +53,7 @@ def sequences(events: DataFrame, radius_km: float = 20.0, seconds: int = SECONDS
         (F.max("high_t") - F.min("low_t")).alias("duracion_segundos"),
         F.max("mag_max").alias("mag_max"),
     )
-    per_cell = balanced_join(members.select("node", "component"), stage(totals), ["component"]).drop("component")
+    per_cell = members.select("node", "component").join(totals, "component").drop("component")
     return balanced_join(points.select("fila", "node"), stage(per_cell), ["node"]).drop("node")
 
 

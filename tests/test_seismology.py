@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from quakehouse import schemas
 from quakehouse.config import Box, Settings
-from quakehouse.operators import aftershocks, seismicity, sequences, silver, towns
-from quakehouse.operators.components import connected_components
+from quakehouse.operators import aftershocks, components, seismicity, sequences, silver, towns
 from quakehouse.operators.grid import Grid, timed_points
 from quakehouse.operators.range_join import range_join
 from quakehouse.queries import geography, seismology
@@ -163,11 +162,21 @@ def test_nearest_town_anywhere_on_the_globe(spark):
         towns.nearest_town(shocks, gazetteer).collect()
 
 
-def test_components_of_a_shuffled_chain_a_star_and_loops(spark, as_if_large):
+def test_a_long_chain_takes_few_passes_however_many_partitions_there_are(spark, as_if_large, monkeypatch):
+    passes, one_pass = [], components.connected_components
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 200)
+    monkeypatch.setattr(components, "connected_components", lambda edges: passes.append(edges) or one_pass(edges))
+    found = components.connected_components(spark.range(3200).selectExpr("id AS a", "id + 1 AS b"))
+    assert_rows(found.groupBy("component").count(), [(0, 3201)])
+    assert len(passes) == 2
+
+
+def test_components_of_a_shuffled_chain_a_star_and_loops(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     chain = random.Random(1).sample(range(-300, 300), 600)
     star = [(2000, leaf) for leaf in range(1000, 1400)]
     edges = [*zip(chain, chain[1:]), *star, (5000, 5000), (7000, 6000), (6000, 7000)]
     nodes = {node for edge in edges for node in edge}
     expected = [(node, min(group)) for group in brute_force.groups(nodes, edges) for node in group]
     graph = builders.frame(spark, ({"a": a, "b": b} for a, b in edges), {"a": "bigint", "b": "bigint"})
-    assert_rows(connected_components(graph), expected)
+    assert_rows(components.connected_components(graph), expected)
