@@ -24,6 +24,14 @@ class Inputs:
         """The catalogue as loaded: one row per source record, every field still text."""
         return self._read("sismos_raw", schemas.RAW_CATALOG)
 
+    def older_export(self) -> DataFrame:
+        """A full export of a catalogue, in the form of ``catalog``."""
+        return self._read("corte_previo", schemas.RAW_CATALOG)
+
+    def newer_export(self) -> DataFrame:
+        """A later full export of the same catalogue. Its ``fila`` has nothing to do with that of the older one."""
+        return self._read("corte_nuevo", schemas.RAW_CATALOG)
+
     def notices(self) -> DataFrame:
         """New, late and revised events announced after the catalogue was cut."""
         return self._read("avisos", schemas.NOTICES)

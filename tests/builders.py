@@ -108,7 +108,7 @@ def export(lines: Iterable[str | dict], line_end: str = "\n", header: str = HEAD
     return line_end.join([*PREAMBLE, header, *body, ""]).encode("latin-1")
 
 
-def write_tables(folder: Path, records=(), notices=(), exports=(), towns=(), filters=()) -> str:
+def write_tables(folder: Path, records=(), notices=(), exports=(), towns=(), filters=(), older=(), newer=()) -> str:
     """A data folder with the given rows and the Mexican states."""
     states = [
         dict(zip(schemas.STATES, (code, state, *place)))
@@ -118,6 +118,8 @@ def write_tables(folder: Path, records=(), notices=(), exports=(), towns=(), fil
     files = [dict(zip(schemas.DELIVERIES, (7 * n - 10, "../año 1.csv", content))) for n, content in enumerate(exports)]
     for name, rows, schema in (
         ("sismos_raw", numbered(records)[::-1], schemas.RAW_CATALOG),
+        ("corte_previo", numbered(older), schemas.RAW_CATALOG),
+        ("corte_nuevo", numbered(newer), schemas.RAW_CATALOG),
         ("avisos", notices, schemas.NOTICES),
         ("archivos", files, schemas.DELIVERIES),
         ("estados", states, schemas.STATES),
@@ -206,6 +208,17 @@ def odd_exports(seed: int) -> list[bytes]:
     ]
 
 
+def later_export(seed: int, older: list[dict]) -> list[dict]:
+    """The records in another order, with a year and some events withdrawn, and others revised, moved or split."""
+    draw, newer = random.Random(seed), clustered_records(seed, 30)
+    for fields in older:
+        moved = [fields | {"latitud": latitude} for latitude in ("16.5", "16.6")]
+        revised = fields | {(name := draw.choice(list(ODD_TEXTS))): draw.choice(ODD_TEXTS[name])}
+        newer += draw.choice([[fields], [fields], [fields], [], [revised], moved[:1], moved])
+    draw.shuffle(newer)
+    return [fields for fields in newer if not (fields["fecha"] or "").startswith("2018")]
+
+
 def write_odd_tables(folder: Path) -> str:
     draw = random.Random(5)
     records = odd_records(1, 600)
@@ -231,4 +244,5 @@ def write_odd_tables(folder: Path) -> str:
         (5, 2026, 2000, 5.0, 8.5, regions),
         (6, 2000, 2026, 8.5, 5.0, ["Desconocida"]),
     ]
-    return write_tables(folder, records + respelled + stated, odd_notices(2, records), odd_exports(3), towns, filters)
+    catalog_and_feeds = records + respelled + stated, odd_notices(2, records), odd_exports(3)
+    return write_tables(folder, *catalog_and_feeds, towns, filters, older=records, newer=later_export(6, records))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from quakehouse.queries.common_sql import CATALOG
 
-TABLES = ("sismos_raw", "archivos", "avisos", "estados", "ciudades", "filtros")
+TABLES = ("sismos_raw", "archivos", "avisos", "estados", "ciudades", "filtros", "corte_previo", "corte_nuevo")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
