@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse import schemas
 from quakehouse.config import DEFAULTS, Box, Settings
 from quakehouse.operators.dashboard import DEFAULT_FILTERS, Filters
-from quakehouse.plans import analyses, increments, layers, maintenance, publishing, warehouse
+from quakehouse.plans import analyses, audits, increments, layers, maintenance, publishing, warehouse
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
 from quakehouse.session import start_session
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.lookups import mexican_states
 from quakehouse.streaming.job import PERIOD_DAYS, notice_stream
-from quakehouse.streaming.layers import BronzeIngest, FirstReports
+from quakehouse.streaming.layers import CatalogIngest, FirstReports
 from quakehouse.streaming.monitors import DailyActivity, FeedHealth, SignificantAlerts
 from quakehouse.streaming.shocks import AftershockWatch, SwarmSessions
 
@@ -31,6 +31,8 @@ NOTICE_JOBS = {
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         box=Box(*batched(args.box, 2)) if args.box else DEFAULTS.box,
+        origin=tuple(args.origin),
+        tsunami_regions=tuple(filter(None, args.tsunami_regions.split(","))),
         date_format=args.date_format,
         preamble_lines=args.preamble_lines,
         encoding=args.encoding,
@@ -64,20 +66,38 @@ def _add(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _land(lake: Lake, args: argparse.Namespace) -> None:
-    """Land further exports in the lake's raw folder, where follow-exports picks them up."""
+    """Land further exports in the lake's raw folder, where follow-exports or the next add picks them up."""
     increments.land_exports(lake, args.source, _settings(args))
 
 
 def _reprocess(lake: Lake, args: argparse.Namespace) -> None:
-    """Rebuild some years of Silver from Bronze, and refresh them in Gold."""
+    """Rebuild some years of Silver from Bronze, and refresh Gold and the reports."""
     maintenance.reprocess_from_bronze(lake, _states(lake, args), args.years, _settings(args))
-    maintenance.refresh_gold(lake, args.years)
+    maintenance.refresh_outputs(lake, _settings(args))
 
 
 def _merge(lake: Lake, args: argparse.Namespace) -> None:
-    """Upsert a Parquet table of notices into Silver, and refresh the years touched in Gold."""
+    """Upsert a Parquet table of notices into Silver, and refresh Gold and the reports."""
     notices = lake.spark.read.schema(schemas.ddl(schemas.NOTICES)).parquet(args.notices)
-    maintenance.refresh_gold(lake, maintenance.merge_notices(lake, notices, _states(lake, args), _settings(args)))
+    maintenance.merge_notices(lake, notices, _states(lake, args), _settings(args))
+    maintenance.refresh_outputs(lake, _settings(args))
+
+
+def _sync(lake: Lake, args: argparse.Namespace) -> None:
+    """Bring Silver, Gold and the reports in line with a full export, and print the changes of each year."""
+    export = lake.spark.read.schema(schemas.ddl(schemas.RAW_CATALOG)).parquet(args.export)
+    maintenance.sync_export(lake, export, _states(lake, args), _settings(args)).orderBy("anio").show(args.rows)
+
+
+def _audit(lake: Lake, args: argparse.Namespace) -> None:
+    """Check every Gold table against Silver, and print what it has wrong."""
+    audits.gold_staleness(lake, _settings(args)).show(truncate=False)
+
+
+def _dictionary(lake: Lake, args: argparse.Namespace) -> None:
+    """Store and print the type, meaning, unit and nulls of every column of Bronze, Silver and Gold."""
+    entries = audits.build_dictionary(lake)
+    entries.orderBy("tabla", "posicion").show(entries.count(), truncate=False)
 
 
 def _star(lake: Lake, args: argparse.Namespace) -> None:
@@ -86,12 +106,13 @@ def _star(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Register the Gold tables in the session's catalog."""
+    """Register the Gold tables in the catalog, and note their names in the lake for later sessions."""
     publishing.publish_gold(lake, args.database).show(truncate=False)
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over Silver (fact_sismos) and the Gold tables, and print its first rows."""
+    publishing.restore_published(lake)
     publishing.register_views(lake)
     lake.spark.sql(args.statement).show(args.rows, truncate=False)
 
@@ -113,8 +134,8 @@ def _dashboard(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _follow_exports(lake: Lake, args: argparse.Namespace) -> None:
-    """Load exports into a streaming Bronze table as they land in the lake's raw folder."""
-    job = BronzeIngest(lake, settings=_settings(args))
+    """Take exports through every layer as they land in the lake's raw folder."""
+    job = CatalogIngest(lake, _states(lake, args), _settings(args))
     job.start(job.landed_lines(), args.every).awaitTermination()
 
 
@@ -135,6 +156,19 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("SOUTH", "NORTH", "WEST", "EAST", "TOP", "BOTTOM"),
         help="plausible latitudes, longitudes and depths in km; by default those of Mexico",
     )
+    parser.add_argument(
+        "--origin",
+        type=float,
+        nargs=2,
+        default=DEFAULTS.origin,
+        metavar=("LATITUDE", "LONGITUDE"),
+        help="the point that distances are measured to; by default Mexico City",
+    )
+    parser.add_argument(
+        "--tsunami-regions",
+        default=",".join(DEFAULTS.tsunami_regions),
+        help="regions in which a major event is a probable tsunami source, parted by commas",
+    )
     parser.add_argument("--date-format", help="Spark pattern of the dates; by default year-month-day")
     parser.add_argument("--preamble-lines", type=int, default=DEFAULTS.preamble_lines, help="lines before the header")
     parser.add_argument("--encoding", default=DEFAULTS.encoding, help="character set of the exports")
@@ -157,12 +191,15 @@ def _parser() -> argparse.ArgumentParser:
     command("reprocess", _reprocess).add_argument("years", type=int, nargs="+")
     command("merge", _merge).add_argument("notices")
     command("star", _star)
+    command("audit", _audit)
+    command("dictionary", _dictionary)
     command("publish", _publish).add_argument("--database")
 
-    sql, report = command("sql", _sql), command("report", _report)
+    sql, report, sync = command("sql", _sql), command("report", _report), command("sync", _sync)
+    sync.add_argument("export", help="a Parquet table of raw records, numbered by fila")
     sql.add_argument("statement")
     report.add_argument("name", choices=publishing.REPORTS)
-    for printing in (sql, report):
+    for printing in (sql, report, sync):
         printing.add_argument("--rows", type=int, default=_PRINTED_ROWS, help="rows to print")
 
     analyse = command("analyse", _analyse)
@@ -177,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     exports, notices = command("follow-exports", _follow_exports), command("follow-notices", _follow_notices)
     notices.add_argument("job", choices=NOTICE_JOBS)
     notices.add_argument("notices")
-    notices.add_argument("--period-days", type=int, default=PERIOD_DAYS, help="days that a batch recomputes at a time")
+    notices.add_argument("--period-days", type=int, default=PERIOD_DAYS, help="days that are stored in one partition")
     for follow in (exports, notices):
         follow.add_argument("--every", help='run at an interval such as "1 minute"; by default catch up and stop')
     return parser

@@ -1,5 +1,9 @@
 """Data-quality measures: how complete Silver is, and what cleaning dropped or could not read."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -224,3 +228,44 @@ def utc_offsets(events: DataFrame) -> DataFrame:
     counts = stage(events.groupBy("anio", offset.alias("desfase_segundos")).agg(F.count("*").alias("eventos")))
     years = counts.groupBy("anio").agg(F.sum("eventos").alias("in_year"))
     return counts.join(years, "anio").select(*counts.columns, (100 * F.col("eventos") / F.col("in_year")).alias("pct"))
+
+
+def control_totals(rows: DataFrame, label: str) -> DataFrame:
+    """One row with a table's rows, the events that they stand for and their summed magnitudes, if it has any."""
+    events = F.zeroifnull(F.sum("total_sismos")) if "total_sismos" in rows.columns else F.count("*")
+    magnitudes = [F.sum(name) for name in ("magnitud", "magnitud_maxima") if name in rows.columns]
+    return rows.select(
+        F.lit(label).alias("tabla"),
+        F.count("*").alias("filas"),
+        events.alias("eventos"),
+        F.coalesce(*magnitudes, F.lit(None).cast("double")).alias("suma_magnitud"),
+    )
+
+
+def staleness(stored: DataFrame, expected: DataFrame, key: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """One row that counts the keys missing from a stored table, left over in it, out of date and equal.
+
+    Null equals null. Doubles may be ``tolerance`` apart, relative to the larger or to 1, since means are summed in no
+    fixed order.
+    """
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct(*stored.columns).alias(side))
+
+    def agrees(name: str, kind: str) -> Column:
+        one, other = F.col("stored")[name], F.col("expected")[name]
+        if kind != "double":
+            return one.eqNullSafe(other)
+        close = F.abs(one - other) <= tolerance * F.greatest(F.lit(1.0), F.abs(one), F.abs(other))
+        return F.coalesce(close, one.eqNullSafe(other))
+
+    in_both = F.isnotnull("stored") & F.isnotnull("expected")
+    same = in_both & reduce(and_, (agrees(*column) for column in stored.dtypes))
+    both = keyed(stored, "stored").join(keyed(expected, "expected"), "key", "full")
+    return both.agg(
+        F.count_if(F.isnull("stored")).alias("faltantes"),
+        F.count_if(F.isnull("expected")).alias("sobrantes"),
+        F.count_if(in_both & ~same).alias("distintas"),
+        F.count_if(same).alias("iguales"),
+        (F.count_if(~same) == 0).alias("al_dia"),
+    )

@@ -25,15 +25,16 @@ def merged(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     revised = revisions.select(F.struct(*EVENT_KEY).alias("revised"))
     if not fits_broadcast(revised):
-        return _latest_per_event(stored, revisions)
+        return latest_per_event(stored, revisions)
     # With few revisions, only the stored rows that they concern are shuffled and sorted.
     is_revised = F.struct(*EVENT_KEY) == F.col("revised")
     contested = stored.join(F.broadcast(revised), is_revised, "left_semi")
     untouched = stored.join(F.broadcast(revised), is_revised, "left_anti")
-    return _latest_per_event(contested, revisions).unionByName(untouched)
+    return latest_per_event(contested, revisions).unionByName(untouched)
 
 
-def _latest_per_event(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+def latest_per_event(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows of ``merged``, by one shuffle of both sides."""
     event = Window.partitionBy(*EVENT_KEY).orderBy(*latest_first())
     from_notice = F.col("id_aviso").isNotNull()
     in_catalog = F.max(~from_notice | F.col("accion").eqNullSafe(UPDATED)).over(

@@ -8,9 +8,9 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, Settings
+from quakehouse.operators import quality
 from quakehouse.operators.relational import union_all
 from quakehouse.operators.silver import bronze_records
 from quakehouse.plans import layers, publishing
@@ -122,7 +122,7 @@ class CatalogRun:
 
     def _gold_step(self, *names: str) -> Step:
         tables = [self.lake.gold[name] for name in names]
-        return Step(lambda: layers.build_gold(self.lake, names, self.stored_silver()), tables)
+        return Step(lambda: layers.build_gold(self.lake, names, self.stored_silver(), self.settings), tables)
 
     def _deliver_reports(self) -> None:
         publishing.deliver_reports(self.lake, self.stored_silver())
@@ -145,14 +145,7 @@ def control_totals(lake: Lake) -> DataFrame:
     """Rows, events and summed magnitudes of each stored layer, for comparing one run or layer with another."""
 
     def totals(table: Table) -> DataFrame:
-        events = F.coalesce(F.sum("total_sismos"), F.lit(0)) if "total_sismos" in table.schema else F.count("*")
-        magnitudes = [F.sum(name) for name in ("magnitud", "magnitud_maxima") if name in table.schema]
-        return table.read().select(
-            F.lit("bronze" if table is lake.bronze else table.name).alias("tabla"),
-            F.count("*").alias("filas"),
-            events.alias("eventos"),
-            F.coalesce(*magnitudes, F.lit(None).cast("double")).alias("suma_magnitud"),
-        )
+        return quality.control_totals(table.read(), lake.label(table))
 
     tables = (lake.manifest, lake.bronze, lake.quarantine(), lake.silver, *lake.gold.values())
     return union_all(together(lake.spark, *(partial(totals, table) for table in tables)))

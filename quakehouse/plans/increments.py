@@ -1,68 +1,126 @@
-"""Adding a delivery of exports to a lake without reloading the earlier ones.
+"""Adding exports to a lake without reloading the earlier ones, in any order, with the result of one full run.
 
-New exports come after all earlier ones and an event's first report wins, so they can only add rows to Bronze, the
-quarantine and Silver. Each of those writes skips the rows that are already stored, and the manifest is written last.
-A load that failed is therefore finished by running it again on the same source.
+Bronze and the quarantine only gain rows. So does Silver, if the new exports have higher numbers than the stored ones,
+because an event's first report wins. A late export with a lower number may hold a first report, and its years are
+rebuilt from Bronze. Every write skips what is already stored, and files count as loaded only at the very end. A load
+that failed is therefore finished by running it again on the same source.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, Settings
-from quakehouse.operators import silver
+from quakehouse.operators import revisions, silver
+from quakehouse.operators.relational import is_one_of, union_all
 from quakehouse.plans.layers import now
-from quakehouse.plans.maintenance import refresh_gold, years_of
+from quakehouse.plans.maintenance import (
+    mark_stale,
+    partitions,
+    recover_silver,
+    refresh_outputs,
+    rewrite_years,
+    years_of,
+)
+from quakehouse.plans.publishing import refresh_names
 from quakehouse.schemas import EVENT_KEY, EXPORT_ORDER
 from quakehouse.session import together
 from quakehouse.sources import exports, landing
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.scratch import scratch_scope, stage
-from quakehouse.sources.table import Table
 
+_MOST_NAMED_FILES = 10_000
 
-def land_exports(lake: Lake, source: str, settings: Settings = DEFAULTS) -> None:
-    """Land further exports and add them to the manifest, for the Bronze stream to pick up."""
+
+def land_exports(lake: Lake, source: str | DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Land further exports and add them to the manifest, for the stream or the next ``add_exports`` to load."""
     with scratch_scope(lake.spark):
         lake.manifest.append(_land_new(lake, source, settings, now()))
 
 
-def add_exports(lake: Lake, source: str, states: DataFrame, settings: Settings = DEFAULTS) -> list[int]:
-    """Take further exports through every layer of a lake that is already loaded. Returns the years touched."""
-    lake.silver.require()
+def add_exports(lake: Lake, source: str | DataFrame, states: DataFrame, settings: Settings = DEFAULTS) -> list[int]:
+    """Take further exports, and any that were only landed, through every layer. Returns the years touched.
+
+    The source is a location, or rows as ``landing.deliveries`` gives them. The lake may be empty.
+    """
     run_time = now()
     with scratch_scope(lake.spark):
-        manifest = _land_new(lake, source, settings, run_time)
-        first_id = manifest.agg(F.min("id_archivo")).first()[0]
-        if first_id is None:
-            return []
-        is_new = F.col("id_archivo") >= first_id
-        scanned = exports.scan(lake.spark.read, lake.landing, settings).where(is_new)
-        landed = exports.Exports.index(scanned, settings, manifest)
-        bronze = stage(landed.records(run_time))
-        records = silver.typed(silver.bronze_records(bronze), settings)
-        events = stage(silver.clean(records, states, EXPORT_ORDER))
-        years = years_of(events)
-
-        def add_lines(table: Table, rows: DataFrame) -> None:
-            table.append_missing(rows, EXPORT_ORDER, among=is_new)
-
-        together(
-            lake.spark,
-            lambda: add_lines(lake.bronze, bronze),
-            lambda: add_lines(lake.quarantine(), silver.rejected(records, EXPORT_ORDER)),
-            lambda: lake.set_aside.append_missing(landed.set_aside(manifest), ["id_archivo"]),
-            lambda: lake.silver.append_missing(events, EVENT_KEY, among=F.col("anio").isin(years)),
-        )
-        refresh_gold(lake, years)
-        lake.manifest.append(manifest)
+        fresh = _land_new(lake, source, settings, run_time)
+        files = not_loaded(lake, union_all([lake.manifest.read_so_far(), fresh]))
+        years = []
+        if not (files.isEmpty() and lake.loaded.is_complete()):
+            scanned = exports.scan(lake.spark.read, lake.landing, settings).where(_may_be_among(files))
+            years = load_exports(lake, exports.Exports.index(scanned, settings, files), files, states, run_time)
+        lake.manifest.append(fresh)
     return years
 
 
-def _land_new(lake: Lake, source: str, settings: Settings, run_time: str) -> DataFrame:
+def not_loaded(lake: Lake, files: DataFrame) -> DataFrame:
+    """A staged table of those files that the lake has yet to load."""
+    return stage(files.join(lake.loaded.read_so_far(), "id_archivo", "left_anti"))
+
+
+def extend_bronze(lake: Lake, rows: DataFrame, set_aside: DataFrame, files: DataFrame) -> None:
+    """Add the Bronze rows of some files, and list those set aside, unless an earlier attempt did."""
+    together(
+        lake.spark,
+        lambda: lake.bronze.append_missing(rows, EXPORT_ORDER, among=_may_be_among(files)),
+        lambda: lake.set_aside.append_missing(set_aside, ["id_archivo"]),
+    )
+
+
+def load_exports(lake: Lake, landed: exports.Exports, files: DataFrame, states: DataFrame, run_time: str) -> list[int]:
+    """Take the lines of some landed files through every layer to the reports. Returns the years touched."""
+    if lake.loaded.is_complete():
+        recover_silver(lake)
+    settings, bronze = landed.settings, stage(landed.records(run_time))
+    records = silver.typed(silver.bronze_records(bronze), settings)
+    rejected = silver.rejected(records, EXPORT_ORDER)
+    events, *_ = together(
+        lake.spark,
+        lambda: stage(silver.clean(records, states, EXPORT_ORDER)),
+        lambda: extend_bronze(lake, bronze, landed.set_aside(files), files),
+        lambda: lake.quarantine().append_missing(rejected, EXPORT_ORDER, among=_may_be_among(files)),
+    )
+    years = years_of(events)
+    if _come_last(lake, files, years):
+        mark_stale(lake, years)
+        lake.silver.append_missing(events, EVENT_KEY, among=is_one_of("anio", years))
+        refresh_names(lake, lake.silver)
+    else:
+        _rebuild_years(lake, years, states, settings)
+    refresh_outputs(lake, settings)
+    lake.loaded.append(files)
+    return years
+
+
+def _may_be_among(files: DataFrame) -> Column:
+    """A condition that spares reading other files: the numbers of these or, if they are very many, their range."""
+    first, last, count = files.agg(F.min("id_archivo"), F.max("id_archivo"), F.count("*")).first()
+    if count > _MOST_NAMED_FILES:
+        return F.col("id_archivo").between(first, last)
+    return is_one_of("id_archivo", [number for (number,) in files.select("id_archivo").collect()])
+
+
+def _come_last(lake: Lake, files: DataFrame, years: list[int]) -> bool:
+    """Whether no other file with records of these years has a higher number than one of these files."""
+    first_id = files.agg(F.min("id_archivo")).first()[0]
+    later = lake.bronze.read_partitions(partitions(years)).where(F.col("id_archivo") > first_id)
+    return later.join(files, "id_archivo", "left_anti").isEmpty()
+
+
+def _rebuild_years(lake: Lake, years: list[int], states: DataFrame, settings: Settings) -> None:
+    """Rebuild some years of Silver from Bronze, and keep what merged notices did to them."""
+    raw = silver.bronze_records(lake.bronze.read_partitions(partitions(years)))
+    events = silver.clean(silver.typed(raw, settings), states, EXPORT_ORDER)
+    noticed = lake.revised_silver.read_partitions(partitions(years)).where(F.col("id_aviso").isNotNull())
+    rewrite_years(lake, events if noticed.isEmpty() else revisions.latest_per_event(events, noticed), years)
+
+
+def _land_new(lake: Lake, source: str | DataFrame, settings: Settings, run_time: str) -> DataFrame:
     """Land the exports whose numbers the manifest lacks, and return their manifest rows as one staged table."""
     known = lake.manifest.read_so_far()
-    last_id = known.agg(F.max("id_archivo")).first()[0] or 0
-    delivered = landing.deliveries(lake.spark, source, first_id=last_id + 1)
-    if landing.is_table(source):
-        delivered = delivered.join(known, "id_archivo", "left_anti")
-    return stage(landing.land(delivered, lake.landing, run_time, settings).hint("rebalance"))
+    if isinstance(source, str):
+        source = landing.deliveries(lake.spark, source, first_id=(known.agg(F.max("id_archivo")).first()[0] or 0) + 1)
+    if "contenido" in source.columns:
+        source = source.join(known, "id_archivo", "left_anti")
+    return stage(landing.land(source, lake.landing, run_time, settings).hint("rebalance"))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, Settings
 from quakehouse.operators import gold, silver
-from quakehouse.schemas import CATALOG_ORDER
+from quakehouse.plans.publishing import refresh_names
+from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, PLACE
 from quakehouse.session import together
 from quakehouse.sources import exports, landing
 from quakehouse.sources.lake import Lake
-from quakehouse.sources.scratch import scratch_scope
+from quakehouse.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +43,11 @@ def build_bronze(lake: Lake, settings: Settings = DEFAULTS, run_time: str | None
     """Load the landed exports as text, and list those set aside. Returns the number of rows loaded."""
     with scratch_scope(lake.spark):
         landed = landed_exports(lake, settings)
-        loaded, set_aside = together(
+        loaded, set_aside, _ = together(
             lake.spark,
             lambda: lake.bronze.replace(landed.records(run_time or now())),
             lambda: lake.set_aside.replace(landed.set_aside(lake.manifest.read())),
+            lambda: lake.loaded.replace(lake.manifest.read()),
         )
     if set_aside:
         log.warning("%d files lack the catalogue header and were set aside; see %s", set_aside, lake.set_aside.path)
@@ -54,7 +56,10 @@ def build_bronze(lake: Lake, settings: Settings = DEFAULTS, run_time: str | None
 
 @dataclass(frozen=True)
 class SilverReport:
-    """What became of the records read: each is in exactly one of the other four counts."""
+    """What became of the records read: each is in exactly one of the other four counts.
+
+    Duplicates are taken out before undated records are, so the repeat of an undated record counts as a duplicate.
+    """
 
     read: int
     rejected: int
@@ -71,16 +76,21 @@ def build_quarantine(lake: Lake, records: DataFrame, order: Sequence[str] = CATA
 def build_silver(
     lake: Lake, raw: DataFrame, states: DataFrame, order: Sequence[str] = CATALOG_ORDER, settings: Settings = DEFAULTS
 ) -> SilverReport:
-    """Store the clean events and the quarantine. The counts are gathered during the two writes."""
-    records = silver.typed(raw, settings)
-    seen = Observation()
-    counted = records.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(silver.is_undated()).alias("undated"))
-    kept, rejected = together(
-        lake.spark,
-        lambda: lake.silver.replace(silver.clean(records, states, order)),
-        lambda: build_quarantine(lake, counted, order),
-    )
-    read, undated = seen.get["read"], seen.get["undated"]
+    """Store the clean events and the quarantine. The counts take no further pass over the records."""
+    records, seen = silver.typed(raw, settings), Observation()
+
+    def account_for_invalid() -> list[int]:
+        counted = records.observe(seen, F.count(F.lit(1)).alias("read"))
+        invalid = stage(counted.where(~silver.is_valid()).drop("fecha_utc", "hora_utc", "t", "magnitud", "code_key"))
+        undated = invalid.where(silver.is_undated()).select(*EVENT_KEY).distinct()
+        return together(lake.spark, lambda: build_quarantine(lake, invalid, order), undated.count)
+
+    with scratch_scope(lake.spark):
+        kept, (rejected, undated) = together(
+            lake.spark, lambda: lake.silver.replace(silver.clean(records, states, order)), account_for_invalid
+        )
+    refresh_names(lake, lake.silver)
+    read = seen.get["read"]
     report = SilverReport(read, rejected, undated, read - rejected - undated - kept, kept)
     log.info("Of %d records, %d were rejected, %d undated, %d duplicates and %d kept", *astuple(report))
     return report
@@ -92,28 +102,44 @@ def stored_events(lake: Lake) -> DataFrame:
 
 
 class GoldRecipe(NamedTuple):
-    """How a Gold table is computed from Silver, and the order in which its rows are stored."""
+    """How a Gold table is computed from Silver, the columns that identify a row, and the order of the stored rows."""
 
     compute: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
     order: Callable[[], Sequence[str | Column]]
 
 
-def _significant_for_sorting(events: DataFrame) -> DataFrame:
+def _significant_for_sorting(settings: Settings, events: DataFrame) -> DataFrame:
     """A sort first samples its input. Shuffling the few significant events spares it a second scan of Silver."""
-    return gold.significant(events).hint("rebalance")
+    return gold.significant(events, settings).hint("rebalance")
+
+
+def gold_recipes(settings: Settings) -> dict[str, GoldRecipe]:
+    slot = ("hora_del_dia", "dia_semana", "mes")
+    return {
+        "regional": GoldRecipe(gold.regional, (*PLACE, "anio"), lambda: [F.desc("total_sismos"), "estado", "anio"]),
+        "temporal": GoldRecipe(gold.temporal, slot, lambda: slot),
+        "significant": GoldRecipe(partial(_significant_for_sorting, settings), EVENT_KEY, gold.strongest_first),
+        "annual": GoldRecipe(gold.annual, ("anio",), lambda: ["anio"]),
+        "monthly": GoldRecipe(gold.monthly, ("anio", "mes"), lambda: ["anio", "mes"]),
+    }
+
+
+GOLD_RECIPES = gold_recipes(DEFAULTS)
 
 
-GOLD_RECIPES = {
-    "regional": GoldRecipe(gold.regional, lambda: [F.desc("total_sismos"), "estado", "anio"]),
-    "temporal": GoldRecipe(gold.temporal, lambda: ["hora_del_dia", "dia_semana", "mes"]),
-    "significant": GoldRecipe(_significant_for_sorting, gold.strongest_first),
-    "annual": GoldRecipe(gold.annual, lambda: ["anio"]),
-    "monthly": GoldRecipe(gold.monthly, lambda: ["anio", "mes"]),
-}
+def store_gold(lake: Lake, name: str, rows: DataFrame) -> int:
+    """Replace a Gold table, and let its SQL names see the new files. Returns the number of rows."""
+    count = lake.gold[name].replace(rows.orderBy(*GOLD_RECIPES[name].order()))
+    refresh_names(lake, lake.gold[name])
+    return count
 
 
 def build_gold(
-    lake: Lake, names: Sequence[str] = tuple(GOLD_RECIPES), events: DataFrame | None = None
+    lake: Lake,
+    names: Sequence[str] = tuple(GOLD_RECIPES),
+    events: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> dict[str, int]:
     """Build Gold tables from the stored Silver layer, and return the rows written to each.
 
@@ -122,8 +148,10 @@ def build_gold(
     events = lake.silver.read() if events is None else events
 
     def build(name: str) -> int:
-        recipe = GOLD_RECIPES[name]
-        return lake.gold[name].replace(recipe.compute(events).orderBy(*recipe.order()))
+        if name != "temporal":
+            return store_gold(lake, name, gold_recipes(settings)[name].compute(events))
+        lake.temporal_by_year.replace(gold.temporal_by_year(events))
+        return store_gold(lake, name, gold.temporal_from_years(lake.temporal_by_year.read()))
 
     return dict(zip(names, together(lake.spark, *(partial(build, name) for name in names))))
 

@@ -1,26 +1,31 @@
 """Jobs that bring stored layers up to date by rewriting only the years concerned.
 
 All records of an event share its date, so a year of Silver can be rebuilt without looking at any other.
+
+Any of these jobs is finished after a crash by running it again. Readers refuse Silver while years are being swapped,
+and the lake notes which years changed before they do, so that Gold and the reports cannot be left behind unnoticed.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.config import DEFAULTS, Settings
-from quakehouse.operators import revisions, silver
+from quakehouse.operators import changes, gold, revisions, silver
 from quakehouse.operators.relational import union_all
-from quakehouse.plans.layers import GOLD_RECIPES, build_gold
+from quakehouse.plans import publishing
+from quakehouse.plans.layers import GOLD_RECIPES, build_gold, build_quarantine, gold_recipes, store_gold
 from quakehouse.schemas import CATALOG_ORDER, EXPORT_ORDER, ISSUE_ORDER
 from quakehouse.session import together
+from quakehouse.sources import files
 from quakehouse.sources.lake import Lake
-from quakehouse.sources.scratch import scratch_scope, stage
-from quakehouse.sources.table import Partition
+from quakehouse.sources.scratch import scratch_scope, stage, stage_result
+from quakehouse.sources.table import Partition, Table
 
 
-def _partitions(years: Collection[int]) -> list[Partition]:
+def partitions(years: Collection[int]) -> list[Partition]:
     return [(year,) for year in years]
 
 
@@ -34,6 +39,27 @@ def with_late_records(catalog: DataFrame, notices: DataFrame) -> tuple[DataFrame
     return union_all([catalog, notices]), [F.asc_nulls_last(name) for name in (*CATALOG_ORDER, *ISSUE_ORDER)]
 
 
+def recover_silver(lake: Lake) -> None:
+    """Finish a swap of years that a crash interrupted. Raises ``MissingTable`` if Silver was never built."""
+    lake.revised_silver.finish_update()
+    lake.silver.require()
+
+
+def mark_stale(lake: Lake, years: Collection[int]) -> None:
+    """Note that these years of Silver are about to change. A note that a crash has spoilt stands for all years."""
+    if (stale := files.read_note(lake.spark, lake.stale_years, [])) is not None:
+        files.write_note(lake.spark, lake.stale_years, sorted({*stale, *years}))
+
+
+def rewrite_years(lake: Lake, events: DataFrame, years: Collection[int]) -> None:
+    """Make these the only events of some years of Silver. They may be computed from the stored ones."""
+    if years:
+        mark_stale(lake, years)
+        no_revisions = lake.revised_silver.read_partitions([])
+        lake.revised_silver.update_partitions(union_all([events, no_revisions]), partitions(years))
+        publishing.refresh_names(lake, lake.silver)
+
+
 def reprocess_years(
     lake: Lake,
     raw: DataFrame,
@@ -46,16 +72,16 @@ def reprocess_years(
 
     Notices merged into those years earlier are not part of the raw records; merge them again afterwards.
     """
-    lake.silver.require()
+    recover_silver(lake)
     raw = silver.skip_other_years(raw, zip(years, years), settings)
     records = silver.typed(raw, settings).where(F.year("fecha_local").isin(*years))
-    lake.silver.replace_partitions(silver.clean(records, states, order), covering=_partitions(years))
+    rewrite_years(lake, silver.clean(records, states, order), years)
 
 
 def reprocess_from_bronze(lake: Lake, states: DataFrame, years: Collection[int], settings: Settings = DEFAULTS) -> None:
     """Rebuild some years of Silver from the same years of the stored Bronze layer."""
     lake.bronze.require()
-    raw = silver.bronze_records(lake.bronze.read_partitions(_partitions(years)))
+    raw = silver.bronze_records(lake.bronze.read_partitions(partitions(years)))
     reprocess_years(lake, raw, states, years, EXPORT_ORDER, settings)
 
 
@@ -64,14 +90,14 @@ def merge_notices(lake: Lake, notices: DataFrame, states: DataFrame, settings: S
 
     Returns the years touched.
     """
-    lake.silver.require()
+    recover_silver(lake)
     records = silver.typed(notices, settings)
 
     def upsert() -> list[int]:
         latest = stage(silver.clean(records, states, revisions.latest_first()))
         years = years_of(latest)
-        stored = lake.revised_silver.read_partitions(_partitions(years))
-        lake.revised_silver.replace_partitions(revisions.merged(stored, latest))
+        stored = lake.revised_silver.read_partitions(partitions(years))
+        rewrite_years(lake, revisions.merged(stored, latest), years)
         return years
 
     def quarantine() -> None:
@@ -82,23 +108,63 @@ def merge_notices(lake: Lake, notices: DataFrame, states: DataFrame, settings: S
     return years
 
 
-def refresh_gold(lake: Lake, years: Collection[int], names: Sequence[str] = tuple(GOLD_RECIPES)) -> None:
+def sync_export(lake: Lake, export: DataFrame, states: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring Silver, the quarantine, Gold and the reports in line with a full export, given as raw records.
+
+    Events that the export lacks are deleted, also if a notice brought them. Returns the changes found in each year.
+    """
+    recover_silver(lake)
+    records = silver.typed(export, settings)
+
+    def apply_changes() -> DataFrame:
+        found = stage(changes.compare(lake.silver.read().withColumn("fila", F.lit(0)), silver.valid(records)))
+        years = years_of(changes.by_year(found))
+        rewrite_years(lake, changes.applied(lake.silver.read_partitions(partitions(years)), found, states), years)
+        return changes.by_year(found)
+
+    counts, _ = together(
+        lake.spark, lambda: stage_result(lake.spark, apply_changes), lambda: build_quarantine(lake, records)
+    )
+    refresh_outputs(lake, settings)
+    return counts
+
+
+def refresh_gold(
+    lake: Lake, years: Collection[int], names: Sequence[str] = tuple(GOLD_RECIPES), settings: Settings = DEFAULTS
+) -> None:
     """Recompute some years of Gold tables from Silver and keep their other rows.
 
     A maximum cannot be taken back, so touched years are recomputed rather than adjusted. The temporal table has no
-    year and is rebuilt whole, as is any table that an earlier attempt left half written.
+    year, and is summed again from its yearly parts. A table that is missing or half written is built whole.
     """
     lake.silver.require()
-    touched = lake.silver.read_partitions(_partitions(years))
+    touched = lake.silver.read_partitions(partitions(years))
+
+    def updated(table: Table, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return stage(table.read().where(~F.col("anio").isin(*years)).unionByName(compute(touched)))
 
     def refresh(name: str) -> None:
-        table, recipe = lake.gold[name], GOLD_RECIPES[name]
-        if "anio" in table.schema and table.is_complete():
-            kept = table.read().where(~F.col("anio").isin(*years))
-            table.replace(stage(kept.unionByName(recipe.compute(touched))).orderBy(*recipe.order()))
-        else:
-            build_gold(lake, [name])
+        by_year = lake.temporal_by_year if name == "temporal" else lake.gold[name]
+        if not (by_year.is_complete() and lake.gold[name].is_complete()):
+            build_gold(lake, [name], settings=settings)
+        elif years and name == "temporal":
+            by_year.replace(updated(by_year, gold.temporal_by_year))
+            store_gold(lake, name, gold.temporal_from_years(by_year.read()))
+        elif years:
+            store_gold(lake, name, updated(by_year, gold_recipes(settings)[name].compute))
 
-    if years:
-        with scratch_scope(lake.spark):
-            together(lake.spark, *(partial(refresh, name) for name in names))
+    with scratch_scope(lake.spark):
+        together(lake.spark, *(partial(refresh, name) for name in names))
+
+
+def refresh_outputs(lake: Lake, settings: Settings = DEFAULTS) -> None:
+    """Bring Gold and the stored reports up to date with every year of Silver that changed since they last were."""
+    years = files.read_note(lake.spark, lake.stale_years, [])
+    if years is None:
+        build_gold(lake, settings=settings)
+    else:
+        refresh_gold(lake, years, settings=settings)
+    reports = [publishing.report_table(lake, name) for name in publishing.STANDARD_REPORTS]
+    if years != [] or not all(report.is_complete() for report in reports):
+        publishing.store_reports(lake)
+        files.write_note(lake.spark, lake.stale_years, [])

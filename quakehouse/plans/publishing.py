@@ -1,11 +1,11 @@
 """Serving the stored layers: SQL views, lasting tables, the standard reports and the dashboard's panels."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.operators import dashboard, maps, quality, reports
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 SILVER_VIEW = "fact_sismos"
 
+# The session setting that tells which lake its views show.
+_VIEWED_LAKE = "quakehouse.viewed.lake"
 _PUBLISHED = {"tabla": "string", "publicada": "boolean", "filas": "bigint"}
 
 
@@ -70,6 +72,17 @@ def register_views(lake: Lake, events: DataFrame | None = None) -> None:
     for name, table in lake.gold.items():
         if name in REPORTED_GOLD or table.is_complete():
             table.read().createOrReplaceTempView(table.name)
+    lake.spark.conf.set(_VIEWED_LAKE, lake.root)
+
+
+def refresh_names(lake: Lake, table: Table) -> None:
+    """Let this session's view and published names of a table see its current files. Spark remembers the old ones."""
+    spark = lake.spark
+    if spark.conf.get(_VIEWED_LAKE, None) == lake.root:
+        table.read().createOrReplaceTempView(SILVER_VIEW if table is lake.silver else table.name)
+    for database, published in _published(lake):
+        if published is table and spark.catalog.tableExists(name := sql_name(database, table)):
+            spark.catalog.refreshTable(name)
 
 
 def report_table(lake: Lake, name: str) -> Table:
@@ -84,8 +97,13 @@ def _numbered(report: DataFrame) -> DataFrame:
 
 
 def deliver_reports(lake: Lake, events: DataFrame | None = None) -> dict[str, int]:
-    """Open the layers to SQL, and store each standard report as one file. Returns their row counts."""
+    """Open the layers to SQL, and store the standard reports. Returns their row counts."""
     register_views(lake, events)
+    return store_reports(lake)
+
+
+def store_reports(lake: Lake) -> dict[str, int]:
+    """Store each standard report as one file. Returns their row counts."""
 
     def deliver(name: str) -> int:
         return report_table(lake, name).replace(_numbered(answer_report(lake, name)))
@@ -103,32 +121,68 @@ def report_digest(lake: Lake) -> DataFrame:
     return union_all(parts).orderBy("informe", "posicion")
 
 
-def _publish(table: Table, name: str) -> None:
-    """Point a catalog name at the table's folder. Dropping an external table forgets its name and keeps its files."""
-    spark = table.spark
+def _forget(spark: SparkSession, name: str) -> None:
+    """Dropping an external table forgets its name and keeps its files, so no other kind is ever dropped."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is not replaced")
+            raise ValueError(f"{name} exists and is not an external table, so it is left as it is")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+
+def _publish(table: Table, name: str) -> None:
+    """Point a catalog name at the table's folder."""
+    spark = table.spark
+    _forget(spark, name)
     spark.catalog.createTable(name, files.qualified(spark, table.path), table.file_format, table.read().schema)
 
 
-def publish_gold(lake: Lake, database: str | None = None) -> DataFrame:
-    """Register the Gold folders as external tables in the session's catalog, and count the rows behind each name.
+def sql_name(database: str, table: Table) -> str:
+    """The full name under which a table is published."""
+    return f"`{database}`.{table.name}"
 
-    A table that is not stored is skipped and reported with ``publicada`` false.
-    """
+
+def _published(lake: Lake) -> list[tuple[str, Table]]:
+    """The database and the Gold table of each name that the lake has noted."""
+    by_name = {table.name: table for table in lake.gold.values()}
+    return [(database, by_name[name]) for database, name in files.read_note(lake.spark, lake.published_names) or []]
+
+
+def _attach(lake: Lake, names: Sequence[tuple[str, Table]]) -> DataFrame:
     spark = lake.spark
 
-    def outcome(table: Table) -> DataFrame:
+    def outcome(database: str, table: Table) -> DataFrame:
         if not table.is_complete():
             log.warning("%s is not published: nothing is stored at %s", table.name, table.path)
             return literal_table(spark, [(table.name, False, None)], _PUBLISHED)
-        name = f"`{database or spark.catalog.currentDatabase()}`.{table.name}"
-        _publish(table, name)
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": f"`{database}`"})
+        _publish(table, name := sql_name(database, table))
         return spark.table(name).select(F.lit(table.name), F.lit(True), F.count("*")).toDF(*_PUBLISHED)
 
-    return union_all([outcome(table) for table in lake.gold.values()])
+    return union_all([literal_table(spark, [], _PUBLISHED), *(outcome(*name) for name in names)])
+
+
+def publish_gold(lake: Lake, database: str | None = None) -> DataFrame:
+    """Register the Gold folders as external tables in the session's catalog, and count the rows behind each name.
+
+    A table that is not stored is skipped and reported with ``publicada`` false. The lake notes the names, so that
+    ``restore_published`` can bring them back where the catalog ends with the session.
+    """
+    names = [(database or lake.spark.catalog.currentDatabase(), table) for table in lake.gold.values()]
+    noted = {(place, table.name) for place, table in (*_published(lake), *names)}
+    outcome = _attach(lake, names)
+    files.write_note(lake.spark, lake.published_names, sorted(noted))
+    return outcome
+
+
+def restore_published(lake: Lake) -> DataFrame:
+    """Register again every name that the lake was published under, and report on each as ``publish_gold`` does."""
+    return _attach(lake, _published(lake))
+
+
+def detach_published(lake: Lake) -> None:
+    """Make the catalog forget the lake's names. The files stay, and so does the lake's note of the names."""
+    for database, table in _published(lake):
+        _forget(lake.spark, sql_name(database, table))
 
 
 def headline(lake: Lake, filters: dashboard.Filters = dashboard.DEFAULT_FILTERS) -> DataFrame:

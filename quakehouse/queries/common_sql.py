@@ -95,21 +95,44 @@ def _records(source: str, position: str) -> str:
     LEFT JOIN (FROM estados WHERE regexp_full_match(codigo, '[A-ZÑ]{{2,4}}')) s ON s.codigo = r.sufijo"""
 
 
-def _layers(source: str, position: str) -> str:
+def gold_sql(events: str, prefix: str = "") -> str:
+    """The five Gold tables of some events, each under its short name after the prefix."""
     return f"""
-records AS MATERIALIZED ({_records(source, position)}),
-silver AS (FROM records WHERE is_valid QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {position}) = 1),
-regional AS (SELECT {REGIONAL_COLUMNS} FROM silver GROUP BY ALL),
-temporal AS (SELECT hora_del_dia, dia_semana, mes, estacion, {ACTIVITY} FROM silver GROUP BY ALL),
-annual AS (SELECT anio, decada, {ACTIVITY}, {STRONG_COUNTS} FROM silver GROUP BY ALL),
-monthly AS (SELECT anio, mes, {ACTIVITY} FROM silver GROUP BY ALL),
-significant AS (
+{prefix}regional AS (SELECT {REGIONAL_COLUMNS} FROM {events} GROUP BY ALL),
+{prefix}temporal AS (SELECT hora_del_dia, dia_semana, mes, estacion, {ACTIVITY} FROM {events} GROUP BY ALL),
+{prefix}annual AS (SELECT anio, decada, {ACTIVITY}, {STRONG_COUNTS} FROM {events} GROUP BY ALL),
+{prefix}monthly AS (SELECT anio, mes, {ACTIVITY} FROM {events} GROUP BY ALL),
+{prefix}significant AS (
     SELECT fecha_local, hora_local, magnitud, clasificacion_magnitud, latitud, longitud, profundidad_km,
         estado, region_sismica, zona_geografica, distancia_cdmx_km, tsunami_probable, estatus, anio
-    FROM silver WHERE magnitud >= 5
+    FROM {events} WHERE magnitud >= 5
 )"""
 
 
+def gold_totals_sql(prefix: str = "") -> str:
+    """The control totals of the tables of ``gold_sql``."""
+    totals = """count(*) AS filas, coalesce(sum(total_sismos), 0)::BIGINT AS eventos,
+    sum(magnitud_maxima) AS suma_magnitud"""
+    return f"""SELECT 'gold_sismicidad_regional' AS tabla, {totals} FROM {prefix}regional
+UNION ALL SELECT 'gold_patrones_temporales', {totals} FROM {prefix}temporal
+UNION ALL SELECT 'gold_sismos_significativos', count(*), count(*), sum(magnitud) FROM {prefix}significant
+UNION ALL SELECT 'gold_evolucion_historica_anual', {totals} FROM {prefix}annual
+UNION ALL SELECT 'gold_evolucion_historica_mensual', {totals} FROM {prefix}monthly"""
+
+
+def _layers(source: str, position: str) -> str:
+    return f"""
+records AS MATERIALIZED ({_records(source, position)}),
+silver AS (FROM records WHERE is_valid QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {position}) = 1),
+{gold_sql("silver")}"""
+
+
+def events_sql(table: str) -> str:
+    """The events of a table of raw records."""
+    return f"""FROM ({_records(table, "fila")})
+    WHERE is_valid QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fila) = 1"""
+
+
 CATALOG = _layers("sismos_raw", "fila")
 
 NOTICES = f"""

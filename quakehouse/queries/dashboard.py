@@ -12,6 +12,7 @@ from quakehouse.queries.common import (
     regional,
     significant,
     significant_events,
+    summary_only,
 )
 from quakehouse.queries.common_sql import CATALOG, FILTERED, STRONGEST_FIRST
 from quakehouse.sources.inputs import Inputs
@@ -29,6 +30,7 @@ def region_options(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_OPTIONS_SQL = f"WITH {CATALOG} SELECT DISTINCT region_sismica FROM significant ORDER BY 1"
 
 
+@summary_only
 def headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default years and the five headline figures, read from the stored layers."""
     lake = lake_with_silver(spark, data_dir)

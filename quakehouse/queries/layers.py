@@ -4,15 +4,21 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakehouse.plans import layers, publishing
+from quakehouse.plans import audits, layers, publishing
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
-from quakehouse.queries.common import lake_with_landed_files, lake_with_silver, typed_catalog
-from quakehouse.queries.common_sql import CATALOG, EXPORTED_CATALOG, SILVER_COLUMNS, STRONGEST_FIRST
+from quakehouse.queries.common import (
+    lake_with_landed_files,
+    lake_with_silver,
+    lasting_lake,
+    summary_only,
+    typed_catalog,
+)
+from quakehouse.queries.common_sql import CATALOG, EXPORTED_CATALOG, SILVER_COLUMNS, STRONGEST_FIRST, gold_totals_sql
 from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY
 from quakehouse.sources.inputs import Inputs
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.lookups import literal_table
-from quakehouse.sources.scratch import lasting_folder
+from quakehouse.sources.scratch import scratch_scope
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +67,15 @@ SELECT fila, fecha_texto AS Fecha, hora_local AS Hora, latitud, longitud, profun
 FROM records WHERE NOT inside"""
 
 
+def _build_gold_only(lake: Lake, data_dir: str, names: tuple[str, ...]) -> None:
+    """Build Gold tables from a Silver layer that is stored for just that long."""
+    with scratch_scope(lake.spark):
+        layers.build_gold(lake, names, lake_with_silver(lake.spark, data_dir).silver.read())
+
+
 def _stored_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake = lake_with_silver(spark, data_dir)
-    layers.build_gold(lake, [name])
+    lake = Lake.temporary(spark)
+    _build_gold_only(lake, data_dir, (name,))
     return layers.read_gold_in_order(lake, name)
 
 
@@ -107,6 +119,7 @@ def gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_MONTHLY_SQL = f"WITH {CATALOG} SELECT * FROM monthly ORDER BY anio, mes"
 
 
+@summary_only
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and Gold, and return the rows read, dropped for each reason and written, as the jobs report them."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
@@ -115,11 +128,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, counts.items(), {"stage": "string", "rows": "bigint"})
 
 
-LAYER_COUNTS_SQL = f"""WITH {CATALOG}
+LAYER_COUNTS_SQL = f"""WITH {CATALOG},
+keys AS (SELECT fecha_local, hora_local, latitud, longitud, count(*) AS copies FROM records WHERE inside GROUP BY ALL)
 SELECT 'read' AS stage, count(*) AS "rows" FROM records
 UNION ALL SELECT 'rejected', count(*) FROM records WHERE NOT inside
-UNION ALL SELECT 'undated', count(*) FROM records WHERE inside AND NOT is_valid
-UNION ALL SELECT 'duplicates', count(*) FROM records WHERE is_valid AND fila NOT IN (SELECT fila FROM silver)
+UNION ALL SELECT 'undated', count(*) FROM keys WHERE fecha_local IS NULL
+UNION ALL SELECT 'duplicates', coalesce(sum(copies - 1), 0)::BIGINT FROM keys
 UNION ALL SELECT 'kept', count(*) FROM silver
 UNION ALL SELECT 'gold_sismicidad_regional', count(*) FROM regional
 UNION ALL SELECT 'gold_patrones_temporales', count(*) FROM temporal
@@ -128,6 +142,7 @@ UNION ALL SELECT 'gold_evolucion_historica_anual', count(*) FROM annual
 UNION ALL SELECT 'gold_evolucion_historica_mensual', count(*) FROM monthly"""
 
 
+@summary_only
 def catalog_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the CSV exports to the reports, and return the control totals of what was stored."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
@@ -135,24 +150,28 @@ def catalog_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(lake)
 
 
-_SUMMARY_TOTALS = "count(*), coalesce(sum(total_sismos), 0)::BIGINT, sum(magnitud_maxima)"
 CATALOG_FULL_RUN_SQL = f"""WITH {EXPORTED_CATALOG}
 SELECT 'manifest' AS tabla, count(*) AS filas, count(*) AS eventos, NULL::DOUBLE AS suma_magnitud FROM texts
 UNION ALL SELECT 'bronze', count(*), count(*), NULL FROM records
 UNION ALL SELECT 'sismos_rechazados', count(*), count(*), NULL FROM records WHERE NOT inside
 UNION ALL SELECT 'sismos_clean', count(*), count(*), sum(magnitud) FROM silver
-UNION ALL SELECT 'gold_sismicidad_regional', {_SUMMARY_TOTALS} FROM regional
-UNION ALL SELECT 'gold_patrones_temporales', {_SUMMARY_TOTALS} FROM temporal
-UNION ALL SELECT 'gold_sismos_significativos', count(*), count(*), sum(magnitud) FROM significant
-UNION ALL SELECT 'gold_evolucion_historica_anual', {_SUMMARY_TOTALS} FROM annual
-UNION ALL SELECT 'gold_evolucion_historica_mensual', {_SUMMARY_TOTALS} FROM monthly"""
-
-
-def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five Gold tables where they outlast the session, publish them by name and count their rows."""
-    lasting = Lake(spark, lasting_folder(spark, "gold"))
-    layers.build_gold(lasting, events=lake_with_silver(spark, data_dir).silver.read())
-    return publishing.publish_gold(lasting)
+UNION ALL {gold_totals_sql()}"""
+
+
+@summary_only
+def column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports, and describe every column of Bronze, Silver and Gold: type, meaning, unit and nulls."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    CatalogRun(lake, inputs.path("archivos"), inputs.states()).run()
+    return audits.build_dictionary(lake)
+
+
+@summary_only
+def publish_gold(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the five Gold tables at a lasting location, publish them by name and count their rows."""
+    lake = lasting_lake(spark, data_dir, "gold", location)
+    _build_gold_only(lake, data_dir, tuple(lake.gold))
+    return publishing.publish_gold(lake)
 
 
 PUBLISH_GOLD_SQL = f"""WITH {CATALOG}

@@ -5,7 +5,7 @@ event wins" needs that position. So files are scanned as text, in splits, which
 tasks. Each split's lines are counted, and a running total of those counts turns positions into line numbers.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -48,39 +48,51 @@ def _is_header(line: Column) -> Column:
     return line.contains(EXPORT_FIELDS[0]) & (names == F.lit(list(EXPORT_FIELDS)))
 
 
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The rows as planned now. A scan planned anew could cut other splits once the cluster has changed size."""
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
+
+
 @dataclass(frozen=True)
 class Exports:
-    """Scanned lines, and for each split of a file with the right header the offset of its line numbers."""
+    """Scanned lines, and for each split its size, the offset of its line numbers and whether its file is accepted."""
 
     lines: DataFrame
-    accepted_splits: DataFrame
+    splits: DataFrame
     settings: Settings
 
     @classmethod
     def index(cls, scanned: DataFrame, settings: Settings = DEFAULTS, manifest: DataFrame | None = None) -> "Exports":
-        """Number the scanned lines and check the headers. Given a manifest, files that it does not list are ignored.
+        """Count the scanned lines and check the headers. Given a manifest, files that it does not list are ignored.
 
-        The lines are staged, since a second scan could cut other splits once the cluster has changed size.
+        Only the counts are staged. The lines are read again, in the same splits, when they are parsed.
         """
-        line = F.col("texto")
-        kinds = {"is_header": _is_header(line), "is_blank": line.rlike(r"^[ \t]*\z")}
-        lines = stage(scanned.withColumns({"position": F.monotonically_increasing_id(), **kinds}))
-        splits = lines.groupBy(*_SPLIT).agg(
+        lines = _with_fixed_splits(scanned.withColumn("position", F.monotonically_increasing_id()))
+        counted = lines.groupBy(*_SPLIT).agg(
             F.count("*").alias("lines"),
             F.max("position").alias("last_position"),
-            F.collect_list(F.when(F.col("is_header"), F.col("position"))).alias("header_positions"),
+            F.collect_list(F.when(_is_header(F.col("texto")), F.col("position"))).alias("header_positions"),
         )
         file = Window.partitionBy("id_archivo")
-        last_line = F.sum("lines").over(file.orderBy("split_start"))
+        offset = F.sum("lines").over(file.orderBy("split_start")) - F.col("last_position")
         holds_header = F.array_contains("header_positions", settings.header_line - F.col("offset"))
-        accepted = (
-            splits.withColumn("offset", last_line - F.col("last_position"))
-            .withColumn("accepted", F.max(holds_header).over(file))
-            .where("accepted")
-        )
-        if manifest is not None:
-            accepted = accepted.join(manifest, "id_archivo", "left_semi")
-        return cls(lines, stage(accepted.select(*_SPLIT, "offset")), settings)
+        splits = counted.withColumn("offset", offset).withColumn("accepted", F.max(holds_header).over(file))
+        indexed = cls(lines, splits.select(*_SPLIT, "lines", "offset", "accepted"), settings)
+        return replace(indexed, splits=stage(indexed.splits)) if manifest is None else indexed.only(manifest)
+
+    def only(self, files: DataFrame) -> "Exports":
+        """The exports whose ``id_archivo`` a table has."""
+        return replace(self, splits=stage(self.splits.join(files, "id_archivo", "left_semi")))
+
+    @property
+    def accepted_splits(self) -> DataFrame:
+        """The splits of the files that have the right header."""
+        return self.splits.where("accepted").select(*_SPLIT, "offset")
+
+    def line_counts(self) -> DataFrame:
+        """The ``id_archivo`` and ``total_lineas_archivo`` of each file that has a line."""
+        return self.splits.groupBy("id_archivo").agg(F.sum("lines").alias("total_lineas_archivo"))
 
     def body(self) -> DataFrame:
         """Every line after an accepted header, with its ``fields`` and their number, which is 0 for a blank line."""
@@ -89,7 +101,7 @@ class Exports:
             self.lines.join(broadcast_if_small(self.accepted_splits), _SPLIT)
             .withColumn("linea", F.col("position") + F.col("offset"))
             .where(F.col("linea") > self.settings.header_line)
-            .select(*EXPORT_ORDER, line, "is_blank", _fields(line).alias("fields"))
+            .select(*EXPORT_ORDER, line, line.rlike(r"^[ \t]*\z").alias("is_blank"), _fields(line).alias("fields"))
             .withColumn("field_count", F.when(F.col("is_blank"), 0).otherwise(F.size("fields")))
         )
 

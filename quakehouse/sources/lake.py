@@ -19,10 +19,14 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.landing = f"{self.root}/raw"
+        # Notes: the years of Silver that Gold has yet to catch up with, and the names that Gold is published under.
+        self.stale_years = f"{self.root}/stale_years.json"
+        self.published_names = f"{self.root}/published_names.json"
 
         self.manifest = Table(spark, f"{self.root}/bronze/manifest", schemas.MANIFEST, file_format="json")
         self.bronze = self.table("bronze/sismos_raw", schemas.BRONZE, "anio_evento")
         self.set_aside = self.table("bronze/archivos_apartados", schemas.SET_ASIDE)
+        self.loaded = self.table("bronze/archivos_cargados", schemas.pick(schemas.MANIFEST, "id_archivo"))
 
         self.silver = self.table("silver/sismos_clean", schemas.SILVER, "anio")
         # The same files with the columns that merging notices adds; they read as null in years never merged.
@@ -36,6 +40,8 @@ class Lake:
             "annual": self.table("gold/gold_evolucion_historica_anual", schemas.GOLD_ANNUAL),
             "monthly": self.table("gold/gold_evolucion_historica_mensual", schemas.GOLD_MONTHLY),
         }
+        self.temporal_by_year = self.table("gold/patrones_por_anio", schemas.TEMPORAL_BY_YEAR)
+        self.dictionary = self.table("diccionario", schemas.DICTIONARY)
 
         self.facts = self.table("star/fact_sismos", schemas.FACTS)
         self.locations = self.table("star/dim_ubicacion", schemas.DIM_LOCATION)
@@ -51,6 +57,10 @@ class Lake:
         """A Parquet table under the lake's root."""
         return Table(self.spark, f"{self.root}/{relative_path}", schema, partition_by)
 
+    def label(self, table: Table) -> str:
+        """What reports about the lake call a table."""
+        return "bronze" if table is self.bronze else table.name
+
     def quarantine(self, position: Sequence[str] = schemas.EXPORT_ORDER, name: str = "sismos_rechazados") -> Table:
         """Rejected records, led by the columns that give their position in the source."""
         return self.table(f"silver/{name}", schemas.pick(_POSITION_TYPES, *position) | schemas.QUARANTINE)

@@ -35,15 +35,10 @@ def _unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def lasting_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder for output that must outlive the application."""
-    return _unused_path(shared_folder(spark), f"quakehouse-{label}")
-
-
 def _application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _application_folders:
-        folder = lasting_folder(spark, "scratch")
+        folder = _unused_path(shared_folder(spark), "quakehouse-scratch")
         file_system, location = files.resolve(spark, folder)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)

@@ -2,6 +2,6 @@
 
 A notice may revise an event of any age, so there is no delay after which a watermark could safely drop rows or
 state. These jobs therefore keep no state in the executors. Each batch is reduced and written to a journal that is
-partitioned by period, and the result is recomputed for the periods that the batch touched. Both writes replace whole
-partitions, so a batch that is repeated after a failure changes nothing, and neither does the order of arrival.
+partitioned by period, and the result is recomputed for the days that the batch touched. A batch that is repeated after
+a failure replaces its own rows, so it changes nothing, and neither does the order of arrival.
 """

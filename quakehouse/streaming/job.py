@@ -2,22 +2,33 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quakehouse.config import DEFAULTS, SECONDS_PER_DAY, Settings
+from quakehouse.operators.relational import is_one_of, union_all
 from quakehouse.schemas import NOTICES, Schema, ddl
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.lookups import mexican_states
 from quakehouse.sources.scratch import scratch_scope, stage
 from quakehouse.sources.table import Partition, Table
 
-# Every batch recomputes the periods that it touches, so a backlog is best taken in few large ones.
+# Every batch recomputes the days that it touches, so a backlog is best taken in few large ones.
 BATCH_BYTES = 1024**4
 PERIOD_DAYS = 32
+FOLDERS_PER_PERIOD = 16
+
+# The number of a row's day since 1970.
+DAY = "jornada"
+
+
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one that is dated a week before the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="365000d")
 
 
 def notice_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -25,36 +36,79 @@ def notice_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES
     folder, slash, name = path.rstrip("/").rpartition("/")
     # A file stream takes a folder or a pattern, and this pattern matches either a file or a folder of that name.
     pattern = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(ddl(NOTICES)).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return file_stream(spark, batch_bytes).schema(ddl(NOTICES)).parquet(pattern)
+
+
+def day_of(seconds: Column) -> Column:
+    return F.floor(seconds / SECONDS_PER_DAY).cast("int").alias(DAY)
+
+
+class Touched(NamedTuple):
+    """Some days, and the partitions that hold them. The calendar bounds both."""
+
+    days: set[int]
+    periods: set[Partition]
+
+    @property
+    def condition(self) -> Column:
+        return is_one_of(DAY, self.days)
 
 
 @dataclass(frozen=True)
 class Journal:
-    """An append-only table with one folder per period and batch. A repeated batch overwrites its own folders."""
+    """An append-only table with one folder per period and batch. A repeated batch overwrites its own folders.
+
+    When a period has too many folders, its earlier batches are folded into one snapshot that is sorted by day. So a
+    batch opens a bounded number of folders, and skips the row groups of the days that it did not touch.
+    """
 
     table: Table
 
-    def record(self, rows: DataFrame, batch_id: int) -> set[Partition]:
-        """Add a batch's rows, and return the periods that they fall into."""
-        written = self.table.replace_partitions(rows.withColumn("lote", F.lit(batch_id).cast("bigint")))
-        return {partition[:-1] for partition in written}
+    def record(self, rows: DataFrame, batch_id: int) -> Touched:
+        """Add a batch's rows, and return the days that they fall on."""
+        self.table.finish_update()
+        written = self.table.replace_partitions(rows.withColumn("lote", F.lit(batch_id).cast("bigint")), noting=[DAY])
+        touched = Touched({entry[-1] for entry in written}, {entry[:-2] for entry in written})
+        if batch_id >= FOLDERS_PER_PERIOD:
+            self._fold_crowded(touched.periods, batch_id)
+        return touched
 
     def record_unseen(self, rows: DataFrame, key: str, batch_id: int) -> None:
         """Add one row for each key that no earlier batch had. Rows with one key must be copies of each other."""
+        self.table.finish_update()
         distinct = stage(rows.distinct())
-        periods = map(tuple, distinct.select(*self.table.partition_by[:-1]).distinct().collect())
-        earlier = self.read(periods).where(F.col("lote") < batch_id)
-        self.record(distinct.join(earlier, key, "left_anti"), batch_id)
+        found = distinct.select(*self.table.partition_by[:-1], DAY).distinct().collect()
+        earlier = self.read_days(Touched({entry[-1] for entry in found}, {entry[:-1] for entry in found}))
+        self.record(distinct.join(earlier.where(F.col("lote") < batch_id), key, "left_anti"), batch_id)
 
     def read(self, periods: Iterable[Partition] = ((),)) -> DataFrame:
-        """The rows of some periods, by default all, with their batch number ``lote``."""
+        """The rows of some periods, by default all. ``lote`` is their batch, or the last one of their snapshot."""
         return self.table.read_partitions(periods)
 
+    def read_days(self, touched: Touched) -> DataFrame:
+        return self.read(touched.periods).where(touched.condition)
+
+    def _fold_crowded(self, periods: set[Partition], batch_id: int) -> None:
+        """The current batch keeps its own folder, since it may yet be repeated."""
+        if crowded := {period for period in periods if self.table.entries(period) > FOLDERS_PER_PERIOD}:
+            folded = self.read(crowded).withColumn("lote", F.greatest("lote", F.lit(batch_id - 1)))
+            self.table.update_partitions(folded, crowded)
+
+
+def replace_days(table: Table, rows: DataFrame, touched: Touched) -> None:
+    """Make these the only rows of some days of a table, and keep those of its other days."""
+    table.finish_update()
+    if table.entries():
+        kept = table.read_partitions(touched.periods).where(~touched.condition)
+        table.update_partitions(union_all([kept, rows]), touched.periods)
+    else:
+        table.replace_partitions(rows)
+
 
 class StreamJob(ABC):
     """Keeps its tables and its checkpoint under ``streams/<name>`` in a lake, and resumes from there when restarted.
 
-    Shorter periods make each batch recompute less, and make more files. A job must keep the length that it began with.
+    Shorter periods make each batch rewrite less, and make more files. A job must keep the length that it began with.
     """
 
     name: str
@@ -64,7 +118,7 @@ class StreamJob(ABC):
     ):
         self.lake = lake
         self.settings = settings
-        self.period_seconds = period_days * SECONDS_PER_DAY
+        self.period_days = period_days
         self._states = states
 
     @property
@@ -108,9 +162,17 @@ class StreamJob(ABC):
         columns = schema | dict.fromkeys(partition_by, "int")
         return self.lake.table(f"streams/{self.name}/{name}", columns, *partition_by)
 
+    def _daily_table(self, name: str, schema: Schema) -> Table:
+        """A table for ``replace_days``."""
+        return self._table(name, schema | {DAY: "int"}, "periodo")
+
     def _journal(self, name: str, schema: Schema, *period: str) -> Journal:
-        columns = schema | dict.fromkeys(period, "int") | {"lote": "bigint"}
-        return Journal(self.lake.table(f"streams/{self.name}/{name}", columns, *period, "lote"))
+        columns = schema | dict.fromkeys((DAY, *period), "int") | {"lote": "bigint"}
+        table = self.lake.table(f"streams/{self.name}/{name}", columns, *period, "lote")
+        return Journal(replace(table, sort_by=(DAY,)))
+
+    def _day_and_period(self, seconds: Column) -> tuple[Column, Column]:
+        return day_of(seconds), F.floor(day_of(seconds) / self.period_days).cast("int").alias("periodo")
 
-    def _period(self, seconds: Column) -> Column:
-        return F.floor(seconds / self.period_seconds).cast("int").alias("periodo")
+    def _touching(self, days: set[int]) -> Touched:
+        return Touched(days, {(day // self.period_days,) for day in days})

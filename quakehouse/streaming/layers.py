@@ -1,6 +1,5 @@
-"""Bronze from exports as they land, and Silver from notices as they arrive."""
+"""The layers from exports as they land, and a Silver table from notices as they arrive."""
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,57 +8,58 @@ from pyspark.sql import functions as F
 from quakehouse import schemas
 from quakehouse.functions.dates import to_seconds
 from quakehouse.operators import silver
-from quakehouse.operators.relational import first_per_key
+from quakehouse.operators.relational import first_per_key, union_all
+from quakehouse.plans import increments
 from quakehouse.plans.layers import now
 from quakehouse.schemas import EVENT_KEY, ISSUE_ORDER
 from quakehouse.session import together
 from quakehouse.sources import exports, files
 from quakehouse.sources.table import Table
-from quakehouse.streaming.job import BATCH_BYTES, Journal, StreamJob
-
-log = logging.getLogger(__name__)
+from quakehouse.streaming.job import BATCH_BYTES, DAY, Journal, StreamJob, file_stream
 
 _ISSUE = schemas.pick(schemas.NOTICES, *ISSUE_ORDER)
 
 
 class BronzeIngest(StreamJob):
-    """Loads each file that lands in the lake's landing folder, as ``<id_archivo>.csv``, exactly once."""
-
-    name = "bronze"
+    """Loads each file that lands in the landing folder, as ``<id_archivo>.csv``, into the lake's Bronze exactly once.
 
-    @cached_property
-    def bronze(self) -> Journal:
-        """The Bronze rows of each batch, by year."""
-        return self._journal("sismos_raw", schemas.BRONZE, "anio_evento")
+    Files that a batch job has loaded are skipped, and those without the catalogue's header are set aside.
+    """
 
-    @cached_property
-    def set_aside(self) -> Journal:
-        """The files that have lines but not the catalogue's header."""
-        return self._journal("archivos_apartados", schemas.pick(schemas.BRONZE, "id_archivo"))
+    name = "bronze"
 
     def landed_lines(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The stream that this job follows. A batch always holds whole files."""
-        spark = self.lake.spark
-        files.make_folder(spark, self.lake.landing)
-        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return exports.scan(reader, self.lake.landing, self.settings)
+        files.make_folder(self.lake.spark, self.lake.landing)
+        return exports.scan(file_stream(self.lake.spark, batch_bytes), self.lake.landing, self.settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = exports.Exports.index(batch, self.settings)
-        refused = landed.lines.select("id_archivo").distinct().join(landed.accepted_splits, "id_archivo", "left_anti")
-        _, any_refused = together(
-            self.lake.spark,
-            lambda: self.bronze.record(landed.records(now()), batch_id),
-            lambda: self.set_aside.record(refused, batch_id),
-        )
-        if any_refused:
-            log.warning("Batch %d has files without the catalogue header; see %s", batch_id, self.set_aside.table.path)
+        landed, manifest = exports.Exports.index(batch, self.settings), self.lake.manifest.read_so_far()
+        # A file may land before the manifest lists it, and an empty one shows only there.
+        with_lines = landed.line_counts().join(manifest.select("id_archivo", "archivo"), "id_archivo", "left")
+        arrived = increments.not_loaded(self.lake, union_all([with_lines, manifest.where("tamano_bytes = 0")]))
+        self._load(landed.only(arrived), arrived)
+
+    def _load(self, landed: exports.Exports, arrived: DataFrame) -> None:
+        increments.extend_bronze(self.lake, landed.records(now()), landed.set_aside(arrived), arrived)
+
+    def result(self) -> DataFrame:
+        return self.lake.bronze.read_so_far()
+
+
+class CatalogIngest(BronzeIngest):
+    """Takes each file that lands on through the quarantine, Silver and Gold to the reports, as a batch job would."""
+
+    name = "catalog"
+
+    def _load(self, landed: exports.Exports, arrived: DataFrame) -> None:
+        increments.load_exports(self.lake, landed, arrived, self.states, now())
 
     def result(self) -> DataFrame:
-        return self.bronze.read().select(*schemas.BRONZE)
+        return self.lake.silver.read_so_far()
 
 
 class FirstReports(StreamJob):
@@ -89,12 +89,14 @@ class FirstReports(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def keep_first_reports() -> None:
-            if months := self.reports.record(silver.clean(batch, self.states, ISSUE_ORDER), batch_id):
+            earliest = silver.clean(batch, self.states, ISSUE_ORDER).withColumn(DAY, F.unix_date("fecha_local"))
+            if months := self.reports.record(earliest, batch_id).periods:
                 self.events.replace_partitions(first_per_key(self.reports.read(months), EVENT_KEY, ISSUE_ORDER))
 
         def quarantine() -> None:
             """The notices outside the box, each once."""
-            rejected = silver.rejected(batch, ISSUE_ORDER).select("*", self._period(to_seconds(F.col("emitido"))))
+            issued = self._day_and_period(to_seconds(F.col("emitido")))
+            rejected = silver.rejected(batch, ISSUE_ORDER).select("*", *issued)
             self.quarantine.record_unseen(rejected, "id_aviso", batch_id)
 
         together(self.lake.spark, keep_first_reports, quarantine)

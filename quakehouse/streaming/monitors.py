@@ -12,7 +12,7 @@ from quakehouse.operators.relational import first_per_key
 from quakehouse.operators.revisions import latest_first
 from quakehouse.schemas import ACTIVITY, EVENT_KEY, GOLD_SIGNIFICANT, ISSUE_ORDER, NOTICES, REVISED_SILVER, SILVER, pick
 from quakehouse.sources.table import Table
-from quakehouse.streaming.job import Journal, StreamJob
+from quakehouse.streaming.job import DAY, Journal, StreamJob, replace_days
 
 ALERTS = pick(NOTICES, "id_aviso", "emitido") | {
     name: kind for name, kind in GOLD_SIGNIFICANT.items() if name not in ("zona_geografica", "estatus", "anio")
@@ -37,8 +37,8 @@ class SignificantAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         notices = silver.valid(silver.typed(stream, self.settings)).where(F.col("magnitud") >= SIGNIFICANT_MAGNITUDE)
-        alerts = gold.with_hazard(silver.described(silver.located(notices, self.states)))
-        return alerts.select(*ALERTS, self._period(to_seconds(F.col("emitido"))))
+        alerts = gold.with_hazard(silver.described(silver.located(notices, self.states)), self.settings)
+        return alerts.select(*ALERTS, *self._day_and_period(to_seconds(F.col("emitido"))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.record_unseen(batch, "id_aviso", batch_id)
@@ -61,18 +61,19 @@ class DailyActivity(StreamJob):
     @cached_property
     def totals(self) -> Table:
         """The current totals."""
-        return self._table("actividad_diaria", DAILY_TOTALS, "periodo")
+        return self._daily_table("actividad_diaria", DAILY_TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         notices = silver.located(silver.valid(silver.typed(stream, self.settings)), self.states)
         midnight = F.unix_date("fecha_local").cast("bigint") * SECONDS_PER_DAY
-        return notices.select(*self._VERSIONS, self._period(midnight))
+        return notices.select(*self._VERSIONS, *self._day_and_period(midnight))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if periods := self.versions.record(first_per_key(batch, EVENT_KEY, latest_first()), batch_id):
-            current = first_per_key(self.versions.read(periods), EVENT_KEY, latest_first())
-            days = current.groupBy("periodo", "fecha_local", "region_sismica")
-            self.totals.replace_partitions(days.agg(*gold.activity_measures(), *gold.strong_counts()))
+        touched = self.versions.record(first_per_key(batch, EVENT_KEY, latest_first()), batch_id)
+        if touched.days:
+            current = first_per_key(self.versions.read_days(touched), EVENT_KEY, latest_first())
+            days = current.groupBy("periodo", DAY, "fecha_local", "region_sismica")
+            replace_days(self.totals, days.agg(*gold.activity_measures(), *gold.strong_counts()), touched)
 
     def result(self) -> DataFrame:
         return self.totals.read_so_far().select(*DAILY_TOTALS)
@@ -93,12 +94,12 @@ class FeedHealth(StreamJob):
     @cached_property
     def hours(self) -> Table:
         """The current figures of every hour."""
-        return self._table("salud_del_canal", FEED_HOURS, "periodo")
+        return self._daily_table("salud_del_canal", FEED_HOURS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         issued = to_seconds(F.col("emitido"))
         return silver.typed(stream, self.settings).select(
-            self._period(issued),
+            *self._day_and_period(issued),
             to_timestamp(F.floor(issued / SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("hora_emision"),
             "id_aviso",
             (~F.col("en_rango")).alias("rechazados"),
@@ -107,12 +108,13 @@ class FeedHealth(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        notice, rows = ["periodo", *self._NOTICE], F.sum("filas").alias("filas")
-        if periods := self.deliveries.record(batch.groupBy(*notice).agg(F.count("*").alias("filas")), batch_id):
-            notices = self.deliveries.read(periods).groupBy(*notice).agg(rows)
+        notice, rows = ["periodo", DAY, *self._NOTICE], F.sum("filas").alias("filas")
+        touched = self.deliveries.record(batch.groupBy(*notice).agg(F.count("*").alias("filas")), batch_id)
+        if touched.days:
+            notices = self.deliveries.read_days(touched).groupBy(*notice).agg(rows)
             faults = (F.count_if(name).alias(name) for name in self._FAULTS)
-            hours = notices.groupBy("periodo", "hora_emision").agg(rows, F.count("*").alias("avisos"), *faults)
-            self.hours.replace_partitions(hours)
+            hours = notices.groupBy("periodo", DAY, "hora_emision").agg(rows, F.count("*").alias("avisos"), *faults)
+            replace_days(self.hours, hours, touched)
 
     def result(self) -> DataFrame:
         return self.hours.read_so_far().select(*FEED_HOURS)

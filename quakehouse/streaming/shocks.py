@@ -18,7 +18,7 @@ from quakehouse.operators.grid import Grid, with_vector
 from quakehouse.operators.range_join import range_join
 from quakehouse.sources.scratch import stage
 from quakehouse.sources.table import Table
-from quakehouse.streaming.job import Journal, StreamJob
+from quakehouse.streaming.job import DAY, Journal, StreamJob, day_of, replace_days
 
 _SHOCK = {"t": "bigint", "latitud": "double", "longitud": "double"}
 _CELL = ["cell_y", "cell_x"]
@@ -29,13 +29,13 @@ def _timed_notices(stream: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _shocks(notices: DataFrame, *kept_apart: str) -> DataFrame:
-    return notices.groupBy("periodo", *_SHOCK, *kept_apart).agg(F.max("magnitud").alias("magnitud"))
+    return notices.groupBy("periodo", DAY, *_SHOCK, *kept_apart).agg(F.max("magnitud").alias("magnitud"))
 
 
 class SwarmSessions(StreamJob):
     """Bursts of shocks in one grid cell without a long pause.
 
-    Bursts are stored period by period, and those that run over the end of a period are joined when they are read.
+    Bursts are stored day by day, and those that run over midnight are joined when they are read.
     """
 
     name = "swarms"
@@ -50,20 +50,21 @@ class SwarmSessions(StreamJob):
 
     @cached_property
     def bursts(self) -> Table:
-        """Each period's swarms, and its smaller bursts that may go on in a neighbouring period."""
+        """Each day's swarms, and its smaller bursts that may go on in a neighbouring day."""
         columns = dict.fromkeys((*_CELL, "inicio", "fin", "eventos"), "bigint") | {"mag_max": "double"}
-        return self._table("rachas", columns, "periodo")
+        return self._daily_table("rachas", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _timed_notices(stream, self.settings).select(self._period(F.col("t")), *_SHOCK, "magnitud")
+        return _timed_notices(stream, self.settings).select(*self._day_and_period(F.col("t")), *_SHOCK, "magnitud")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not (periods := self.shocks.record(_shocks(batch), batch_id)):
+        touched = self.shocks.record(_shocks(batch), batch_id)
+        if not touched.days:
             return
         # No pause fits inside a slot of its own length, so slots can be summed before anything is sorted.
         slots = (
-            _shocks(self.shocks.read(periods))
-            .groupBy("periodo", *map_cell(self.cell_degrees), F.floor(F.col("t") / self.pause_seconds))
+            _shocks(self.shocks.read_days(touched))
+            .groupBy("periodo", DAY, *map_cell(self.cell_degrees), F.floor(F.col("t") / self.pause_seconds))
             .agg(
                 F.min("t").alias("inicio"),
                 F.max("t").alias("fin"),
@@ -72,8 +73,9 @@ class SwarmSessions(StreamJob):
             )
         )
         earliest, latest = F.col("inicio") - self.pause_seconds, F.col("fin") + self.pause_seconds
-        may_run_over = self._period(earliest) != self._period(latest)
-        self.bursts.replace_partitions(self._joined(slots, ["periodo", *_CELL]).where(self._is_swarm() | may_run_over))
+        may_run_over = day_of(earliest) != day_of(latest)
+        bursts = self._joined(slots, ["periodo", DAY, *_CELL]).where(self._is_swarm() | may_run_over)
+        replace_days(self.bursts, bursts, touched)
 
     def result(self) -> DataFrame:
         swarms = self._joined(self.bursts.read_so_far(), _CELL).where(self._is_swarm())
@@ -120,21 +122,22 @@ class AftershockWatch(StreamJob):
     @cached_property
     def watches(self) -> Table:
         """The current count of every watched notice."""
-        return self._table("vigilancia", self._WATCHES, "periodo")
+        return self._daily_table("vigilancia", self._WATCHES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         watched = F.when(F.col("magnitud") >= STRONG_MAGNITUDE, F.col("id_aviso")).alias("id_aviso")
-        return _timed_notices(stream, self.settings).select(self._period(F.col("t")), *_SHOCK, watched, "magnitud")
+        notices = _timed_notices(stream, self.settings)
+        return notices.select(*self._day_and_period(F.col("t")), *_SHOCK, watched, "magnitud")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not (touched := self.shocks.record(_shocks(batch, "id_aviso"), batch_id)):
+        touched = self.shocks.record(_shocks(batch, "id_aviso"), batch_id)
+        if not touched.days:
             return
-        # A watch lasts a day and so reaches at most into the next period.
-        affected = {period - back for (period,) in touched for back in (0, 1)}
-        known = self.shocks.read((period + ahead,) for period in affected for ahead in (0, 1))
-        watched = known.where(F.col("id_aviso").isNotNull() & F.col("periodo").isin(*affected))
-        strong = stage(watched.drop("lote").distinct())
-        self.watches.replace_partitions(self._with_followers(strong, with_vector(stage(_shocks(known)))))
+        # A watch lasts a day and so reaches at most into the next one.
+        affected = self._touching({day - back for day in touched.days for back in (0, 1)})
+        known = self.shocks.read_days(self._touching({day + ahead for day in affected.days for ahead in (0, 1)}))
+        strong = stage(known.where(F.col("id_aviso").isNotNull() & affected.condition).drop("lote").distinct())
+        replace_days(self.watches, self._with_followers(strong, with_vector(stage(_shocks(known)))), affected)
 
     def _with_followers(self, strong: DataFrame, shocks: DataFrame) -> DataFrame:
         day = (F.col("t") + 1).alias("start"), (F.col("t") + SECONDS_PER_DAY).alias("end")

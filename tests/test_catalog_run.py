@@ -127,6 +127,20 @@ def test_dashboard_panels_are_stored(spark, loaded):
     assert spark.read.parquet(f"{loaded.root}/dashboard/recent_top_states").count() == 6
 
 
+def test_the_dictionary_describes_every_stored_column(spark, loaded):
+    main(["--lake", loaded.root, "dictionary"], spark)
+    entries = {(row.tabla, row.columna): row for row in loaded.dictionary.read().collect()}
+    assert len(entries) == 16 + 22 + 10 + 7 + 14 + 7 + 5
+    assert entries["bronze", "Magnitud"][2:7] == (5, "string", False, 16, 2)
+    assert entries["sismos_clean", "magnitud"][2:7] == (5, "double", False, 11, 2)
+    partitioning = {key for key, row in entries.items() if row.particion}
+    assert partitioning == {("bronze", "anio_evento"), ("sismos_clean", "anio")}
+    for (_, column), row in entries.items():
+        assert row.significado and row.regla_nulos
+        assert row.unidad or not column.lower().startswith(("latitud", "longitud", "profundidad", "distancia"))
+        assert row.nulos == 0 or row.regla_nulos != "Never null."
+
+
 def test_star_is_loaded_from_stored_silver(spark, loaded):
     main(["--lake", loaded.root, "star"], spark)
     assert loaded.facts.read().select("id_sismo").distinct().count() == 11

@@ -5,13 +5,14 @@ import pytest
 
 from quakehouse import schemas
 from quakehouse.cli import main
-from quakehouse.streaming.monitors import DailyActivity
+from quakehouse.streaming.monitors import DailyActivity, SignificantAlerts
 from tests import builders
 from tests.comparison import assert_rows
 
 EVENT = builders.record(
-    fecha="27/02/2010", magnitud=6.5, latitud=-36.1, longitud=-72.9, referencia_de_localizacion="CALETA UNO, SUR"
+    fecha="27/02/2010", magnitud=7.5, latitud=-36.1, longitud=-72.9, referencia_de_localizacion="CALETA UNO, SUR"
 )
+HAZARD = ("distancia_cdmx_km", "tsunami_probable")
 
 
 @pytest.fixture
@@ -29,15 +30,17 @@ def table(tmp_path):
 @pytest.fixture
 def command(spark, lake, table):
     states = table("states", schemas.STATES, "SUR", "PROVINCIA SUR", "Litoral", "Austral")
-    options = "--box -56 -17 -80 -66 0 700 --date-format d/M/yyyy".split()
+    territory = "--box -56 -17 -80 -66 0 700 --origin -35.1 -72.9 --tsunami-regions Fiordos,Litoral"
+    options = [*territory.split(), "--date-format", "d/M/yyyy"]
     return lambda *words: main(["--lake", lake.root, "--states", states, *options, *words], spark)
 
 
-def test_loading_analysing_and_publishing(spark, lake, command, table, tmp_path):
+def test_loading_analysing_and_publishing(spark, lake, command, table, tmp_path, capsys):
     source = tmp_path / "export.csv"
     source.write_bytes(builders.export([EVENT, builders.record(fecha="1/6/2020")]))
     command("run", str(source))
     assert_rows(lake.quarantine().read().select("latitud"), [(16.5,)])
+    assert_rows(lake.gold["significant"].read().select(*HAZARD), [(111.19, True)])
 
     command("analyse", "nearest_town", "--towns", table("towns", schemas.TOWNS, 1, "CALETA UNO", "SUR", -36.1, -72.9))
     nearest = spark.read.parquet(f"{lake.root}/analyses/nearest_town")
@@ -48,11 +51,19 @@ def test_loading_analysing_and_publishing(spark, lake, command, table, tmp_path)
     regional = spark.table("southern.gold_sismicidad_regional")
     assert_rows(regional.select("estado", "anio", "total_sismos"), [("PROVINCIA SUR", 2010, 1)])
 
+    command("sync", table("export", schemas.RAW_CATALOG, 1, *(EVENT | {"latitud": "-37.1"}).values()))
+    assert_rows(spark.table("southern.gold_sismos_significativos").select(*HAZARD), [(222.39, True)])
+    capsys.readouterr()
+    command("audit")
+    assert capsys.readouterr().out.count("true") == 5
+
 
 def test_following_notices(lake, command, table):
     notices = table("notices", schemas.NOTICES, *builders.notice(1, 0, EVENT).values())
     command("follow-notices", "daily_activity", notices, "--period-days", "1")
-    assert_rows(DailyActivity(lake).result().select("region_sismica", "magnitud_maxima"), [("Litoral", 6.5)])
+    assert_rows(DailyActivity(lake).result().select("region_sismica", "magnitud_maxima"), [("Litoral", 7.5)])
+    command("follow-notices", "alerts", notices)
+    assert_rows(SignificantAlerts(lake).result().select(*HAZARD), [(111.19, True)])
 
 
 def test_an_unknown_step_is_refused_with_the_list_of_steps(command):

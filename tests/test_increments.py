@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from quakehouse import schemas
 from quakehouse.cli import main
-from quakehouse.plans import increments
+from quakehouse.plans import increments, maintenance, publishing
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
 from quakehouse.queries.common_sql import EXPORTED_CATALOG, SILVER_COLUMNS
 from quakehouse.queries.layers import CATALOG_FULL_RUN_SQL
-from quakehouse.streaming.layers import BronzeIngest
 from tests import builders
 from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
 
@@ -31,7 +31,7 @@ def test_a_second_delivery_is_added_once_despite_a_failure(spark, lake, states,
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(increments, "refresh_gold", break_down)
+        patch.setattr(increments, "refresh_outputs", break_down)
         increments.add_exports(lake, second, states)
     main(["--lake", lake.root, "add", second], spark)
 
@@ -49,11 +49,31 @@ def test_a_table_of_deliveries_adds_only_the_numbers_not_yet_loaded(lake, states
     builders.write_tables(tmp_path, exports=[old, new])
     assert [increments.add_exports(lake, source, states) for _ in range(2)] == [[2020], []]
     assert_rows(lake.gold["annual"].read().select("anio", "total_sismos"), [(1999, 1), (2020, 1)])
+    by_decade = publishing.report_table(lake, "q06_by_decade").read()
+    assert_rows(by_decade.select("decada", "total"), [(1990, 1), (2020, 1)])
 
 
-def test_landed_exports_reach_the_bronze_stream(spark, lake, tmp_path):
-    for year in (1999, 2020):
-        source = delivery(tmp_path / str(year), [builders.export([builders.record(fecha=f"{year}-01-01")])])
-        main(["--lake", lake.root, "land", source], spark)
-        main(["--lake", lake.root, "follow-exports"], spark)
-    assert_rows(BronzeIngest(lake).result().select("id_archivo", "anio_evento"), [(1, 1999), (2, 2020)])
+def test_a_late_export_of_a_lower_number_wins_but_not_over_a_notice(spark, lake, states):
+    def add(number: int, *records: dict) -> None:
+        export = {"id_archivo": number, "archivo": "export.csv", "contenido": builders.export(records)}
+        increments.add_exports(lake, builders.frame(spark, [export], schemas.DELIVERIES), states)
+
+    contested, revised, other_year = (builders.after(days=days, magnitud=4.0) for days in (0, 1, 400))
+    add(3, contested, revised, other_year)
+    notices = builders.frame(spark, [builders.notice(1, 0, revised | {"magnitud": "5"})], schemas.NOTICES)
+    maintenance.merge_notices(lake, notices, states)
+    untouched = data_files(f"{lake.silver.path}/anio=2021")
+    add(2, contested | {"magnitud": "7"}, revised | {"magnitud": "7"})
+    assert_rows(lake.silver.read().select("dia", "magnitud"), [(1, 7.0), (2, 5.0), (6, 4.0)])
+    assert_rows(lake.gold["significant"].read().select("magnitud"), [(7.0,), (5.0,)])
+    assert data_files(f"{lake.silver.path}/anio=2021") == untouched
+
+
+def test_landed_exports_reach_every_layer_once_by_stream_or_batch(spark, lake, tmp_path):
+    for year, commands in {1999: ["land"], 2005: ["add"], 2020: ["land", "follow-exports"]}.items():
+        source = delivery(tmp_path / str(year), [builders.export([builders.record(fecha=f"{year}-01-01")]), b""])
+        for command in commands:
+            main(["--lake", lake.root, command, *[source] * (command != "follow-exports")], spark)
+    assert_rows(lake.bronze.read().select("id_archivo", "anio_evento"), [(1, 1999), (3, 2005), (5, 2020)])
+    assert_rows(lake.set_aside.read().select("id_archivo"), [(2,), (4,), (6,)])
+    assert_rows(publishing.report_table(lake, "q06_by_decade").read().select("total"), [(1,)] * 3)

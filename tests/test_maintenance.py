@@ -9,12 +9,15 @@ import pytest
 from quakehouse import schemas
 from quakehouse.cli import main
 from quakehouse.config import Box, Settings
-from quakehouse.operators import gold, reports
-from quakehouse.plans import layers, maintenance
+from quakehouse.operators import gold, quality, reports, silver
+from quakehouse.plans import audits, layers, maintenance, publishing
 from quakehouse.queries import revisions
+from quakehouse.sources.lake import Lake
+from quakehouse.sources.table import MissingTable
 from tests import builders
 from tests.builders import notice, record
 from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
+from tests.failures import crash_in_mid_swap
 
 OLD, RECENT = record(fecha="1999-01-01", magnitud=4.0), record(fecha="2020-01-01", magnitud=7.5)
 
@@ -29,6 +32,20 @@ def merge(lake, states, *notices: dict) -> list[int]:
     return maintenance.merge_notices(lake, builders.frame(lake.spark, notices, schemas.NOTICES), states)
 
 
+def assert_outputs_are_current(lake: Lake) -> None:
+    assert_rows(audits.gold_staleness(lake).select("al_dia"), [(True,)] * 5)
+    for name in publishing.STANDARD_REPORTS:
+        stored = publishing.report_table(lake, name).read().drop("posicion")
+        assert_rows(stored, publishing.answer_report(lake, name).collect())
+
+
+def test_the_repeat_of_an_undated_record_counts_as_a_duplicate(spark, lake, states):
+    raw = builders.catalog(spark, [OLD, record(fecha="sin fecha"), record(fecha=None), record(fecha="", hora=None)])
+    assert layers.build_silver(lake, raw, states) == layers.SilverReport(4, rejected=0, undated=2, duplicates=1, kept=1)
+    balance = quality.row_balance(silver.typed(raw)).groupBy()
+    assert_rows(balance.sum("bronze", "rechazados", "sin_fecha", "duplicados", "silver"), [(4, 0, 2, 1, 1)])
+
+
 def test_silver_accounts_for_every_record_and_a_rerun_replaces_both_outputs(spark, lake, states):
     records = [OLD | {"profundidad": None}, OLD, OLD | {"latitud": "16.50", "magnitud": "9"}, record(fecha="sin fecha")]
     report = layers.build_silver(lake, builders.catalog(spark, records), states)
@@ -69,6 +86,7 @@ def test_reprocessing_from_bronze_refreshes_gold(spark, stored, tmp_path):
     layers.build_bronze(stored)
     main(["--lake", stored.root, "reprocess", "2020"], spark)
     assert_rows(stored.gold["annual"].read().select("anio", "magnitud_maxima"), [(1999, 4.0), (2020, 2.0)])
+    assert_outputs_are_current(stored)
 
 
 def test_merging_is_the_same_in_any_order_and_when_repeated(stored, states, any_size):
@@ -97,6 +115,62 @@ def test_refreshed_gold_equals_gold_built_afresh(spark, stored, tmp_path):
     assert_rows(stored.gold["regional"].read().select("estado", "magnitud_maxima"), [("OAXACA", 4.0), ("SONORA", 3.0)])
     for name, recipe in layers.GOLD_RECIPES.items():
         assert_rows(stored.gold[name].read(), recipe.compute(stored.silver.read()).collect())
+    assert_outputs_are_current(stored)
+
+
+def test_a_merge_that_died_in_mid_swap_is_refused_by_readers_and_finished_by_a_rerun(stored, states):
+    new = notice(1, 0, record(fecha="2020-02-02", magnitud=2.0))
+    with crash_in_mid_swap():
+        merge(stored, states, new)
+    for read in (stored.silver.read, stored.revised_silver.read_so_far, lambda: layers.build_gold(stored)):
+        with pytest.raises(MissingTable, match="half updated"):
+            read()
+    merge(stored, states, new)
+    assert_rows(stored.silver.read().select("anio", "magnitud"), [(1999, 4.0), (2020, 7.5), (2020, 2.0)])
+
+
+def test_the_audit_counts_what_a_merge_left_stale(stored, states):
+    layers.build_gold(stored)
+    merge(stored, states, notice(1, 0, RECENT | {"magnitud": None}), notice(2, 0, record(fecha="2026-04-01")))
+    assert_rows(audits.gold_staleness(stored).drop("tabla"), [(0, 1, 0, 0, False), *[(1, 0, 1, 1, False)] * 4])
+
+
+def test_a_full_export_inserts_replaces_and_deletes_despite_a_crash(spark, lake, states):
+    withdrawn, added = record(fecha="2005-01-01", magnitud=6.0), record(fecha="2021-01-01", hora=None)
+    layers.build_silver(lake, builders.catalog(spark, [OLD, withdrawn, RECENT]), states)
+    maintenance.refresh_outputs(lake)
+    untouched = data_files(f"{lake.silver.path}/anio=1999")
+    revised = RECENT | {"referencia_de_localizacion": "X, SON"}
+    respelled, invalid = OLD | {"fecha": "1999-1-1"}, withdrawn | {"latitud": "0"}
+    export = builders.catalog(spark, [added, revised, RECENT, respelled, invalid])
+    with crash_in_mid_swap():
+        maintenance.sync_export(lake, export, states)
+
+    assert maintenance.sync_export(lake, export, states).isEmpty()
+    assert_rows(lake.silver.read(), silver.clean(silver.typed(export), states).select(*schemas.SILVER).collect())
+    assert_rows(lake.quarantine(schemas.CATALOG_ORDER).read().select("fila"), [(5,)])
+    assert data_files(f"{lake.silver.path}/anio=1999") == untouched
+    assert_outputs_are_current(lake)
+
+
+def test_names_answer_with_new_rows_after_a_refresh_and_in_a_later_session(spark, stored, states):
+    def events(session, name: str = "kept.gold_evolucion_historica_anual") -> int:
+        return len(session.sql(f"SELECT anio FROM {name}").collect())
+
+    layers.build_gold(stored)
+    publishing.publish_gold(stored, "kept")
+    publishing.register_views(stored)
+    assert events(spark) == events(spark, "fact_sismos") == 2
+    merge(stored, states, notice(1, 0, record(fecha="2026-04-01")))
+    maintenance.refresh_outputs(stored)
+    assert events(spark) == events(spark, "fact_sismos") == events(spark, "gold_evolucion_historica_anual") == 3
+
+    spark.sql("DROP DATABASE kept CASCADE")
+    Path(stored.gold["monthly"].path, "_SUCCESS").unlink()
+    later, files = spark.newSession(), data_files(stored.root)
+    restored = publishing.restore_published(Lake(later, stored.root))
+    assert_rows(restored.where("NOT publicada"), [("gold_evolucion_historica_mensual", False, None)])
+    assert events(later) == 3 and data_files(stored.root) == files
 
 
 @pytest.mark.parametrize("change_rate", [0.01, 0.5])

@@ -14,6 +14,7 @@ from quakehouse.functions.parsing import _NUMBER, _PLAIN_NUMBER
 from quakehouse.operators import dashboard, gold, relational, silver
 from quakehouse.queries import common, geography, reports
 from quakehouse.queries import dashboard as dashboard_queries
+from quakehouse.queries import layers as layer_queries
 from quakehouse.session import together
 from quakehouse.sources import scratch
 from tests import builders
@@ -58,13 +59,16 @@ def test_copies_of_an_event_are_reduced_before_the_shuffle(spark, odd_dir, state
     assert "SortAggregate" not in analysis
 
 
-def test_weak_records_are_skipped_unless_they_could_hide_a_strong_one(spark, monkeypatch):
-    revised = builders.record(fecha="2017-09-07", hora=None, magnitud=4.9)
-    records = [revised, revised | {"fecha": "2017-9-7", "magnitud": "5"}, builders.record(magnitud=4.9)]
-    raw = builders.catalog(spark, records)
-    assert_rows(silver.skip_weaker_events(raw, 5.0).select("fila"), [(1,), (2,)])
-    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
-    assert silver.skip_weaker_events(raw, 5.0) is raw
+def test_a_weak_first_report_hides_its_strong_copy(spark):
+    weak, strong = builders.record(fecha="2017-09-07", hora=None, magnitud=4.9), builders.record(magnitud=5)
+    records = [weak, weak | {"fecha": "2017-9-7", "magnitud": "5"}, strong, strong | {"magnitud": None}]
+    significant = silver.significant_events(builders.catalog(spark, records))
+    assert_rows(significant.select("fila", "magnitud", "estatus"), [(3, 5.0, "revisado")])
+
+
+def test_significant_events_take_one_scan_and_one_shuffle_at_any_size(spark, odd_dir, plan, any_size):
+    operators = re.findall(r"^\(\d+\) (\w+)", plan(common.significant_events(spark, odd_dir)), re.MULTILINE)
+    assert [name for name in operators if re.search("Scan|Exchange|Join", name)] == ["Scan", "Exchange"]
 
 
 def test_filters_reach_the_stored_layer(spark, lake, plan):
@@ -108,6 +112,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not passing.exists()
 
 
+def test_a_summary_leaves_no_layers_behind(spark, odd_dir):
+    with scratch.scratch_scope(spark):
+        kept = Path(layer_queries.layer_counts(spark, odd_dir).inputFiles()[0].removeprefix("file:")).parent
+        assert list(kept.parent.iterdir()) == [kept]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

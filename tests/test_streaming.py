@@ -1,5 +1,7 @@
 """The result of a streaming job must not depend on batch boundaries, order of arrival, stops or repeated batches."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from quakehouse.queries import streams
 from quakehouse.queries.common_sql import NOTICES
 from quakehouse.queries.layers import bronze_ingest
 from quakehouse.sources import landing
+from quakehouse.streaming import job as streaming
 from quakehouse.streaming.job import notice_stream
 from quakehouse.streaming.layers import BronzeIngest, FirstReports
 from quakehouse.streaming.monitors import DailyActivity, FeedHealth, SignificantAlerts
@@ -20,6 +23,7 @@ from quakehouse.streaming.shocks import AftershockWatch, SwarmSessions
 from tests import builders
 from tests.builders import after, notice
 from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
+from tests.failures import crash_in_mid_swap
 
 JOBS = {
     FirstReports: streams.FIRST_REPORTS_SQL,
@@ -32,14 +36,21 @@ JOBS = {
 HOUR = 3600
 
 
+def backdate(path: Path, days: int) -> None:
+    """Give a file an earlier time of change, as a backfill by ``mv`` or ``rsync`` does."""
+    os.utime(path, (time.time() - days * 24 * HOUR,) * 2)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file of notices to the feed, and returns the feed as a stream."""
+    """Adds a file of notices to the feed, dated 30 days before the last one, and returns the feed as a stream."""
     feed = tmp_path / "feed"
     feed.mkdir()
 
     def add(notices: list[dict]):
-        pq.write_table(builders.arrow_table(notices, schemas.NOTICES), feed / f"{len(list(feed.iterdir()))}.parquet")
+        number = len(list(feed.iterdir()))
+        pq.write_table(builders.arrow_table(notices, schemas.NOTICES), feed / f"{number}.parquet")
+        backdate(feed / f"{number}.parquet", 30 * number)
         return notice_stream(spark, str(feed))
 
     return add
@@ -59,7 +70,7 @@ def crash_after_writing(job, stream) -> None:
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_batches_stops_and_a_crash_leave_the_result_of_one_pass(lake, odd_dir, deliver, job):
+def test_backdated_files_stops_and_a_crash_leave_the_result_of_one_pass(lake, odd_dir, deliver, job):
     notices = pq.read_table(f"{odd_dir}/avisos.parquet").to_pylist()
     middle = len(notices) // 2
     job(lake).catch_up(deliver(notices[:middle]))
@@ -72,6 +83,22 @@ def test_batches_stops_and_a_crash_leave_the_result_of_one_pass(lake, odd_dir, d
         assert_rows(job(lake).quarantine.read().select("id_aviso"), outside)
 
 
+@pytest.mark.parametrize(("job", "journal"), [(DailyActivity, "versions"), (SignificantAlerts, "alerts")])
+def test_the_files_that_a_batch_reads_stop_growing(spark, lake, tmp_path, monkeypatch, job, journal):
+    monkeypatch.setattr(streaming, "FOLDERS_PER_PERIOD", 3)
+    notices = [notice(number, number, after(days=number % 3, magnitud=5 + number / 10)) for number in range(9)]
+    running, opened = job(lake), []
+    for batch_id, latest in enumerate(notices):
+        batch = running.prepare(builders.frame(spark, [notices[0], latest], schemas.NOTICES))
+        if batch_id == 5:
+            with crash_in_mid_swap():
+                running.apply(batch, batch_id)
+        running.apply(batch, batch_id)
+        opened.append(len(getattr(running, journal).read().inputFiles()))
+    assert max(opened) == 3
+    assert_matches_sql(running.result(), connect(builders.write_tables(tmp_path, notices=notices)), JOBS[job])
+
+
 def test_a_revision_moves_an_event_and_leaves_other_periods_alone(lake, deliver):
     event, long_ago = after(magnitud=6.0), after(days=-400)
     job = DailyActivity(lake)
@@ -108,16 +135,17 @@ def test_a_notice_is_late_from_the_first_moment_past_a_day(lake, deliver):
 def test_bronze_stream_loads_each_file_once_whatever_the_order(spark, lake, odd_dir):
     exports = landing.deliveries(spark, f"{odd_dir}/archivos.parquet")
 
-    def land(wave):
-        landing.land(exports.where(wave), lake.landing, "2026-01-01T00:00:00").collect()
+    def land(wave, days_old=0):
+        for row in landing.land(exports.where(wave), lake.landing, "2026-01-01T00:00:00").collect():
+            backdate(Path(row.ruta.removeprefix("file:")), days_old)
         return BronzeIngest(lake).landed_lines()
 
     assert BronzeIngest(lake).catch_up(BronzeIngest(lake).landed_lines()).isEmpty()
     BronzeIngest(lake).catch_up(land(F.col("id_archivo") > 10))
-    rest = land(F.col("id_archivo") <= 10)
+    rest = land(F.col("id_archivo") <= 10, days_old=30)
     crash_after_writing(BronzeIngest(lake), rest)
 
     job = BronzeIngest(lake)
     assert_rows(job.catch_up(rest).drop("ingesta_ts"), bronze_ingest(spark, odd_dir).drop("ingesta_ts").collect())
-    assert_rows(job.set_aside.read().select("id_archivo"), [(11,), (32,)])
-    assert Path(job.bronze.table.path, "anio_evento=2020").is_dir()
+    assert_rows(lake.set_aside.read().select("id_archivo"), [(11,), (32,)])
+    assert Path(lake.bronze.path, "anio_evento=2020").is_dir()
