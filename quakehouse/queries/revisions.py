@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakehouse.operators import gold, revisions, silver
-from quakehouse.plans import layers, maintenance
-from quakehouse.queries.common import events, lake_with_silver
-from quakehouse.queries.common_sql import CATALOG, KEY, MAGNITUDE_CLASS, NOTICES, REGIONAL_COLUMNS, SILVER_COLUMNS
+from quakehouse.operators import gold, quality, revisions, silver
+from quakehouse.operators.relational import union_all
+from quakehouse.plans import audits, layers, maintenance, publishing
+from quakehouse.queries.common import events, lake_with_silver, lasting_lake, summary_only
+from quakehouse.queries.common_sql import (
+    CATALOG,
+    KEY,
+    MAGNITUDE_CLASS,
+    NOTICES,
+    REGIONAL_COLUMNS,
+    SILVER_COLUMNS,
+    gold_sql,
+    gold_totals_sql,
+)
 from quakehouse.sources.inputs import Inputs
+from quakehouse.sources.lake import Lake
+from quakehouse.sources.scratch import stage
 
 _MERGED = f"""{CATALOG}, {NOTICES},
 merged AS (
@@ -18,6 +30,7 @@ merged AS (
 )"""
 
 
+@summary_only
 def reprocess_years(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (1913, 2017, 2025)) -> DataFrame:
     """Rebuild some years of stored Silver with the notices as late records, and summarise every year afterwards."""
     inputs, lake = Inputs(spark, data_dir), lake_with_silver(spark, data_dir)
@@ -48,6 +61,7 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_REVISIONS_SQL = f"WITH {_MERGED} SELECT {SILVER_COLUMNS}, id_aviso, accion FROM merged"
 
 
+@summary_only
 def refresh_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the notices, recompute the years that they touch in the stored regional table, and return all of it."""
     inputs, lake = Inputs(spark, data_dir), lake_with_silver(spark, data_dir)
@@ -61,6 +75,75 @@ REFRESH_REGIONAL_SQL = f"""WITH {_MERGED}
 SELECT *, anio IN (SELECT anio FROM notices) AS recalculado FROM (SELECT {REGIONAL_COLUMNS} FROM merged GROUP BY ALL)"""
 
 
+@summary_only
+def gold_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the notices into Silver without refreshing Gold, and count what each Gold table then has wrong."""
+    inputs, lake = Inputs(spark, data_dir), lake_with_silver(spark, data_dir)
+    layers.build_gold(lake)
+    maintenance.merge_notices(lake, inputs.notices(), inputs.states())
+    return audits.gold_staleness(lake)
+
+
+def _staleness_sql(name: str, table: str, key: str, exact: str, doubles: str) -> str:
+    def equal(names: str) -> list[str]:
+        return [f"a.{column} IS NOT DISTINCT FROM b.{column}" for column in names.split(", ")]
+
+    close = [
+        f"coalesce(abs(a.{column} - b.{column}) <= 1e-9 * greatest(1, abs(a.{column}), abs(b.{column})), {otherwise})"
+        for column, otherwise in zip(doubles.split(", "), equal(doubles))
+    ]
+    same = " AND ".join([*equal(exact), *close])
+    return f"""SELECT '{name}' AS tabla, count(*) - count(stored) AS faltantes, count(*) - count(expected) AS sobrantes,
+    count(*) FILTER (stored AND expected AND NOT ({same})) AS distintas,
+    count(*) - faltantes - sobrantes - distintas AS iguales, iguales = count(*) AS al_dia
+FROM (SELECT *, true AS stored FROM {table}) a
+FULL JOIN (SELECT *, true AS expected FROM fresh_{table}) b ON {" AND ".join(equal(key))}"""
+
+
+_MAGNITUDES, _COUNTS = "magnitud_promedio, magnitud_maxima", "total_sismos, sismos_mag5_plus, sismos_mag7_plus"
+GOLD_STALENESS_SQL = f"WITH {_MERGED}, {gold_sql('merged', 'fresh_')} " + " UNION ALL ".join(
+    _staleness_sql(*table)
+    for table in (
+        ("gold_sismicidad_regional", "regional", "estado, anio", _COUNTS, f"{_MAGNITUDES}, profundidad_promedio"),
+        ("gold_patrones_temporales", "temporal", "hora_del_dia, dia_semana, mes", "total_sismos", _MAGNITUDES),
+        ("gold_sismos_significativos", "significant", KEY, "estado, estatus", "magnitud, profundidad_km"),
+        ("gold_evolucion_historica_anual", "annual", "anio", _COUNTS, _MAGNITUDES),
+        ("gold_evolucion_historica_mensual", "monthly", "anio, mes", "total_sismos", _MAGNITUDES),
+    )
+)
+
+
+@summary_only
+def reopen_published(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """What the published Gold names answer once published, after a merge, and when a new session restores them."""
+    inputs, lake = Inputs(spark, data_dir), lasting_lake(spark, data_dir, "revised", location)
+    database = spark.catalog.currentDatabase()
+
+    def answers(session: SparkSession, phase: str) -> DataFrame:
+        named = {table.name: session.table(publishing.sql_name(database, table)) for table in lake.gold.values()}
+        totals = union_all([quality.control_totals(rows, name) for name, rows in named.items()])
+        return stage(totals.select(F.lit(phase).alias("fase"), "*"))
+
+    layers.build_silver(lake, inputs.catalog(), inputs.states())
+    layers.build_gold(lake)
+    publishing.publish_gold(lake)
+    published = answers(spark, "publicado")
+
+    maintenance.refresh_gold(lake, maintenance.merge_notices(lake, inputs.notices(), inputs.states()))
+    refreshed = answers(spark, "actualizado")
+
+    # The sessions of one application share a catalog, so it has to forget the names first.
+    publishing.detach_published(lake)
+    later = Lake(spark.newSession(), lake.root)
+    publishing.restore_published(later)
+    return union_all([published, refreshed, answers(later.spark, "reabierto")])
+
+
+REOPEN_PUBLISHED_SQL = f"""WITH {_MERGED}, {gold_sql("merged", "fresh_")}
+SELECT 'publicado' AS fase, * FROM ({gold_totals_sql()})
+UNION ALL SELECT unnest(['actualizado', 'reabierto']), * FROM ({gold_totals_sql("fresh_")})"""
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each revised or newly reported event, with the period in which it was current."""
     notices = silver.valid(silver.typed(Inputs(spark, data_dir).notices()))

@@ -4,6 +4,8 @@ import importlib
 import pkgutil
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -31,10 +33,12 @@ def comparisons(request, spark):
     folder = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+    published_names = Lock()
 
     def compare(name: str) -> None:
         query, sql = STATED[name]
-        assert_matches_sql(query(spark, folder), connection.cursor(), sql)
+        with published_names if "publish" in name else nullcontext():
+            assert_matches_sql(query(spark, folder), connection.cursor(), sql)
 
     with connect(folder) as connection, ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
