@@ -5,10 +5,9 @@ The groups are the components of all those links, but a group's members are neve
 
 1. Equal sets enter the buckets once, however many copies they have.
 2. Each member of a bucket is compared with the bucket's leader. That joins a group of any size in linear work.
-3. A bucket that still spans several components may hide a link. Members with too few shingles in other components
-   cannot have one. The others outside the bucket's largest component are compared with the rest of it, in tiles.
-
-Only the last step can be quadratic, for a crowd of sets that all just miss the threshold and have no rare shingles.
+3. A bucket that still spans several components may hide a link. Its members go through an exact prefix filter (Xiao et
+   al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): two similar sets must share one of their
+   rarest shingles. Variants of one text mostly share only common ones, so hardly any of them have to be compared.
 """
 
 import math
@@ -18,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.llm.arrays import Lists, Words, in_sorted, mix, permutations
@@ -112,10 +111,10 @@ def similar_groups(texts: DataFrame, sketches: DataFrame, similarity: Similarity
     return balanced_join(grouped, firsts, ["component"]).drop("component")
 
 
-def varied(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """A staged table of the keys that occur with more than one value."""
-    per_key = rows.groupBy(key).agg((F.min(value) != F.max(value)).alias("varied"))
-    return stage(per_key.where("varied").select(key))
+def varied(rows: DataFrame, key: str, value: str, *measures: Column) -> DataFrame:
+    """A staged table of the keys that occur with more than one value, with any measures of their rows."""
+    per_key = rows.groupBy(key).agg((F.min(value) != F.max(value)).alias("varied"), *measures)
+    return stage(per_key.where("varied").drop("varied"))
 
 
 def _copy_links(sketches: DataFrame) -> DataFrame:
@@ -146,9 +145,11 @@ def _near_links(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     unsettled = _unsettled(followers.drop("leader"), connected_components(stars))
     if unsettled.isEmpty():
         return [stars]
-    sets = lookup(sets, stage(unsettled.select("item", "component").distinct()), "item")
-    hopeful = lookup(unsettled, _shingles_shared_outside(sets), "item")
-    return [stars, _verified(_remaining_pairs(hopeful, similarity), sets.drop("component"), similarity)]
+    pairs = _remaining_pairs(_prefixes(lookup(sets, unsettled, "item"), similarity), similarity)
+    if pairs.isEmpty():
+        return [stars]
+    paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct())
+    return [stars, _verified(pairs, lookup(sets, paired, "item"), similarity)]
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
@@ -162,7 +163,8 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame
         begins, ends = (first + runs.field(name).to_numpy() for name in ("begin", "end"))
         return {"item": runs.field("item"), "shingles": words.shingle_sets(begins, ends, width).to_arrow()}
 
-    return stage(map_blocks(lookup(texts, wanted, "key"), read, "item long, shingles array<long>"))
+    sets = map_blocks(lookup(texts, wanted, "key"), read, "item long, shingles array<long>")
+    return stage(sets.dropDuplicates(["item"]))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,7 +177,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         return pa.array(similarity.reached_by(overlaps, left.sizes, right.sizes), pa.bool_())
 
     def with_set(rows: DataFrame, end: str) -> DataFrame:
-        return rows.join(sets.dropDuplicates(["item"]).toDF(end, f"{end}_set").hint("merge"), end)
+        return rows.join(sets.toDF(end, f"{end}_set").hint("merge"), end)
 
     salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(salts)))
@@ -185,37 +187,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The followers in buckets that span several components, each with its ``component`` and its bucket's figures."""
+    """The followers in buckets that span several components, with their ``component`` and the ``least_size`` there."""
     labelled = relabel(followers.withColumn("component", F.col("item")), "component", components)
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.max_by("component", "members").alias("largest"),
-        F.min("size").alias("least_size"),
-        F.ceil(F.sum("members") / TILE_ROWS).alias("tiles"),
-    )
-    return stage(lookup(labelled, stage(buckets.where(F.col("parts") > 1).drop("parts")), "bucket"))
+    buckets = varied(labelled, "bucket", "component", F.min("size").alias("least_size"))
+    per_item = lookup(labelled, buckets, "bucket").groupBy("item", "component", "size")
+    return stage(per_item.agg(F.min("least_size").alias("least_size")))
+
 
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each set that could be the rarest one that it shares with a similar set of another component.
+
+    ``room`` counts the set's shingles that are at least as common and occur in another component. If this shingle is
+    the rarest of an overlap, the overlap is no larger than that.
+    """
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    crossing = lookup(shingles, varied(shingles, "shingle", "component", F.count("*").alias("holders")), "shingle")
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("holders"), "shingle")
+    ranked = crossing.withColumn("room", F.row_number().over(commonest_first).cast("long"))
+    enough = similarity.reached_by(F.col("room"), F.col("size"), F.greatest("least_size", "room"))
+    return stage(ranked.where(enough).select("shingle", "item", "component", "size", "room"))
 
-def _shingles_shared_outside(sets: DataFrame) -> DataFrame:
-    """How many of each item's shingles occur in another component, which bounds its overlap with any set there."""
-    shingles = sets.select("item", "component", F.explode("shingles").alias("shingle"))
-    crossing = lookup(shingles, varied(shingles, "shingle", "component"), "shingle")
-    return stage(crossing.groupBy("item").agg(F.count("*").alias("shared")))
 
+def _remaining_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets of different components that share a prefix shingle with room enough for a link.
 
-def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that lie in different components and that their sizes and shared shingles allow."""
-    outside = (F.col("component") != F.col("largest")).alias("outside")
-    member = F.struct("item", "component", "size", "shared", outside)
+    A shingle's largest component is never paired with itself, and a shingle of many sets is cut into tiles.
+    """
+    parts = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    contested = varied(
+        parts,
+        "shingle",
+        "component",
+        F.max_by("component", "members").alias("largest"),
+        F.ceil(F.sum("members") / TILE_ROWS).alias("tiles"),
+    )
+    members, outside = lookup(prefixes, contested, "shingle"), (F.col("component") != F.col("largest")).alias("outside")
+    member = F.struct("item", "component", "size", "room", outside)
 
     def side(rows: DataFrame, name: str, tile: Column) -> DataFrame:
-        return rows.select("bucket", tile.alias("tile"), member.alias(name))
+        return rows.select("shingle", tile.alias("tile"), member.alias(name))
 
-    hopeful = members.where(similarity.reached_by(F.col("shared"), F.col("size"), F.greatest("least_size", "shared")))
-    outsiders = side(hopeful.where(outside), "a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = side(hopeful, "b", F.pmod(F.xxhash64("item"), "tiles"))
+    outsiders = side(members.where(outside), "a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = side(members, "b", F.pmod(F.xxhash64("item"), "tiles"))
     once = ~F.col("b.outside") | (F.col("a.component") < F.col("b.component"))
-    possible = similarity.reached_by(F.least("a.shared", "b.shared"), F.col("a.size"), F.col("b.size"))
-    pairs = outsiders.join(tiled.hint("merge"), ["bucket", "tile"]).where(once & possible)
+    possible = similarity.reached_by(F.least("a.room", "b.room"), F.col("a.size"), F.col("b.size"))
+    pairs = outsiders.join(tiled.hint("merge"), ["shingle", "tile"]).where(once & possible)
     return stage(pairs.select(F.col("a.item").alias("a"), F.col("b.item").alias("b")).distinct())
