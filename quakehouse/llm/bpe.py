@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from quakehouse.llm.arrays import bounds_of
-from quakehouse.llm.corpus import blocks, whole_text
+from quakehouse.llm.corpus import blocks, limit_batches, whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CHUNK = 16_384
@@ -285,5 +285,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for ids in _encoded_blocks(vocabulary, batches):
             yield pa.StructArray.from_arrays([ids, _decode_all(decoder, ids)], ["ids", "decoded"])
 
+    limit_batches(docs.sparkSession)
     trips = docs.select("doc_id", both_ways(whole_text()).alias("trip"))
     return trips.select("doc_id", F.size("trip.ids").cast("long").alias("n_tokens"), "trip.ids", "trip.decoded")

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from quakehouse.operators.relational import balanced_join, fits_broadcast
 
 KEY = "key struct<doc_id: long, version: long>"
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
 # A Bloom filter of 4 MB, whatever the number of keys. Beyond some ten million of them it just lets more rows through.
 _SIEVE_WORDS = 1 << 19
@@ -44,6 +45,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session sets a size. A task holds several copies of each."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about so many bytes of text. No text is cut, so the longest one bounds a task's memory."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -56,6 +64,7 @@ def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Turn each block of rows with a ``text`` into the columns that the function returns by name."""
+    limit_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ whose anchor occurs in several documents are then compared, by a 64-bit hash of
 Words are parted by ASCII white space, with A-Z lower-cased.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -137,14 +139,15 @@ def _with_cuts(docs: DataFrame, min_words: int, similarity: Similarity) -> DataF
         return both.select("key", F.struct("anchors", "owns", "paragraphs").alias("findings"))
 
     @F.arrow_udf(_CUT)
-    def cut(text: pa.Array, findings: pa.Array) -> pa.Array:
-        cuts = [None] * len(text)
-        for block in blocks(text):
-            words = Words(text[block])
-            repeated = _repeated_words(words, findings[block], min_words)
-            for row in np.flatnonzero(repeated.reduce(np.logical_or)):
-                cuts[block.start + row] = _cut_text(words, row, repeated[row])
-        return pa.array(cuts, cut_type)
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for text, findings in batches:
+            for block in blocks(text):
+                words = Words(text[block])
+                repeated = _repeated_words(words, findings[block], min_words)
+                cuts = [None] * len(repeated)
+                for row in np.flatnonzero(repeated.reduce(np.logical_or)):
+                    cuts[row] = _cut_text(words, row, repeated[row])
+                yield pa.array(cuts, cut_type)
 
     suspect_text = F.when(F.col("findings").isNotNull(), whole_text("row.text")).otherwise("")
     rows = attach(keyed_rows(docs), stage_result(spark, all_findings))
