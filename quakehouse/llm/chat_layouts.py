@@ -18,21 +18,26 @@ from quakehouse.llm.corpus import let, whole_text
 TURNS_PER_RECORD = 256
 
 
-def _values(value: Column, path: str, kind: str) -> Column:
+def _values(value: Column, path: str) -> Column:
     """Everything that a variant holds at a path, in order. ``[]`` stands for all elements of a list."""
     head, in_list, rest = path.partition("[]")
     if not in_list:
-        return F.array_compact(F.array(F.try_variant_get(value, f"$.{head}", kind)))
-    elements = F.coalesce(F.try_variant_get(value, f"$.{head}", f"array<{'variant' if rest else kind}>"), F.array())
-    return F.flatten(F.transform(elements, lambda inner: _values(inner, rest[1:], kind))) if rest else elements
+        return F.array(F.try_variant_get(value, f"${head}", "variant"))
+    elements = F.coalesce(F.try_variant_get(value, f"${head}", "array<variant>"), F.array())
+    return F.flatten(F.transform(elements, lambda inner: _values(inner, rest)))
 
 
-def _turn(role: Column, texts: Column) -> Column:
-    return F.struct(role.alias("role"), F.array_join(F.array_remove(texts, ""), "\n\n").alias("text"))
+def _texts(value: Column, paths: Sequence[str]) -> Column:
+    """The strings, numbers and booleans at some paths, as text. Nulls, lists and objects are no texts."""
 
+    def text(one: Column) -> Column:
+        return F.when(~F.schema_of_variant(one).rlike("^(ARRAY|OBJECT)"), one.cast("string"))
+
+    return F.array_compact(F.transform(F.concat(*(_values(value, f".{path}") for path in paths)), text))
 
-def _texts(value: Column, paths: Sequence[str]) -> Column:
-    return F.concat(*(_values(value, path, "string") for path in paths))
+
+def _turn(role: Column, texts: Column) -> Column:
+    return F.struct(role.alias("role"), F.array_join(F.array_remove(texts, ""), "\n\n").alias("text"))
 
 
 @dataclass(frozen=True)
@@ -66,15 +71,9 @@ class Messages:
         def turn(message: Column) -> Column:
             role = F.try_variant_get(message, f"$.{self.role}", "string")
             renamed = (F.when(role == given, canonical) for given, canonical in self.role_names.items())
-            return _turn(F.coalesce(*renamed, role, F.lit("")), _first_filled(message, self.texts))
-
-        return F.transform(_values(record, f"{self.path}[]", "variant"), turn)
-
+            return _turn(F.coalesce(*renamed, role, F.lit("")), _texts(message, self.texts))
 
-def _first_filled(value: Column, paths: Sequence[str]) -> Column:
-    """The texts at the first of the paths that has any."""
-    filled = F.filter(F.array(*(_values(value, path, "string") for path in paths)), lambda texts: F.size(texts) > 0)
-    return F.flatten(F.slice(filled, 1, 1))
+        return F.transform(_values(record, f".{self.path}[]"), turn)
 
 
 @dataclass(frozen=True)

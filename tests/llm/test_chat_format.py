@@ -22,6 +22,7 @@ RECORDS = [
     ({"instruction": "Q", "input": "I", "output": ""}, "instruction", [("user", "Q\n\nI"), ("assistant", "")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "conversations", EXCHANGE),
     ({"messages": [{"role": "tool", "content": PARTS}, {"content": None}]}, "messages", [("tool", "A\n\nB"), ("", "")]),
+    ({"messages": [{"role": "user", "content": [{"type": "image"}]}]}, "messages", [("user", "")]),
     ({"turns": [{"role": "user", "text": '{"prompt": "Q"}'}]}, "turns", [("user", '{"prompt": "Q"}')]),
     ({"prompt": "Q"}, None, None),
     ({"prompt": "Q", "completion": "A", "question": "Q", "answer": "A"}, None, None),
