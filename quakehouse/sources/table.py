@@ -5,12 +5,11 @@ import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakehouse.schemas import Schema, ddl
 from quakehouse.sources import files
-from quakehouse.sources.lookups import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +60,8 @@ class Table:
         self.require()
         rows = self._reader().load(self.path)
         depth = len(self.partition_by) + 1
-        names = sorted("/".join(path.split("/")[-depth:]) for path in rows.inputFiles())
-        numbered_files = literal_table(self.spark, enumerate(names), {"file_number": "bigint", "file": "string"})
+        names = files.input_files(rows).select(F.substring_index("uri", "/", -depth).alias("file"))
+        numbered_files = names.withColumn("file_number", F.row_number().over(Window.orderBy("file")) - 1)
         file = F.substring_index("_metadata.file_path", "/", -depth).alias("file")
         number = F.col("file_number") * _MAX_ROWS_PER_FILE + F.col("row_index")
         placed = rows.select("*", file, "_metadata.row_index")
