@@ -7,6 +7,7 @@ Throughout the library, *events* are Silver rows with two more columns: a unique
 ``t`` in whole seconds since 1970, which is null if the UTC date or time is unreadable.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from operator import or_
@@ -22,6 +23,9 @@ from quakehouse.functions.places import code_key, state_code
 from quakehouse.operators.relational import broadcast_if_small, first_per_key, lowest_per_key
 from quakehouse.schemas import CATALOG_ORDER, EVENT_KEY, EXPORT_FIELDS, EXPORT_ORDER, PLACE, RAW_FIELDS
 
+RECORDS_PER_BUCKET = 1_000_000
+
+_PROBES_PER_BUCKET = 1000
 _UNKNOWN_PLACE = {"estado": UNKNOWN_STATE, "region_sismica": UNKNOWN_LABEL, "zona_geografica": UNKNOWN_LABEL}
 
 
@@ -139,6 +143,29 @@ def clean(records: DataFrame, states: DataFrame, order: Sequence[str | Column] =
     return described(located(first_per_key(valid(records), EVENT_KEY, order), states))
 
 
+def clean_by_year(
+    raw: DataFrame, states: DataFrame, order: Sequence[str | Column] = CATALOG_ORDER, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The ``clean`` rows of raw records, by one shuffle that both gathers duplicates and lays the years out in files.
+
+    Each year is dealt into as many buckets of event keys as it needs. Only if copies of one event would crowd a bucket
+    is its year reduced by a shuffle of its own first. A sample tells both; it decides where rows go, not which.
+    """
+    year, probes = F.year("fecha_local"), min(_PROBES_PER_BUCKET, RECORDS_PER_BUCKET)
+    probed = valid(typed(raw.sample(probes / RECORDS_PER_BUCKET, seed=0), settings)).groupBy(*EVENT_KEY).count()
+    seen = probed.groupBy(year).agg(F.sum("count"), F.max("count")).collect()
+    crowded = year.isin([one for one, _, copies in seen if copies > probes / 10])
+    busy = (F.when(year == one, math.ceil(total / probes)) for one, total, _ in seen if total > probes)
+    place = {"anio": year, "bucket": F.pmod(F.xxhash64(*EVENT_KEY), F.coalesce(*busy, F.lit(1)))}
+
+    records = valid(typed(raw, settings))
+    records = records.where(~crowded).unionByName(first_per_key(records.where(crowded), EVENT_KEY, order))
+    events = first_per_key(records.withColumns(place).repartition(*place), [*place, *EVENT_KEY], order)
+    # The rows are sorted by this very column ``anio``, which spares the writer sorting them by a new one.
+    descriptions = {name: column for name, column in _descriptions().items() if name != "anio"}
+    return located(events, states).withColumns(descriptions).drop("bucket")
+
+
 def catalog_events(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events of a raw catalogue, for analyses that do not store Silver first. ``located`` adds their state."""
     return described(lowest_per_key(valid(typed(catalog, settings)), EVENT_KEY, "fila"))

@@ -77,18 +77,19 @@ def build_silver(
     lake: Lake, raw: DataFrame, states: DataFrame, order: Sequence[str] = CATALOG_ORDER, settings: Settings = DEFAULTS
 ) -> SilverReport:
     """Store the clean events and the quarantine. The counts take no further pass over the records."""
-    records, seen = silver.typed(raw, settings), Observation()
+    seen = Observation()
+
+    def store_events() -> int:
+        return lake.silver.replace(silver.clean_by_year(raw, states, order, settings), laid_out=True)
 
     def account_for_invalid() -> list[int]:
-        counted = records.observe(seen, F.count(F.lit(1)).alias("read"))
+        counted = silver.typed(raw, settings).observe(seen, F.count(F.lit(1)).alias("read"))
         invalid = stage(counted.where(~silver.is_valid()).drop("fecha_utc", "hora_utc", "t", "magnitud", "code_key"))
         undated = invalid.where(silver.is_undated()).select(*EVENT_KEY).distinct()
         return together(lake.spark, lambda: build_quarantine(lake, invalid, order), undated.count)
 
     with scratch_scope(lake.spark):
-        kept, (rejected, undated) = together(
-            lake.spark, lambda: lake.silver.replace(silver.clean(records, states, order)), account_for_invalid
-        )
+        kept, (rejected, undated) = together(lake.spark, store_events, account_for_invalid)
     refresh_names(lake, lake.silver)
     read = seen.get["read"]
     report = SilverReport(read, rejected, undated, read - rejected - undated - kept, kept)

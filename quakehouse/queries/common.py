@@ -79,6 +79,6 @@ def lake_with_landed_files(spark: SparkSession, data_dir: str) -> Lake:
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the catalogue's clean events."""
-    lake = Lake.temporary(spark)
-    lake.silver.replace(whole_events(spark, data_dir))
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    lake.silver.replace(silver.clean_by_year(inputs.catalog(), inputs.states()), laid_out=True)
     return lake

@@ -84,10 +84,14 @@ class Table:
         file_system, location = files.resolve(self.spark, self._folder(partition))
         return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table, even by no rows, and return how many were written."""
+    def replace(self, rows: DataFrame, laid_out: bool = False) -> int:
+        """Replace the whole table, even by no rows, and return how many were written.
+
+        Rows that are already ``laid_out``, with few partitions in each task, are not shuffled again.
+        """
         written = Observation()
-        counted = self._laid_out(rows).observe(written, F.count(F.lit(1)).alias("rows"))
+        rows = rows.select(*self.schema) if laid_out else self._laid_out(rows)
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
         self._writer(counted, "static").partitionBy(*self.partition_by).save(self.path)
         count = written.get["rows"]
         log.info("%s: %d rows written", self.name, count)

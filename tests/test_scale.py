@@ -17,8 +17,9 @@ from quakehouse.queries import dashboard as dashboard_queries
 from quakehouse.queries import layers as layer_queries
 from quakehouse.session import together
 from quakehouse.sources import scratch
+from quakehouse.sources.inputs import Inputs
 from tests import builders
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, data_files
 
 
 @pytest.fixture
@@ -59,6 +60,25 @@ def test_copies_of_an_event_are_reduced_before_the_shuffle(spark, odd_dir, state
     assert "SortAggregate" not in analysis
 
 
+def test_silver_is_shuffled_once_on_its_way_into_files(spark, odd_dir, states, plan):
+    events = silver.clean_by_year(Inputs(spark, odd_dir).catalog(), states)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan(events), re.MULTILINE)) == 1
+
+
+def test_a_busy_year_is_split_and_the_copies_of_a_hot_event_are_reduced_first(
+    spark, lake, states, plan, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(silver, "RECORDS_PER_BUCKET", 100)
+    copies = [builders.record(fecha="1999-01-01", magnitud=number) for number in range(300)]
+    raw = builders.catalog(spark, [*copies, *map(builders.after, range(600)), builders.record(fecha="2005-01-01")])
+    events = silver.clean_by_year(raw, states)
+    assert re.search(r"row_number\(\), 1, Partial", plan(events))
+    lake.silver.replace(events, laid_out=True)
+    assert_rows(lake.silver.read(), silver.clean(silver.typed(raw), states).select(*lake.silver.schema).collect())
+    files = Counter(path.parent.name for path in data_files(lake.silver.path))
+    assert files["anio=2005"] == files["anio=1999"] == 1 < files["anio=2020"]
+
+
 def test_a_weak_first_report_hides_its_strong_copy(spark):
     weak, strong = builders.record(fecha="2017-09-07", hora=None, magnitud=4.9), builders.record(magnitud=5)
     records = [weak, weak | {"fecha": "2017-9-7", "magnitud": "5"}, strong, strong | {"magnitud": None}]
