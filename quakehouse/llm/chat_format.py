@@ -93,10 +93,12 @@ class Template:
 def format_chats(
     records: DataFrame, column: str = "record", template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Replace a column of JSON records by their ``fingerprint``, ``layout``, ``formatted`` text and ``loss_spans``.
+    """Replace a column of records by their ``fingerprint``, ``layout``, ``formatted`` text and ``loss_spans``.
 
-    It takes one pass and no shuffle, and texts are never shortened. Every row stays, repeated or not; one of no known
-    layout has nulls but for its fingerprint. Other columns are passed on, unless they have one of those four names.
+    Records are variants or JSON texts. It takes one pass and no shuffle, and texts are never shortened. Every row
+    stays, repeated or not. One of no known layout has nulls but for its fingerprint, and so has JSON that Spark cannot
+    parse, which includes any with a string of over 20 million characters. Other columns are passed on, unless they
+    have one of those four names.
     """
 
     def formatted(chat: Column) -> Column:
@@ -109,5 +111,6 @@ def format_chats(
         )
 
     others = records.drop(column, "fingerprint", "layout", "formatted", "loss_spans").columns
-    chat = let(canonical(F.col(column), layouts), formatted)
+    record = F.col(column) if dict(records.dtypes)[column] == "variant" else F.try_parse_json(column)
+    chat = let(canonical(record, layouts), formatted)
     return records.select(*(f"`{name.replace('`', '``')}`" for name in others), F.inline(F.array(chat)))

@@ -139,11 +139,11 @@ def field_paths(record: Column, depth: int) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(nodes.path)))
 
 
-def canonical(json: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    """A JSON record's ``fingerprint``, the name of its ``layout`` and its ``turns``, each with a role and a text.
+def canonical(variant: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
+    """A record's ``fingerprint``, the name of its ``layout`` and its ``turns``, each with a role and a text.
 
-    Layout and turns are null for a record that is null, is not JSON, or has the fields of no layout or of several.
-    Where two layouts accept one fingerprint, the first is taken.
+    Layout and turns are null for a record that is null, or has the fields of no layout or of several. Where two
+    layouts accept one fingerprint, the first is taken.
     """
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
@@ -165,11 +165,11 @@ def canonical(json: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
         paths = F.array_intersect(field_paths(record, depth), F.lit(known))
         return let(F.sha2(F.array_join(F.sort_array(paths), " "), 256), mapped)
 
-    return let(F.try_parse_json(json), converted)
+    return let(variant, converted)
 
 
 def records_from_rows(rows: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
-    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part`` and a JSON ``record``.
+    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a variant ``record`` per id and ``part``.
 
     A long conversation is cut into parts by its turn numbers, so that no task gathers it whole. Rows without a number
     form a null part, which comes last. Ties go by role and text, and repeated rows all stay. A null role or text counts
@@ -179,4 +179,4 @@ def records_from_rows(rows: DataFrame, turns_per_record: int = TURNS_PER_RECORD)
     said = F.struct(whole_text("role").alias("role"), whole_text().alias("text")).alias("said")
     turns = F.sort_array(F.collect_list(F.struct("turn", "said"))).said
     parts = rows.select("conv_id", "turn", part, said).groupBy("conv_id", "part")
-    return parts.agg(F.to_json(F.struct(turns.alias("turns"))).alias("record"))
+    return parts.agg(F.to_variant_object(F.struct(turns.alias("turns"))).alias("record"))

@@ -88,6 +88,12 @@ def test_any_turns_are_read_back_exactly_however_long_the_conversation(spark):
     assert formatted.where("conv_id = 4").count() == 7
 
 
+def test_a_turn_too_long_for_the_json_parser_is_formatted_whole(spark):
+    rows = spark.range(1).selectExpr("id conv_id", "id turn", "'assistant' role", "repeat('a', 20000001 + id) text")
+    read = chat_digests(format_chats(records_from_rows(rows)))
+    assert_rows(read.select("n_turns", "loss_chars"), [(1, 20_000_001)])
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, None, None)]
     rows += [(1, 1, "assistant", "c")] * 2
