@@ -94,7 +94,8 @@ def _piece_pattern() -> str:
     characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
 
     def classes(others: str) -> list[str]:
-        members = normalizers.Replace(Regex(f"{others}+"), "").normalize_str(characters)
+        without_others = normalizers.Replace(Regex(f"{others}+"), "").normalize_str
+        members = "".join(without_others(characters[at : at + CHUNK]) for at in range(0, len(characters), CHUNK))
         codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
         runs = np.split(codes, np.flatnonzero((np.diff(codes) > 1) | (codes[1:] == 0x10000)) + 1)
         planes = ([run for run in runs if run[0] <= 0xFFFF], [run for run in runs if run[0] > 0xFFFF])

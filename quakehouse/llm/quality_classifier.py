@@ -106,6 +106,10 @@ class _Descent:
         self.cuts = np.concatenate([[-np.inf], np.log(below / (len(self.grades) - below)), [np.inf]])
         self.penalty = penalty
 
+    @property
+    def thresholds(self) -> tuple[float, ...]:
+        return tuple(self.cuts[1:-1].tolist())
+
     def _cumulative(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of a lower grade than each row's, and of no higher one."""
         grades, scores = self.grades[rows], self.scores[rows]
@@ -152,7 +156,7 @@ def _fit_sample(features: Lists, grades: np.ndarray, n_grades: int, penalty: flo
             weights = {column: weight for column, weight in moved.items() if weight}
             descent.step_thresholds()
     by_number = {int(numbers[column]): weight for column, weight in weights.items()}
-    return OrdinalModel(by_number, tuple(descent.cuts[1:-1].tolist()))
+    return OrdinalModel(by_number, descent.thresholds)
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
@@ -172,9 +176,9 @@ def fit(
 ) -> OrdinalModel:
     """Fit the model on a sample of the documents that ``ratings`` (``doc_id``, ``grade``) grades from 0 upwards.
 
-    The sample is drawn by a hash of the ids, and ends at ``max_rows`` documents or ``max_features`` features in all.
-    Ratings without an id, a document or a grade in range are ignored. A repeated id counts once, with its lowest
-    grade. Without any rating, the model keeps every document.
+    The sample is drawn by a hash of the ids, and ends at ``max_rows`` documents or ``max_features`` features in all,
+    so that one task can fit it. Ratings without an id, a document or a grade in range are ignored. A repeated id counts
+    once, with its lowest grade. Without any rating, the model keeps every document.
     """
     rated = ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, n_grades - 1))
     lowest = rated.groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade"))
@@ -184,12 +188,20 @@ def fit(
     def featured(block: pa.RecordBatch) -> dict:
         return {"draw": block["draw"], "grade": block["grade"], "features": text_features(block["text"]).to_arrow()}
 
+    def fitted(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by("draw")
+        features = Lists.of_hashes(ordered["features"].combine_chunks())
+        model = _fit_sample(features, ordered["grade"].to_numpy(), n_grades, penalty)
+        weights = pa.array([model.weights], pa.map_(pa.int64(), pa.float64()))
+        return pa.table({"weights": weights, "thresholds": [model.thresholds]})
+
     examples = map_blocks(texts, featured, "draw long, grade long, features array<long>")
     examples = examples.groupBy("draw", "grade").agg(F.min("features").alias("features"))
-    so_far = F.sum(F.size("features")).over(Window.orderBy("draw"))
-    sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_features).toArrow().sort_by("draw")
-    features = Lists.of_hashes(sample["features"].combine_chunks())
-    return _fit_sample(features, sample["grade"].to_numpy(), n_grades, penalty)
+    fits = (F.sum(F.size("features")).over(Window.orderBy("draw")) <= max_features).alias("fits")
+    sample = examples.select("*", fits).where("fits").groupBy("fits")
+    if models := sample.applyInArrow(fitted, "weights map<long, double>, thresholds array<double>").collect():
+        return OrdinalModel(models[0].weights, tuple(models[0].thresholds))
+    return OrdinalModel({}, _Descent(np.empty(0, int), n_grades, penalty).thresholds)
 
 
 def classify(docs: DataFrame, model: OrdinalModel, min_grade: int | None = None, certainty: float = 0.5) -> DataFrame:
