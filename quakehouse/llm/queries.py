@@ -43,9 +43,9 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by ``URL_RULES``, or else by a model of the URLs that those rules decide."""
+    """Allow or block every page: by ``URL_RULES``, or else by models of the crawl's suspect and ordinary URLs."""
     pages = table(spark, data_dir, "pages")
-    return url_filter.judge(pages, URL_RULES, url_filter.fit(url_filter.label_by_rules(pages, URL_RULES)))
+    return url_filter.judge(pages, URL_RULES, url_filter.fit(url_filter.weak_labels(pages, URL_RULES)))
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ from quakehouse.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words in a host name that suggest gambling, pornography, drug selling, advertising or spam.
+SUSPECT_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "popunder"),
+    *("payday", "spam", "warez"),
+)
+
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _FOLDS = 5
@@ -150,16 +159,26 @@ def fit(labelled: DataFrame, order: int = 4, min_context_count: int = 2) -> UrlM
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each page's ``page_id``, ``url``, ``host`` and ``path``, with the ``rule`` that fits and its ``verdict`` or null.
-
-    ``fit`` takes these rows for a model that generalises the rules.
-    """
+    """Each page's ``page_id``, ``url``, ``host`` and ``path``, with the ``rule`` that fits and its ``verdict``."""
     url = whole_text("url")
     parts = pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     match = matching_rule(F.col("host"), F.col("path"), rules)
     return parts.withColumn("match", match).select(*parts.columns, "match.*")
 
 
+def weak_labels(pages: DataFrame, rules: Sequence[UrlRule], suspect_words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
+    """Each page's ``url`` and a ``verdict`` for ``fit`` to learn from, where nobody has rated the URLs.
+
+    A host with one of the suspect words, as a whole run of letters, is an example to reject, and the bulk of the crawl
+    one to accept. A page that only a rule blocks has a null verdict, as has one without a host. Such a rule names a
+    place rather than a kind of page, and a model taught by it would reject the harmless neighbours of that place.
+    """
+    words = F.lit([word.lower() for word in suspect_words]).cast("array<string>")
+    suspect = F.arrays_overlap(F.split("host", r"\P{L}+"), words)
+    ordinary = (F.col("host") != "") & ~F.col("verdict").eqNullSafe(BLOCK)
+    return label_by_rules(pages, rules).select("url", F.when(suspect, BLOCK).when(ordinary, ALLOW).alias("verdict"))
+
+
 def judge(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, certainty: float = 0.9) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``ratio`` and ``block_probability``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quakehouse.llm import url_filter
 from quakehouse.llm.queries import URL_RULES
 from tests.comparison import assert_rows
-from tests.llm.texts import table, uses_python, with_clashing_columns
+from tests.llm.texts import made_up_words, table, uses_python, with_clashing_columns
 
 LONG_PATH = "/en/" + "😀x" * 20_000
 CASES = [
@@ -69,6 +69,35 @@ def test_unseen_urls_are_judged_with_calibrated_probabilities(spark, model):
     assert sum(row.block_probability for row in judged) == pytest.approx(blocked, rel=0.1)
 
 
+def test_weak_labels_reject_suspect_hosts_and_learn_nothing_from_block_rules(spark):
+    labels = [
+        ("http://Best-CASINO24.test/", "block"),
+        ("http://poker.example.net/en/", "block"),
+        ("http://roads.alphabet.test/casino", "allow"),
+        ("http://betón.test/", "allow"),
+        ("http://news.example.net/en/", "allow"),
+        ("http://news.example.com/de/", None),
+        ("casino.test", None),
+    ]
+    crawl = pages(spark, enumerate([*(url for url, _ in labels), None]))
+    assert_rows(url_filter.weak_labels(crawl, URL_RULES), [*labels, ("", None)])
+    assert url_filter.weak_labels(crawl, [], suspect_words=[]).where("verdict = 'block'").isEmpty()
+
+
+def test_a_model_of_weak_labels_finds_respelled_hosts_and_spares_the_neighbours_of_a_rule(spark):
+    draw = random.Random(2)
+    lures = [f"{draw.choice(['lucky', 'royal'])}-{draw.choice(['casino', 'poker'])}" for _ in range(100)]
+    crawl = [
+        f"http://{name}.example.{draw.choice(['com', 'org', 'net'])}/{draw.choice(['de', 'en', 'fr'])}/{number}"
+        for number, name in enumerate([*made_up_words(0, 1200), *lures])
+    ]
+    learnt = url_filter.fit(url_filter.weak_labels(pages(spark, enumerate(crawl)), URL_RULES))
+    names = dict.fromkeys(made_up_words(1, 50), "allow") | dict.fromkeys(["royalcasino", "lucky-pokers"], "block")
+    unseen = pages(spark, enumerate(f"http://{name}.example.com/en/7" for name in names))
+    judged = url_filter.judge(unseen, URL_RULES, learnt)
+    assert_rows(judged.select("page_id", "verdict"), list(enumerate(names.values())))
+
+
 def test_ratios_equal_those_of_plain_witten_bell_models(spark, training, model):
     def steps(address: str) -> list[tuple]:
         padded = f"^^^^{address}$"
