@@ -2,6 +2,7 @@
 
 Tokens are the words between ASCII white space with A-Z lower-cased, and then one end. The vocabulary has no bound, and
 its commonest words are very hot keys. So a fixed number of those is broadcast, and only rare words are joined.
+That join is salted, since a word too long to broadcast, or rare only in training, may still be in very many texts.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.llm.arrays import Lists, bounds_of
 from quakehouse.llm.corpus import KEY, keyed_texts, map_blocks, whole_text
+from quakehouse.operators.relational import balanced_join
 from quakehouse.sources.scratch import stage
 
 COMMON_WORDS = 250_000
@@ -84,7 +86,7 @@ def score(docs: DataFrame, counts: DataFrame, common_words: int = COMMON_WORDS)
     begun = map_blocks(keyed_texts(docs), by_common_words, schema, _BLOCK_BYTES)
     begun = stage(begun.withColumn("row", F.monotonically_increasing_id()))
     common.destroy()
-    rare = begun.select("row", F.explode("rare").alias("token")).join(counts.where(~is_common).hint("merge"), "token")
+    rare = balanced_join(begun.select("row", F.explode("rare").alias("token")), counts.where(~is_common), ["token"])
     rest = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(count + 1)).alias("rare_logs"))
     logs = F.col("logs") + F.zeroifnull("rare_logs")
     return begun.join(rest.hint("merge"), "row", "left").select(

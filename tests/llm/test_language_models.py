@@ -47,6 +47,13 @@ def test_base_scores_do_not_depend_on_which_words_are_broadcast(spark, common_wo
     assert_rows(scores.select("key.doc_id", *scores.columns[1:]), base_scores(rows, rows[:trained_on]))
 
 
+def test_hot_words_that_are_not_broadcast_are_counted_in_full(spark, as_if_large):
+    training = [*TRAINING[:5], (5, f"{'long' * 20} seldom")]
+    rows = [(doc_id, f"{'long' * 20} seldom seldom {prose(doc_id, 3)}") for doc_id in range(150)]
+    scores = unigrams.score(documents(spark, rows), unigrams.count_tokens(documents(spark, training)), common_words=3)
+    assert_rows(scores.select("key.doc_id", *scores.columns[1:]), base_scores(rows, training))
+
+
 def test_the_query_holds_out_a_seventh_and_scores_every_row(spark, tmp_path):
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
