@@ -72,6 +72,19 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The default catalogue and a folder of entire licence texts, each in a file named like ``Apache-2.0.txt``.
+
+    The default one knows long licences only by their notices. A file gets the category that the default catalogue has
+    for its name, with or without ``-only`` or ``-or-later``, and otherwise none.
+    """
+    categories = F.create_map(*(F.lit(part) for spdx, category, _, _ in licenses() for part in (spdx, category)))
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    category = categories[F.regexp_replace(name, "-(only|or-later)$", "")]
+    texts = spark.read.text(folder, wholetext=True).select(name, category, "value")
+    return texts.toDF("license", "category", "text").unionByName(default_catalog(spark))
+
+
 def _matches(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     digest = canonical_digest(whole_text()).alias("digest")
     named = stage(catalog.where(F.col("license").isNotNull()).select("license", "category", digest).distinct())

@@ -3,7 +3,7 @@
 import textwrap
 
 from quakehouse.llm.known_licenses import RIGHTS_RESERVED, licenses
-from quakehouse.llm.license_scan import scan_licenses
+from quakehouse.llm.license_scan import read_catalog, scan_licenses
 from tests.comparison import assert_rows
 from tests.llm.texts import documents, odd_rows, prose, table
 
@@ -35,6 +35,17 @@ def test_style_does_not_matter_but_wording_does(spark):
     assert_rows(scan_licenses(documents(spark, rows)), expected)
 
 
+def test_a_folder_of_entire_texts_extends_the_catalogue(spark, tmp_path):
+    # Made-up wordings stand in for those of long licences.
+    copyleft, house = (f"{prose(seed, 400)}\n\n1. {prose(-seed, 400)} end\n" for seed in (1, 2))
+    (tmp_path / "GPL-3.0-only.txt").write_text(f"Copyright (C) 2007 Nobody\n{copyleft}", encoding="utf-8")
+    (tmp_path / "House-1.0").write_text(house, encoding="utf-8")
+    docs = documents(spark, enumerate([textwrap.indent(copyleft.upper(), "# "), house, f"{house} but not", MIT]))
+    expected = [(["GPL-3.0-only"], "copyleft", True), (["House-1.0"], None, True), ([], None, False), CASES[0][1:]]
+    scanned = scan_licenses(docs, read_catalog(spark, str(tmp_path)))
+    assert_rows(scanned, [(doc_id, *verdict) for doc_id, verdict in enumerate(expected)])
+
+
 def test_a_catalogue_of_ones_own(spark, as_if_large):
     entries = [("Free", "permissive", "Take it."), ("House", "secret", "Keep it."), ("House", "secret", "KEEP IT")]
     entries += [("Blank", "permissive", "..."), ("Void", None, None), (None, "permissive", "other")]
