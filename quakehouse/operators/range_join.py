@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions import geo
 from quakehouse.operators.grid import BOUNDS, CELL, Grid, bounding_box
-from quakehouse.operators.relational import balanced_join, broadcast_if_small, union_all
+from quakehouse.operators.relational import balanced_join, broadcast_if_small, many_to_many_join, union_all
 from quakehouse.sources.scratch import stage
 
 # A cell is crowded if it has this many points and lies on the edge of this many searches. Crowded cells are cut if
@@ -68,7 +68,7 @@ class Matches:
     def _opened(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
         in_period = F.col("t").between(F.col("start"), F.col("end"))
         in_circle = geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach")
-        joined = balanced_join(points, pairs.drop(*self.summary), self.key)
+        joined = many_to_many_join(points, pairs.drop(*self.summary), self.key)
         return joined.where(in_period & in_circle).withColumn("points", F.lit(1))
 
 

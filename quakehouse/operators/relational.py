@@ -51,15 +51,35 @@ def balanced_join(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: s
     hot_keys = stage(_hot_keys(rows, key))
     if hot_keys.isEmpty():
         return rows.join(stored, key, how)
+    rows, stored = _salted(rows, stored, hot_keys, key, "salt")
+    return rows.join(stored, [*key, "salt"], how).drop("salt")
+
+
+def many_to_many_join(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner ``balanced_join`` whose keys may be hot in the table too. A key hot in both is cut into tiles."""
+    key = list(key)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key)
+    hot_keys = stage(_hot_keys(stored, key))
+    if hot_keys.isEmpty():
+        return balanced_join(rows, stored, key)
+    stored, rows = _salted(stored, rows, hot_keys, key, "table_salt")
+    return balanced_join(rows, stage(stored), [*key, "table_salt"]).drop("table_salt")
+
+
+def _salted(
+    spread: DataFrame, repeated: DataFrame, hot_keys: DataFrame, key: list[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """One side with one of its key's salts in each row, and the other with each row once for every salt."""
     hot_keys = broadcast_if_small(hot_keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key, "left").withColumn("salt", salt).drop("salts")
+        return side.join(hot_keys, key, "left").withColumn(name, salt).drop("salts")
 
     salts = F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    one_salt = F.pmod(F.xxhash64(*spread.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(rows, one_salt).join(salted(stored, every_salt), [*key, "salt"], how).drop("salt")
+    return salted(spread, one_salt), salted(repeated, every_salt)
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

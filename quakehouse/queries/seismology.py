@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import aftershocks, seismicity, sequences, silver
-from quakehouse.queries.common import events, located_events, significant_events
+from quakehouse.queries.common import events, located_events, significant_events, summary_only
 from quakehouse.queries.common_sql import CATALOG, between_sql, timestamp_sql
 from quakehouse.sources.inputs import Inputs
 
@@ -77,6 +77,7 @@ SELECT estado, fecha_local, eventos, previos, 90 * eventos / nullif(previos, 0)
 FROM compared WHERE 90 * eventos >= 5 * previos"""
 
 
+@summary_only
 def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aftershocks of every major earthquake after a day, a week and a month."""
     return aftershocks.aftershock_counts(events(spark, data_dir))
@@ -94,6 +95,7 @@ SELECT fila, fecha_local, magnitud, count(*) FILTER (delay <= 86400) AS replicas
 FROM major LEFT JOIN followers USING (fila) GROUP BY ALL"""
 
 
+@summary_only
 def aftershock_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the rate of aftershocks decays after each major earthquake."""
     return aftershocks.decay_fit(events(spark, data_dir))
@@ -137,6 +139,7 @@ def seismic_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.sequences(events(spark, data_dir))
 
 
+@summary_only
 def source_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source zones as connected areas of densely active cells, regardless of state borders."""
     return seismicity.source_zones(events(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.parsing import _NUMBER, _PLAIN_NUMBER
 from quakehouse.operators import dashboard, gold, relational, silver
-from quakehouse.queries import common, geography, reports
+from quakehouse.queries import common, geography, reports, seismology
 from quakehouse.queries import dashboard as dashboard_queries
 from quakehouse.queries import layers as layer_queries
 from quakehouse.session import together
@@ -119,6 +119,19 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_large, set
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("hot_rows", [2, 60])
+def test_a_key_that_is_hot_in_the_table_is_spread_over_tasks_too(spark, as_if_large, set_conf, hot_rows):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    number = F.col("id")
+    rows = spark.range(700).withColumn("key", F.when(number < hot_rows, 0).when(number < 690, number))
+    values = spark.range(800).select(F.when(number < 600, 0).otherwise(number), number)
+    table = scratch.stage(values.toDF("key", "value"))
+    joined = relational.many_to_many_join(rows, table, ["key"])
+    assert_rows(joined, rows.join(table, "key").collect())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def first_file(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
@@ -132,9 +145,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not passing.exists()
 
 
-def test_a_summary_leaves_no_layers_behind(spark, odd_dir):
+@pytest.mark.parametrize("query", [layer_queries.layer_counts, seismology.aftershock_counts])
+def test_a_summary_leaves_no_layers_behind(spark, odd_dir, query):
     with scratch.scratch_scope(spark):
-        kept = Path(layer_queries.layer_counts(spark, odd_dir).inputFiles()[0].removeprefix("file:")).parent
+        kept = Path(query(spark, odd_dir).inputFiles()[0].removeprefix("file:")).parent
         assert list(kept.parent.iterdir()) == [kept]
 
 
