@@ -1,4 +1,4 @@
-"""The default catalogue of the licence scan: the public wording of short licences, and one-line notices."""
+"""The default catalogue of the licence scan: short licences in full, long ones by digest, and one-line notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -43,9 +43,12 @@ disclaimer.
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 _BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission.
+3. {} be used to endorse or promote products derived from this software without specific prior written permission.
 """
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may",
+    "The name of the author may not",
+)
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -69,6 +72,47 @@ This program is free software: you can redistribute it and/or modify it under th
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
 
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+# The canonical digests of long licences: each as published, then any that end with the terms and lack the appendix.
+DIGESTS = {
+    "Apache-2.0": (
+        "9933ef71419e3300b420750a0db0df3e039a8a615a311b1c6ae6fa93ea8583e3",
+        "e0ff3ddab972fb7fdc1744bf9521f9268c9632e79150fa74c2c43b108f8722b5",
+        "7c883dc079800105a25b2e1d7bc153450aa6f295ef1ab11d100c64ac9336bbf6",
+    ),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GPL-2.0": (
+        "d1b6f1ad9f103bb3e13064789167f83386f52867f64064a3c360e4b3fe2d172e",
+        "2a11f3c702bf3c671da9265de1409820da83b9d75424efe64a27cf55b5a23cc2",
+    ),
+    "GPL-3.0": (
+        "b9f4844a90d43a00c24f2bd4fad39059ae8dc75f427cbe7c3a815f85e4f72ebf",
+        "526a01de97784f2b49c167dfefbec19a7f2ee390c39ec90e226afb0de5c369d0",
+    ),
+    "LGPL-2.1": (
+        "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685",
+        "f1a17f49391f81a345d7b732a3fd42883522eabdf4d27701a0baf4ff968cda76",
+    ),
+    "LGPL-3.0": ("b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59",),
+    "MPL-2.0": ("12e2f9723a39c7068d62673ab4fc24de1dd4bde44c56e64712b2eb6710130e15",),
+}
+
+# The first and the last words of licences that often stand beside other text, in canonical spelling.
+BOUNDARIES = (
+    ("permission is hereby granted", "dealings in the software"),
+    ("permission to use copy modify", "performance of this software"),
+    ("redistribution and use in source", "possibility of such damage"),
+    ("licensed under the apache license", "limitations under the license"),
+    ("apache license version 20 january 2004", "any such warranty or additional liability"),
+    ("gnu general public license version", "end of terms and conditions"),
+    ("gnu lesser general public license version", "end of terms and conditions"),
+    ("mozilla public license version 20 definitions", "as defined by the mozilla public license v 20"),
+)
+
 # The abbreviations, names and versions of the GNU licences.
 _GNU = (
     ("GPL", "GNU General Public License", ("2.0", "3.0")),
@@ -99,10 +143,11 @@ def licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     yield "ISC", PERMISSIVE, ["ISC License"], [_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER]
     yield "0BSD", PERMISSIVE, ["BSD Zero Clause License"], [_ISC_GRANT + _ISC_DISCLAIMER]
     yield "BSD-2-Clause", PERMISSIVE, ["BSD 2-Clause License"], [_BSD_GRANT + _BSD_DISCLAIMER]
-    yield "BSD-3-Clause", PERMISSIVE, ["BSD 3-Clause License"], [_BSD_GRANT + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER]
+    three_clauses = [_BSD_GRANT + _BSD_THIRD_CLAUSE.format(names) + _BSD_DISCLAIMER for names in _BSD_NAMES]
+    yield "BSD-3-Clause", PERMISSIVE, ["BSD 3-Clause License"], three_clauses
     apache_names = ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"]
     yield "Apache-2.0", PERMISSIVE, apache_names, [_APACHE_HEADER]
-    yield "MPL-2.0", COPYLEFT, ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"], []
+    yield "MPL-2.0", COPYLEFT, ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"], [_MPL_HEADER]
     yield "CC0-1.0", PUBLIC_DOMAIN, ["CC0", "CC0 1.0 Universal"], []
     yield "Unlicense", PUBLIC_DOMAIN, [], ["This is free and unencumbered software released into the public domain."]
     yield RIGHTS_RESERVED, PROPRIETARY, [], ["All rights reserved."]

@@ -1,11 +1,12 @@
 """Finding licences by a hash join on the digests of canonical texts, in Spark's own functions.
 
 The canonical form follows the spirit of the SPDX matching guidelines. It ignores case, white space, punctuation and
-comment marks, the numbers of list items, copyright lines and equivalent spellings. Any other difference makes another
-text: a licence with a changed word, or a notice inside a longer sentence, is deliberately no match.
+comment marks, the numbers of list items, copyright lines, the owner's name in a clause and equivalent spellings. Any
+other difference makes another text: a licence with a changed word, or a notice inside a longer sentence, is
+deliberately no match.
 
-A document is looked up as a whole, and so is each of its paragraphs and lines, because most documents only carry a
-licence or a one-line notice beside other text.
+Most documents only carry a licence or a notice beside other text. So a document is looked up as a whole, and so is each
+of its paragraphs and lines, and each run of lines that begins and ends as a known licence does.
 """
 
 from itertools import product
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakehouse.llm.corpus import attach, keyed_texts, let, lookup, row_key, whole_text
-from quakehouse.llm.known_licenses import CATEGORIES, NOTICE_OPENINGS, RIGHTS_RESERVED, licenses
+from quakehouse.llm.known_licenses import BOUNDARIES, CATEGORIES, DIGESTS, NOTICE_OPENINGS, RIGHTS_RESERVED, licenses
 from quakehouse.sources.scratch import stage, stage_result
 
 # Spellings that mean the same in a licence, as parts of lower-case words.
@@ -38,6 +39,11 @@ _COPYRIGHT = r"(?:copyright[ \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|c\)[ \t]*\d{4}).*?
 _ITEM_NUMBER = r"\d{1,2}[.)][ \t]"
 _IGNORED = r"(?md)^[^\p{L}\p{N}\n©]*+" + f"(?:{_COPYRIGHT}|{_ITEM_NUMBER})"
 
+# The canonical words before and after each place where a licence names its owner. All such licences have the last.
+_LIABILITY = "innoeventshall"
+_AROUND_OWNER = (("neitherthename", "maybeusedtoendorse"), ("isprovidedby", "asisandany"), (_LIABILITY, "beliable"))
+_OWNER = "|".join(f"(?<={before}).{{1,120}}?(?={after})" for before, after in _AROUND_OWNER)
+
 
 def _canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but for its line breaks."""
@@ -52,7 +58,8 @@ def _digest(lines: Column) -> Column:
     """A reservation of rights beside other wording belongs to the copyright line, and is ignored with it."""
 
     def wording(joined: Column) -> Column:
-        return F.when(joined == _RESERVATION, joined).otherwise(F.replace(joined, F.lit(_RESERVATION)))
+        ownerless = F.when(joined.contains(_LIABILITY), F.regexp_replace(joined, _OWNER, "")).otherwise(joined)
+        return F.when(joined == _RESERVATION, joined).otherwise(F.replace(ownerless, F.lit(_RESERVATION)))
 
     return F.sha2(let(F.replace(lines, F.lit("\n")), wording), 256)
 
@@ -63,35 +70,53 @@ def canonical_digest(text: Column) -> Column:
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
-    """The ``license``, ``category`` and ``text`` of every known wording, with or without a title, and every notice."""
-    rows = [
-        {"license": spdx, "category": category, "text": f"{opening}\n{ending}"}
-        for spdx, category, names, wordings in licenses()
-        for opening, ending in (*product(NOTICE_OPENINGS, [spdx, *names]), *product(["", spdx, *names], wordings))
-    ]
+    """The ``text`` of every notice and short licence, with or without a title, and the ``digest`` of each long one."""
+    rows = []
+    for spdx, category, names, wordings in licenses():
+        entry = {"license": spdx, "category": category, "text": None, "digest": None}
+        halves = (*product(NOTICE_OPENINGS, [spdx, *names]), *product(["", spdx, *names], wordings))
+        rows += [entry | {"text": f"{opening}\n{ending}"} for opening, ending in halves]
+        rows += [entry | {"digest": digest} for digest in DIGESTS.get(spdx, ())]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The default catalogue and a folder of entire licence texts, each in a file named like ``Apache-2.0.txt``.
 
-    The default one knows long licences only by their notices. A file gets the category that the default catalogue has
-    for its name, with or without ``-only`` or ``-or-later``, and otherwise none.
+    A file gets the category that the default catalogue has for its name, with or without ``-only`` or ``-or-later``,
+    and otherwise none.
     """
     categories = F.create_map(*(F.lit(part) for spdx, category, _, _ in licenses() for part in (spdx, category)))
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     category = categories[F.regexp_replace(name, "-(only|or-later)$", "")]
     texts = spark.read.text(folder, wholetext=True).select(name, category, "value")
-    return texts.toDF("license", "category", "text").unionByName(default_catalog(spark))
+    return texts.toDF("license", "category", "text").unionByName(default_catalog(spark), allowMissingColumns=True)
+
+
+def _license_runs(lines: Column) -> Column:
+    """The runs of whole canonical lines from the first words of a known licence to its last, however they are wrapped.
+
+    The text is split at the first words, so the work stays linear even if they recur without the last.
+    """
+
+    def runs(joined: Column, first: str, last: str) -> Column:
+        opening, closing = (r"\n*+".join(words) for words in (first, last))
+        parts = F.split(lines, f"(?md)^(?={opening})")
+        found = F.transform(parts, lambda part: F.regexp_extract(part, rf"(?msd)\A{opening}.*?{closing}$", 0))
+        return F.when(joined.contains(first), found).otherwise(F.array())
+
+    boundaries = [(first.replace(" ", ""), last.replace(" ", "")) for first, last in BOUNDARIES]
+    return let(F.replace(lines, F.lit("\n")), lambda joined: F.concat(*(runs(joined, *ends) for ends in boundaries)))
 
 
 def _matches(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    digest = canonical_digest(whole_text()).alias("digest")
+    given = F.col("digest") if "digest" in catalog.columns else F.lit(None)
+    digest = F.when(F.col("text").isNull(), given).otherwise(canonical_digest(whole_text())).alias("digest")
     named = stage(catalog.where(F.col("license").isNotNull()).select("license", "category", digest).distinct())
     known = named.where(F.col("digest") != F.sha2(F.lit(""), 256))
 
     def digests(lines: Column) -> Column:
-        units = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
+        units = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"), _license_runs(lines))
         return F.transform(F.array_distinct(units), _digest)
 
     units = F.posexplode(let(_canonical_lines(F.col("text")), digests)).alias("unit", "digest")
@@ -105,8 +130,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     licences and a null category. "All rights reserved" counts only where no licence is granted. Rows are independent,
     and no other column is read.
 
-    The catalogue has ``license``, ``category`` and ``text``. Its rows without a name or wording are ignored, and a
-    category that is not one of ``CATEGORIES`` counts as the strictest.
+    The catalogue has ``license``, ``category`` and ``text``. A row without text may give a ``canonical_digest`` in a
+    column ``digest``. Rows without a name or wording are ignored, and a category that is not one of ``CATEGORIES``
+    counts as the strictest.
     """
     spark = docs.sparkSession
     strictness = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))

@@ -1,8 +1,11 @@
 """The licence scan on restyled wordings. The copyright holders are made up."""
 
 import textwrap
+from pathlib import Path
 
-from quakehouse.llm.known_licenses import RIGHTS_RESERVED, licenses
+import pytest
+
+from quakehouse.llm.known_licenses import DIGESTS, RIGHTS_RESERVED, licenses
 from quakehouse.llm.license_scan import read_catalog, scan_licenses
 from tests.comparison import assert_rows
 from tests.llm.texts import documents, odd_rows, prose, table
@@ -12,6 +15,9 @@ MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
 RESPELLED_MIT = MIT.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & ")
 BULLETED_BSD = BSD.replace(" 1. ", "\n * ").replace(" 2. ", "\n * ").replace(" 3. ", "\n * ").replace("holder", "owner")
 COMMENTED_APACHE = textwrap.indent(textwrap.fill(WORDINGS["Apache-2.0"].replace("http", "https"), 50), "// ")
+NAMED_BSD = BULLETED_BSD.replace("the copyright owner", "Nobody, Inc.").replace("THE COPYRIGHT HOLDERS", "NOBODY")
+SPREAD_MIT = textwrap.fill(MIT, 12).replace("\n", "\n\n")
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
 
 CASES = [
     (f"MIT Licence\r\n\r\nCopyright (c) 2020 Nobody\r\n\r\n{textwrap.fill(MIT, 30)}\r\n", ["MIT"], "permissive", True),
@@ -21,6 +27,11 @@ CASES = [
     (f"{prose(1, 9000)}\nLicensed under CC BY-NC 4.0.\n{prose(2, 9)}", ["CC-BY-NC-4.0"], "non-commercial", False),
     ("# SPDX-License-Identifier: MIT\nLicenced under the GNU GPL v3", ["GPL-3.0", "MIT"], "copyleft", False),
     (f"{prose(3, 20)}\nCopyright 2020 Nobody. All Rights Reserved.", [RIGHTS_RESERVED], "proprietary", False),
+    (f"Copyright 2001 Nobody\nAll rights reserved.\n\n{NAMED_BSD}", ["BSD-3-Clause"], "permissive", True),
+    (f"{prose(4, 50)}\n{SPREAD_MIT}\nand\n{NAMED_BSD}\n{prose(5, 50)}", ["BSD-3-Clause", "MIT"], "permissive", False),
+    ("Permission is hereby granted\n" * 20_000 + SPREAD_MIT, ["MIT"], "permissive", False),
+    (f"{prose(6, 50)}\n{SPREAD_MIT.replace('sell', 'lend')}\n{prose(7, 50)}", [], None, False),
+    (f"No {SPREAD_MIT}", [], None, False),
     (MIT.replace("free of charge", "for a fee"), [], None, False),
     (f"{MIT} The Software shall be used for Good.", [], None, False),
     ("This was never released under the MIT License.", [], None, False),
@@ -35,6 +46,19 @@ def test_style_does_not_matter_but_wording_does(spark):
     assert_rows(scan_licenses(documents(spark, rows)), expected)
 
 
+@pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="the system keeps no licence texts")
+def test_long_licences_are_known_entire_without_their_appendix_and_beside_other_text(spark):
+    cases = []
+    for spdx in DIGESTS:
+        text = (PUBLISHED_TEXTS / (spdx.removesuffix(".0") if "GPL" in spdx else spdx)).read_text(encoding="utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(spdx, textwrap.indent(text.upper(), "# "), True), (spdx, terms, True)]
+        if terms != text:
+            cases.append((spdx, f"{prose(1, 50)}\n{terms}\n{prose(2, 50)}", False))
+    scanned = scan_licenses(documents(spark, enumerate(text for _, text, _ in cases))).drop("category")
+    assert_rows(scanned, [(doc_id, [spdx], whole) for doc_id, (spdx, _, whole) in enumerate(cases)])
+
+
 def test_a_folder_of_entire_texts_extends_the_catalogue(spark, tmp_path):
     # Made-up wordings stand in for those of long licences.
     copyleft, house = (f"{prose(seed, 400)}\n\n1. {prose(-seed, 400)} end\n" for seed in (1, 2))
