@@ -37,6 +37,7 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_CHANGES_SQL = f"WITH {_CHANGES} FROM changes"
 
 
+@summary_only
 def relocated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that left one export and entered the next within 30 seconds and 50 km, and so were only moved."""
     return changes.relocations(stage(export_changes(spark, data_dir)))

@@ -14,7 +14,7 @@ from quakehouse.sources.scratch import stage_result
 
 
 def summary_only(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """For a query that builds whole layers but returns little: keep its result, and release all that led to it."""
+    """For a query that stages far more than it returns: keep its rows, in any order, and release the rest."""
 
     @wraps(query)
     def released(spark: SparkSession, *args, **options) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import dashboard, maps, towns
-from quakehouse.queries.common import events, significant_events
+from quakehouse.queries.common import events, significant_events, summary_only
 from quakehouse.queries.common_sql import CATALOG, FILTERED, STRONGEST_FIRST, between_sql
 from quakehouse.queries.dashboard import SHOWN_YEARS, shown_events
 from quakehouse.sources.inputs import Inputs
@@ -75,6 +75,7 @@ SELECT fila, id_ciudad, nombre, distancia_km
 FROM silver LEFT JOIN winners USING (fila) LEFT JOIN ciudades USING (id_ciudad)"""
 
 
+@summary_only
 def town_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earthquakes recorded within 100 km of each town."""
     return towns.exposure(events(spark, data_dir), Inputs(spark, data_dir).towns())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import forecast, sketches, surfaces, triggering, zoning
-from quakehouse.queries.common import events, located_events
+from quakehouse.queries.common import events, located_events, summary_only
 from quakehouse.sources.lake import Lake
 
 
@@ -44,11 +44,13 @@ def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_forecast(located_events(spark, data_dir))
 
 
+@summary_only
 def aftershock_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's background and triggered rate under a fitted triggering model, and its chance of being triggered."""
     return triggering.fit_triggering(events(spark, data_dir)).events
 
 
+@summary_only
 def triggering_kernel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the triggering model learnt: the aftershocks that one event brings, by its magnitude, distance and delay."""
     return triggering.fit_triggering(events(spark, data_dir)).kernel

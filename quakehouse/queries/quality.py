@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakehouse.operators import quality, silver
 from quakehouse.plans import layers
-from quakehouse.queries.common import events, lake_with_landed_files, located_events, typed_catalog
+from quakehouse.queries.common import events, lake_with_landed_files, located_events, summary_only, typed_catalog
 from quakehouse.queries.common_sql import CATALOG, EXPORTED_CATALOG, EXPORTS, KEY, date_sql, number_sql, time_sql
 from quakehouse.sources.inputs import Inputs
 
@@ -69,6 +69,7 @@ SELECT anio_evento, count(*) AS bronze, count(*) FILTER (fate = 'rejected') AS r
 FROM fates GROUP BY ALL"""
 
 
+@summary_only
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's expected records against those found, with malformed and resent files marked."""
     lake = lake_with_landed_files(spark, data_dir)
@@ -90,6 +91,7 @@ SELECT id_archivo, registros_esperados, cabecera_ok, count(*) FILTER (NOT blank)
 FROM files LEFT JOIN body USING (id_archivo) GROUP BY ALL"""
 
 
+@summary_only
 def export_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports, and tell for each how many of Silver's events it was the first to report."""
     lake = lake_with_landed_files(spark, data_dir)

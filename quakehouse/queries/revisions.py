@@ -164,6 +164,7 @@ SELECT {KEY}, (row_number() OVER issued)::INT AS version, id_aviso, magnitud, pr
 FROM changes WINDOW issued AS (PARTITION BY {KEY} ORDER BY emitido NULLS FIRST, id_aviso)"""
 
 
+@summary_only
 def magnitude_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far revisions move the magnitude first reported, and how often over the threshold for an alert."""
     return revisions.magnitude_drift(revision_history(spark, data_dir))

@@ -101,6 +101,7 @@ def aftershock_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.decay_fit(events(spark, data_dir))
 
 
+@summary_only
 def decluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event marked as independent, or as dependent on a stronger one."""
     return aftershocks.decluster(events(spark, data_dir))
@@ -134,6 +135,7 @@ SELECT estado, count(*) AS eventos, count(*) FILTER (NOT dependiente) AS indepen
 FROM silver JOIN (SELECT fila, dependiente FROM ({DECLUSTER_SQL})) USING (fila) GROUP BY estado ORDER BY 3 DESC, 1"""
 
 
+@summary_only
 def seismic_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its sequence: the chain of events within 20 km and 24 hours of one another."""
     return sequences.sequences(events(spark, data_dir))

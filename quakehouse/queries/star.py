@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakehouse.config import MAGNITUDE_BANDS
 from quakehouse.operators import star
 from quakehouse.plans.warehouse import load_star
-from quakehouse.queries.common import events, located_events, whole_events
+from quakehouse.queries.common import events, located_events, summary_only, whole_events
 from quakehouse.queries.common_sql import CATALOG
 from quakehouse.sources.lake import Lake
 from quakehouse.sources.scratch import stage
@@ -51,6 +51,7 @@ SELECT id_clasificacion, categoria, rango_min::DOUBLE AS rango_min, rango_max::D
 FROM bands LEFT JOIN silver ON clasificacion_magnitud = categoria GROUP BY ALL ORDER BY 1"""
 
 
+@summary_only
 def integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each primary key, foreign key and text width of the stored star."""
     return star.violations(_loaded(spark, data_dir))

@@ -145,7 +145,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not passing.exists()
 
 
-@pytest.mark.parametrize("query", [layer_queries.layer_counts, seismology.aftershock_counts])
+@pytest.mark.parametrize(
+    "query",
+    [layer_queries.layer_counts, seismology.aftershock_counts, seismology.seismic_sequences, geography.town_exposure],
+)
 def test_a_summary_leaves_no_layers_behind(spark, odd_dir, query):
     with scratch.scratch_scope(spark):
         kept = Path(query(spark, odd_dir).inputFiles()[0].removeprefix("file:")).parent
