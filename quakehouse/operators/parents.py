@@ -3,12 +3,14 @@
 Each event is laid on the timeline of its own cell and of the cells around it. The events of an age range are then
 the difference of two running totals along a timeline. Strong events are few, so they can reach far and long at
 little cost. Time passes in minutes: events of one clock minute do not count as earlier than each other.
+
+Events are shuffled to tiles of many cells, so most travel once however many timelines they are laid on.
 """
 
 import math
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise, product
@@ -16,14 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.geo import map_cell
 from quakehouse.functions.magnitude import on_scale
-from quakehouse.operators.relational import broadcast_if_small
 from quakehouse.session import ship_with_tasks
-from quakehouse.sources.lookups import literal_table
 
 ship_with_tasks(__name__)
 
@@ -38,6 +38,15 @@ _EVENTS_PER_GROUP = 20_000
 _COUNTED = "cell_y long, cell_x long, minute long, eventos long, parents binary"
 _COUNT_TYPE = np.float32
 
+_TILE_SIDES = (8, 4, 2)
+_TICKS_PER_TILE = 1_500_000
+# A block's counts fit in a processor's cache as doubles.
+_TICKS_PER_BLOCK = 2048
+_BLOCKS_AT_ONCE = 8
+_BLOCKS = "ticks binary, parents binary"
+_PACKED_TYPES = (np.uint8, np.int16, np.int32, np.int64)
+_CODEC = "zstd"
+
 
 class Step(NamedTuple):
     """Earlier events of one magnitude class, one ring of distance and one range of ages in minutes."""
@@ -114,6 +123,25 @@ class Design:
         )
         return [cell for cell in cells if cell.ring < len(self.rings)]
 
+    @cached_property
+    def offsets(self) -> list[np.ndarray]:
+        """For each ring, its cells' ``dy`` and ``dx`` with a column per spot, padded by a cell that is off the map."""
+        tables = []
+        for ring in range(len(self.rings)):
+            cells = [cell for cell in self.neighbours if cell.ring == ring]
+            filled = Counter()
+            table = np.full((2, len(cells), _SPOTS_PER_SIDE**2), 2**30, np.int32)
+            for cell in cells:
+                table[:, filled[cell.spot], cell.spot] = cell.dy, cell.dx
+                filled[cell.spot] += 1
+            tables.append(table[:, : max(filled.values(), default=0)].copy())
+        return tables
+
+    @cached_property
+    def slab_minutes(self) -> int:
+        """The length of the slabs that timelines are cut into."""
+        return self.outermost[0].until * _REACHES_PER_SLAB
+
     def mean_cells(self, ring: int) -> float:
         """How many cells an event has in a ring, on average over the spots."""
         return sum(cell.ring == ring for cell in self.neighbours) / _SPOTS_PER_SIDE**2
@@ -133,73 +161,175 @@ class Design:
         )
 
 
-def count_parents(points: DataFrame, design: Design, point_count: int) -> DataFrame:
+class Block(NamedTuple):
+    """Some ticks with their events. ``parents`` has a column per tick, and a row for each of the ``steps`` in use."""
+
+    cell_y: np.ndarray
+    cell_x: np.ndarray
+    minute: np.ndarray
+    eventos: np.ndarray
+    steps: np.ndarray
+    parents: np.ndarray
+
+    def ticks(self, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        """A row for each tick, with further columns."""
+        return pa.record_batch(dict(zip(TICK, self)) | columns)
+
+
+class _Tiling(NamedTuple):
+    """What a task needs of a design. ``ages`` has the edges of the age ranges for each magnitude class and ring."""
+
+    side: int
+    slab_minutes: int
+    ages: dict[tuple[int, int], list[int]]
+    offsets: list[np.ndarray]
+
+
+def count_parents(points: DataFrame, design: Design, point_count: int, in_blocks: bool = False) -> DataFrame:
     """For each tick, a cell and minute with events: their number, and its ``parents`` for ``parent_counts`` to read.
 
+    ``in_blocks`` packs many ticks into each row instead, for ``read_blocks``. That suits a fit of many passes.
+
     Timelines are cut into slabs, each starting with the tail of the one before, and events are summed per minute
     and kind first. So the calendar bounds a timeline to a few million rows, however many events a swarm puts on it.
     """
-    spark = points.sparkSession
+    side = _tile_side(points, design) if point_count > _TICKS_PER_TILE else _TILE_SIDES[0]
     minute, outermost = F.col("minute"), design.outermost
-    slab_minutes = outermost[0].until * _REACHES_PER_SLAB
-    reach = F.lit([step.until for step in outermost])[F.col("size")]
-    slabs = F.sequence(F.floor(minute / slab_minutes), F.floor((minute + reach) / slab_minutes))
-    reached = [(step.size, *cell) for step in outermost for cell in design.neighbours if cell.ring <= step.ring]
-    neighbours = literal_table(spark, reached, dict.fromkeys(("size", *Neighbour._fields), "int"))
-    is_own = (F.col("dy") == 0) & (F.col("dx") == 0) & (minute >= F.col("slab") * slab_minutes)
-    arrivals = (
+    farthest = [max(cell.dy for cell in design.neighbours if cell.ring <= step.ring) for step in outermost]
+    cells, minutes = (F.lit(reach)[F.col("size")] for reach in (farthest, [step.until for step in outermost]))
+
+    def spanned(low: Column, high: Column, length: int) -> Column:
+        return F.explode(F.sequence(F.floor(low / length).cast("int"), F.floor(high / length).cast("int")))
+
+    ages = {}
+    for step in design.steps:
+        ages.setdefault((step.size, step.ring), [0]).append(step.until)
+    tiling, steps = _Tiling(side, design.slab_minutes, ages, design.offsets), len(design.steps)
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    groups = max(math.ceil(point_count / _EVENTS_PER_GROUP), 4 * parallelism)
+    blocks = (
         points.groupBy(*TICK, "spot", "size")
         .count()
-        .withColumn("slab", F.explode(slabs))
-        .join(broadcast_if_small(neighbours), ["size", "spot"])
-        .select(
-            (F.col("cell_y") + F.col("dy")).alias("cell_y"),
-            (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-            "slab",
-            minute,
-            (F.col("size") * len(design.rings) + F.col("ring")).alias("kind"),
-            "count",
-            F.when(is_own, F.col("count")).otherwise(0).alias("own"),
-        )
-    )
-    ages, kinds = [0, *design.minutes], Counter(step.size * len(design.rings) + step.ring for step in design.steps)
-    groups = max(math.ceil(point_count / _EVENTS_PER_GROUP), 4 * spark.sparkContext.defaultParallelism)
-    return (
-        arrivals.groupBy("slab", *TICK, "kind")
-        .agg(F.sum("count").alias("count"), F.sum("own").alias("own"))
-        .groupBy(F.pmod(F.xxhash64(*CELL, "slab"), F.lit(groups)))
-        .applyInArrow(lambda timelines: _count_on_timelines(ages, kinds, timelines), _COUNTED)
+        .withColumn("slab", spanned(minute, minute + minutes, design.slab_minutes))
+        .withColumn("tile_y", spanned(F.col("cell_y") - cells, F.col("cell_y") + cells, side))
+        .withColumn("tile_x", spanned(F.col("cell_x") - cells, F.col("cell_x") + cells, side))
+        .groupBy(F.pmod(F.xxhash64("tile_y", "tile_x", "slab"), F.lit(groups)))
+        .applyInArrow(lambda tiles: _count_in_tiles(tiling, tiles), _BLOCKS)
     )
+    return blocks if in_blocks else blocks.mapInArrow(lambda batches: _tick_rows(steps, batches), _COUNTED)
 
 
 def parent_counts(parents: pa.Array) -> np.ndarray:
-    """A matrix of earlier events with a row per tick and a column per step.
-
-    Rows are stored as packed bytes, so that a fit of many passes need not decode them element by element.
-    """
+    """A matrix of earlier events with a row per tick and a column per step."""
     packed = b"".join(parents.to_numpy(zero_copy_only=False))
     return np.frombuffer(packed, _COUNT_TYPE).reshape(len(parents), -1)
 
 
-def _count_on_timelines(ages: list[int], kinds: Mapping[int, int], timelines: pa.Table) -> pa.Table:
-    """``kinds`` has the number of age ranges for each combination of magnitude class and ring."""
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Unpack the rows that ``count_parents`` gives ``in_blocks``, one at a time."""
+    for batch in batches:
+        for ticks, parents in zip(batch["ticks"], batch["parents"]):
+            used, rows = _unpack(ticks.as_buffer(), np.int64)
+            columns = np.zeros((len(TICK) + 1, rows.shape[1]), np.int64)
+            columns[used] = rows
+            yield Block(*columns, *_unpack(parents.as_buffer(), np.float64))
+
+
+def _tick_rows(steps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in read_blocks(batches):
+        counts = np.zeros((len(block.minute), steps), _COUNT_TYPE)
+        counts[:, block.steps] = block.parents.T
+        yield block.ticks(eventos=block.eventos, parents=pa.array([row.tobytes() for row in counts], pa.binary()))
+
+
+def _pack(matrix: np.ndarray) -> bytes:
+    """Compress rows of integers, each in the narrowest type that holds it. Rows of zeros are left out."""
+    low, high = matrix.min(axis=1), matrix.max(axis=1)
+    left, rows = (low != 0) | (high != 0), []
+    for limits in map(np.iinfo, _PACKED_TYPES):
+        rows.append(np.flatnonzero(left & (low >= limits.min) & (high <= limits.max)))
+        left[rows[-1]] = False
+    parts = [np.concatenate(rows), *(matrix[some].astype(kind) for some, kind in zip(rows, _PACKED_TYPES))]
+    body = b"".join(part.tobytes() for part in parts)
+    header = np.array([len(body), matrix.shape[1], *map(len, rows)], np.int64)
+    return header.tobytes() + pa.compress(body, _CODEC, asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the rows that were packed, and those rows."""
+    header = np.frombuffer(packed, np.int64, 2 + len(_PACKED_TYPES))
+    size, width, *heights = header.tolist()
+    body = pa.decompress(packed[header.nbytes :], size, _CODEC)
+    used = np.frombuffer(body, np.int64, sum(heights))
+    parts, offset = [], used.nbytes
+    for height, kind in zip(heights, _PACKED_TYPES):
+        parts.append(np.frombuffer(body, kind, height * width, offset).reshape(height, width))
+        offset += parts[-1].nbytes
+    return used, np.concatenate(parts, dtype=dtype)
+
+
+def _tile_side(points: DataFrame, design: Design) -> int:
+    """The most cells per side at which no tile has too many ticks in a slab. It decides only where they are counted."""
+    per_cell = points.groupBy(*CELL, F.floor(F.col("minute") / design.slab_minutes).alias("slab")).count()
+    per_tile = (
+        per_cell.withColumn("side", F.explode(F.lit(list(_TILE_SIDES))))
+        .groupBy("side", "slab", *(F.floor(F.col(name) / F.col("side")) for name in CELL))
+        .agg(F.sum(F.least("count", F.lit(design.slab_minutes))).alias("ticks"))
+    )
+    busiest = per_tile.groupBy("side").max("ticks").collect()
+    return max((side for side, ticks in busiest if ticks <= _TICKS_PER_TILE), default=1)
+
+
+def _count_in_tiles(tiling: _Tiling, tiles: pa.Table) -> pa.Table:
+    """The blocks of some tiles and slabs, from the events that reach them."""
+    side, slab_minutes = tiling.side, tiling.slab_minutes
+    names = (*TICK, "tile_y", "tile_x", "slab", "spot", "size", "count")
+    cell_y, cell_x, minute, tile_y, tile_x, slab, spot, size, count = (tiles[name].to_numpy() for name in names)
+    y, x = (cell_y - tile_y * side).astype(np.int32), (cell_x - tile_x * side).astype(np.int32)
+    since = minute - slab.astype(np.int64) * slab_minutes
+
+    def in_tile(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        return (row >= 0) & (row < side) & (column >= 0) & (column < side)
+
     # Timelines are laid end to end, far enough apart that no age range reaches from one into another.
-    axes = [timelines[name].to_numpy() for name in (*CELL, "slab", "minute")]
-    *timeline, minute = (values - values.min() for values in axes)
-    extent = [*(values.max() + 1 for values in timeline), minute.max() + ages[-1] + 1]
-    position = np.ravel_multi_index([*timeline, minute], extent)
-    order = np.argsort(position)
-    position = position[order]
-    kind, count, own_count = (timelines[name].to_numpy()[order] for name in ("kind", "count", "own"))
-
-    own = np.flatnonzero(own_count)
+    span = slab_minutes + max(ages[-1] for ages in tiling.ages.values())
+    axes = [values - values.min() for values in (slab, tile_y, tile_x)]
+    tile = np.ravel_multi_index(axes, [values.max() + 1 for values in axes])
+    position = ((tile * side + y) * side + x) * span + since
+
+    timelines = []
+    for (one_size, ring), ages in tiling.ages.items():
+        sources = np.flatnonzero(size == one_size)
+        dy, dx = tiling.offsets[ring][:, :, spot[sources]]
+        reached = in_tile(y[sources] + dy, x[sources] + dx)
+        sources = np.broadcast_to(sources, reached.shape)[reached]
+        arrivals = position[sources] + (dy[reached].astype(np.int64) * side + dx[reached]) * span
+        order = np.argsort(arrivals)
+        timelines.append((arrivals[order], np.r_[0, np.cumsum(count[sources[order]])], ages))
+
+    own = np.flatnonzero(in_tile(y, x) & (since >= 0))
     ticks, first, tick_of = np.unique(position[own], return_index=True, return_inverse=True)
-    older = np.column_stack([np.searchsorted(position, ticks - age) for age in ages])
-    totals = (np.cumsum(np.r_[0, count * (kind == one)])[older[:, : ranges + 1]] for one, ranges in kinds.items())
-    counts = np.hstack([-np.diff(running) for running in totals]).astype(_COUNT_TYPE)
-    return (
-        timelines.select(TICK)
-        .take(order[own[first]])
-        .append_column("eventos", pa.array(np.bincount(tick_of, own_count[own]).astype(np.int64)))
-        .append_column("parents", pa.array([row.tobytes() for row in counts], pa.binary()))
-    )
+    events = np.bincount(tick_of, count[own]).astype(np.int64)
+    described = np.stack([*(values[own[first]] for values in (cell_y, cell_x, minute)), events])
+
+    blocks, at_once = {"ticks": [], "parents": []}, _BLOCKS_AT_ONCE * _TICKS_PER_BLOCK
+    for start in range(0, len(ticks), at_once):
+        some = slice(start, start + at_once)
+        counts = [
+            younger - older
+            for arrivals, running, ages in timelines
+            for younger, older in pairwise(_total_before(ticks[some] - age, arrivals, running) for age in ages)
+        ]
+        for name, rows in (("ticks", described[:, some]), ("parents", counts)):
+            for cut in range(0, len(rows[0]), _TICKS_PER_BLOCK):
+                blocks[name].append(_pack(np.array([row[cut : cut + _TICKS_PER_BLOCK] for row in rows])))
+    return pa.table({name: pa.array(packed, pa.binary()) for name, packed in blocks.items()})
+
+
+def _total_before(moments: np.ndarray, arrivals: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """The running total of the arrivals before each moment. Both are sorted, and the fewer are looked up."""
+    low, high = arrivals.searchsorted(moments[[0, -1]])
+    arrivals, running = arrivals[low:high], running[low : high + 1]
+    if len(arrivals) >= len(moments):
+        return running[arrivals.searchsorted(moments)]
+    return running.repeat(np.diff(moments.searchsorted(arrivals, "right"), prepend=0, append=len(moments)))

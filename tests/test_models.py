@@ -13,9 +13,11 @@ from quakehouse.operators.grid import timed_points
 from quakehouse.operators.parents import Design, count_parents, parent_counts
 from quakehouse.queries import models
 from quakehouse.queries.common import events
+from quakehouse.sources.scratch import stage
 from tests import builders
 from tests.builders import after, record
 from tests.comparison import assert_rows, exact_events
+from tests.workloads import dense_events, shuffled_rows
 
 EPICENTRE = ["latitud", "longitud"]
 
@@ -145,6 +147,18 @@ def test_parent_counts_equal_those_of_all_pairs(spark, odd_dir):
     assert sorted(np.column_stack([*tick, parent_counts(parents)]).tolist()) == sorted(expected)
 
 
+def test_an_event_is_not_shuffled_once_for_every_cell_that_it_reaches(spark):
+    points = Design().place(timed_points(dense_events(spark, 20_000)))
+    assert shuffled_rows(spark, lambda: stage(count_parents(points, Design(), 20_000))) < 4 * 20_000
+
+
+def test_parent_counts_do_not_depend_on_the_size_of_the_tiles(spark, monkeypatch):
+    points = Design().place(timed_points(dense_events(spark, 3000, strong_every=10)))
+    expected = sorted(count_parents(points, Design(), 3000).collect())
+    monkeypatch.setattr("quakehouse.operators.parents._TICKS_PER_TILE", 300)
+    assert sorted(count_parents(points, Design(), 3000).collect()) == expected
+
+
 def test_triggering_model_tells_planted_aftershocks_from_background(spark):
     random = np.random.default_rng(0)
     records, planted = [], set()
