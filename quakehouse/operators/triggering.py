@@ -13,13 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions.dates import to_timestamp
 from quakehouse.operators.grid import timed_points
-from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Design, Step, count_parents, parent_counts
-from quakehouse.operators.relational import balanced_join, broadcast_if_small
+from quakehouse.operators.parents import CELL, MINUTES_PER_DAY, TICK, Block, Design, Step, count_parents, read_blocks
+from quakehouse.operators.relational import balanced_join
 from quakehouse.session import ship_with_tasks, together
 from quakehouse.sources.lookups import literal_table
 from quakehouse.sources.scratch import stage
@@ -67,7 +67,7 @@ def fit_triggering(
     parameters, trace, converged = _maximise(likelihood, tolerance, max_iterations)
 
     background, triggered = F.col("tasa_fondo"), F.col("tasa_inducida")
-    rates = stage(likelihood.ticks.mapInArrow(partial(_rate_ticks, parameters), _TICK_RATES))
+    rates = stage(likelihood.ticks.mapInArrow(partial(_rate_ticks, likelihood.background, parameters), _TICK_RATES))
     scored = balanced_join(points, rates, TICK).select(
         "fila",
         to_timestamp(F.col("t")).alias("instante"),
@@ -100,45 +100,60 @@ def _exposed_days(points: DataFrame, design: Design) -> np.ndarray:
     return np.array([days[step.size, step.ring, design.minutes.index(step.until)] for step in design.steps])
 
 
-def _daily_share(points: DataFrame) -> Column:
-    """The share of all events that falls on one day of a row's year. The first and last year may be partial."""
+def _daily_shares(points: DataFrame) -> dict[int, float]:
+    """The share of all events that falls on one day of each year. The first and last year may be partial."""
     moment = to_timestamp(F.col("minute") * 60)
     day = F.dayofyear(moment)
     per_year = points.groupBy(F.year(moment).alias("anio")).agg(F.count("*").alias("eventos"), F.min(day), F.max(day))
     years = sorted(per_year.collect())
-    if not years:
-        return F.lit(0.0)
     total = sum(year.eventos for year in years)
-    shares = np.zeros(years[-1].anio - years[0].anio + 1)
+    shares = {}
     for year, count, first_day, last_day in years:
         opens = first_day - 1 if year == years[0].anio else 0
         closes = last_day if year == years[-1].anio else max(_DAYS_PER_YEAR, last_day)
-        shares[year - years[0].anio] = count / total / (closes - opens)
-    return F.get(F.lit(shares), F.year(moment) - years[0].anio)
+        shares[year] = count / total / (closes - opens)
+    return shares
 
 
-def _rates(parameters: np.ndarray, ticks: pa.RecordBatch, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The background and the triggered rate of each tick."""
-    background = parameters[ticks["parameter"].to_numpy()] * ticks["share"].to_numpy()
-    return background, parents @ parameters[: parents.shape[1]]
+class _Background:
+    """Finds the parameter of a tick's cell and the daily share of its year. The cells come sorted."""
 
+    def __init__(self, first_parameter: int, cells: pa.Table, shares: dict[int, float]):
+        self.first_parameter = first_parameter
+        self.cells = self._key(*(cells[name].to_numpy() for name in CELL))
+        years = (np.array(list(shares), np.int64) - 1970).astype("datetime64[Y]")
+        self.first_minutes = years.astype("datetime64[m]").astype(np.int64)
+        self.shares = np.array(list(shares.values()))
 
-def _rate_ticks(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ticks in batches:
-        background, triggered = map(pa.array, _rates(parameters, ticks, parent_counts(ticks["parents"])))
-        yield ticks.select(TICK).append_column("tasa_fondo", background).append_column("tasa_inducida", triggered)
+    @staticmethod
+    def _key(cell_y: np.ndarray, cell_x: np.ndarray) -> np.ndarray:
+        return cell_y * 2**32 + cell_x
 
+    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        parameter = self.first_parameter + self.cells.searchsorted(self._key(block.cell_y, block.cell_x))
+        return parameter, self.shares[self.first_minutes.searchsorted(block.minute, "right") - 1]
 
-def _share_out(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _rate_ticks(
+    background: _Background, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in read_blocks(batches):
+        cell, share = background.of(block)
+        yield block.ticks(tasa_fondo=parameters[cell] * share, tasa_inducida=parameters[block.steps] @ block.parents)
+
+
+def _share_out(
+    background: _Background, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The summed log rates of one task's events, listed under their cells, and the gradient of that sum."""
-    gradient, logs = np.zeros_like(parameters), np.zeros_like(parameters)
-    for ticks in batches:
-        cell, events = ticks["parameter"].to_numpy(), ticks["eventos"].to_numpy()
-        parents = parent_counts(ticks["parents"]).astype(float)
-        rate = sum(_rates(parameters, ticks, parents))
-        gradient[: parents.shape[1]] += (events / rate) @ parents
-        gradient += np.bincount(cell, events / rate * ticks["share"].to_numpy(), len(parameters))
-        logs += np.bincount(cell, events * np.log(rate), len(parameters))
+    gradient, logs = np.zeros(len(parameters)), np.zeros(len(parameters))
+    for block in read_blocks(batches):
+        cell, share = background.of(block)
+        rate = parameters[cell] * share + parameters[block.steps] @ block.parents
+        weight, runs = block.eventos / rate, np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        gradient[block.steps] += block.parents @ weight
+        np.add.at(gradient, cell[runs], np.add.reduceat(weight * share, runs))
+        np.add.at(logs, cell[runs], np.add.reduceat(block.eventos * np.log(rate), runs))
     (used,) = gradient.nonzero()
     yield pa.record_batch({"parameter": used, "gradient": gradient[used], "logs": logs[used]})
 
@@ -153,11 +168,11 @@ class _Likelihood:
     def __init__(self, points: DataFrame, design: Design):
         self.spark = points.sparkSession
         self.steps = design.steps
-        cells, exposed_days, share = together(
+        cells, exposed_days, shares = together(
             self.spark,
             points.groupBy(*CELL).count().toArrow,
             partial(_exposed_days, points, design),
-            partial(_daily_share, points),
+            partial(_daily_shares, points),
         )
         cells = cells.sort_by([(name, "ascending") for name in CELL])
         self.cell_events = cells["count"].to_numpy()
@@ -165,9 +180,8 @@ class _Likelihood:
         # The events expected in all per unit of each parameter.
         self.exposure = np.concatenate([exposed_days, np.ones(len(cells))])
 
-        numbered = cells.select(CELL).append_column("parameter", pa.array(len(self.steps) + np.arange(len(cells))))
-        ticks = count_parents(points, design, self.events).withColumn("share", share)
-        self.ticks = stage(ticks.join(broadcast_if_small(self.spark.createDataFrame(numbered)), CELL))
+        self.background = _Background(len(self.steps), cells, shares)
+        self.ticks = stage(count_parents(points, design, self.events, in_blocks=True))
 
     def _from_expected(self, expected_events: np.ndarray) -> np.ndarray:
         return (expected_events / np.where(self.exposure > 0, self.exposure, np.inf)).clip(_TINY)
@@ -179,7 +193,7 @@ class _Likelihood:
 
     def iterate(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The log likelihood of the parameters, and better ones, from sharing each event out among its causes."""
-        per_task = self.ticks.drop(*TICK).mapInArrow(partial(_share_out, parameters), _TASK_SUMS)
+        per_task = self.ticks.mapInArrow(partial(_share_out, self.background, parameters), _TASK_SUMS)
         sums = per_task.groupBy("parameter").sum("gradient", "logs").toArrow()
         index, gradient, logs = (column.to_numpy() for column in sums.columns)
         expected_events = parameters * np.bincount(index, gradient, len(parameters))

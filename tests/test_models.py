@@ -11,6 +11,7 @@ import pytest
 from quakehouse.operators import forecast, surfaces, triggering, zoning
 from quakehouse.operators.grid import timed_points
 from quakehouse.operators.parents import Design, count_parents, parent_counts
+from quakehouse.operators.relational import size_in_bytes
 from quakehouse.queries import models
 from quakehouse.queries.common import events
 from quakehouse.sources.scratch import stage
@@ -159,6 +160,12 @@ def test_parent_counts_do_not_depend_on_the_size_of_the_tiles(spark, monkeypatch
     assert sorted(count_parents(points, Design(), 3000).collect()) == expected
 
 
+def test_a_pass_of_the_fit_reads_few_rows_and_bytes(spark):
+    points = Design().place(timed_points(dense_events(spark, 20_000, strong_every=30)))
+    ticks = triggering._Likelihood(points, Design()).ticks
+    assert ticks.count() < 200 and size_in_bytes(ticks) < 30 * 20_000
+
+
 def test_triggering_model_tells_planted_aftershocks_from_background(spark):
     random = np.random.default_rng(0)
     records, planted = [], set()
