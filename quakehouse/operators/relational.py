@@ -1,6 +1,7 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ ROWS_PER_SALT = 100_000
 
 _UNCOUNTED_BYTES = 1024 * 1024
 _PROBES_PER_SALT = 100
+# A Bloom filter of at most 8 MB, whatever the number of keys. With very many it just lets more rows through.
+_FILTER_WORDS = 2**20
+_FILTER_SHIFTS = (32, 38, 44, 50)
 
 
 def size_in_bytes(stored: DataFrame) -> int:
@@ -67,6 +71,22 @@ def many_to_many_join(rows: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return balanced_join(rows, stage(stored), [*key, "table_salt"]).drop("table_salt")
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is wanted and a few others, without shuffling any. An exact join must follow.
+
+    The key must have the same types on both sides, and nulls in it are equal. Spark applies the filter ahead of an
+    aggregation by that key.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.bitwise_not("filter_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _salted(
     spread: DataFrame, repeated: DataFrame, hot_keys: DataFrame, key: list[str], name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,109 +3,199 @@
 Links are never listed, since a swarm has quadratically many. Cells are made so small that all events in one are
 linked, and the graph is built on cells. Two neighbouring cells are usually proved linked by a single pair of events.
 Their events are searched only where that proof fails and no other chain has joined the two cells already.
+
+Neighbours meet in blocks of the grid, each of which collapses its own proved links. Only the seams between blocks and
+the doubtful pairs are left for the graph of the whole catalogue.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakehouse.config import SECONDS_PER_DAY
+from quakehouse.config import EARTH_RADIUS_KM, SECONDS_PER_DAY
 from quakehouse.functions import geo
-from quakehouse.operators.components import connected_components, relabel
-from quakehouse.operators.grid import CELL, Grid, as_searches, bounding_box, cell_size_within, timed_points
+from quakehouse.operators.components import connected_components, lowest_connected, relabel
+from quakehouse.operators.grid import CELL, Grid, as_searches, cell_size_within, timed_points, with_vector
 from quakehouse.operators.range_join import range_join
-from quakehouse.operators.relational import balanced_join
+from quakehouse.operators.relational import balanced_join, may_match, union_all
+from quakehouse.session import ship_with_tasks
 from quakehouse.sources.scratch import stage
 
-# Neighbours meet in blocks of at most 8 x 8 x 2 cells, which bounds the pairs that any cell takes part in.
-_BLOCK_CELLS = 8
-_BLOCK_SLOTS = 2
+ship_with_tasks(__name__)
+
+# A block has at most 64 x 64 x 64 cells, however many events they hold. Its width must divide 360 degrees.
+_BLOCK_CELLS = 64
+_BLOCK_SLOTS = 64
+_WIDEST_BLOCK = 8.0
+_EVENTS_PER_GROUP = 20_000
+_CELLS_AT_ONCE = 2048
+# Distances within this angle of the limit are left to the search, so that rounding never decides a link in two ways.
+_MARGIN = 1e-11
+
+_PLACE = ("latitud", "longitud")
+_TOTALS = ("secuencia", "eventos", "low_t", "high_t", "mag_max")
+_MEMBER, _SEAM, _DOUBTFUL = range(3)
+_COLLAPSED = dict.fromkeys(("kind", "a", "b", "node", *CELL, *_TOTALS), "long") | {"mag_max": "double"}
 
 
 def sequences(events: DataFrame, radius_km: float = 20.0, seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """For each event with an instant, its sequence, named by the lowest ``fila``, with size, duration and maximum."""
     grid = Grid(cell_size_within(radius_km), seconds)
     points = grid.place(timed_points(events)).withColumn("node", _cell_number(grid))
-    cells = stage(
-        points.groupBy("node", *CELL).agg(
-            F.count("*").alias("eventos"),
-            F.min("fila").alias("secuencia"),
-            F.max("magnitud").alias("mag_max"),
-            *(F.min_by(axis, "t").alias(f"first_{axis}") for axis in geo.AXES),
-            *(F.max_by(axis, "t").alias(f"last_{axis}") for axis in geo.AXES),
-            *bounding_box(),
-        )
-    )
-    neighbours = stage(_neighbouring_cells(cells, grid, radius_km))
-    proved = connected_components(neighbours.where("proved"))
-    members = relabel(cells.withColumn("component", F.col("node")), "component", proved)
+    collapsed = stage(_collapsed_blocks(points, grid, radius_km))
+    members, seams, doubtful = (collapsed.where(F.col("kind") == kind) for kind in (_MEMBER, _SEAM, _DOUBTFUL))
+    roots = members.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    doubtful = relabel(relabel(neighbours.where(~F.col("proved")), "a", proved), "b", proved)
+    proved = connected_components(stage(relabel(seams.select("a", "b"), "a", roots).where("a != b").distinct()))
+    parts = _totals(members.withColumnRenamed("b", "root"), "root").withColumn("component", F.col("root"))
+    parts = relabel(parts, "component", proved)
+
+    doubtful = relabel(relabel(doubtful.select("a", "b", "node", *CELL), "a", proved), "b", proved)
     doubtful = stage(doubtful.where(F.col("a") != F.col("b")))
     if not doubtful.isEmpty():
-        members = relabel(members, "component", connected_components(_links_found(doubtful, points, grid, radius_km)))
-
-    members = stage(members.select("node", "component", "secuencia", "eventos", "low_t", "high_t", "mag_max"))
-    totals = members.groupBy("component").agg(
-        F.min("secuencia").alias("secuencia"),
-        F.sum("eventos").alias("eventos"),
-        (F.max("high_t") - F.min("low_t")).alias("duracion_segundos"),
-        F.max("mag_max").alias("mag_max"),
-    )
-    per_cell = members.select("node", "component").join(totals, "component").drop("component")
+        parts = relabel(parts, "component", connected_components(_links_found(doubtful, points, grid, radius_km)))
+
+    parts = stage(parts)
+    duration = (F.col("high_t") - F.col("low_t")).alias("duracion_segundos")
+    per_root = parts.select("root", "component").join(_totals(parts, "component"), "component")
+    per_root = stage(per_root.select(F.col("root").alias("component"), "secuencia", "eventos", duration, "mag_max"))
+    per_cell = balanced_join(roots, per_root, ["component"]).drop("component")
     return balanced_join(points.select("fila", "node"), stage(per_cell), ["node"]).drop("node")
 
 
+def _totals(rows: DataFrame, key: str) -> DataFrame:
+    aggregates = (F.min, F.sum, F.min, F.max, F.max)
+    return rows.groupBy(key).agg(*(aggregate(name).alias(name) for aggregate, name in zip(aggregates, _TOTALS)))
+
+
 def _cell_number(grid: Grid) -> Column:
     """Numbers cells in order of time, so that linked cells have nearby numbers."""
     return (F.col("slot") * grid.columns + F.col("row")) * grid.columns + F.col("col")
 
 
-def _neighbouring_cells(cells: DataFrame, grid: Grid, radius_km: float) -> DataFrame:
-    """Pairs of cells ``a``, ``b`` whose bounding boxes allow a link, and whether one pair of events ``proved`` it.
-
-    ``node`` is the one of the two with fewer events, and ``row``, ``col`` and ``slot`` are those of the other.
-    """
-    blocks = Grid(grid.degrees * _BLOCK_CELLS, grid.seconds * _BLOCK_SLOTS)
-
-    def side(prefix: str) -> DataFrame:
-        return cells.select(
-            *(F.col(name).alias(prefix + name) for name in cells.columns),
-            ((F.col("row") + 0.5) * grid.degrees).alias("latitud"),
-            ((F.col("col") + 0.5) * grid.degrees).alias("longitud"),
-            F.col("low_t").alias("t"),
+def _collapsed_blocks(points: DataFrame, grid: Grid, radius_km: float) -> DataFrame:
+    """Send each cell to its own block and to those within its reach, and collapse the blocks in small groups."""
+    cells = points.groupBy("node").agg(
+        F.count("*").alias("eventos"),
+        F.min("fila").alias("secuencia"),
+        F.max("magnitud").alias("mag_max"),
+        *(F.min_by(name, "t").alias(f"first_{name}") for name in _PLACE),
+        *(F.max_by(name, "t").alias(f"last_{name}") for name in _PLACE),
+        *(F.min(name).alias(f"low_{name}") for name in (*_PLACE, "t")),
+        *(F.max(name).alias(f"high_{name}") for name in (*_PLACE, "t")),
+    )
+    blocks = Grid(min(grid.degrees * _BLOCK_CELLS, _WIDEST_BLOCK), grid.seconds * _BLOCK_SLOTS)
+    centre = {name: (F.floor(F.col(f"low_{name}") / grid.degrees) + 0.5) * grid.degrees for name in _PLACE}
+    period = {"t": F.col("low_t"), "start": F.col("low_t"), "end": F.col("high_t") + grid.seconds}
+    placed = blocks.place(cells.withColumns(centre | period)).withColumns({f"own_{name}": F.col(name) for name in CELL})
+    at_home = F.expr(" AND ".join(f"own_{name} = `{name}`" for name in CELL))
+    columns, seconds, angle = grid.columns, grid.seconds, min(radius_km / EARTH_RADIUS_KM, math.pi)
+    groups = max(math.ceil(points.count() / _EVENTS_PER_GROUP), 4 * points.sparkSession.sparkContext.defaultParallelism)
+    return (
+        blocks.spread(placed, F.lit(radius_km + geo.cell_radius_km(grid.degrees)))
+        .select(F.pmod(F.xxhash64(*CELL), F.lit(groups)).alias("group"), *cells.columns, at_home.alias("at_home"))
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: _collapse_group(group, columns, seconds, angle),
+            ", ".join(f"`{name}` {kind}" for name, kind in _COLLAPSED.items()),
         )
+    )
+
 
-    looking = side("a_").withColumns({"start": F.col("t"), "end": F.col("a_high_t") + grid.seconds})
-    looking = blocks.spread(looking, F.lit(radius_km + geo.cell_radius_km(grid.degrees)))
-    pairs = looking.join(blocks.place(side("b_")).hint("merge"), list(CELL))
-
-    def gap(axis: str) -> Column:
-        ahead = F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}")
-        behind = F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}")
-        return F.greatest(ahead, behind, F.lit(0))
-
-    def of_either(a_chosen: Column, name: str) -> Column:
-        return F.when(a_chosen, F.col(f"a_{name}")).otherwise(F.col(f"b_{name}")).alias(name)
-
-    reach = geo.km_to_chord(F.lit(radius_km))
-    possible = (gap("t") <= grid.seconds) & (geo.length([gap(axis) for axis in geo.AXES]) <= reach)
-    # If any two events of the cells are close enough in time, these are, so only their distance is open.
-    proved = geo.chord(geo.vector("a_last_"), geo.vector("b_first_")) <= reach
-    a_is_smaller = F.col("a_eventos") <= F.col("b_eventos")
-    return pairs.where((F.col("a_node") < F.col("b_node")) & possible).select(
-        F.col("a_node").alias("a"),
-        F.col("b_node").alias("b"),
-        proved.alias("proved"),
-        of_either(a_is_smaller, "node"),
-        *(of_either(~a_is_smaller, name) for name in CELL),
+def _collapse_group(group: pa.Table, columns: int, seconds: float, angle: float) -> pa.Table:
+    """Give each cell a root, the lowest cell that proved links connect it to, and return three kinds of rows.
+
+    A member is a cell ``a`` of the group's blocks with its root ``b`` and its totals. A seam is a visiting cell
+    ``a`` with its root ``b`` here. A doubtful pair has two roots, and two cells whose bounding boxes allow a link
+    between them: ``node`` is the one with fewer events, and ``row``, ``col`` and ``slot`` are those of the other.
+    """
+    # A cell may have reached several blocks of the group. Its row from home is the one to keep.
+    home_first = np.argsort(~group["at_home"].to_numpy(), kind="stable")
+    kept = home_first[np.unique(group["node"].to_numpy()[home_first], return_index=True)[1]]
+    cells = {name: group[name].to_numpy()[kept] for name in group.column_names}
+    node, at_home = cells["node"], cells["at_home"]
+    a, b, proved = map(np.concatenate, zip(*_neighbouring_cells(cells, columns, seconds, angle)))
+
+    root = np.arange(len(node))
+    linked, lowest = lowest_connected(a[proved], b[proved])
+    root[linked] = lowest
+    apart = root[a] != root[b]
+    a, b, root = a[apart], b[apart], node[root]
+    involved = np.zeros(len(node), bool)
+    involved[np.concatenate([linked, a, b])] = True
+    visiting = involved & ~at_home
+
+    smaller, larger = np.where(cells["eventos"][a] <= cells["eventos"][b], [node[a], node[b]], [node[b], node[a]])
+    slot, row = np.divmod(larger // columns + columns // 2, columns)
+    searched = dict(zip(CELL, (row - columns // 2, larger % columns, slot)))
+    kinds = {
+        _MEMBER: {"a": node[at_home], "b": root[at_home]} | {name: cells[name][at_home] for name in _TOTALS},
+        _SEAM: {"a": node[visiting], "b": root[visiting]},
+        _DOUBTFUL: {"a": root[a], "b": root[b], "node": smaller} | searched,
+    }
+    filled = [
+        dict.fromkeys(_COLLAPSED, np.zeros_like(rows["a"])) | rows | {"kind": np.full_like(rows["a"], kind)}
+        for kind, rows in kinds.items()
+    ]
+    stacked = {name: np.concatenate([rows[name] for rows in filled]) for name in _COLLAPSED}
+    return pa.table({name: pa.array(values, from_pandas=True) for name, values in stacked.items()})
+
+
+def _neighbouring_cells(
+    cells: Mapping[str, np.ndarray], columns: int, seconds: float, angle: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of cells whose bounding boxes allow a link, and whether one pair of events proved it."""
+
+    def haversine(radians: np.ndarray | float) -> np.ndarray:
+        return np.sin(radians / 2) ** 2
+
+    low, high, first, last = (
+        np.radians([cells[f"{side}_{name}"] for name in _PLACE]) for side in ("low", "high", "first", "last")
     )
+    middle, half, steepest = (low + high) / 2, (high - low) / 2, np.maximum(-low[0], high[0])
+    shrink, first_shrink, last_shrink = np.cos([steepest, first[0], last[0]])
+    for a, b in _nearby_cells(cells["node"], cells["at_home"], steepest, columns, angle + _MARGIN):
+        in_time = cells["low_t"][b] - cells["high_t"][a] <= seconds
+        a, b = a[in_time], b[in_time]
+        between = np.abs(middle.take(a, 1) - middle.take(b, 1)) % math.tau
+        gaps = np.minimum(between, math.tau - between) - half.take(a, 1) - half.take(b, 1)
+        north, east = haversine(gaps.clip(0))
+        possible = north + shrink[a] * shrink[b] * east <= haversine(min(angle + _MARGIN, math.pi)) * (1 + _MARGIN)
+        a, b = a[possible], b[possible]
+        # If any two events of the cells are close enough in time, these are, so only their distance is open.
+        north, east = haversine(last.take(a, 1) - first.take(b, 1))
+        yield a, b, north + last_shrink[a] * first_shrink[b] * east <= haversine(angle - _MARGIN)
+
+
+def _nearby_cells(
+    node: np.ndarray, at_home: np.ndarray, latitude: np.ndarray, columns: int, angle: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each cell with the higher cells at home that lie within an angle of it, in its own slot or the next."""
+    per_radian, home = columns / math.tau, np.flatnonzero(at_home)
+    rows, col = math.ceil(angle * per_radian), node % columns
+    width = np.where(latitude + angle < math.pi / 2, np.arcsin((np.sin(angle) / np.cos(latitude)).clip(-1, 1)), math.pi)
+    reach, turns = np.ceil(width * per_radian).astype(np.int64), np.array([[-columns], [0], [columns]])
+    west, east = np.maximum(col - reach + turns, 0) - col, np.minimum(col + reach + turns, columns - 1) - col
+    turn, looking = np.nonzero(west <= east)
+    lines, targets = np.r_[0 : rows + 1, columns - rows : columns + rows + 1][:, None] * columns, node[home]
+    for start in range(0, len(looking), _CELLS_AT_ONCE):
+        some_turns, some = turn[start : start + _CELLS_AT_ONCE], looking[start : start + _CELLS_AT_ONCE]
+        opens = targets.searchsorted(node[some] + np.maximum(lines + west[some_turns, some], 1)).ravel()
+        closes = targets.searchsorted(node[some] + lines + east[some_turns, some], "right").ravel()
+        found = np.maximum(closes - opens, 0)
+        ranges = np.arange(found.sum()) + (opens + found - found.cumsum()).repeat(found)
+        yield np.tile(some, len(lines)).repeat(found), home[ranges]
 
 
 def _links_found(doubtful: DataFrame, points: DataFrame, grid: Grid, radius_km: float) -> DataFrame:
     """The doubtful pairs of components that are linked after all: each event of one cell searches the other cell."""
-    centres = balanced_join(points.select("node", "latitud", "longitud", "t"), doubtful, ["node"]).select(
+    concerned = union_all([doubtful.select("node"), doubtful.select(_cell_number(grid).alias("node"))])
+    points = stage(may_match(points.select("node", *_PLACE, "t"), concerned, ["node"]))
+    centres = balanced_join(points, doubtful, ["node"]).select(
         "a",
         "b",
         *CELL,
@@ -114,7 +204,7 @@ def _links_found(doubtful: DataFrame, points: DataFrame, grid: Grid, radius_km:
         (F.col("t") - grid.seconds).alias("start"),
         (F.col("t") + grid.seconds).alias("end"),
     )
-    searched = balanced_join(points, stage(doubtful.select(*CELL).distinct()), CELL)
+    searched = with_vector(stage(balanced_join(grid.place(points), stage(doubtful.select(*CELL).distinct()), CELL)))
     found = range_join(as_searches(centres, F.lit(radius_km)), searched, grid, prune=_without_settled)
     return stage(found.cells_and_points().select("a", "b").distinct())
 

@@ -21,6 +21,7 @@ from tests import brute_force, builders
 from tests.brute_force import km
 from tests.builders import after
 from tests.comparison import assert_matches_sql, assert_rows, connect
+from tests.workloads import dense_events, shuffled_rows
 
 DAY = 86400
 GLOBE = Box(latitude=(-90, 90), longitude=(-180, 180))
@@ -101,6 +102,13 @@ def test_sequences_are_the_components_of_all_links(spark, request, tables, any_s
     assert_rows(seismology.seismic_sequences(spark, data_dir), expected_sequences(timed(events(spark, data_dir))))
 
 
+def test_the_links_of_a_dense_sequence_are_not_shuffled(spark):
+    shocks, sizes = dense_events(spark, 20_000, days=20), []
+    shuffled = shuffled_rows(spark, lambda: sizes.extend(sequences.sequences(shocks).select("eventos").collect()))
+    assert sizes == [(20_000,)] * 20_000
+    assert shuffled < 2 * 20_000
+
+
 def test_sequences_at_the_limits_of_a_link_and_across_the_date_line(spark):
     chain = [after(days=day) for day in range(200)] + [after(seconds=1, days=200)]
     date_line = [after(latitud=-20, longitud=longitude) for longitude in (179.95, -179.95, 180, -179.6)]
