@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.functions.magnitude import band_name, is_significant
-from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, union_all
+from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, may_match, union_all
 from quakehouse.schemas import EVENT_KEY, ISSUE_ORDER, REVISED_SILVER
 from quakehouse.sources.scratch import stage
 
@@ -53,7 +53,9 @@ def history(events: DataFrame, notices: DataFrame) -> DataFrame:
     event, values = F.struct(*EVENT_KEY).alias("event"), F.struct(*VERSIONED).alias("values")
     issued = stage(notices.select(*EVENT_KEY, *VERSIONED, *ISSUE_ORDER).distinct().select(event, values, *ISSUE_ORDER))
     revised = broadcast_if_small(issued.select("event").distinct())
-    original = events.select(event, values).join(revised, "event", "left_semi")
+    # Events without a notice are dropped as they are read, even if the notices are too many to broadcast.
+    candidates = may_match(events, issued.select("event.*"), EVENT_KEY)
+    original = candidates.select(event, values).join(revised, "event", "left_semi")
     changes = _changes_within_chunks(union_all([issued, original]))
     return (
         changes.join(_chunk_context(changes), ["event", "chunk"])

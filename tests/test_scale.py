@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions.parsing import _NUMBER, _PLAIN_NUMBER
 from quakehouse.operators import dashboard, gold, relational, silver
-from quakehouse.queries import common, geography, reports, seismology
+from quakehouse.queries import common, geography, reports, revisions, seismology
 from quakehouse.queries import dashboard as dashboard_queries
 from quakehouse.queries import layers as layer_queries
 from quakehouse.session import together
@@ -20,6 +20,7 @@ from quakehouse.sources import scratch
 from quakehouse.sources.inputs import Inputs
 from tests import builders
 from tests.comparison import assert_rows, data_files
+from tests.workloads import shuffled_rows
 
 
 @pytest.fixture
@@ -31,6 +32,12 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def too_large_to_broadcast(monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -132,6 +139,15 @@ def test_a_key_that_is_hot_in_the_table_is_spread_over_tasks_too(spark, as_if_la
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize(("query", "rows"), [(revisions.revision_history, 20)])
+def test_events_without_a_notice_are_not_shuffled(spark, tmp_path, too_large_to_broadcast, query, rows):
+    records = [builders.record(hora=None), *map(builders.after, range(3000))]
+    notices = [builders.notice(number, 0, fields | {"magnitud": "4"}) for number, fields in enumerate(records[:10])]
+    data_dir, found = builders.write_tables(tmp_path, records, notices), []
+    assert shuffled_rows(spark, lambda: found.extend(query(spark, data_dir).collect())) < 300
+    assert len(found) == rows
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def first_file(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
