@@ -139,7 +139,7 @@ def test_a_key_that_is_hot_in_the_table_is_spread_over_tasks_too(spark, as_if_la
     assert max(sizes) < sum(sizes) / 3
 
 
-@pytest.mark.parametrize(("query", "rows"), [(revisions.revision_history, 20)])
+@pytest.mark.parametrize(("query", "rows"), [(revisions.revision_history, 20), (revisions.magnitude_drift, 1)])
 def test_events_without_a_notice_are_not_shuffled(spark, tmp_path, too_large_to_broadcast, query, rows):
     records = [builders.record(hora=None), *map(builders.after, range(3000))]
     notices = [builders.notice(number, 0, fields | {"magnitud": "4"}) for number, fields in enumerate(records[:10])]
