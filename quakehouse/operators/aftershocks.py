@@ -14,13 +14,14 @@ from quakehouse.config import MAJOR_MAGNITUDE, SECONDS_PER_DAY, SIGNIFICANT_MAGN
 from quakehouse.functions.magnitude import is_significant, on_scale
 from quakehouse.operators.grid import Grid, timed_points
 from quakehouse.operators.range_join import Matches, range_join
-from quakehouse.operators.relational import balanced_join, union_all
+from quakehouse.operators.relational import union_all
 from quakehouse.sources.scratch import stage
 
 RADIUS_KM = 100.0
 
 _AFTERSHOCK_GRID = Grid(1.0, 32 * SECONDS_PER_DAY)
 _DECLUSTER_GRID = Grid(0.5, 128 * SECONDS_PER_DAY)
+_DECLUSTER_BLOCK = 4
 
 # A cell's log delays are summed as a series about the middle of its period. If none differs from the delay of that
 # middle by more than a tenth, ten terms leave an error below 1e-12 for each event.
@@ -160,8 +161,8 @@ def decluster(events: DataFrame, *kept: str) -> DataFrame:
             (F.col("t") + F.floor(_window_days(magnitude) * SECONDS_PER_DAY)).alias("end"),
         )
     )
-    searches = _DECLUSTER_GRID.searches(windows, F.col("radius_km")).drop("radius_km")
-    covered = range_join(searches, points, _DECLUSTER_GRID, prune=_without_outranked).all_points()
+    searches = _DECLUSTER_GRID.blocks(_DECLUSTER_BLOCK).searches(windows, F.col("radius_km")).drop("radius_km")
+    covered = range_join(searches, points, _DECLUSTER_GRID, rank="rank", block=_DECLUSTER_BLOCK).all_points()
     return (
         union_all([points, covered.where(magnitude.isNull() | (magnitude < F.col("main_magnitude")))])
         .groupBy("fila", "magnitud", *kept)
@@ -169,13 +170,6 @@ def decluster(events: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _without_outranked(pairs: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """A window that holds a whole cell makes every weaker window irrelevant there."""
-    best = stage(pairs.where("whole").groupBy(*cell).agg(F.min("rank").alias("best")))
-    contenders = F.col("best").isNull() | (F.col("rank") <= F.col("best"))
-    return balanced_join(pairs, best, cell, "left").where(contenders).drop("best")
-
-
 def independent_activity(events: DataFrame) -> DataFrame:
     """The states by their events that are not aftershocks, a ranking that one long sequence cannot decide."""
     independent, significant = ~F.col("dependiente"), is_significant(F.col("magnitud"))

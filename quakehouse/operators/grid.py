@@ -31,6 +31,10 @@ class Grid:
     def columns(self) -> int:
         return round(360 / self.degrees)
 
+    def blocks(self, cells: int) -> "Grid":
+        """The grid whose cells are blocks of so many of these along each axis. The number must divide ``columns``."""
+        return Grid(self.degrees * cells, self.seconds * cells)
+
     def place(self, points: DataFrame) -> DataFrame:
         """Add each point's cell. Columns of cells wrap around the globe."""
         return points.withColumns(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakehouse.functions import geo
-from quakehouse.operators.grid import BOUNDS, CELL, Grid, bounding_box
+from quakehouse.operators.grid import BOUNDS, CELL, Grid, bounding_box, with_vector
 from quakehouse.operators.relational import balanced_join, broadcast_if_small, many_to_many_join, union_all
 from quakehouse.sources.scratch import stage
 
@@ -55,21 +55,28 @@ class Matches:
 
     def single_points(self) -> DataFrame:
         """Searches with the points that they hold in cells on their edge, each with a count ``points`` of 1."""
-        return union_all([self._opened(level.edges, level.points) for level in self.levels])
+        return union_all([_held(self._opened(level.edges, level.points)) for level in self.levels])
 
     def cells_and_points(self) -> DataFrame:
         """Both of the above, ready to aggregate if each measure is named after the column that it summarises."""
         return union_all([self.whole_cells(), self.single_points()])
 
     def all_points(self) -> DataFrame:
-        """Searches with every point that they hold. Use it only if pruning left few searches in each whole cell."""
-        return union_all([self._opened(level.whole.unionByName(level.edges), level.points) for level in self.levels])
+        """Searches with every point that they hold. Use it only if pruning left few searches in each whole cell.
+
+        Every point takes part, so unit vectors, which do not compress, are computed anew rather than shuffled.
+        """
+        sides = ((level.whole.unionByName(level.edges), level.points.drop(*geo.AXES)) for level in self.levels)
+        return _held(with_vector(union_all([self._opened(*both) for both in sides])))
 
     def _opened(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
-        in_period = F.col("t").between(F.col("start"), F.col("end"))
-        in_circle = geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach")
-        joined = many_to_many_join(points, pairs.drop(*self.summary), self.key)
-        return joined.where(in_period & in_circle).withColumn("points", F.lit(1))
+        return many_to_many_join(points, pairs.drop(*self.summary), self.key)
+
+
+def _held(joined: DataFrame) -> DataFrame:
+    in_period = F.col("t").between(F.col("start"), F.col("end"))
+    in_circle = geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach")
+    return joined.where(in_period & in_circle).withColumn("points", F.lit(1))
 
 
 def range_join(
@@ -82,6 +89,8 @@ def range_join(
     admits: Column | None = None,
     summary_suffices: Column | None = None,
     prune: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+    rank: str | None = None,
+    block: int = 1,
 ) -> Matches:
     """Match searches, already spread over the cells of the grid, with staged points.
 
@@ -91,6 +100,10 @@ def range_join(
     :param summary_suffices: a further condition under which a cell counts as whole rather than being opened.
     :param prune: given search-and-cell pairs and the columns that name a cell, drops the pairs that can no longer
         change the caller's result.
+    :param rank: a column of the searches, if only the one with its lowest value matters for each point. A search that
+        holds a whole cell then makes every higher one irrelevant there.
+    :param block: says that the searches were spread over ``grid.blocks(block)`` instead. A search that reaches many
+        cells is then shuffled once for each block, and compared there with all of its cells.
     """
     key = [*CELL, *strata, "part"]
     wanted = _touches_box() if admits is None else _touches_box() & admits
@@ -98,6 +111,10 @@ def range_join(
     if summary_suffices is not None:
         whole &= summary_suffices
 
+    def paired(searches: DataFrame, cells: DataFrame) -> DataFrame:
+        pairs = _with_parts(searches, cells, key) if levels else _with_cells(searches, cells, block)
+        return pairs.where(wanted).withColumn("in_circle", _box_in_circle()).withColumn("whole", whole).drop(*BOUNDS)
+
     uncut = {"part": F.lit(0).cast("bigint"), "middle_t": (F.col("slot") + 0.5) * grid.seconds}
     points = grid.place(points).withColumns(uncut)
     levels: list[_Level] = []
@@ -105,8 +122,12 @@ def range_join(
         cells = stage(points.groupBy(*key, "middle_t").agg(F.count("*").alias("points"), *bounding_box(), *measures))
         summary = [name for name in cells.columns if name not in key]
 
-        pairs = _with_parts(searches, cells, key) if levels else balanced_join(searches, cells, CELL)
-        pairs = pairs.where(wanted).withColumn("in_circle", _box_in_circle()).withColumn("whole", whole).drop(*BOUNDS)
+        pairs = paired(searches, cells)
+        if rank:
+            # The best rank is added to the cells rather than to the pairs, which are too many to shuffle.
+            best = pairs.where("whole").groupBy(*key).agg(F.min(rank).alias("best"))
+            pairs = paired(searches, stage(cells.join(best, key, "left")))
+            pairs = pairs.where(F.col("best").isNull() | (F.col(rank) <= F.col("best"))).drop("best")
         pairs = stage(prune(pairs, key) if prune else pairs)
         level = _Level(pairs.where("whole"), pairs.where(~F.col("whole")), points)
 
@@ -169,6 +190,15 @@ def _part_of_point() -> dict[str, Column]:
     }
 
 
+def _with_cells(searches: DataFrame, cells: DataFrame, block: int) -> DataFrame:
+    """Pair searches, each of which names a block, with the cells of that block."""
+    if block == 1:
+        return balanced_join(searches, cells, CELL)
+    names = {name: f"block_{name}" for name in CELL}
+    cells = cells.withColumns({of_block: F.floor(F.col(name) / block) for name, of_block in names.items()})
+    return balanced_join(searches.withColumnsRenamed(names), cells, list(names.values())).drop(*names.values())
+
+
 def _with_parts(searches: DataFrame, parts: DataFrame, key: list[str]) -> DataFrame:
     """Pair searches, each of which names a cell that was cut, with the parts of that cell."""
     parts = parts.withColumn("cut_from", F.expr(f"part div {_PARTS}"))

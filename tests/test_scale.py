@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakehouse.functions.parsing import _NUMBER, _PLAIN_NUMBER
-from quakehouse.operators import dashboard, gold, relational, silver
+from quakehouse.operators import aftershocks, dashboard, gold, relational, silver
 from quakehouse.queries import common, geography, reports, revisions, seismology
 from quakehouse.queries import dashboard as dashboard_queries
 from quakehouse.queries import layers as layer_queries
@@ -20,7 +20,7 @@ from quakehouse.sources import scratch
 from quakehouse.sources.inputs import Inputs
 from tests import builders
 from tests.comparison import assert_rows, data_files
-from tests.workloads import shuffled_rows
+from tests.workloads import dense_events, shuffled_rows
 
 
 @pytest.fixture
@@ -148,6 +148,12 @@ def test_events_without_a_notice_are_not_shuffled(spark, tmp_path, too_large_to_
     assert len(found) == rows
 
 
+@pytest.mark.parametrize("analysis", [aftershocks.independent_activity])
+def test_a_window_is_not_shuffled_once_for_every_cell_that_it_reaches(spark, too_large_to_broadcast, analysis):
+    shocks = dense_events(spark, 2000, strong_every=1).withColumn("estado", F.lit("OAXACA"))
+    assert shuffled_rows(spark, lambda: analysis(shocks).collect()) < 25 * 2000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def first_file(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
