@@ -148,7 +148,7 @@ def test_events_without_a_notice_are_not_shuffled(spark, tmp_path, too_large_to_
     assert len(found) == rows
 
 
-@pytest.mark.parametrize("analysis", [aftershocks.independent_activity])
+@pytest.mark.parametrize("analysis", [aftershocks.decluster, aftershocks.independent_activity])
 def test_a_window_is_not_shuffled_once_for_every_cell_that_it_reaches(spark, too_large_to_broadcast, analysis):
     shocks = dense_events(spark, 2000, strong_every=1).withColumn("estado", F.lit("OAXACA"))
     assert shuffled_rows(spark, lambda: analysis(shocks).collect()) < 25 * 2000
