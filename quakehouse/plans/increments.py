@@ -6,6 +6,7 @@ rebuilt from Bronze. Every write skips what is already stored, and files count a
 that failed is therefore finished by running it again on the same source.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from quakehouse.sources.lake import Lake
 from quakehouse.sources.scratch import scratch_scope, stage
 
 _MOST_NAMED_FILES = 10_000
+# More files than that are flagged in a bitmap of at most 1 MB. Seven bits make each byte an ASCII character.
+_FLAGS_PER_BYTE = 7
+_MOST_FLAGS = _FLAGS_PER_BYTE * 2**20
 
 
 def land_exports(lake: Lake, source: str | DataFrame, settings: Settings = DEFAULTS) -> None:
@@ -75,15 +79,15 @@ def load_exports(lake: Lake, landed: exports.Exports, files: DataFrame, states:
     settings, bronze = landed.settings, stage(landed.records(run_time))
     records = silver.typed(silver.bronze_records(bronze), settings)
     rejected = silver.rejected(records, EXPORT_ORDER)
-    events, *_ = together(
+    years, *_ = together(
         lake.spark,
-        lambda: stage(silver.clean(records, states, EXPORT_ORDER)),
+        lambda: years_of(silver.described(silver.valid(records))),
         lambda: extend_bronze(lake, bronze, landed.set_aside(files), files),
         lambda: lake.quarantine().append_missing(rejected, EXPORT_ORDER, among=_may_be_among(files)),
     )
-    years = years_of(events)
     if _come_last(lake, files, years):
         mark_stale(lake, years)
+        events = silver.clean(records, states, EXPORT_ORDER)
         lake.silver.append_missing(events, EVENT_KEY, among=is_one_of("anio", years))
         refresh_names(lake, lake.silver)
     else:
@@ -93,11 +97,30 @@ def load_exports(lake: Lake, landed: exports.Exports, files: DataFrame, states:
     return years
 
 
+def surely_loaded(lake: Lake) -> Column:
+    """A condition on ``id_archivo`` that only files loaded by now meet, so that a scan need not open them."""
+    loaded = lake.loaded.read_so_far()
+    first, last = loaded.agg(F.min("id_archivo"), F.max("id_archivo")).first()
+    return F.lit(False) if first is None else _is_flagged(loaded, first, last).otherwise(False)
+
+
+def _is_flagged(files: DataFrame, first: int, last: int) -> Column:
+    """Whether ``id_archivo`` is one of these files. ``otherwise`` says what holds for numbers beyond the bitmap."""
+    number, last = F.col("id_archivo"), min(last, first + _MOST_FLAGS - 1)
+    byte, bit = F.floor((number - first) / _FLAGS_PER_BYTE), ((number - first) % _FLAGS_PER_BYTE).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1), bit)
+    places, values = files.where(number.between(first, last)).groupBy(byte).agg(F.bit_or(flag)).toArrow().columns
+    bitmap = np.zeros((last - first) // _FLAGS_PER_BYTE + 1, np.uint8)
+    bitmap[places.to_numpy()] = values.to_numpy()
+    flags = F.ascii(F.substring(F.lit(bitmap.tobytes()), byte.cast("int") + 1, 1).cast("string"))
+    return F.when(number.between(first, last), F.getbit(flags, bit) == 1)
+
+
 def _may_be_among(files: DataFrame) -> Column:
-    """A condition that spares reading other files: the numbers of these or, if they are very many, their range."""
-    first, last, count = files.agg(F.min("id_archivo"), F.max("id_archivo"), F.count("*")).first()
+    """A condition that these files meet, and that spares reading others, also those with numbers between theirs."""
+    first, last, count = files.agg(F.min("id_archivo"), F.max("id_archivo"), F.count("id_archivo")).first()
     if count > _MOST_NAMED_FILES:
-        return F.col("id_archivo").between(first, last)
+        return F.col("id_archivo").between(first, last) & _is_flagged(files, first, last).otherwise(True)
     return is_one_of("id_archivo", [number for (number,) in files.select("id_archivo").collect()])
 
 

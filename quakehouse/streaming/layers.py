@@ -34,7 +34,7 @@ class BronzeIngest(StreamJob):
         return exports.scan(file_stream(self.lake.spark, batch_bytes), self.lake.landing, self.settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return stream.where(~increments.surely_loaded(self.lake))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed, manifest = exports.Exports.index(batch, self.settings), self.lake.manifest.read_so_far()

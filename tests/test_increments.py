@@ -10,6 +10,8 @@ from quakehouse.plans import increments, maintenance, publishing
 from quakehouse.plans.catalog_run import CatalogRun, control_totals
 from quakehouse.queries.common_sql import EXPORTED_CATALOG, SILVER_COLUMNS
 from quakehouse.queries.layers import CATALOG_FULL_RUN_SQL
+from quakehouse.sources import exports
+from quakehouse.streaming.layers import CatalogIngest
 from tests import builders
 from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
 
@@ -69,6 +71,30 @@ def test_a_late_export_of_a_lower_number_wins_but_not_over_a_notice(spark, lake,
     assert data_files(f"{lake.silver.path}/anio=2021") == untouched
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_loaded_files_between_those_of_a_large_delivery_are_not_read(spark, lake, states, monkeypatch, streamed):
+    content = builders.export([builders.record()])
+    files = [{"id_archivo": number, "archivo": "export.csv", "contenido": content} for number in range(-3, 15)]
+    delivered = builders.frame(spark, files, schemas.DELIVERIES)
+    increments.land_exports(lake, delivered)
+    lake.loaded.append(delivered.where("pmod(id_archivo, 3) != 0"))
+    read, index = set(), exports.Exports.index
+
+    def watched(scanned, *others) -> exports.Exports:
+        read.update(row.id_archivo for row in scanned.collect())
+        return index(scanned, *others)
+
+    monkeypatch.setattr(increments, "_MOST_NAMED_FILES", 2)
+    monkeypatch.setattr(increments, "load_exports", lambda *_: [])
+    monkeypatch.setattr(exports.Exports, "index", watched)
+    if streamed:
+        job = CatalogIngest(lake, states)
+        job.catch_up(job.landed_lines())
+    else:
+        increments.add_exports(lake, delivered, states)
+    assert read == set(range(-3, 15, 3))
+
+
 def test_landed_exports_reach_every_layer_once_by_stream_or_batch(spark, lake, tmp_path):
     for year, commands in {1999: ["land"], 2005: ["add"], 2020: ["land", "follow-exports"]}.items():
         source = delivery(tmp_path / str(year), [builders.export([builders.record(fecha=f"{year}-01-01")]), b""])
