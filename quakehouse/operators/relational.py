@@ -14,9 +14,12 @@ ROWS_PER_SALT = 100_000
 
 _UNCOUNTED_BYTES = 1024 * 1024
 _PROBES_PER_SALT = 100
-# A Bloom filter of at most 8 MB, whatever the number of keys. With very many it just lets more rows through.
-_FILTER_WORDS = 2**20
+# A Bloom filter grows with its keys, in blocks of 64 words, up to 32 MB. Beyond that it just lets more rows through.
+_FILTER_BLOCKS = 2**16
+_WORDS_PER_BLOCK = 64
+_KEYS_PER_BLOCK = 128
 _FILTER_SHIFTS = (32, 38, 44, 50)
+_WORD_SHIFT = 56
 
 
 def size_in_bytes(stored: DataFrame) -> int:
@@ -75,16 +78,30 @@ def may_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     """All rows whose key is wanted and a few others, without shuffling any. An exact join must follow.
 
     The key must have the same types on both sides, and nulls in it are equal. Spark applies the filter ahead of an
-    aggregation by that key.
+    aggregation by that key. ``wanted`` is read twice, so it should be stored or staged.
     """
     hashed = F.xxhash64(*key)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    block = F.pmod(hashed.bitwiseAND(2**31 - 1), F.lit(min(wanted.count() // _KEYS_PER_BLOCK + 1, _FILTER_BLOCKS)))
+    word = F.pmod(F.shiftright(hashed, _WORD_SHIFT), F.lit(_WORDS_PER_BLOCK)).cast("int")
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
-    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
-    passes = (word == F.col("filter_word")) & (F.bitwise_not("filter_bits").bitwiseAND(mask) == 0)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    every_word = F.sequence(F.lit(0), F.lit(_WORDS_PER_BLOCK - 1))
+    packed = F.transform(every_word, lambda one: F.coalesce(F.try_element_at("words", one), F.lit(0)))
+    blocks = (
+        wanted.groupBy(block.alias("filter_block"), word.alias("word"))
+        .agg(F.bit_or(mask).alias("bits"))
+        .groupBy("filter_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .select("filter_block", packed.alias("filter_words"))
+    )
+    passes = (block == F.col("filter_block")) & (F.bitwise_not(F.get("filter_words", word)).bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
+def frequent_keys(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of a stored or staged table that seem, from a sample, to have too many rows for one task."""
+    return stage(_hot_keys(stored, key).select(*key))
 
 
 def _salted(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakehouse.functions.magnitude import band_name, is_significant
-from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, may_match, union_all
+from quakehouse.operators.relational import broadcast_if_small, fits_broadcast, frequent_keys, may_match, union_all
 from quakehouse.schemas import EVENT_KEY, ISSUE_ORDER, REVISED_SILVER
 from quakehouse.sources.scratch import stage
 
@@ -51,24 +51,17 @@ def history(events: DataFrame, notices: DataFrame) -> DataFrame:
     The catalogue's own report, if there is one, is the first version, and a notice that changes nothing makes none.
     """
     event, values = F.struct(*EVENT_KEY).alias("event"), F.struct(*VERSIONED).alias("values")
-    issued = stage(notices.select(*EVENT_KEY, *VERSIONED, *ISSUE_ORDER).distinct().select(event, values, *ISSUE_ORDER))
-    revised = broadcast_if_small(issued.select("event").distinct())
-    # Events without a notice are dropped as they are read, even if the notices are too many to broadcast.
-    candidates = may_match(events, issued.select("event.*"), EVENT_KEY)
-    original = candidates.select(event, values).join(revised, "event", "left_semi")
-    changes = _changes_within_chunks(union_all([issued, original]))
-    return (
-        changes.join(_chunk_context(changes), ["event", "chunk"])
-        .where(F.col("place") > F.col("repeated"))
-        .select(
-            "event.*",
-            (F.col("versions_before") + F.col("place") - F.col("repeated")).cast("int").alias("version"),
-            "id_aviso",
-            "values.*",
-            F.col("emitido").alias("valido_desde"),
-            F.coalesce("next_in_chunk", "next_after_chunk").alias("valido_hasta"),
-        )
-    )
+    # Adding zero turns -0.0 into 0.0, so that equal notices also read alike.
+    notices = notices.withColumns({name: F.col(name) + 0.0 for name, kind in notices.dtypes if kind == "double"})
+    issued = stage(notices.select(*EVENT_KEY, values, *ISSUE_ORDER, F.lit(True).alias("is_notice")))
+    # Nearly all events without a notice are dropped as they are read, even if the notices are too many to broadcast.
+    original = may_match(events, issued, EVENT_KEY).select(*EVENT_KEY, values)
+    busy = frequent_keys(issued, EVENT_KEY)
+    if busy.isEmpty():
+        return _versions(union_all([issued, original]))
+    entries, busy = union_all([issued, stage(original)]).select("*", event), broadcast_if_small(busy.select(event))
+    of_busy = entries.join(busy, "event", "left_semi").select("event", "values", *ISSUE_ORDER).distinct()
+    return _versions(entries.join(busy, "event", "left_anti")).unionByName(_versions_by_chunk(of_busy))
 
 
 def magnitude_drift(versions: DataFrame) -> DataFrame:
@@ -96,6 +89,42 @@ def magnitude_drift(versions: DataFrame) -> DataFrame:
     )
 
 
+def _versions(entries: DataFrame) -> DataFrame:
+    """The rows of ``history``, by one shuffle that also drops copies of a notice and events without any."""
+    in_event = Window.partitionBy(*EVENT_KEY).orderBy(*ISSUE_ORDER, "is_notice", "values")
+    whole_event = in_event.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changed = ~F.col("values").eqNullSafe(F.lag("values").over(in_event))
+    return (
+        entries.withColumn("is_version", changed & F.max("is_notice").over(whole_event))
+        .where("is_version")
+        .select(
+            *EVENT_KEY,
+            F.row_number().over(in_event).alias("version"),
+            "id_aviso",
+            "values.*",
+            F.col("emitido").alias("valido_desde"),
+            F.lead("emitido").over(in_event).alias("valido_hasta"),
+        )
+    )
+
+
+def _versions_by_chunk(entries: DataFrame) -> DataFrame:
+    """The rows of ``history`` for events that have too many notices for one task."""
+    changes = _changes_within_chunks(entries)
+    return (
+        changes.join(_chunk_context(changes), ["event", "chunk"])
+        .where(F.col("place") > F.col("repeated"))
+        .select(
+            "event.*",
+            (F.col("versions_before") + F.col("place") - F.col("repeated")).cast("int").alias("version"),
+            "id_aviso",
+            "values.*",
+            F.col("emitido").alias("valido_desde"),
+            F.coalesce("next_in_chunk", "next_after_chunk").alias("valido_hasta"),
+        )
+    )
+
+
 def _changes_within_chunks(entries: DataFrame) -> DataFrame:
     """Cut the entries, in order, into chunks of even size and drop those equal to their predecessor in the chunk.
 

@@ -19,7 +19,7 @@ from quakehouse.session import together
 from quakehouse.sources import scratch
 from quakehouse.sources.inputs import Inputs
 from tests import builders
-from tests.comparison import assert_rows, data_files
+from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
 from tests.workloads import dense_events, shuffled_rows
 
 
@@ -148,6 +148,34 @@ def test_events_without_a_notice_are_not_shuffled(spark, tmp_path, too_large_to_
     assert len(found) == rows
 
 
+@pytest.mark.parametrize(("query", "rows"), [(revisions.revision_history, 2000), (revisions.magnitude_drift, 1)])
+def test_a_notice_is_shuffled_once(spark, tmp_path, too_large_to_broadcast, query, rows):
+    reported = [builders.after(number % 200, magnitud=3 + number // 200 / 10) for number in range(2000)]
+    notices = [builders.notice(number, number, fields) for number, fields in enumerate(reported)]
+    data_dir, found = builders.write_tables(tmp_path, [], notices), []
+    assert shuffled_rows(spark, lambda: found.extend(query(spark, data_dir).collect())) < 1.5 * 2000
+    assert len(found) == rows
+
+
+def test_busy_and_quiet_events_get_their_history_even_if_the_filter_drops_nothing(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("quakehouse.operators.revisions.may_match", lambda rows, *_: rows)
+    records = [builders.record(hora=None), *map(builders.after, range(1, 30))]
+    reported = [records[0] | {"magnitud": str(number // 7 % 3)} for number in range(100)]
+    reported += [*records[1:5], *(fields | {"magnitud": "6"} for fields in records[3:9])]
+    notices = [builders.notice(number, number // 2, fields) for number, fields in enumerate(reported)]
+    data_dir = builders.write_tables(tmp_path, records, [*notices, *notices[::3], *[notices[-1]] * 50])
+    assert_matches_sql(revisions.revision_history(spark, data_dir), connect(data_dir), revisions.REVISION_HISTORY_SQL)
+
+
+def test_a_filter_of_ten_million_keys_keeps_them_all_and_few_others(spark):
+    passed = relational.may_match(spark.range(-100_000, 100_000), spark.range(10_000_000), ["id"])
+    wanted, others = passed.agg(F.count_if(F.col("id") >= 0), F.count_if(F.col("id") < 0)).first()
+    assert wanted == 100_000
+    assert others < 500
+
+
 @pytest.mark.parametrize("analysis", [aftershocks.decluster, aftershocks.independent_activity])
 def test_a_window_is_not_shuffled_once_for_every_cell_that_it_reaches(spark, too_large_to_broadcast, analysis):
     shocks = dense_events(spark, 2000, strong_every=1).withColumn("estado", F.lit("OAXACA"))
