@@ -162,11 +162,10 @@ def decluster(events: DataFrame, *kept: str) -> DataFrame:
         )
     )
     searches = _DECLUSTER_GRID.blocks(_DECLUSTER_BLOCK).searches(windows, F.col("radius_km")).drop("radius_km")
-    covered = range_join(searches, points, _DECLUSTER_GRID, rank="rank", block=_DECLUSTER_BLOCK).all_points()
-    return (
-        union_all([points, covered.where(magnitude.isNull() | (magnitude < F.col("main_magnitude")))])
-        .groupBy("fila", "magnitud", *kept)
-        .agg(F.min("rank").isNotNull().alias("dependiente"), F.min_by("main", "rank").alias("fila_principal"))
+    found = range_join(searches, points, _DECLUSTER_GRID, rank="rank", block=_DECLUSTER_BLOCK)
+    main = F.when(magnitude.isNull() | (magnitude < F.col("main_magnitude")), F.col("main"))
+    return found.best_per_point("main", "main_magnitude").select(
+        "fila", "magnitud", *kept, main.isNotNull().alias("dependiente"), main.alias("fila_principal")
     )
 
 

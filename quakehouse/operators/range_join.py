@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quakehouse.functions import geo
 from quakehouse.operators.grid import BOUNDS, CELL, Grid, bounding_box, with_vector
-from quakehouse.operators.relational import balanced_join, broadcast_if_small, many_to_many_join, union_all
+from quakehouse.operators.relational import balanced_join, broadcast_if_small, many_to_many_join, tiled, union_all
 from quakehouse.sources.scratch import stage
 
 # A cell is crowded if it has this many points and lies on the edge of this many searches. Crowded cells are cut if
@@ -48,6 +48,7 @@ class Matches:
     levels: Sequence[_Level]
     key: Sequence[str]
     summary: Sequence[str]
+    rank: str | None
 
     def whole_cells(self) -> DataFrame:
         """Searches with the summaries of the cells that they hold: the count ``points`` and the measures asked for."""
@@ -61,22 +62,41 @@ class Matches:
         """Both of the above, ready to aggregate if each measure is named after the column that it summarises."""
         return union_all([self.whole_cells(), self.single_points()])
 
-    def all_points(self) -> DataFrame:
-        """Searches with every point that they hold. Use it only if pruning left few searches in each whole cell.
+    def best_per_point(self, *wanted: str) -> DataFrame:
+        """Every point once, with the ``wanted`` columns of the lowest search by ``rank`` that holds it, or else nulls.
 
-        Every point takes part, so unit vectors, which do not compress, are computed anew rather than shuffled.
+        Points are shuffled once, and their matches are reduced where they are found. Unit vectors, which do not
+        compress, are computed anew after that shuffle.
         """
-        sides = ((level.whole.unionByName(level.edges), level.points.drop(*geo.AXES)) for level in self.levels)
-        return _held(with_vector(union_all([self._opened(*both) for both in sides])))
+        # One number stands for a cell. If two cells share it, that only adds pairs, and every pair is tested exactly.
+        numbered = [(level, F.xxhash64(*self.key, F.lit(depth))) for depth, level in enumerate(self.levels)]
+        own = [name for name in self.levels[0].points.columns if name not in (*self.key, *geo.AXES, "middle_t")]
+        points = union_all([level.points.select(cell.alias("cell"), *own) for level, cell in numbered])
+        pairs = union_all([level.whole.unionByName(level.edges).withColumn("cell", cell) for level, cell in numbered])
+        tiles = tiled(points, pairs.drop(*self.summary), ["cell"])
+
+        searches = tiles.table.withColumnsRenamed({name: f"searched_{name}" for name in tiles.key}).hint("merge")
+        same_tile = [F.col(name) == F.col(f"searched_{name}") for name in tiles.key]
+        return (
+            with_vector(tiles.rows)
+            .join(searches, [*same_tile, _holds()], "left")
+            .groupBy(*own, *([] if tiles.repeated else tiles.key))
+            .agg(*(F.min_by(name, self.rank).alias(name) for name in wanted))
+            .select(*own, *wanted)
+        )
 
     def _opened(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
         return many_to_many_join(points, pairs.drop(*self.summary), self.key)
 
 
-def _held(joined: DataFrame) -> DataFrame:
+def _holds() -> Column:
     in_period = F.col("t").between(F.col("start"), F.col("end"))
     in_circle = geo.chord(geo.vector("from_"), geo.vector()) <= F.col("reach")
-    return joined.where(in_period & in_circle).withColumn("points", F.lit(1))
+    return in_period & in_circle
+
+
+def _held(joined: DataFrame) -> DataFrame:
+    return joined.where(_holds()).withColumn("points", F.lit(1))
 
 
 def range_join(
@@ -133,10 +153,16 @@ def range_join(
 
         cuts = _cells_to_cut(level.edges, cells, key) if len(levels) < _MAX_CUTS else None
         if cuts is None:
-            return Matches([*levels, level], key, summary)
-        levels.append(level._replace(edges=level.edges.join(cuts, key, "left_anti")))
-        searches = level.edges.join(cuts, key, "left_semi").drop("in_circle", "whole", *summary)
-        points = stage(points.join(cuts, key).withColumns(_part_of_point()).select(*points.columns))
+            return Matches([*levels, level], key, summary, rank)
+        parts = points.join(cuts, key).withColumns(_part_of_point()).select(*points.columns)
+        if rank:
+            # A cut cell hands all of its searches down, so that each point meets its candidates at one level.
+            levels.append(_Level(*(side.join(cuts, key, "left_anti") for side in level)))
+            handed_down, points = pairs, with_vector(stage(parts.drop(*geo.AXES)))
+        else:
+            levels.append(level._replace(edges=level.edges.join(cuts, key, "left_anti")))
+            handed_down, points = level.edges, stage(parts)
+        searches = handed_down.join(cuts, key, "left_semi").drop("in_circle", "whole", *summary)
 
 
 def _touches_box() -> Column:

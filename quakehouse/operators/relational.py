@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from quakehouse.sources.scratch import stage
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 ROWS_PER_SALT = 100_000
+ROWS_PER_TASK = 500_000
 
 _UNCOUNTED_BYTES = 1024 * 1024
 _PROBES_PER_SALT = 100
@@ -74,6 +76,34 @@ def many_to_many_join(rows: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return balanced_join(rows, stage(stored), [*key, "table_salt"]).drop("table_salt")
 
 
+class Tiles(NamedTuple):
+    """Two sides of a join, partitioned alike by ``key``. If ``repeated``, a row may be in several tiles."""
+
+    rows: DataFrame
+    table: DataFrame
+    key: list[str]
+    repeated: bool
+
+
+def tiled(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Tiles:
+    """Shuffle two staged sides for a ``many_to_many_join``, which the caller can then join and aggregate in place.
+
+    The number of tasks grows with the rows, so what a task has to sort or group does not.
+    """
+    key = list(key)
+    tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    hot_in_table = stage(_hot_keys(table, key))
+    repeated = not hot_in_table.isEmpty()
+    if repeated:
+        table, rows = _salted(table, rows, hot_in_table, key, "table_salt")
+        key = [*key, "table_salt"]
+    hot_in_rows = stage(_hot_keys(rows, key))
+    if not hot_in_rows.isEmpty():
+        rows, table = _salted(rows, table, hot_in_rows, key, "salt")
+        key = [*key, "salt"]
+    return Tiles(rows.repartition(tasks, *key), table.repartition(tasks, *key), key, repeated)
+
+
 def may_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is wanted and a few others, without shuffling any. An exact join must follow.
 

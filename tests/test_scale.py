@@ -19,6 +19,7 @@ from quakehouse.session import together
 from quakehouse.sources import scratch
 from quakehouse.sources.inputs import Inputs
 from tests import builders
+from tests.brute_force import km
 from tests.comparison import assert_matches_sql, assert_rows, connect, data_files
 from tests.workloads import dense_events, shuffled_rows
 
@@ -182,6 +183,29 @@ def test_a_window_is_not_shuffled_once_for_every_cell_that_it_reaches(spark, too
     assert shuffled_rows(spark, lambda: analysis(shocks).collect()) < 25 * 2000
 
 
+def test_declustering_shuffles_an_event_once(spark, too_large_to_broadcast):
+    shocks, found = dense_events(spark, 20_000, strong_every=200), []
+    assert shuffled_rows(spark, lambda: found.extend(aftershocks.decluster(shocks).collect())) < 1.25 * 20_000
+    assert sorted(row.fila for row in found) == list(range(20_000))
+
+
+def test_events_under_very_many_windows_get_the_strongest_of_all_tiles(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 5)
+    shocks = dense_events(spark, 600, strong_every=2)
+    rows = shocks.collect()
+    strong = sorted((row for row in rows if row.magnitud >= 5), key=lambda row: (-row.magnitud, row.t, row.fila))
+
+    def covers(main, row) -> bool:
+        size = main.magnitud
+        days = 10 ** (0.5409 * size - 0.547 if size < 6.5 else 0.032 * size + 2.7389)
+        in_window = 0 < row.t - main.t <= days * 86400 and km(main, row) <= 10 ** (0.1238 * size + 0.983)
+        return in_window and row.magnitud < size
+
+    mains = [next((main.fila for main in strong if covers(main, row)), None) for row in rows]
+    expected = [(row.fila, row.magnitud, main is not None, main) for row, main in zip(rows, mains)]
+    assert_rows(aftershocks.decluster(shocks), expected)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def first_file(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
